@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.schema import JSON_SCHEMA
+from tillstream.schema import EVENT_COLUMNS, JSON_FIELDS
 
 ACCEPTED = "ok"
 
@@ -13,18 +13,20 @@ READ_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 # Spark's default timestamp format would cut times to milliseconds.
 WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_BLANK = r"\A[ \t]*\z"
+# The declared fields, but with time and price as they were written, so that they can be judged.
+_AS_WRITTEN = {**JSON_FIELDS, "timestamp": "string", "price": "variant"}
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Where the parser puts a line that it cannot read. A name with a dot is unlikely in any event.
+_UNREADABLE = "tillstream.unreadable"
+
+_HAS_ZONE = r"T[\d:.]*+[Z+-]"
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 
 # The start of a variant's type name, and what JSON calls that type. All others are numbers.
 _JSON_TYPES = {"STR": "string", "VOI": "null", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
 
 
-def typed_event(line: Column | str) -> Column:
-    """The line as a struct of the declared fields, read as the file source would read it."""
-    return F.from_json(line, JSON_SCHEMA, READ_OPTIONS)
-
-
 def top_level_fields(line: Column | str) -> Column:
     """A map from field name to untyped value; null unless the line is one JSON object."""
     return F.try_parse_json(line).try_cast("map<string, variant>")
@@ -32,30 +34,38 @@ def top_level_fields(line: Column | str) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of an untyped value as it was written, so a quoted number is a string."""
-    start = F.substring(F.schema_of_variant(value), 1, 3)
+    start = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, start), F.lit("number")))
+    return F.coalesce(F.try_element_at(names, start), F.lit("number"))
+
 
+def written_fields(line: Column | str) -> Column:
+    """The line parsed once, as input for both :func:`verdict` and :func:`typed_event`."""
+    fields = {**_AS_WRITTEN, _UNREADABLE: "string"}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return F.from_json(line, schema, {**_STRICT_OPTIONS, "columnNameOfCorruptRecord": _UNREADABLE})
 
-def verdict(line: Column, fields: Column) -> Column:
-    """The first reason to reject a line, or ``ACCEPTED``.
 
-    ``fields`` is the line's :func:`top_level_fields`, passed in so that it is parsed only once.
-    """
+def typed_event(written: Column) -> Column:
+    """A struct of the event's six columns. A time that is not strict ISO-8601 is null."""
+    text = written["timestamp"]
+    in_utc = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    converted = {
+        "event_time": F.when(text.rlike(_ISO_DATE_TIME), in_utc.try_cast("timestamp")),
+        "price": written["price"].try_cast("double"),
+    }
+    return F.struct(*(converted.get(name, written[name]).alias(name) for name in EVENT_COLUMNS))
 
-    def text(name: str) -> Column:
-        return F.coalesce(F.try_element_at(fields, F.lit(name)).try_cast("string"), F.lit(""))
 
-    time = text("timestamp")
-    time_is_valid = time.rlike(_ISO_DATE_TIME) & time.try_cast("timestamp").isNotNull()
-    price = F.try_element_at(fields, F.lit("price"))
-    price_is_bad = ~json_type(price).isin("null", "number") | (price.try_cast("double") < 0)
+def verdict(line: Column, written: Column, event: Column) -> Column:
+    """The first reason to reject a line, or ``ACCEPTED``."""
+    price_is_bad = ~json_type(written["price"]).isin("null", "number") | (event["price"] < 0)
     return (
-        F.when(line.rlike(_BLANK), "blank")
-        .when(fields.isNull(), "malformed")
-        .when(~time_is_valid, "bad_time")
-        .when(text("user_id") == "", "no_user")
-        .when(text("event_type") == "", "no_type")
+        F.when(F.btrim(line, F.lit(" \t")) == "", "blank")
+        .when(written.isNull() | written[_UNREADABLE].isNotNull(), "malformed")
+        .when(event["event_time"].isNull(), "bad_time")
+        .when(F.coalesce(event["user_id"], F.lit("")) == "", "no_user")
+        .when(F.coalesce(event["event_type"], F.lit("")) == "", "no_type")
         .when(price_is_bad, "bad_price")
         .otherwise(ACCEPTED)
     )

@@ -36,6 +36,13 @@ def interval(duration: timedelta) -> str:
     return f"{seconds} seconds {rest} microseconds" if rest else f"{seconds} seconds"
 
 
+def whole_slides(size: timedelta, slide: timedelta) -> int:
+    """How many slides make up a sliding window."""
+    if size % slide:
+        raise ValueError("the window size must be a multiple of the slide")
+    return size // slide
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -52,10 +52,11 @@ def labelled_carts(events: DataFrame) -> DataFrame:
 
 
 def _records(carts: DataFrame, key: str) -> DataFrame:
-    """The carts of a user or product that were bought and left, as known at the start of an hour."""
+    """The carts of a user or product that were bought and left, as known when an hour began."""
     hours = F.array(slot("cart_time", HOUR), slot(shift("cart_time", CART_DEADLINE), HOUR) + 1)
     is_known, converted = F.col("is_known") == 1, F.col("converted")
     so_far = Window.partitionBy(key).orderBy("hour")
+    record = (F.sum(name).over(so_far).alias(f"{key}_{name}") for name in ("bought", "left"))
     return (
         carts.select(key, "converted", F.posexplode(hours).alias("is_known", "hour"))
         .groupBy(key, "hour")
@@ -63,7 +64,7 @@ def _records(carts: DataFrame, key: str) -> DataFrame:
             F.count_if(is_known & converted).alias("bought"),
             F.count_if(is_known & ~converted).alias("left"),
         )
-        .select(key, "hour", *(F.sum(n).over(so_far).alias(f"{key}_{n}") for n in ("bought", "left")))
+        .select(key, "hour", *record)
     )
 
 

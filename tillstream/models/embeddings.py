@@ -80,7 +80,7 @@ def dot(left: Column, right: Column) -> Column:
 
 
 def _numbered(products: DataFrame) -> DataFrame:
-    """Add a dense integer ``id``, which the factorisation needs, in the order of the ids' hashes."""
+    """Add a dense integer ``id``, which the factorisation needs, in the order of their hashes."""
     hashed = products.withColumns({"hash": F.xxhash64("product_id"), "one": F.lit(1)})
     block = F.shiftright("hash", 64 - _BLOCK_BITS)
     numbered = with_sum_before(hashed, [], "hash", block, "one", "id")

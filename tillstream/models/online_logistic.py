@@ -22,7 +22,7 @@ _LONGEST_STEP = 2.0
 
 @dataclass(frozen=True)
 class OnlineLogistic:
-    """The weights, intercept first, and their precision matrix. All fields are plain JSON values."""
+    """The weights, intercept first, and their precision matrix. All fields fit into JSON."""
 
     features: list[str]
     weights: list[float]

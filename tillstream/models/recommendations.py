@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstream.operators.funnels import PAIR, product_events
 from tillstream.operators.journeys import product_affinity
 from tillstream.operators.ordering import top_per_group
+from tillstream.operators.skew import salted_join
 from tillstream.schema import FUNNEL_TYPES
-from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
 
 PLACES = 10
@@ -44,9 +44,8 @@ def recommend(events: DataFrame, neighbours: DataFrame, places: int = PLACES) ->
     Where the neighbours of a user's products do not fill the list, popular products do.
     """
     known = materialize(product_events(events, *FUNNEL_TYPES).select(*PAIR).distinct())
-    # The join multiplies rows, so its tasks must not be sized by the bytes that go into it.
-    spread = known.repartition(shuffle_width(events.sparkSession), *PAIR)
-    suggested = spread.join(neighbours, "product_id").select("user_id", F.inline("neighbours"))
+    suggested = salted_join(known, neighbours, "product_id")
+    suggested = suggested.select("user_id", F.inline("neighbours"))
     candidates = (
         suggested.unionByName(_popular_for_each_user(known, places), allowMissingColumns=True)
         .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_type, present
-from tillstream.functions.times import SLIDE, WATERMARK_DELAY, WINDOW
-from tillstream.operators.counts import aggregate_windows
+from tillstream.functions.times import SLIDE, WINDOW, floor_time, shift, whole_slides
 from tillstream.operators.ordering import top_per_group
 from tillstream.operators.overlap import Threshold, overlapping_pairs
 from tillstream.schema import VIEW
@@ -17,23 +16,35 @@ from tillstream.storage.scratch import materialize
 TRENDING_PLACES = 5
 
 
-def product_views(
-    events: DataFrame,
-    size: timedelta = WINDOW,
-    slide: timedelta = SLIDE,
-    delay: timedelta = WATERMARK_DELAY,
+def as_slide_views(events: DataFrame, slide: timedelta = SLIDE) -> DataFrame:
+    """Each timed view of a product, as a count of one in the slide that begins at ``start``."""
+    return events.where(is_type(VIEW) & present("product_id", "event_time")).select(
+        floor_time("event_time", slide).alias("start"), "product_id", F.lit(1).alias("views")
+    )
+
+
+def fold_slide_views(views: DataFrame) -> DataFrame:
+    """The ``views`` per slide and product."""
+    return views.groupBy("start", "product_id").agg(F.sum("views").alias("views"))
+
+
+def with_window_start(
+    slides: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
 ) -> DataFrame:
-    """The ``views`` of each product per sliding window, on a table or a stream."""
-    views = events.where(is_type(VIEW) & present("product_id", "event_time"))
-    count = F.count("*").alias("views")
-    return aggregate_windows(views, ["product_id"], [count], size, slide, delay)
+    """Repeat each row for every sliding window that holds the slide beginning at ``start``."""
+    starts = (shift("start", -back * slide) for back in range(whole_slides(size, slide)))
+    return slides.withColumn("window_start", F.explode(F.array(*starts)))
 
 
-def most_viewed(views: DataFrame, places: int = TRENDING_PLACES) -> DataFrame:
-    """The leading products of each window of :func:`product_views`. Ties go to the least id."""
-    window = ["window_start", "window_end"]
-    leaders = top_per_group(views, window, [F.desc("views"), F.asc("product_id")], places)
-    return leaders.select(*window, "place", "product_id", "views")
+def most_viewed(
+    views: DataFrame, size: timedelta = WINDOW, places: int = TRENDING_PLACES
+) -> DataFrame:
+    """The leading products per ``window_start`` by their summed views. Ties go to the least id."""
+    totals = views.groupBy("window_start", "product_id").agg(F.sum("views").alias("views"))
+    order = [F.desc("views"), F.asc("product_id")]
+    end = shift("window_start", size).alias("window_end")
+    leaders = top_per_group(totals, ["window_start"], order, places)
+    return leaders.select("window_start", end, "place", "product_id", "views")
 
 
 def similar_audiences(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import WINDOW, slot
 from tillstream.operators.funnels import product_events
 from tillstream.operators.overlap import Threshold, add_confirmed, overlapping_pairs
+from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.schema import PURCHASE
 from tillstream.storage.scratch import materialize
 
@@ -30,7 +31,7 @@ class Baskets:
 
     :param narrow_limit: the most products in a narrow basket. It moves work between the two ways
         of counting and has no effect on any result.
-    :ivar members: one row per basket (``token``) and product (``item``), with the basket's ``width``.
+    :ivar members: one row per basket (``token``, with its ``width``) and product (``item``).
     :ivar count: the number of baskets.
     """
 
@@ -38,13 +39,10 @@ class Baskets:
         self, events: DataFrame, size: timedelta = WINDOW, narrow_limit: int = NARROW_LIMIT
     ):
         basket = F.concat_ws(":", slot("event_time", size), "user_id")
-        members = (
-            product_events(events, PURCHASE)
-            .select(basket.alias("token"), F.col("product_id").alias("item"))
-            .distinct()
-        )
+        bought = product_events(events, PURCHASE).select(basket, "product_id").toDF("token", "item")
+        members = bought.distinct()
         widths = members.groupBy("token").agg(F.count("*").alias("width"))
-        self.members = materialize(members.join(widths, "token"))
+        self.members = materialize(HotKeys.of(bought, "token").join(members, widths))
         self._is_wide = F.col("width") > narrow_limit
         self.count, self.any_wide = self.members.agg(
             F.count_distinct("token"), F.count_if(self._is_wide) > 0
@@ -57,12 +55,10 @@ class Baskets:
 
     def with_sizes(self, pairs: DataFrame) -> DataFrame:
         """Add ``size_a`` and ``size_b`` to pairs of products."""
-        for end in "ab":
-            pairs = pairs.join(self.sizes.toDF(end, f"size_{end}"), end)
-        return pairs
+        return _for_both_ends(materialize(pairs), self.sizes, "size")
 
     def narrow_pairs(self) -> DataFrame:
-        """The pairs ``a < b`` that meet in a narrow basket, with all the baskets they ``shared``."""
+        """The pairs ``a < b`` that meet in a narrow basket, with all baskets they ``shared``."""
         later = F.slice("items", F.col("position") + 2, F.size("items"))
         pairs = (
             self.members.where(~self._is_wide & (F.col("width") > 1))
@@ -94,7 +90,8 @@ class Baskets:
         )
         rarest = F.min(F.struct("size", "item"))["item"]
         stand_ins = signed.groupBy(*signature).agg(rarest.alias("stand_in"))
-        return materialize(signed.join(stand_ins, signature).select("item", "wide", "stand_in"))
+        twins = salted_join(signed, stand_ins, *signature)
+        return materialize(twins.select("item", "wide", "stand_in"))
 
     def twin_pairs(self, threshold: Threshold) -> DataFrame:
         """The stand-ins ``a`` and ``b`` that meet a threshold by the wide baskets they ``shared``.
@@ -112,10 +109,17 @@ class Baskets:
 
     def _add_wide_baskets(self, pairs: DataFrame) -> DataFrame:
         """Look up the wide baskets of whichever product of a pair has fewer."""
-        both_wide = pairs
-        for end in "ab":
-            counts = self.twins.select(F.col("item").alias(end), F.col("wide").alias(f"wide_{end}"))
-            both_wide = both_wide.join(counts, end)
+        both_wide = _for_both_ends(pairs, self.twins, "wide")
         ends, side = F.array("a", "b"), (F.col("wide_b") < F.col("wide_a")).cast("int")
-        lookups = both_wide.withColumns({"item": ends[side], "partner": ends[1 - side]})
-        return add_confirmed(pairs, lookups.join(self._wide_members, "item"), self._wide_members)
+        open_pairs = both_wide.withColumns({"item": ends[side], "partner": ends[1 - side]})
+        lookups = salted_join(self._wide_members, open_pairs, "item")
+        return add_confirmed(pairs, lookups, self._wide_members)
+
+
+def _for_both_ends(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+    """Add a column of ``items`` for both ends of a pair, as ``<column>_a`` and ``<column>_b``."""
+    joined = pairs
+    for end in "ab":
+        values = items.select("item", column).toDF(end, f"{column}_{end}")
+        joined = HotKeys.of(pairs, end).join(joined, values)
+    return joined

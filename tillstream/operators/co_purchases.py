@@ -11,6 +11,7 @@ from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.ordering import top_per_group
 from tillstream.operators.overlap import Threshold
+from tillstream.operators.skew import salted_join
 from tillstream.storage.scratch import materialize
 
 
@@ -54,7 +55,7 @@ def linked_groups(
         F.col("item").alias("product_id"), F.coalesce("component", "item").alias("group_id")
     )
     sizes = products.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return products.join(sizes, "group_id").select("product_id", "group_id", "group_size")
+    return salted_join(products, sizes, "group_id").select("product_id", "group_id", "group_size")
 
 
 def frequent_sets(
@@ -75,9 +76,8 @@ def frequent_sets(
         rarer_first[0].alias("last"), rarer_first[1].alias("item"), F.col("shared").alias("baskets")
     )
     members = baskets.members.select("token", "item")
-    steps = materialize(
-        members.toDF("token", "last").join(pairs, "last").join(members, ["token", "item"], "semi")
-    )
+    proposed = salted_join(members.toDF("token", "last"), pairs, "last")
+    steps = materialize(proposed.join(members, ["token", "item"], "left_semi"))
     levels = [steps.select("token", F.array("last", "item").alias("items"), "baskets")]
     while not levels[-1].isEmpty():
         grown = (
@@ -87,18 +87,11 @@ def frequent_sets(
             .select("token", F.array_append("items", F.col("item")).alias("items"))
         )
         counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(materialize(grown.join(counts.where(F.col("baskets") >= needed), "items")))
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .select(
-            F.array_join(F.sort_array("items"), ",").alias("products"),
-            F.size("items").alias("set_size"),
-            "baskets",
-            "items",
-        )
-        .distinct()
-        .drop("items")
-    )
+        frequent = counts.where(F.col("baskets") >= needed)
+        levels.append(materialize(salted_join(grown, frequent, "items")))
+    sets = reduce(DataFrame.unionByName, levels).select("items", "baskets").distinct()
+    products = F.array_join(F.sort_array("items"), ",")
+    return sets.select(products.alias("products"), F.size("items").alias("set_size"), "baskets")
 
 
 def _frequent_pairs(baskets: Baskets, needed: int) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import present, total
-from tillstream.functions.json_lines import json_type, top_level_fields, verdict
+from tillstream.functions.json_lines import (
+    json_type,
+    top_level_fields,
+    typed_event,
+    verdict,
+    written_fields,
+)
 from tillstream.functions.times import (
     HOUR,
     MINUTE,
@@ -22,6 +28,7 @@ from tillstream.functions.times import (
 )
 from tillstream.operators.counts import event_count
 from tillstream.operators.ordering import with_max_before, with_sum_before
+from tillstream.operators.skew import salted_join
 from tillstream.schema import JSON_FIELDS
 from tillstream.storage.scratch import materialize
 
@@ -102,9 +109,14 @@ def with_clock_fault(events: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE)
 
 
 def with_verdict(lines: DataFrame) -> DataFrame:
-    """Add ``verdict``: ``ok``, or the first reason why ``raw_line`` is not a usable event."""
-    parsed = lines.withColumn("fields", top_level_fields("raw_line"))
-    return parsed.withColumn("verdict", verdict(F.col("raw_line"), F.col("fields"))).drop("fields")
+    """Add the typed ``event`` of ``raw_line``, and a ``verdict``: ``ok`` or why it is unusable."""
+    written, event = F.col("written"), F.col("event")
+    return (
+        lines.withColumn("written", written_fields("raw_line"))
+        .withColumn("event", typed_event(written))
+        .withColumn("verdict", verdict(F.col("raw_line"), written, event))
+        .drop("written")
+    )
 
 
 def field_drift(lines: DataFrame) -> DataFrame:
@@ -125,24 +137,25 @@ def field_drift(lines: DataFrame) -> DataFrame:
 def repeated_files(lines: DataFrame) -> DataFrame:
     """The files with the same lines, in the same order, as one that landed before them.
 
-    Ties in landing time go to the least name. No file is ever gathered in one task and no text is
-    shuffled: a cheap checksum that ignores order picks the suspects, and only those are compared
-    by a digest of their numbered lines.
+    Ties in landing time go to the least name. No file is ever gathered in one task: a cheap
+    checksum that ignores order picks the suspects, and only those are compared by a full digest.
     """
-    files = lines.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count("*").alias("line_count"),
-        F.bit_xor(F.xxhash64("raw_line")).alias("checksum"),
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("line_count"),
+            F.bit_xor(F.xxhash64("raw_line")).alias("checksum"),
+        )
     )
     rough = ["line_count", "checksum"]
     shared = files.groupBy(*rough).count().where(F.col("count") > 1)
-    suspects = materialize(files.join(shared, rough, "left_semi"))
-    digests = _content_digests(lines.join(suspects, "file_name", "left_semi"))
+    suspects = materialize(salted_join(files, shared, *rough, how="left_semi"))
+    digests = _content_digests(salted_join(lines, suspects, "file_name", how="left_semi"))
     compared = materialize(suspects.join(digests, "file_name"))
     first = F.min(F.struct("landed_at", "file_name"))["file_name"]
     originals = compared.groupBy("digest").agg(first.alias("original_file"))
     return (
-        compared.join(originals, "digest")
+        salted_join(compared, originals, "digest")
         .where(F.col("file_name") != F.col("original_file"))
         .select("file_name", "original_file", "landed_at", "line_count")
     )

@@ -4,7 +4,9 @@ A robot can send millions of events for a single product. Nothing here pairs a u
 each other, and a pair's events are only ever ordered within a slice of time.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tillstream.functions.times import (
     shift,
     slot,
 )
+from tillstream.operators.skew import HotKeys
 from tillstream.schema import CART, FUNNEL_TYPES, PURCHASE, VIEW
 from tillstream.storage.scratch import materialize
 
@@ -42,40 +45,46 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
     Each step is the earliest event of its type at or after the step before.
     """
-    steps = product_events(events, *FUNNEL_TYPES).select(*PAIR, "event_type", "event_time")
-    in_slice = Window.partitionBy(*PAIR, slot("event_time", _SLICE))
+    time = F.col("event_time")
+    # Only the first view counts, and repeats of a cart or a purchase never do.
+    steps = (
+        product_events(events, *FUNNEL_TYPES)
+        .groupBy(*PAIR, "event_type", F.when(~is_type(VIEW), time).alias("moment"))
+        .agg(F.min(time).alias("event_time"))
+        .select(*PAIR, "event_type", "event_time", slot(time, _SLICE).alias("slot"))
+    )
     # A funnel can enter a slice at any step. Only the earliest chain from that step on can matter,
     # which leaves at most six events of a slice.
-    thinned, matters = steps.distinct(), F.lit(False)
-    for entry in range(len(FUNNEL_TYPES)):
-        chain = {kind: f"{kind}_from_{entry}" for kind in FUNNEL_TYPES[entry:]}
-        thinned = _with_earliest_chain(thinned, in_slice, chain)
-        for kind, name in chain.items():
-            matters |= is_type(kind) & (F.col("event_time") == F.col(name))
-    chain = {VIEW: "viewed", CART: "carted", PURCHASE: "bought"}
-    journeys = _with_earliest_chain(
-        thinned.where(matters).select(*steps.columns), Window.partitionBy(*PAIR), chain
-    )
+    entries = [FUNNEL_TYPES[entry:] for entry in range(len(FUNNEL_TYPES))]
+    steps = _on_earliest_chains(steps, Window.partitionBy(*PAIR, "slot"), entries)
+    whole = Window.partitionBy(*PAIR)
     return (
-        journeys.where(is_type(VIEW) & (F.col("event_time") == F.col("viewed")))
+        _on_earliest_chains(steps, whole, [FUNNEL_TYPES])
+        .withColumn("seconds", micros_between(F.min(time).over(whole), time) / micros(SECOND))
         .groupBy("product_id")
         .agg(
-            F.count("viewed").alias("viewers"),
-            F.count("carted").alias("carters"),
-            F.count("bought").alias("buyers"),
-            F.avg(micros_between("viewed", "bought") / micros(SECOND)).alias("avg_seconds_to_buy"),
+            F.count_if(is_type(VIEW)).alias("viewers"),
+            F.count_if(is_type(CART)).alias("carters"),
+            F.count_if(is_type(PURCHASE)).alias("buyers"),
+            F.avg(F.when(is_type(PURCHASE), F.col("seconds"))).alias("avg_seconds_to_buy"),
         )
     )
 
 
-def _with_earliest_chain(steps: DataFrame, group: WindowSpec, names: dict[str, str]) -> DataFrame:
-    """For each type in turn, add the group's earliest time of it not before the previous one."""
-    in_order = F.lit(True)
-    for kind, name in names.items():
-        earliest = F.min(F.when(is_type(kind) & in_order, F.col("event_time"))).over(group)
-        steps = steps.withColumn(name, earliest)
-        in_order = F.col("event_time") >= F.col(name)
-    return steps
+def _on_earliest_chains(
+    steps: DataFrame, group: WindowSpec, chains: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Each group's events on the earliest way through any chain of types. Longest chains first."""
+    time, marked, is_on_a_chain = F.col("event_time"), steps, F.lit(False)
+    for depth, kinds in enumerate(zip_longest(*chains)):
+        reached = {}
+        for number, kind in enumerate(filter(None, kinds)):
+            in_order = time >= F.col(f"chain_{number}_{depth - 1}") if depth else F.lit(True)
+            name = f"chain_{number}_{depth}"
+            reached[name] = F.min(F.when(is_type(kind) & in_order, time)).over(group)
+            is_on_a_chain |= is_type(kind) & (time == F.col(name))
+        marked = marked.withColumns(reached)
+    return marked.where(is_on_a_chain).select(*steps.columns)
 
 
 def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFrame:
@@ -86,58 +95,64 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
     """
     if lookback < 2 * _SLICE or lookback % _SLICE:
         raise ValueError("the lookback must be two or more whole hours")
-    span = lookback // _SLICE
-    time = F.col("event_time")
-    # A purchase leaves two marks on the pair's time line: where its lookback opens and closes.
-    sides = F.when(is_type(PURCHASE), F.lit([False, True])).otherwise(F.lit([False]))
-    opens = F.col("opens")
-    moments = (
-        product_events(events, *FUNNEL_TYPES)
-        .withColumn("opens", F.explode(sides))
-        .groupBy(*PAIR, F.when(opens, shift(time, -lookback)).otherwise(time).alias("moment"))
-        .agg(
-            F.count_if(is_type(VIEW)).alias("view_count"),
-            F.min(F.when(is_type(VIEW), time)).alias("first_view"),
-            F.max(F.when(is_type(CART), time)).alias("last_cart"),
-            F.bool_or(opens).alias("opens"),
-            F.bool_or(is_type(PURCHASE) & ~opens).alias("closes"),
-        )
-        .withColumns({"last_view": F.col("first_view"), "slot": slot("moment", _SLICE)})
-    )
     in_slice = Window.partitionBy(*PAIR, "slot")
     forwards, backwards = in_slice.orderBy("moment"), in_slice.orderBy(F.desc("moment"))
-    marks = moments.select(
-        *PAIR,
-        "slot",
-        "moment",
-        "opens",
-        "closes",
-        F.struct(*_exposure(forwards)).alias("up_to_here"),
-        F.struct(*_exposure(backwards)).alias("from_here"),
-        (F.row_number().over(backwards) == 1).alias("ends_slice"),
+    marks = materialize(
+        _time_lines(events, lookback)
+        .select(
+            *PAIR,
+            "slot",
+            "moment",
+            "opens",
+            "closes",
+            F.struct(*_exposure(forwards)).alias("up_to_here"),
+            F.struct(*_exposure(backwards)).alias("from_here"),
+            (F.row_number().over(backwards) == 1).alias("ends_slice"),
+        )
+        .where(F.col("opens") | F.col("closes") | F.col("ends_slice"))
     )
-    marks = materialize(marks.where(opens | F.col("closes") | F.col("ends_slice")))
-    slices_between = Window.partitionBy(*PAIR).orderBy("slot").rangeBetween(1 - span, -1)
+    span = lookback // _SLICE
+    whole_slices = Window.partitionBy(*PAIR).orderBy("slot").rangeBetween(1 - span, -1)
     between = (
         marks.where("ends_slice")
         .select(*PAIR, "slot", "up_to_here.*")
-        .select(*PAIR, "slot", F.struct(*_exposure(slices_between)).alias("between"))
+        .select(*PAIR, "slot", F.struct(*_exposure(whole_slices)).alias("between"))
     )
+    purchase_time = F.col("moment").alias("purchase_time")
     recent = (
         marks.where("closes")
         .join(between, [*PAIR, "slot"])
-        .select(
-            *PAIR,
-            F.col("moment").alias("purchase_time"),
-            F.inline(F.array("between", "up_to_here")),
-        )
+        .select(*PAIR, purchase_time, F.inline(F.array("between", "up_to_here")))
     )
-    oldest = marks.where(opens).select(
+    oldest = marks.where("opens").select(
         *PAIR, shift("moment", lookback).alias("purchase_time"), "from_here.*"
     )
     return recent.unionByName(oldest).groupBy(*PAIR, "purchase_time").agg(*_exposure())
 
 
+def _time_lines(events: DataFrame, lookback: timedelta) -> DataFrame:
+    """For each pair with a purchase, what happened at each ``moment``.
+
+    A purchase marks two moments: the one at which its lookback ``opens``, and where it ``closes``.
+    """
+    steps, time, opens = product_events(events, *FUNNEL_TYPES), F.col("event_time"), F.col("opens")
+    sides = F.when(is_type(PURCHASE), F.lit([False, True])).otherwise(F.lit([False]))
+    moments = (
+        steps.withColumn("opens", F.explode(sides))
+        .groupBy(*PAIR, F.when(opens, shift(time, -lookback)).otherwise(time).alias("moment"))
+        .agg(
+            F.count_if(is_type(VIEW)).alias("view_count"),
+            F.min(F.when(is_type(VIEW), time)).alias("first_view"),
+            F.max(F.when(is_type(CART), time)).alias("last_cart"),
+            F.bool_or(opens).alias("opens"),
+            F.bool_or(is_type(PURCHASE) & ~opens).alias("closes"),
+        )
+    )
+    bought = steps.where(is_type(PURCHASE)).select(*PAIR).distinct()
+    moments = HotKeys.of(steps, *PAIR).join(moments, bought, "left_semi")
+    return moments.withColumns({"last_view": F.col("first_view"), "slot": slot("moment", _SLICE)})
+
+
 def _exposure(frame: WindowSpec | None = None) -> list[Column]:
     """Aggregates that add up stretches of a time line, in a group or over a window frame."""
     folds = {"view_count": F.sum, "first_view": F.min, "last_view": F.max, "last_cart": F.max}

@@ -1,15 +1,10 @@
-"""Iterative graph computations as joins. Nodes, edges and values never leave the executors."""
+"""Connected components as joins. Nodes and edges never leave the executors."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.events import total
-from tillstream.storage.scratch import Iterates, materialize
-
-TOLERANCE = 1e-10
-STEPS_PER_PASS = 8
-MAX_PASSES = 500
+from tillstream.operators.skew import HotKeys, salted_join
+from tillstream.storage.scratch import Iterates
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,24 +20,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     pointers = states.advance(pointers.distinct())
     while not _are_stars(pointers):
-        pointers = states.advance(_small_star(_large_star(pointers)))
+        pointers = states.advance(_small_star(_large_star(pointers), HotKeys.of(pointers, "node")))
     return pointers
 
 
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
-    least = pointers.groupBy(F.col("node").alias("via")).agg(F.min("component").alias("least"))
-    return pointers.join(least, F.col("component") == F.col("via"), "left").select(
+    least = pointers.groupBy("node").agg(F.min("component")).toDF("component", "least")
+    return salted_join(pointers, least, "component", how="left").select(
         "node", F.coalesce("least", "component").alias("component")
     )
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
+def _small_star(pointers: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = pointers.groupBy("node").agg(F.min("component").alias("least"))
-    moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
+    lesser = F.col("component")
+    moved = F.when(lesser == F.col("least"), F.col("node")).otherwise(lesser)
     return (
-        pointers.join(least, "node")
+        hubs.join(pointers, least)
         .select(moved.alias("node"), F.col("least").alias("component"))
         .distinct()
     )
@@ -53,83 +49,3 @@ def _are_stars(pointers: DataFrame) -> bool:
     ends = pointers.select(F.posexplode(F.array("node", "component")).alias("side", "node"))
     nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
     return nodes.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
-
-
-def solve_linear(links: DataFrame, constants: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Solve ``x[node] = constant[node] + sum(weight * x[source])`` for all nodes.
-
-    ``links`` has ``node``, ``source`` and ``weight``; ``constants`` has ``node`` and ``constant``
-    for every node. Repeated substitution must converge, as it does for a damped random walk or an
-    absorbing chain. Returns ``(node, value)`` once no equation is off by more than ``tolerance``.
-
-    Substitution costs one shuffle a step and needs well over a hundred steps. So each pass pushes
-    the residual along the links a few times, and then takes the mix of those steps that leaves the
-    least residual (restarted GMRES). Only the steps' inner products are collected.
-    """
-    to_itself = constants.select("node", F.col("node").alias("source"), F.lit(0.0).alias("weight"))
-    links = materialize(links.unionByName(to_itself))
-    states = Iterates(links.sparkSession)
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
-    residuals = [F.col(f"r{step}") for step in range(STEPS_PER_PASS + 1)]
-    drops = [before - after for before, after in zip(residuals, residuals[1:])]
-    least_error = np.inf
-    for _ in range(MAX_PASSES):
-        for step in range(STEPS_PER_PASS):
-            state = _push(state, links, f"r{step}", f"r{step + 1}")
-        state = states.advance(state)
-        products = _inner_products(state, [residuals[0], *drops])
-        least_error = min(least_error, products[0, 0])
-        mix = _best_mix(products, least_error)
-        state = state.select(
-            "node",
-            (F.col("value") + _combine(mix, residuals)).alias("value"),
-            (residuals[0] - _combine(mix, drops)).alias("r0"),
-        )
-        if state.where(F.abs("r0") > tolerance).isEmpty():
-            return state.select("node", (F.col("value") + F.col("r0")).alias("value"))
-    raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
-
-
-def _push(state: DataFrame, links: DataFrame, column: str, pushed: str) -> DataFrame:
-    """Add ``pushed``: the weighted sum of ``column`` over each node's sources.
-
-    A node's other columns travel on a link to itself. The state is then read once per step, and
-    the plan grows in line with the steps instead of doubling with each.
-    """
-    carried = [name for name in state.columns if name != "node"]
-    stays = F.col("node") == F.col("source")
-    return (
-        links.join(state.withColumnRenamed("node", "source"), "source")
-        .groupBy("node")
-        .agg(
-            *(F.max(F.when(stays, F.col(name))).alias(name) for name in carried),
-            F.sum(F.col("weight") * F.col(column)).alias(pushed),
-        )
-    )
-
-
-def _inner_products(state: DataFrame, vectors: list[Column]) -> np.ndarray:
-    named = state.select(*(vector.alias(f"v{i}") for i, vector in enumerate(vectors)))
-    rows, columns = np.triu_indices(len(vectors))
-    sums = named.agg(*(total(F.expr(f"v{i} * v{j}")) for i, j in zip(rows, columns))).first()
-    products = np.empty((len(vectors), len(vectors)))
-    products[rows, columns] = products[columns, rows] = list(sums)
-    return products
-
-
-def _best_mix(products: np.ndarray, least_error: float) -> np.ndarray:
-    """The weights of the steps that leave the least squared residual.
-
-    Where those bring no real progress, all steps are taken in full. That is plain substitution,
-    which is slow but cannot stall.
-    """
-    scale = np.sqrt(np.diag(products)[1:])
-    scale[scale == 0] = 1
-    gram, target = products[1:, 1:] / scale / scale[:, None], products[0, 1:] / scale
-    mix = np.linalg.lstsq(gram, target, rcond=1e-14)[0]
-    error = products[0, 0] - 2 * mix @ target + mix @ gram @ mix
-    return mix / scale if error < 0.98 * least_error else np.ones_like(mix)
-
-
-def _combine(weights: np.ndarray, vectors: list[Column]) -> Column:
-    return sum(float(weight) * vector for weight, vector in zip(weights, vectors))

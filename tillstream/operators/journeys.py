@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import total
 from tillstream.functions.times import SESSION_GAP
 from tillstream.operators.funnels import product_events
-from tillstream.operators.graphs import solve_linear
 from tillstream.operators.ordering import with_next_event
+from tillstream.operators.skew import HotKeys, salted_join
+from tillstream.operators.walks import numbered_nodes, solve_walk
 from tillstream.schema import FUNNEL_TYPES, PURCHASE, VIEW
 from tillstream.storage.scratch import materialize
 
@@ -53,28 +54,24 @@ def browse_rank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
         .groupBy("origin", "target")
         .agg(F.count("*").alias("moves"))
     )
-    side = F.col("side")
-    products = materialize(
-        moves.select(F.posexplode(F.array("origin", "target")).alias("side", "node"), "moves")
-        .groupBy("node")
+    side, ends = F.col("side"), F.posexplode(F.array("origin", "target"))
+    products = numbered_nodes(
+        moves.select(ends.alias("side", "product_id"), "moves")
+        .groupBy("product_id")
         .agg(
             total(F.when(side == 0, F.col("moves"))).alias("moves_out"),
             total(F.when(side == 1, F.col("moves"))).alias("moves_in"),
         )
     )
-    links = moves.join(products, F.col("origin") == F.col("node")).select(
-        F.col("target").alias("node"),
-        F.col("origin").alias("source"),
-        (damping * F.col("moves") / F.col("moves_out")).alias("weight"),
-    )
+    origins = products.selectExpr("product_id AS origin", "id AS from_id", "moves_out")
+    targets = products.selectExpr("product_id AS target", "id")
+    links = HotKeys.of(moves, "target").join(salted_join(moves, origins, "origin"), targets)
+    links = links.withColumn("weight", damping * F.col("moves") / F.col("moves_out"))
     # All jumps land uniformly, those from dead ends too. So they only scale the solution, and it
     # is enough to give each product one unit and divide by the sum at the end.
-    visits = solve_linear(links, products.select("node", F.lit(1.0).alias("constant")))
-    return visits.join(products, "node").select(
-        F.col("node").alias("product_id"),
-        (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("score"),
-        "moves_in",
-    )
+    visits = solve_walk(links, products.withColumn("constant", F.lit(1.0)))
+    score = F.col("value") / visits.agg(F.sum("value")).scalar()
+    return visits.join(products, "id").select("product_id", score.alias("score"), "moves_in")
 
 
 def purchase_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -87,36 +84,26 @@ def purchase_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     staged = product_events(events, *FUNNEL_TYPES).withColumn(
         "stage", F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type")).cast("int")
     )
-    next_stage = F.col("next.stage")
+    state, next_state = ["product_id", "stage"], ["next_product_id", "next_stage"]
     outcomes = materialize(
         with_next_event(staged, ["stage", "product_id"], gap)
         .where(F.col("stage") != purchase)
-        .groupBy(
-            _state("stage", "product_id").alias("node"),
-            "product_id",
-            "stage",
-            F.when(next_stage != purchase, _state("next.stage", "next.product_id")).alias("source"),
-        )
-        .agg(F.count("*").alias("steps"), F.count_if(next_stage == purchase).alias("bought"))
+        .groupBy(*state, *(F.col(f"next.{name}").alias(f"next_{name}") for name in state))
+        .agg(F.count("*").alias("steps"))
     )
-    states = materialize(
-        outcomes.groupBy("node", "product_id", "stage").agg(
-            F.sum("steps").alias("visits"), (F.sum("bought") / F.sum("steps")).alias("constant")
+    bought = total(F.when(F.col("next_stage") == purchase, F.col("steps")))
+    states = numbered_nodes(
+        outcomes.groupBy(*state).agg(
+            F.sum("steps").alias("visits"), (bought / F.sum("steps")).alias("constant")
         )
     )
-    links = (
-        outcomes.where(F.col("source").isNotNull())
-        .join(states.select("node", "visits"), "node")
-        .select("node", "source", (F.col("steps") / F.col("visits")).alias("weight"))
-    )
-    chances = solve_linear(links, states.select("node", "constant"))
-    return states.join(chances, "node").select(
+    onward = outcomes.where(F.col("next_stage") != purchase)
+    successors = states.select(*state, "id").toDF(*next_state, "from_id")
+    links = HotKeys.of(onward, *next_state).join(salted_join(onward, states, *state), successors)
+    chances = solve_walk(links.withColumn("weight", F.col("steps") / F.col("visits")), states)
+    return states.join(chances, "id").select(
         "product_id",
         F.element_at(F.lit(list(FUNNEL_TYPES)), F.col("stage")).alias("event_type"),
         "visits",
         F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)).alias("probability"),
     )
-
-
-def _state(stage: str, product: str) -> Column:
-    return F.concat(F.col(stage).cast("string"), product)

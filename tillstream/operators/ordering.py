@@ -32,16 +32,19 @@ def with_next_event(
     can only be the first event of the next slice, so a copy of that one is sorted along.
     """
     order = ["event_time", *tie_breakers]
-    sliced = events.select("user_id", *order).withColumn("slice", slot("event_time", gap))
+    own = events.select("user_id", *order).distinct().withColumn("slice", slot("event_time", gap))
+    lent = (
+        events.groupBy("user_id", (slot("event_time", gap) - 1).alias("slice"))
+        .agg(F.min(F.struct(*order)).alias("first"))
+        .select("user_id", "first.*", "slice", F.lit(True).alias("is_lent"))
+    )
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
-    own = sliced.distinct()
-    heads = top_per_group(own, ["user_id", "slice"], [F.col(name) for name in order], 1)
-    lent = heads.drop("place").withColumn("slice", F.col("slice") - 1)
     follows = micros_between("event_time", F.col("next.event_time")) <= micros(gap)
     return (
-        own.unionByName(lent)
+        own.withColumn("is_lent", F.lit(False))
+        .unionByName(lent)
         .withColumn("next", F.lead(F.struct(*order)).over(in_slice))
-        .where(F.col("slice") == slot("event_time", gap))
+        .where(~F.col("is_lent"))
         .select("user_id", *order, F.when(follows, F.col("next")).alias("next"))
     )
 
@@ -77,10 +80,10 @@ def _scan(
     parallel; only their totals, one row each, are scanned in sequence.
     """
     blocked = rows.withColumn("block", block)
-    earlier_rows = Window.partitionBy(*keys, "block").orderBy(order)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block")
     before = (Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "block").orderBy(order).rangeBetween(*before)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*before)
     totals = blocked.groupBy(*keys, "block").agg(fold(value).alias("carried"))
-    carried = totals.withColumn("carried", fold("carried").over(earlier_blocks.rowsBetween(*before)))
-    scanned = blocked.withColumn("in_block", fold(value).over(earlier_rows.rangeBetween(*before)))
+    carried = totals.withColumn("carried", fold("carried").over(earlier_blocks))
+    scanned = blocked.withColumn("in_block", fold(value).over(earlier_rows))
     return scanned.join(carried, [*keys, "block"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import total
 from tillstream.functions.times import floor_div
+from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
 
@@ -67,25 +68,25 @@ def overlapping_pairs(members: DataFrame, sizes: DataFrame, threshold: Threshold
     ``members`` holds distinct ``(item, token)`` rows, and ``sizes`` the ``(item, size)`` of the
     items to compare. Each pair comes once, the smaller set first.
     """
-    members = members.join(sizes, "item")
+    hot_items, hot_tokens = HotKeys.of(members, "item"), HotKeys.of(members, "token")
+    members = hot_items.join(members, sizes)
     degrees = members.groupBy("token").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    members = materialize(members.join(degrees, "token"))
-    members = materialize(members.join(_prefix_ends(members, threshold), "item"))
-    candidates = materialize(_candidates(members, threshold))
+    members = materialize(hot_tokens.join(members, degrees))
+    members = materialize(hot_items.join(members, _prefix_ends(members, threshold)))
+    candidates = materialize(_candidates(members, threshold, hot_tokens))
 
     # A shared token that the join has not counted lies behind the prefix that ends first.
     behind = members.select(
         "item", "token", "degree", F.posexplode(F.array("end_a", "end_b")).alias("side", "end")
     ).where(F.col("degree") > F.col("end"))
     ends, side = F.array("a", "b"), F.col("side")
-    lookups = candidates.withColumns({"item": ends[side], "partner": ends[1 - side]}).join(
-        behind, ["item", "side"]
-    )
+    open_pairs = candidates.withColumns({"item": ends[side], "partner": ends[1 - side]})
+    lookups = salted_join(behind, open_pairs, "item", "side")
     return add_confirmed(candidates.drop("side"), lookups, members).where(threshold.is_met())
 
 
 def add_confirmed(pairs: DataFrame, lookups: DataFrame, members: DataFrame) -> DataFrame:
-    """Raise a pair's ``shared`` by one for each of its lookups whose ``partner`` has the ``token``."""
+    """Raise a pair's ``shared`` by one for each lookup whose ``partner`` has the ``token``."""
     held = members.select(F.col("item").alias("partner"), "token")
     keys = [name for name in pairs.columns if name != "shared"]
     confirmed = lookups.join(held, ["partner", "token"], "left_semi")
@@ -99,7 +100,7 @@ def add_confirmed(pairs: DataFrame, lookups: DataFrame, members: DataFrame) -> D
 def _prefix_ends(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Per item, the greatest token degree in its prefix (``end``) and the tokens behind (``rest``).
 
-    As the smaller set of a pair (``_a``) an item needs a shorter prefix than as the larger (``_b``).
+    The smaller set of a pair (``_a``) needs a shorter prefix than the larger one (``_b``).
     Tokens that fit one tile stay in either way: they are cheap, and counting them rules pairs out.
     Only an item's distinct degrees are ordered, never its tokens.
     """
@@ -121,7 +122,7 @@ def _prefix_ends(members: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, threshold: Threshold) -> DataFrame:
+def _candidates(members: DataFrame, threshold: Threshold, hot_tokens: HotKeys) -> DataFrame:
     """The pairs that may still qualify, with the tokens ``shared`` by their prefixes.
 
     ``side`` is 0 if the prefix of ``a`` ends first, else 1.
@@ -137,9 +138,10 @@ def _candidates(members: DataFrame, threshold: Threshold) -> DataFrame:
         )
 
     tiles = prefix("a").groupBy("token").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    smaller = prefix("a").join(tiles, "token").withColumn("tile", F.pmod(F.xxhash64("a"), "tiles"))
+    own_tile = F.pmod(F.xxhash64("a"), "tiles")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    larger = prefix("b").join(tiles, "token").withColumn("tile", every_tile)
+    smaller = hot_tokens.join(prefix("a"), tiles).withColumn("tile", own_tile)
+    larger = hot_tokens.join(prefix("b"), tiles).withColumn("tile", every_tile)
     required = threshold.required(F.col("size_a"), F.col("size_b"))
     a_is_smaller = (F.col("size_a") < F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))

@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_type, present, total, valid_price
-from tillstream.functions.segments import (
-    SEGMENTS,
-    rank_of_segment,
-    segment_of_rank,
-    segment_rank,
-)
+from tillstream.functions.segments import SEGMENTS, rank_of_segment, segment_of_rank, segment_rank
 from tillstream.functions.times import MILLISECOND, WINDOW, floor_time, slot
 from tillstream.schema import CART, PURCHASE, VIEW
 

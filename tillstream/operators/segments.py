@@ -119,10 +119,8 @@ def segment_sizes(
         .groupBy("window", "user_id")
         .agg(F.min(segment_rank()).alias("rank"))
     )
-    sizes = users.groupBy("window").agg(
-        F.array(*(F.count_if(F.col("rank") == rank) for rank in range(len(SEGMENTS)))).alias("sizes"),
-        F.count("*").alias("users"),
-    )
+    by_rank = F.array(*(F.count_if(F.col("rank") == rank) for rank in range(len(SEGMENTS))))
+    sizes = users.groupBy("window").agg(by_rank.alias("sizes"), F.count("*").alias("users"))
     return flatten_window(
         sizes.select("window", "users", F.posexplode("sizes").alias("rank", "user_count"))
         .where(F.col("user_count") > 0)
@@ -138,7 +136,7 @@ def segment_sizes(
 def sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, delay: timedelta = WATERMARK_DELAY
 ) -> DataFrame:
-    """Each known user's sessions with their segment. A session ends ``gap`` after its last event."""
+    """Each known user's sessions with their segment. One ends ``gap`` after its last event."""
     return (
         with_watermark(events.where(present("user_id", "event_time")), delay)
         .groupBy("user_id", F.session_window("event_time", interval(gap)))

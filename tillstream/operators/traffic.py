@@ -16,6 +16,7 @@ from tillstream.functions.times import (
     floor_time,
     slot,
     slot_start,
+    whole_slides,
 )
 from tillstream.operators.counts import event_count
 from tillstream.schema import CART, PURCHASE, VIEW
@@ -138,7 +139,7 @@ def bursts(
     Busy windows that overlap or touch form one burst. Events are first counted per user and slide,
     so a robot brings one row a minute to the steps that follow.
     """
-    span = _whole_slides(size, slide)
+    span = whole_slides(size, slide)
     in_order = Window.partitionBy("user_id").orderBy("slot")
     nearby = F.sum("event_count").over(in_order.rangeBetween(1 - span, span - 1))
     busy = (
@@ -173,8 +174,9 @@ def rolling_users(events: DataFrame, size: timedelta = DAY, slide: timedelta = H
     Users are not copied into every window. A user's active hour counts only in the windows that
     miss their active hour before, so each user counts once and plain sums give the answer.
     """
-    span = _whole_slides(size, slide)
-    before = Window.partitionBy("user_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    span = whole_slides(size, slide)
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     last_active = F.max("slot").over(before)
     last_bought = F.max(F.when(F.col("bought"), F.col("slot"))).over(before)
     arrivals = (
@@ -203,9 +205,3 @@ def rolling_users(events: DataFrame, size: timedelta = DAY, slide: timedelta = H
             total(F.when(back < F.col("new_buyer_in"), F.col("users"))).alias("buyers"),
         )
     )
-
-
-def _whole_slides(size: timedelta, slide: timedelta) -> int:
-    if size % slide:
-        raise ValueError("the window size must be a multiple of the slide")
-    return size // slide

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import SLIDE
 from tillstream.operators import counts, segments
 from tillstream.plans import sql
-from tillstream.plans.core import BULK_ROWS_PER_FILE
 from tillstream.plans.inputs import replay_events, watch_recorded_lines
 from tillstream.sources import json_files, synthetic
+from tillstream.sources.json_files import BULK_ROWS_PER_FILE
 from tillstream.sources.tables import (
     RATE_TICKS,
     read_events,
@@ -168,7 +168,8 @@ def closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOSED_COUNTS_SQL = f"""
-SELECT * FROM ({TUMBLING_RECOUNT_SQL}) WHERE window_end <= (SELECT {sql.watermark()} FROM shop_events)
+SELECT * FROM ({TUMBLING_RECOUNT_SQL})
+WHERE window_end <= (SELECT {sql.watermark()} FROM shop_events)
 """
 
 

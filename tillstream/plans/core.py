@@ -19,9 +19,6 @@ from tillstream.streaming.catalog import FILE_JOBS, TICK_JOBS, build_jobs, run_u
 from tillstream.streaming.job import append_job, drain_together, input_rows
 from tillstream.streaming.replay import Replay
 
-# For whole tables. Files of a live feed are far smaller, but millions of those slow any reader.
-BULK_ROWS_PER_FILE = 1_000_000
-
 
 def _run_tick_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ticks = stream_table(spark, data_dir, RATE_TICKS)
@@ -174,7 +171,7 @@ def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_home(spark, "generate_events")
     events = synthetic.shop_events(read_table(spark, data_dir, RATE_TICKS))
-    json_files.write_json_events(events, folder, BULK_ROWS_PER_FILE)
+    json_files.write_json_events(events, folder, json_files.BULK_ROWS_PER_FILE)
     return json_files.read_json_events(spark, folder, f"tick_value bigint, {JSON_SCHEMA}")
 
 
@@ -182,7 +179,7 @@ def export_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop events after a trip through JSON Lines files and the file stream: unchanged."""
     home = new_home(spark, "export_json_files")
     events = read_events(spark, data_dir).select(*EVENT_COLUMNS)
-    json_files.write_json_events(events, f"{home}/files", BULK_ROWS_PER_FILE)
+    json_files.write_json_events(events, f"{home}/files", json_files.BULK_ROWS_PER_FILE)
     return append_job(json_files.watch_json_events(spark, f"{home}/files"), home).drain().read()
 
 

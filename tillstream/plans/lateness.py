@@ -18,7 +18,8 @@ def late_event_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_EVENT_CAPTURE_SQL = f"""
 WITH {sql.deliveries()}
-SELECT user_id, event_type, event_time, product_id, category, price, landed_at, window_end, watermark
+SELECT user_id, event_type, event_time, product_id, category, price, landed_at,
+       window_end, watermark
 FROM {sql.tumbling("delivered")} WHERE window_end <= watermark
 """
 

@@ -7,8 +7,10 @@ from tillstream.models import clusters, conversion, embeddings, forecast, recomm
 from tillstream.models.holdout import last_day_start
 from tillstream.plans.inputs import replay_events
 from tillstream.sources.tables import read_events
-from tillstream.storage.merge_table import ByKeyHash, MergeTable
-from tillstream.storage.scratch import materialize, new_home, store
+from tillstream.storage.layouts import ByKeyHash
+from tillstream.storage.merge_table import MergeTable
+from tillstream.storage.parquet import store
+from tillstream.storage.scratch import materialize, new_home
 from tillstream.streaming.conversion import online_conversion_job
 
 

@@ -13,7 +13,6 @@ from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.scratch import new_home
 from tillstream.streaming import customers, products
 from tillstream.streaming.job import StreamJob, dated_log_job, log_job, output_path
-from tillstream.streaming.replay import Replay
 from tillstream.streaming.sinks import Callback
 
 # In a backlog the next batch is always waiting, so Spark never runs one just to close windows.
@@ -90,7 +89,7 @@ FROM marks JOIN delivered ON delivered.delivery_date <= marks.delivery_date GROU
 
 
 def tumbling_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed 5-minute counts without late events, each with the date it closed, across a restart."""
+    """Closed 5-minute counts without late events, each with its closing date, across a restart."""
     replay = replay_events(spark, data_dir, "event_type", "event_time")
 
     def build(events: DataFrame, home: str) -> StreamJob:

@@ -14,8 +14,9 @@ from tillstream.sources.tables import (
     read_table,
     stream_events,
 )
-from tillstream.storage.merge_table import ByDate, MergeTable
-from tillstream.storage.scratch import new_home, store
+from tillstream.storage.layouts import ByDate
+from tillstream.storage.merge_table import MergeTable
+from tillstream.storage.scratch import new_home
 from tillstream.streaming import customers
 
 _USER_WINDOWS = f"""
@@ -162,8 +163,9 @@ FROM cases GROUP BY ALL
 def revenue_by_prior_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed purchases and revenue by the stored segment that the buyer had the day before."""
     home = new_home(spark, "revenue_by_prior_segment")
-    daily = segments.daily_segments(read_events(spark, data_dir))
-    daily = store(daily, f"{home}/daily_segments", partition_by="event_date")
+    labels = segments.daily_segments(read_events(spark, data_dir))
+    daily = MergeTable(spark, f"{home}/daily_segments", labels.schema, ByDate())
+    daily.replace_partitions(labels)
     job = customers.prior_segment_revenue_job(stream_events(spark, data_dir), home, daily)
     return job.drain().read()
 

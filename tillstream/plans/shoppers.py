@@ -8,7 +8,8 @@ from tillstream.operators.counts import event_count
 from tillstream.plans import sql
 from tillstream.plans.inputs import replay_events
 from tillstream.sources.tables import read_events, stream_events
-from tillstream.storage.scratch import new_home, store
+from tillstream.storage.parquet import store
+from tillstream.storage.scratch import new_home
 from tillstream.streaming import carts, customers
 
 

@@ -21,14 +21,16 @@ def deliveries(source: str = "shop_events", delay_minutes: int = 1, trail: int =
 
     A row's ``watermark`` is the one reached ``trail`` deliveries before its own.
     """
-    so_far = "max(max(event_time)) OVER (ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    before = watermark(f"{so_far} {trail} PRECEDING)", delay_minutes)
-    after = watermark(f"{so_far} CURRENT ROW)", delay_minutes)
+
+    def reached(back: int) -> str:
+        frame = f"ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
+        mark = watermark(f"max(max(event_time)) OVER ({frame})", delay_minutes)
+        return f"greatest({mark}, to_timestamp(0))"
+
     return f"""
 dated AS (SELECT *, {day("landed_at")} AS delivery_date FROM {source}),
 marks AS (
-  SELECT delivery_date, greatest({before}, to_timestamp(0)) AS watermark,
-         greatest({after}, to_timestamp(0)) AS watermark_after
+  SELECT delivery_date, {reached(trail)} AS watermark, {reached(0)} AS watermark_after
   FROM dated GROUP BY delivery_date),
 delivered AS (SELECT dated.*, watermark FROM dated JOIN marks USING (delivery_date))"""
 
@@ -68,8 +70,8 @@ PARSED_LINES = f"""(
               written || if(regexp_matches(written, 'T.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ)
             END AS event_time
   FROM (SELECT *, doc ->> 'timestamp' AS written
-        FROM (SELECT *, if(regexp_matches(raw_line, '^[ \\t]*[{{]'), try_cast(raw_line AS JSON), NULL)
-                        AS doc
+        FROM (SELECT *, if(regexp_matches(raw_line, '^[ \\t]*[{{]'),
+                           try_cast(raw_line AS JSON), NULL) AS doc
               FROM event_lines)))"""
 
 JSON_NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE')"

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import estimates, traffic
 from tillstream.plans import sql
 from tillstream.sources.tables import read_events, stream_events
-from tillstream.storage.scratch import new_home, store
+from tillstream.storage.parquet import store
+from tillstream.storage.scratch import new_home
 from tillstream.streaming import customers
 
 _SERIES = f"""

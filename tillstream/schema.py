@@ -24,11 +24,6 @@ JSON_FIELDS = {
 JSON_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in JSON_FIELDS.items())
 
 EVENT_COLUMNS = ("user_id", "event_type", "event_time", "product_id", "category", "price")
-LANDED_EVENT_COLUMNS = (*EVENT_COLUMNS, "landed_at")
-LANDED_EVENT_SCHEMA = (
-    "user_id string, event_type string, event_time timestamp, product_id string, "
-    "category string, price double, landed_at timestamp"
-)
 
 
 def from_json_names(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Results never depend on the session's zone; this only makes printed times read as UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Jobs that run side by side use more generated classes per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batch handlers build their plans anew each time, and recording call sites slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Held while a query starts, so that two threads never see each other's temporary settings.
@@ -27,7 +31,9 @@ def build_session(
     builder = SparkSession.builder.appName("tillstream")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstream.functions.json_lines import READ_OPTIONS, WRITE_OPTIONS
 from tillstream.schema import EVENT_COLUMNS, JSON_SCHEMA, from_json_names, to_json_names
 
+# The most rows in a file of a live feed, and of a whole table. Many small files slow readers.
 ROWS_PER_FILE = 50
+BULK_ROWS_PER_FILE = 1_000_000
 
 
 def json_event_reader(spark: SparkSession, schema: str = JSON_SCHEMA) -> DataStreamReader:

@@ -1,12 +1,30 @@
-"""A clock as a source: endless ``(tick_value, tick_time)`` rows."""
+"""A clock as a source of ``(tick_value, tick_time)`` rows. ``tick_value`` counts from 0."""
+
+import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import SECOND, floor_div, micros
+
 TICKS_PER_SECOND = 5
 
+# A faster clock is spread over several tasks; a slower one fills its files from a single task.
+_TICKS_PER_TASK_SECOND = 50_000
+
 
 def live_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> DataFrame:
-    """Ticks that follow the wall clock. ``tick_value`` counts from 0."""
-    ticks = spark.readStream.load(format="rate", rowsPerSecond=per_second)
+    """An endless stream of ticks that follows the wall clock."""
+    tasks = math.ceil(per_second / _TICKS_PER_TASK_SECOND)
+    ticks = spark.readStream.load(format="rate", rowsPerSecond=per_second, numPartitions=tasks)
     return ticks.select(F.col("value").alias("tick_value"), F.col("timestamp").alias("tick_time"))
+
+
+def tick_range(
+    spark: SparkSession, count: int, start: datetime, per_second: int = TICKS_PER_SECOND
+) -> DataFrame:
+    """A table of the first ``count`` ticks of a clock that starts at ``start``."""
+    elapsed = floor_div(F.col("id") * micros(SECOND), per_second)
+    time = F.timestamp_micros(F.unix_micros(F.lit(start)) + elapsed)
+    return spark.range(count).select(F.col("id").alias("tick_value"), time.alias("tick_time"))

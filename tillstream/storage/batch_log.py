@@ -1,30 +1,17 @@
 """Micro-batches stored under their ids."""
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
+from tillstream.storage.parquet import plain_schema, read_folders
 from tillstream.storage.paths import OwnedPath, StoragePath
 
 Notes = dict[str, Any]
 
 _MARKER = "_complete.json"
-_ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=\w+$")
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).where(F.lit(False))
-
-
-def plain_schema(schema: StructType) -> StructType:
-    """The schema without the watermark marks that a streaming query leaves on its columns."""
-    return StructType([StructField(field.name, field.dataType) for field in schema])
 
 
 class BatchLog:
@@ -56,7 +43,7 @@ class BatchLog:
     def write(self, batch: DataFrame, batch_id: int, notes: Callable[[], Notes] = dict) -> None:
         """Store a batch. ``notes`` is called once the rows are written and commits with them."""
         folder = self._root / f"batch_id={batch_id}"
-        attempt = folder.claim(f"attempt={len(folder.names('attempt=')):04d}_")
+        attempt = folder.claim(f"attempt={len(folder.glob('attempt=*')):04d}_")
         batch.write.parquet(str(attempt), partitionBy=self._partition_by)
         attempt.publish_json(_MARKER, notes())
         if self._keep_last is not None:
@@ -66,15 +53,15 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
-        return self._load(self._complete_attempts().values())
+        return self._load(None)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was never stored."""
-        return self._load(self._complete_attempts(batch_id).values()).drop("batch_id")
+        return self._load(batch_id).drop("batch_id")
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch; none if the log is empty."""
-        return self.read_batch(max(self._complete_attempts(), default=0))
+        return self.read_batch(max(self._complete_attempts(None), default=0))
 
     def holds(self, batch_id: int) -> bool:
         """Whether that batch has been stored in full."""
@@ -83,19 +70,17 @@ class BatchLog:
     def notes(self, batch_id: int | None = None) -> Notes:
         """The notes of a batch, by default the newest; none if it was never stored."""
         attempts = self._complete_attempts(batch_id)
-        if not attempts:
-            return {}
-        return (StoragePath(self._spark, attempts[max(attempts)]) / _MARKER).read_json()
+        return (self._root / attempts[max(attempts)] / _MARKER).read_json() if attempts else {}
 
-    def _complete_attempts(self, batch_id: int | None = None) -> dict[int, str]:
+    def _complete_attempts(self, batch_id: int | None) -> dict[int, str]:
         """The folder of the newest complete attempt of one batch, or of every batch."""
-        pattern = f"batch_id={'*' if batch_id is None else batch_id}/attempt=*/{_MARKER}"
-        folders = sorted(path.removesuffix(f"/{_MARKER}") for path in self._root.glob(pattern))
-        return {int(_ATTEMPT.search(folder)[1]): folder for folder in folders}
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
-        return reader.parquet(*paths).select(*self._schema.names)
+        wanted = "*" if batch_id is None else batch_id
+        newest = {}
+        for marker in self._root.glob(f"batch_id={wanted}/attempt=*/{_MARKER}"):
+            batch, attempt, _ = marker.split("/")
+            newest[int(batch.removeprefix("batch_id="))] = f"{batch}/{attempt}"
+        return newest
+
+    def _load(self, batch_id: int | None) -> DataFrame:
+        folders = self._complete_attempts(batch_id).values()
+        return read_folders(self._spark, self._root, folders, self._schema)

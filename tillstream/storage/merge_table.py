@@ -1,13 +1,17 @@
 """A partitioned Parquet table that batches can be merged into exactly once.
 
 Plain Parquet has no MERGE, and overwriting a partition that is also the input of the write loses
-it if the job dies half way. So each change writes the partitions it touches to a new folder,
-``change=<id>/<partition>=<value>/``, and then publishes a manifest that names the current folders
-of every partition and the last batch applied. Partitions that it does not touch are not read.
+it if the job dies half way. So a change writes the folders it touches anew, and then publishes a
+manifest that names all current folders and the last batch applied. A folder is called
+
+    change=<id>/<partition>=<value>/before=<position>/
+
+and holds only rows before that position in time. A later change that begins at or after it does not
+read the folder, so the cost of a batch does not grow as the day goes on.
 """
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from urllib.parse import unquote
@@ -16,42 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.times import HOUR, utc_date
+from tillstream.functions.times import HOUR
 from tillstream.session import shuffle_width
-from tillstream.storage.batch_log import no_rows, plain_schema
+from tillstream.storage.layouts import Layout
+from tillstream.storage.parquet import cached, plain_schema, read_folders
 from tillstream.storage.paths import OwnedPath, StoragePath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
-Folders = dict[str, list[str]]
 
 SMALL_FOLDER_BYTES = 128 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class ByDate:
-    """One partition per UTC date of ``time``; for tables whose old rows rarely change.
-
-    Without ``time``, the table has a date column of this ``name`` itself.
-    """
-
-    time: str | None = None
-    name: str = "event_date"
-
-    def value(self, buckets: int) -> Column:
-        return utc_date(self.time) if self.time else F.col(self.name)
-
-
-@dataclass(frozen=True)
-class ByKeyHash:
-    """One partition per hash bucket of ``key``; for tables with rows per user or product."""
-
-    key: str
-    name: str = "bucket"
-
-    def value(self, buckets: int) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(buckets))
+_END_OF_TIME = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -59,11 +39,11 @@ class _Manifest:
     buckets: int
     version: int = 0
     last_batch_id: int = -1
-    folders: Folders = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
 
 
 def replace_by_key(*keys: str) -> Combine:
-    """The plain upsert: a changed row replaces the stored row of its key. Nulls equal nulls."""
+    """The plain upsert: changed rows replace the stored rows of their key. Nulls equal nulls."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
@@ -84,6 +64,7 @@ class MergeTable:
 
     :param buckets: the number of hash buckets, by default the session's shuffle width. The first
         change fixes it for the life of the table.
+    :param small_bytes: folders under this size are folded into any change to their partition.
     :param retention: how long readers may go on using replaced folders. After that they are
         removed, provided that this object wrote them.
     """
@@ -93,8 +74,9 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        layout: ByDate | ByKeyHash,
+        layout: Layout,
         buckets: int | None = None,
+        small_bytes: int = SMALL_FOLDER_BYTES,
         retention: timedelta = HOUR,
     ):
         self._spark = spark
@@ -102,6 +84,7 @@ class MergeTable:
         self._manifests = self._root / "_manifests"
         self._schema = plain_schema(schema)
         self._layout = layout
+        self._small_bytes = small_bytes
         self._retention = retention
         self._known = _Manifest(buckets or shuffle_width(spark))
         self._written: dict[str, OwnedPath] = {}
@@ -109,109 +92,121 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._load(self._current().folders)
+        return read_folders(self._spark, self._root, self._current().folders, self._schema)
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the dates or buckets in the only column of ``wanted``."""
+        names = wanted.toDF("partition").distinct().select(_partition_name())
+        chosen = {name for (name,) in names.collect()}
+        folders = [folder for folder in self._current().folders if _partition_of(folder) in chosen]
+        return read_folders(self._spark, self._root, folders, self._schema)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``."""
-        self._apply(changes, combine, batch_id, rewrite=lambda folder: True)
+        """Replace the stored rows that ``changes`` may affect by ``combine(stored, changes)``."""
+        self._apply(changes, combine, batch_id, affects_stored=True)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Only small files are rewritten, so a few late rows never cost a whole day."""
+        self._apply(rows, DataFrame.unionByName, batch_id, affects_stored=False)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition that ``rows`` cover and keep the others."""
         current = self._current()
-        self._publish(current, {**current.folders, **self._write(rows, current)}, None)
-
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, small_bytes: int = SMALL_FOLDER_BYTES
-    ) -> None:
-        """Add rows, and fold the small files of the partitions they touch into the same write.
-
-        Files that are large enough stay as they are, so a few late rows never rewrite a whole day.
-        """
-        self._apply(
-            rows,
-            lambda stored, added: stored.unionByName(added),
-            batch_id,
-            rewrite=lambda folder: (self._root / folder).size() < small_bytes,
-        )
+        written = self._write(rows, current)
+        covered = set(map(_partition_of, written))
+        self._publish(current, {f for f in current.folders if _partition_of(f) in covered}, written)
 
     def _apply(
-        self,
-        changes: DataFrame,
-        combine: Combine,
-        batch_id: int | None,
-        rewrite: Callable[[str], bool],
+        self, changes: DataFrame, combine: Combine, batch_id: int | None, affects_stored: bool
     ) -> None:
         current = self._current()
-        changes.persist()
-        try:
+
+        def combined(folders: Collection[str]) -> DataFrame:
+            stored = read_folders(changes.sparkSession, self._root, folders, self._schema)
+            return combine(stored, changes)
+
+        if not current.folders:
+            self._publish(current, set(), self._write(combined([]), current), batch_id)
+            return
+        with cached(changes):
             # This also runs a repeated batch to its end, which a stateful query needs to commit.
-            touched = self._partitions_of(changes, current)
+            touched = self._earliest_by_partition(changes, current)
             if not touched or (batch_id is not None and batch_id <= current.last_batch_id):
                 return
-            folders, merged = dict(current.folders), {}
-            for partition in touched & folders.keys():
-                merged[partition] = [name for name in folders[partition] if rewrite(name)]
-                folders[partition] = [n for n in folders[partition] if n not in merged[partition]]
-            rows = combine(self._load(merged, changes.sparkSession), changes)
-            for partition, written in self._write(rows, current).items():
-                folders[partition] = folders.get(partition, []) + written
-            self._publish(current, folders, batch_id)
-        finally:
-            changes.unpersist()
-
-    def _partitions_of(self, rows: DataFrame, manifest: _Manifest) -> set[str]:
-        """The partitions that hold these rows: at most one name per date or bucket."""
-        values = rows.select(self._layout.value(manifest.buckets).alias("value")).distinct()
-        names = values.select(F.coalesce(F.col("value").cast("string"), F.lit(_NULL_PARTITION)))
-        return {f"{self._layout.name}={name}" for (name,) in names.collect()}
-
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> Folders:
-        """Write rows to a new folder. Rebalancing splits large partitions and joins small files."""
-        column = self._layout.name
-        change = self._root.claim(f"change={manifest.version + 1}_")
-        placed = rows.select(*self._schema.names).withColumn(
-            column, self._layout.value(manifest.buckets)
-        )
-        placed.hint("rebalance", column).write.parquet(str(change), partitionBy=column)
-        written = {}
-        for partition in change.names(f"{column}="):
-            folder = f"{change.name}/{partition}"
-            self._written[folder] = change.part(partition)
-            written[unquote(partition)] = [folder]
-        return written
-
-    def _publish(self, previous: _Manifest, folders: Folders, batch_id: int | None) -> None:
+            earliest = min(touched.values()) if affects_stored else _END_OF_TIME
+            outdated = {
+                folder
+                for folder in current.folders
+                if _partition_of(folder) in touched
+                and (_end_of(folder) > earliest or (self._root / folder).size() < self._small_bytes)
+            }
+            written = self._write(combined(outdated), current, earliest)
+            self._publish(current, outdated, written, batch_id)
+
+    def _earliest_by_partition(self, rows: DataFrame, manifest: _Manifest) -> dict[str, int]:
+        """The least position of the rows in each of their dates or buckets."""
+        partition = self._layout.partition(manifest.buckets).alias("partition")
+        extent = rows.groupBy(partition).agg(F.min(self._layout.position()).alias("earliest"))
+        return dict(extent.select(_partition_name(), "earliest").collect())
+
+    def _write(self, rows: DataFrame, manifest: _Manifest, split: int = _END_OF_TIME) -> list[str]:
+        """Write rows to new folders, those before the position ``split`` apart from the rest."""
+        layout, change = self._layout, self._root.claim(f"change={manifest.version + 1}_")
+        placement = {
+            layout.column: layout.partition(manifest.buckets),
+            "before": F.when(layout.position() < split, F.lit(split)).otherwise(_END_OF_TIME),
+        }
+        placed = rows.select(*self._schema.names).withColumns(placement)
+        writer = layout.distribute(placed, manifest.buckets).write
+        writer.partitionBy(*placement).parquet(str(change))
+        written = {f"{change.name}/{part}": change / part for part in change.glob("*=*/before=*")}
+        self._written.update(written)
+        return list(written)
+
+    def _publish(
+        self, old: _Manifest, outdated: set[str], written: list[str], batch_id: int | None = None
+    ) -> None:
         """Make a change visible. This fails if another writer has published in the meantime."""
-        applied = previous.last_batch_id if batch_id is None else batch_id
-        manifest = _Manifest(previous.buckets, previous.version + 1, applied, folders)
-        self._manifests.publish_json(_manifest_name(manifest.version), asdict(manifest))
-        self._known = manifest
-        self._retire(set(_flatten(previous.folders)) - set(_flatten(folders)))
+        if not written:
+            return
+        folders = [folder for folder in old.folders if folder not in outdated] + written
+        applied = old.last_batch_id if batch_id is None else batch_id
+        new = _Manifest(old.buckets, old.version + 1, applied, folders)
+        self._manifests.publish_json(_manifest_name(new.version), asdict(new))
+        self._known = new
+        self._retire(outdated)
 
     def _retire(self, folders: Iterable[str]) -> None:
         now = time.monotonic()
-        self._replaced += [(now, self._written.pop(n)) for n in folders if n in self._written]
+        self._replaced += [(now, self._written.pop(f)) for f in folders if f in self._written]
         while self._replaced and now - self._replaced[0][0] >= self._retention.total_seconds():
             self._replaced.pop(0)[1].remove()
 
     def _current(self) -> _Manifest:
-        if (self._manifests / _manifest_name(self._known.version + 1)).exists():
-            newest = self._manifests / self._manifests.names("version-")[-1]
-            self._known = _Manifest(**newest.read_json())
+        """The newest manifest, found by doubling steps because a listing grows with each batch."""
+        version, step = self._known.version, 1
+        while step:
+            if (self._manifests / _manifest_name(version + step)).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._known.version:
+            self._known = _Manifest(**(self._manifests / _manifest_name(version)).read_json())
         return self._known
 
-    def _load(self, folders: Folders, spark: SparkSession | None = None) -> DataFrame:
-        spark = spark or self._spark
-        paths = [f"{self._root}/{folder}" for folder in _flatten(folders)]
-        if not paths:
-            return no_rows(spark, self._schema)
-        reader = spark.read.schema(self._schema).option("basePath", str(self._root))
-        return reader.parquet(*paths).select(*self._schema.names)
-
 
 def _manifest_name(version: int) -> str:
     return f"version-{version:012d}.json"
 
 
-def _flatten(folders: Folders) -> list[str]:
-    return [folder for names in folders.values() for folder in names]
+def _partition_name() -> Column:
+    """The ``partition`` column as it is spelled in folder names."""
+    return F.coalesce(F.col("partition").cast("string"), F.lit(_NULL_PARTITION))
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.split("/")[1].partition("=")[2])
+
+
+def _end_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

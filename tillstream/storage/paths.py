@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +15,25 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self._text.rstrip('/')}/{name}")
+        return type(self)(self._spark, f"{self._text.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -28,21 +41,20 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is on a disk or share of the operating system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in this folder that start with ``prefix``; none if it is missing."""
-        if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in found if name.startswith(prefix))
-
     def glob(self, pattern: str) -> list[str]:
-        """The full paths below this folder that match a Hadoop glob pattern."""
+        """The sorted paths, relative to this folder, that match a Hadoop glob pattern."""
+        depth = pattern.count("/") + 1
         matches = self._fs.globStatus((self / pattern)._path) or []
-        return [status.getPath().toString() for status in matches]
+        found = (status.getPath().toString().split("/")[-depth:] for status in matches)
+        return sorted("/".join(parts) for parts in found)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -63,7 +75,7 @@ class StoragePath:
 
     def publish_json(self, name: str, content: Any) -> None:
         """Add a small JSON file to this folder. Readers see all of it or none of it."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self.claim("_draft-")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -73,15 +85,11 @@ class StoragePath:
 
     def claim(self, prefix: str) -> "OwnedPath":
         """A path in this folder under a new, unique name."""
-        return OwnedPath(self._spark, f"{self._text.rstrip('/')}/{prefix}{uuid.uuid4().hex[:12]}")
+        return OwnedPath(self._spark, str(self / f"{prefix}{uuid.uuid4().hex[:12]}"))
 
 
 class OwnedPath(StoragePath):
-    """A path that this process named with :meth:`StoragePath.claim`. No other can be removed."""
-
-    @property
-    def name(self) -> str:
-        return self._path.getName()
+    """A path at or below one that this process has claimed. No other path can be removed."""
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -89,7 +97,3 @@ class OwnedPath(StoragePath):
     def remove_at_exit(self) -> None:
         """Remove this existing path when the Spark application ends."""
         self._fs.deleteOnExit(self._path)
-
-    def part(self, name: str) -> "OwnedPath":
-        """A path inside this one."""
-        return OwnedPath(self._spark, f"{self}/{name}")

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
+from tillstream.storage.parquet import store
 from tillstream.storage.paths import OwnedPath, StoragePath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -40,12 +41,6 @@ def temporary_folder(spark: SparkSession, purpose: str) -> OwnedPath:
     return folder
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read back. The path must not exist yet."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 

@@ -1,8 +1,8 @@
 """Following carts on a stream until it is known whether they were bought.
 
-A stream-stream outer join could do this, but it compares every cart of a user and product with every
-purchase, in one task. Here each batch is settled by one join on time slices, and the last half hour
-of events is carried from batch to batch in the job's checkpoint folder.
+A stream-stream outer join could do this, but it compares every cart of a user and product with
+every purchase, in one task. Here each batch is settled by one join on time slices, and the last
+half hour of events is carried from batch to batch in the job's checkpoint folder.
 """
 
 from collections.abc import Callable
@@ -63,7 +63,8 @@ class CartTracker:
         A retried batch starts from the same state as its first attempt and decides the same carts.
         """
         reached = watermark_micros(F.max("event_time"), self._delay + self._deadline)
-        (horizon,) = events.agg(F.greatest(reached, F.lit(self._horizon_after(batch_id - 1)))).first()
+        before = F.lit(self._horizon_after(batch_id - 1))
+        (horizon,) = events.agg(F.greatest(reached, before)).first()
         known = self.on_time(events, batch_id).unionByName(self.pending_after(batch_id - 1))
         is_released = F.unix_micros("event_time") < horizon
         carts = known.where(is_type(CART) & is_released).drop("event_type").distinct()

@@ -1,5 +1,6 @@
 """The jobs that can be started by name, alone or side by side on the same input."""
 
+import inspect
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -74,11 +75,13 @@ def build_jobs(
     events: DataFrame | None = None,
     ticks: DataFrame | None = None,
     printing: bool = False,
+    options: Mapping[str, object] | None = None,
 ) -> dict[str, StreamJob]:
     """Build jobs by name, each with a home of its own under ``home``. Nothing is started yet.
 
-    With ``printing``, the jobs print each batch and store nothing. They then use other checkpoints,
-    so watching a job never takes batches away from its stored output.
+    :param printing: print each batch and store nothing. The jobs then use other checkpoints, so
+        watching a job never takes batches away from its stored output.
+    :param options: arguments such as ``size`` or ``delay``, passed to each job that takes them.
     """
     inputs = {"events": events, "ticks": ticks}
     for name in names:
@@ -91,7 +94,10 @@ def build_jobs(
     jobs = {}
     for name in names:
         spec = JOBS[name]
-        job = spec.build(inputs[spec.source], f"{home}/{name}{'-printed' if printing else ''}")
+        takes = inspect.signature(spec.build).parameters
+        arguments = {key: value for key, value in (options or {}).items() if key in takes}
+        folder = f"{home}/{name}-printed" if printing else f"{home}/{name}"
+        job = spec.build(inputs[spec.source], folder, **arguments)
         jobs[name] = job.sending_to(Console(f"{name}, batch", truncate=False)) if printing else job
     return jobs
 

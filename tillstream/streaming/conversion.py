@@ -10,9 +10,12 @@ from tillstream.functions.events import is_type
 from tillstream.models.conversion import FEATURES, feature_columns, priced_carts
 from tillstream.models.online_logistic import OnlineLogistic
 from tillstream.operators.funnels import CART_KEY, PAIR, distinct_carts, product_events
+from tillstream.operators.skew import HotKeys
 from tillstream.schema import CART, PURCHASE
 from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.merge_table import ByKeyHash, MergeTable, fold_with
+from tillstream.storage.layouts import ByKeyHash
+from tillstream.storage.merge_table import MergeTable, fold_with
+from tillstream.storage.parquet import cached
 from tillstream.streaming.carts import CartTracker
 from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.sinks import Callback
@@ -38,7 +41,9 @@ class OnlineConversion:
         spark, schema = events.sparkSession, StructType.fromDDL
         self._scores = BatchLog(spark, output_path(home), schema(_SCORE_SCHEMA))
         self._outcomes = BatchLog(spark, f"{home}/outcomes", schema(_OUTCOME_SCHEMA))
-        self._records = MergeTable(spark, f"{home}/records", schema(_RECORD_SCHEMA), ByKeyHash("id"))
+        self._records = MergeTable(
+            spark, f"{home}/records", schema(_RECORD_SCHEMA), ByKeyHash("id")
+        )
         self._tracker = CartTracker(spark, home, schema(_TRACKED_SCHEMA))
         rows = product_events(events, CART, PURCHASE)
         rows = rows.select(*PAIR, "event_type", "event_time", "price")
@@ -61,9 +66,8 @@ class OnlineConversion:
         # A retry keeps the first scores: the records may hold this batch's outcomes by now.
         if not self._scores.holds(batch_id):
             self._scores.write(self._score(batch, batch_id), batch_id)
-        carts = self._scores.read_batch(batch_id).select(
-            *PAIR, F.lit(CART).alias("event_type"), F.col("cart_time").alias("event_time"), *FEATURES
-        )
+        as_event = [F.lit(CART).alias("event_type"), F.col("cart_time").alias("event_time")]
+        carts = self._scores.read_batch(batch_id).select(*PAIR, *as_event, *FEATURES)
         purchases = batch.where(is_type(PURCHASE)).drop("price")
         tracked = purchases.unionByName(carts, allowMissingColumns=True)
         self._tracker.advance(tracked, batch_id, lambda decided: self._learn(decided, batch_id))
@@ -75,21 +79,19 @@ class OnlineConversion:
         records = self._records.read()
         for key in PAIR:
             record = records.where(F.col("kind") == key).select("id", "bought", "left")
-            carts = carts.join(record.toDF(key, f"{key}_bought", f"{key}_left"), key, "left")
+            record = record.toDF(key, f"{key}_bought", f"{key}_left")
+            carts = HotKeys.of(batch, key).join(carts, record, "left")
         model = self.model_after(batch_id - 1)
         return carts.select(*CART_KEY, *feature_columns()).withColumns(
             {"probability": model.probability(), "trained_on": F.lit(model.examples).cast("long")}
         )
 
     def _learn(self, decided: DataFrame, batch_id: int) -> None:
-        decided.persist()
-        try:
+        with cached(decided):
             model = self.model_after(batch_id - 1).learn(decided, "converted")
             outcomes = decided.select(*CART_KEY, "converted")
             self._outcomes.write(outcomes, batch_id, notes=lambda: asdict(model))
             self._records.merge(_as_records(outcomes), fold_with(_fold_records), batch_id)
-        finally:
-            decided.unpersist()
 
 
 def online_conversion_job(events: DataFrame, home: str) -> StreamJob:
@@ -100,11 +102,8 @@ def online_conversion_job(events: DataFrame, home: str) -> StreamJob:
 def _as_records(outcomes: DataFrame) -> DataFrame:
     owners = F.create_map(*(part for key in PAIR for part in (F.lit(key), F.col(key))))
     bought = F.col("converted").cast("long")
-    return _fold_records(
-        outcomes.select(
-            F.explode(owners).alias("kind", "id"), bought.alias("bought"), (1 - bought).alias("left")
-        )
-    )
+    counts = [bought.alias("bought"), (1 - bought).alias("left")]
+    return _fold_records(outcomes.select(F.explode(owners).alias("kind", "id"), *counts))
 
 
 def _fold_records(records: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SESSION_GAP, WINDOW
+from tillstream.functions.times import SESSION_GAP, SLIDE, WATERMARK_DELAY, WINDOW
 from tillstream.operators import buyers, estimates, profiles, segments
 from tillstream.operators.lifecycle import segment_periods
 from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.merge_table import ByDate, ByKeyHash, MergeTable, fold_with, replace_by_key
+from tillstream.storage.layouts import ByDate, ByKeyHash
+from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.storage.parquet import cached
 from tillstream.streaming.job import (
     LARGE_STATE,
     StreamJob,
@@ -26,25 +28,38 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {
 }
 
 
-def window_segments_job(events: DataFrame, home: str) -> StreamJob:
+def window_segments_job(
+    events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
+) -> StreamJob:
     """Upsert each user's segment per window as it changes. Within a window a label only rises."""
-    job = window_upsert_job(segments.window_segments(events), home, ["user_id"])
+    job = window_upsert_job(segments.window_segments(events, size, delay=delay), home, ["user_id"])
     return job.with_defaults(LARGE_STATE)
 
 
-def segment_sizes_job(events: DataFrame, home: str) -> StreamJob:
+def segment_sizes_job(
+    events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
+) -> StreamJob:
     """Append the size of each segment for every window that closes."""
-    return append_job(segments.segment_sizes(events), home).with_defaults(LARGE_STATE)
+    return append_job(segments.segment_sizes(events, size, delay), home).with_defaults(LARGE_STATE)
 
 
-def window_users_job(events: DataFrame, home: str) -> StreamJob:
+def window_users_job(
+    events: DataFrame,
+    home: str,
+    size: timedelta = WINDOW,
+    slide: timedelta = SLIDE,
+    delay: timedelta = WATERMARK_DELAY,
+) -> StreamJob:
     """Upsert the estimated distinct users per sliding window and event type."""
-    return window_upsert_job(estimates.window_users(events), home, ["event_type"])
+    rows = estimates.window_users(events, size, slide, delay)
+    return window_upsert_job(rows, home, ["event_type"])
 
 
-def sessions_job(events: DataFrame, home: str, gap: timedelta = SESSION_GAP) -> StreamJob:
+def sessions_job(
+    events: DataFrame, home: str, gap: timedelta = SESSION_GAP, delay: timedelta = WATERMARK_DELAY
+) -> StreamJob:
     """Append each session once it is finished, and release its state."""
-    job = append_job(segments.sessions(events, gap), home)
+    job = append_job(segments.sessions(events, gap, delay), home)
     return job.with_defaults({**LARGE_STATE, **_MERGE_SESSIONS_BEFORE_SHUFFLE})
 
 
@@ -86,28 +101,24 @@ def segment_history_job(events: DataFrame, home: str, size: timedelta = WINDOW)
     return StreamJob(rows, Callback(revise), home, stored=history.read)
 
 
-def prior_segment_revenue_job(events: DataFrame, home: str, daily_segments: DataFrame) -> StreamJob:
+def prior_segment_revenue_job(events: DataFrame, home: str, daily: MergeTable) -> StreamJob:
     """Keep purchases and revenue per date by the segment that the buyer had the day before.
 
-    ``daily_segments`` is a stored table divided by ``event_date``. A batch is first reduced to one
-    row per buyer and date, and then reads only the dates it needs.
+    ``daily`` holds the daily segments by date. A batch is first reduced to one row per buyer and
+    date. It then reads only the dates it needs, as they are stored at that moment.
     """
 
     def by_segment(spend: DataFrame, known: DataFrame) -> DataFrame:
         return buyers.fold_segment_revenue(buyers.with_prior_segment(spend, known))
 
     rows = buyers.timed_purchases(events).select("user_id", "event_time", "price")
-    schema = by_segment(buyers.daily_spend(rows), daily_segments).schema
+    schema = by_segment(buyers.daily_spend(rows), daily.read()).schema
     table = MergeTable(events.sparkSession, output_path(home), schema, ByDate())
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        spend = buyers.daily_spend(batch).persist()
-        try:
-            day = F.unix_date("event_date")
-            (days_before,) = spend.agg(F.collect_set(day - 1)).first()
-            revenue = by_segment(spend, daily_segments.where(day.isin(days_before)))
+        with cached(buyers.daily_spend(batch)) as spend:
+            days_before = daily.read_partitions(spend.select(F.date_sub("event_date", 1)))
+            revenue = by_segment(spend, days_before)
             table.merge(revenue, fold_with(buyers.fold_segment_revenue), batch_id)
-        finally:
-            spend.unpersist()
 
     return StreamJob(rows, Callback(enrich), home, stored=table.read)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import present
-from tillstream.functions.json_lines import ACCEPTED, typed_event
+from tillstream.functions.json_lines import ACCEPTED
 from tillstream.functions.times import DAY, utc_date
 from tillstream.operators.counts import with_watermark
 from tillstream.operators.feed_health import with_verdict
-from tillstream.schema import EVENT_COLUMNS, from_json_names
+from tillstream.schema import EVENT_COLUMNS
 from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.merge_table import ByDate, MergeTable
+from tillstream.storage.layouts import ByDate
+from tillstream.storage.merge_table import MergeTable
+from tillstream.storage.parquet import cached
 from tillstream.streaming.job import LARGE_STATE, StreamJob, log_job, output_path
 from tillstream.streaming.sinks import Callback
 
@@ -23,7 +25,9 @@ class ValidatedIngest:
     """Store every raw line once: typed in ``accepted``, or as it came in ``quarantine``."""
 
     def __init__(self, lines: DataFrame, home: str):
-        spark, judged = lines.sparkSession, with_verdict(lines)
+        spark = lines.sparkSession
+        text_if_rejected = F.when(F.col("verdict") != ACCEPTED, F.col("raw_line")).alias("raw_line")
+        judged = with_verdict(lines).select(*_ORIGIN, "event.*", text_if_rejected, "verdict")
         self.accepted = BatchLog(spark, output_path(home), _accepted(judged).schema, "event_date")
         self.quarantine = BatchLog(spark, f"{home}/quarantine", _rejected(judged).schema)
         self.job = StreamJob(judged, Callback(self._store), home, stored=self.verdicts)
@@ -34,17 +38,13 @@ class ValidatedIngest:
         return accepted.unionByName(self.quarantine.read().select(*_ORIGIN, "verdict"))
 
     def _store(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
-        try:
+        with cached(judged):
             self.accepted.write(_accepted(judged), batch_id)
             self.quarantine.write(_rejected(judged).hint("rebalance"), batch_id)
-        finally:
-            judged.unpersist()
 
 
 def _accepted(judged: DataFrame) -> DataFrame:
-    good = judged.where(F.col("verdict") == ACCEPTED).withColumn("event", typed_event("raw_line"))
-    events = from_json_names(good.select(*_ORIGIN, "event.*"))
+    events = judged.where(F.col("verdict") == ACCEPTED).select(*_ORIGIN, *EVENT_COLUMNS)
     return events.withColumn("event_date", utc_date("event_time"))
 
 

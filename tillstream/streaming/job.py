@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval
 from tillstream.session import SHUFFLE_PARTITIONS, START_LOCK, shuffle_width, using_settings
-from tillstream.storage.batch_log import BatchLog, no_rows, plain_schema
-from tillstream.storage.merge_table import ByDate, ByKeyHash, MergeTable, fold_with, replace_by_key
+from tillstream.storage.batch_log import BatchLog
+from tillstream.storage.layouts import ByDate, ByKeyHash
+from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.storage.parquet import no_rows, plain_schema
 from tillstream.storage.paths import StoragePath
 from tillstream.streaming.sinks import Callback, ParquetFiles, Sink
 
@@ -26,13 +28,23 @@ from tillstream.streaming.sinks import Callback, ParquetFiles, Sink
 OutputMode = Literal["append", "update", "complete"]
 Transform = Callable[[DataFrame], DataFrame]
 
-# For state that grows with users, products or events: keep it off the heap, and upload only what
-# each batch changed.
+# For state that grows with users or events: keep it off the heap, upload only what each batch
+# changed, and do not pay for a row count with a read before every write.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, Spark's default way of committing a checkpoint file starts several processes.
+# A plain rename is just as atomic there.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -81,8 +93,11 @@ class StreamJob:
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.rows.sparkSession
         writer = self.sink.writer(self.rows).outputMode(self.mode).trigger(**trigger)
+        defaults = dict(self.defaults)
+        if StoragePath(spark, self.home).is_mounted():
+            defaults.update(_MOUNTED_CHECKPOINT)
         with START_LOCK:
-            settings = {k: v for k, v in self.defaults.items() if spark.conf.get(k, None) is None}
+            settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
             settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
             # A query takes a copy of the session's settings when it starts.
             with using_settings(spark, settings):

@@ -1,4 +1,4 @@
-"""What to do about events whose window has closed: keep them, repair the counts, or guard the clock.
+"""Events whose window has closed: keeping them, repairing the counts, and guarding the clock.
 
 Spark drops such events and offers no side output. The jobs here follow the watermark themselves,
 storing it with each batch, and so can tell which events those are.
@@ -14,8 +14,10 @@ from tillstream.functions.events import present
 from tillstream.functions.times import WATERMARK_DELAY, WINDOW, watermark_micros, window_end
 from tillstream.operators.counts import BY_TYPE, aggregate_windows, event_count, tumbling_count
 from tillstream.operators.feed_health import CLOCK_TOLERANCE, with_clock_fault
-from tillstream.storage.batch_log import BatchLog, plain_schema
-from tillstream.storage.merge_table import ByDate, MergeTable, fold_with
+from tillstream.storage.batch_log import BatchLog
+from tillstream.storage.layouts import ByDate
+from tillstream.storage.merge_table import MergeTable, fold_with
+from tillstream.storage.parquet import cached, plain_schema
 from tillstream.streaming.job import StreamJob, append_job, output_path
 from tillstream.streaming.sinks import Callback
 
@@ -23,7 +25,7 @@ _GROUP = ("window_start", "window_end", *BY_TYPE)
 
 
 class LateLog:
-    """The late rows of each batch, and the watermark after it. The watermark starts at the epoch."""
+    """The late rows of each batch, and the watermark after it, which starts at the epoch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, delay: timedelta):
         self._log = BatchLog(spark, path, plain_schema(schema).add("watermark", "timestamp"))
@@ -99,13 +101,10 @@ class RepairableCounts:
         return aggregate_windows(events, BY_TYPE, [event_count(), latest], self._size)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self._count(batch).persist()
-        try:
+        with cached(self._count(batch)) as counts:
             on_time = counts.where(F.col("window_end") > self._late.watermark_after(batch_id - 1))
             self._table.merge(_as_on_time(on_time), _FOLD_COUNTS, batch_id)
             self._late.capture(counts, batch_id)
-        finally:
-            counts.unpersist()
 
 
 def _as_on_time(counts: DataFrame) -> DataFrame:
@@ -116,14 +115,20 @@ def _fold_counts(counts: DataFrame) -> DataFrame:
     """On-time events add up. Late ones come as a total so far, which replaces a smaller one."""
     late = F.max("late_count")
     on_time = F.sum(F.col("event_count") - F.col("late_count"))
-    return counts.groupBy(*_GROUP).agg((on_time + late).alias("event_count"), late.alias("late_count"))
+    return counts.groupBy(*_GROUP).agg(
+        (on_time + late).alias("event_count"), late.alias("late_count")
+    )
 
 
 _FOLD_COUNTS = fold_with(_fold_counts)
 
 
 def guarded_counts_job(
-    events: DataFrame, home: str, tolerance: timedelta = CLOCK_TOLERANCE
+    events: DataFrame,
+    home: str,
+    tolerance: timedelta = CLOCK_TOLERANCE,
+    size: timedelta = WINDOW,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamJob:
     """Append closed tumbling counts of only those events whose time can be trusted.
 
@@ -131,7 +136,7 @@ def guarded_counts_job(
     to its time, and make all the honest events of those windows late.
     """
     trusted = with_clock_fault(events, tolerance).where(~present("reason"))
-    return append_job(tumbling_count(trusted), home)
+    return append_job(tumbling_count(trusted, size, delay=delay), home)
 
 
 def clock_quarantine_job(

@@ -1,12 +1,18 @@
 """Jobs that keep tables about products and sales."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import SLIDE, WATERMARK_DELAY, WINDOW, shift, utc_date
 from tillstream.operators import audiences, counts, estimates, profiles
-from tillstream.storage.merge_table import ByDate, MergeTable, fold_with
+from tillstream.operators.skew import broadcast_if_few
+from tillstream.storage.layouts import ByDate
+from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.storage.parquet import cached
 from tillstream.streaming.job import (
-    LARGE_STATE,
     StreamJob,
     append_job,
     output_path,
@@ -28,9 +34,11 @@ def product_facts_job(events: DataFrame, home: str) -> StreamJob:
     return summary_job(rows, home, "product_id", profiles.fold_product_facts)
 
 
-def category_revenue_job(events: DataFrame, home: str) -> StreamJob:
+def category_revenue_job(
+    events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
+) -> StreamJob:
     """Upsert purchases and revenue per window and category."""
-    return window_upsert_job(counts.category_revenue(events), home, ["category"])
+    return window_upsert_job(counts.category_revenue(events, size, delay), home, ["category"])
 
 
 def purchase_prices_job(events: DataFrame, home: str) -> StreamJob:
@@ -39,23 +47,34 @@ def purchase_prices_job(events: DataFrame, home: str) -> StreamJob:
 
 
 def trending_job(
-    events: DataFrame, home: str, places: int = audiences.TRENDING_PLACES
+    events: DataFrame,
+    home: str,
+    size: timedelta = WINDOW,
+    slide: timedelta = SLIDE,
+    places: int = audiences.TRENDING_PLACES,
 ) -> StreamJob:
     """Keep the current list of the most viewed products of each sliding window.
 
-    Counts only rise, so a window's new leaders are all among its old leaders and the leaders of the
-    counts that just changed. The table therefore needs nothing but the lists themselves.
+    A streaming aggregation would hold a state entry for every product in each of five overlapping
+    windows. This job counts per slide into a table instead, and ranks again only the windows that
+    a batch touches. It needs no watermark, so a late view still corrects its lists.
     """
-
-    def leaders(views: DataFrame) -> DataFrame:
-        latest = views.groupBy("window_start", "window_end", "product_id")
-        return audiences.most_viewed(latest.agg(F.max("views").alias("views")), places)
-
-    views = audiences.product_views(events)
-    schema = leaders(views).schema
-    table = MergeTable(events.sparkSession, output_path(home), schema, ByDate("window_start"))
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        table.merge(audiences.most_viewed(changed, places), fold_with(leaders), batch_id)
-
-    return StreamJob(views, Callback(refresh), home, "update", table.read, LARGE_STATE)
+    spark, rows = events.sparkSession, audiences.as_slide_views(events, slide)
+    fold = audiences.fold_slide_views
+    in_windows = partial(audiences.with_window_start, size=size, slide=slide)
+    rank = partial(audiences.most_viewed, size=size, places=places)
+    views = MergeTable(spark, f"{home}/views", fold(rows).schema, ByDate("start"))
+    lists = MergeTable(
+        spark, output_path(home), rank(in_windows(rows)).schema, ByDate("window_start")
+    )
+    days = F.sequence(utc_date("window_start"), utc_date(shift("window_start", size - slide)))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            views.merge(fold(batch), fold_with(fold), batch_id)
+            touched = in_windows(batch.select("start").distinct()).select("window_start").distinct()
+            nearby = in_windows(views.read_partitions(touched.select(F.explode(days))))
+            ranked = rank(nearby.join(broadcast_if_few(touched), "window_start", "left_semi"))
+            lists.merge(ranked, replace_by_key("window_start"), batch_id)
+
+    return StreamJob(rows, Callback(refresh), home, stored=lists.read)

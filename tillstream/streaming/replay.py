@@ -32,12 +32,14 @@ class Replay:
         self._inbox = folder / "inbox"
         self._inbox.make_folder()
         self._today: date | None = None
-        names = self._staged.names(f"{_DELIVERY}=")
+        names = self._staged.glob(f"{_DELIVERY}=*")
         self.waiting = [date.fromisoformat(name.partition("=")[2]) for name in names]
         self.stream = watch(f"{self._inbox}/*")
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, columns: Sequence[str], arrival: str = "landed_at") -> "Replay":
+    def of_rows(
+        cls, rows: DataFrame, columns: Sequence[str], arrival: str = "landed_at"
+    ) -> "Replay":
         """Replay these columns of typed rows."""
         spark = rows.sparkSession
         folder = temporary_folder(spark, "replay")

@@ -12,6 +12,7 @@ from tillstream.functions.json_lines import WRITE_OPTIONS
 from tillstream.schema import to_json_names
 from tillstream.session import ADAPTIVE_EXECUTION, using_settings
 from tillstream.sources.json_files import ROWS_PER_FILE
+from tillstream.storage.parquet import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -44,14 +45,11 @@ class Console(Sink):
 
     def show(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs every partition. Showing alone would stop early and leave state uncommitted.
-        batch.persist()
-        try:
+        with cached(batch):
             size = batch.count()
             with _PRINT_LOCK:
                 print(f"{self.title} {batch_id}: {size} rows")
                 batch.show(self.num_rows, self.truncate)
-        finally:
-            batch.unpersist()
 
 
 def print_batch(batch: DataFrame, batch_id: int) -> None:
