@@ -63,4 +63,5 @@ def inbox(spark, tmp_path) -> Inbox:
 def everything_is_hot(monkeypatch) -> None:
     """Make small tables take the paths that hot keys take in large ones."""
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "_STORED_BYTES_PER_ROW", 0)
     monkeypatch.setattr(overlap, "TILE", 4)

@@ -50,9 +50,9 @@ ODD_LINES = [
 
 
 def events(seed: int = 1, count: int = 1500) -> list[Event]:
-    """Events in four deliveries, of which the first has no times at all and the last comes late."""
+    """Events in five deliveries, of which the first and the fourth have no event times at all."""
     rng = random.Random(seed)
-    made = [Event("u1", "view", None, landed_at=at("23:59:59.999999", -1))]
+    made = [Event("u1", "view", None, landed_at=at("23:59:59.999999", day)) for day in (-1, 2)]
     for _ in range(count):
         day = rng.choice([0, 1, 3])
         time = _near_a_boundary(rng, day)

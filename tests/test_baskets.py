@@ -1,6 +1,7 @@
 """Shared baskets and audiences are exact however wide the baskets are."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations
@@ -44,15 +45,29 @@ def mixed_tables(tmp_path_factory) -> str:
 @pytest.mark.parametrize("narrow_limit", [1, 3])
 @pytest.mark.parametrize("name", ANALYSES)
 def test_wide_baskets_count_in_full(spark, mixed_tables, everything_is_hot, name, narrow_limit):
-    baskets = Baskets(read_events(spark, mixed_tables), narrow_limit=narrow_limit)
+    baskets = Baskets.of_events(read_events(spark, mixed_tables), narrow_limit=narrow_limit)
     assert baskets.any_wide
     assert_rows(ANALYSES[name](baskets), rows(run_sql(specification(name), mixed_tables)))
 
 
+def test_the_support_that_a_set_needs_grows_with_the_number_of_baskets(spark):
+    rng = random.Random(6)
+    bought = [sorted({int(20 ** rng.random()) for _ in range(4)}) for _ in range(200)]
+    held = Counter(part for b in bought for size in (2, 3, 4) for part in combinations(b, size))
+    expected = [
+        (",".join(f"p{product:05d}" for product in part), len(part), count)
+        for part, count in held.items()
+        if count >= 200 / 30
+    ]
+    assert {size for _, size, _ in expected} >= {2, 3}
+    baskets = Baskets.of_events(frame(spark, purchases(bought)))
+    assert_rows(co_purchases.frequent_sets(baskets, min_support=Fraction(1, 30)), expected)
+
+
 def test_baskets_that_hold_the_whole_catalogue_are_not_expanded(spark):
     """Expanding them would mean 2.5 billion pairs."""
     size = 50_000
-    baskets = Baskets(frame(spark, purchases([range(size), range(size), [7, 40_000]])))
+    baskets = Baskets.of_events(frame(spark, purchases([range(size), range(size), [7, 40_000]])))
     partners = co_purchases.top_partners(baskets).where("product_id = 'p00007'").orderBy("place")
     assert rows(partners.select("other_id", "baskets")) == [
         ("p40000", 3),

@@ -28,7 +28,7 @@ SHUFFLES = {
     "abandoner_recovery": 3,
     "rolling_active_users": 4,
     "segment_transitions": 4,
-    "ordered_funnel": 4,
+    "ordered_funnel": 3,
 }
 
 

@@ -117,6 +117,17 @@ def test_plans_and_jobs_are_listed_and_a_plan_runs(spark, small_tables, capsys):
     assert "Cart abandoner" in capsys.readouterr().out
 
 
-def test_the_command_line_refuses_an_unknown_job(home):
-    with pytest.raises(SystemExit):
-        main(["run", "no_such_job", "--home", home])
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("run no_such_job", "2"),
+        ("run customer_segments", "needs a stream of events"),
+        ("run rate_events --delay 5", "has the option delay"),
+        ("run file_events --once --input {home}/typo", "does not exist"),
+        ("show user_totals_upsert", "does not exist"),
+    ],
+)
+def test_the_command_line_refuses_mistakes(spark, home, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main([*command.format(home=home).split(), "--home", home], spark)
+    assert not Path(home).exists()

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_rows, rows, run_sql
 from tillstream.plans.catalog import PLANS, specification
+from tillstream.storage.paths import StoragePath
 
 SPECIFIED = [name for name in PLANS if specification(name)]
 UNSPECIFIED = [name for name in PLANS if name not in [*SPECIFIED, "live_jobs_until_stopped"]]
@@ -22,8 +23,25 @@ def test_plan_meets_its_specification(spark, request, name, tables):
     assert_meets_specification(spark, name, request.getfixturevalue(tables))
 
 
-@pytest.mark.parametrize("name", ["resent_files", "purchase_attribution", "similar_products"])
-def test_salting_hot_keys_changes_no_result(spark, odd_tables, everything_is_hot, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resent_files",
+        "ordered_funnel",
+        "purchase_attribution",
+        "abandoned_cart_alerts",
+        "similar_products",
+    ],
+)
+def test_spreading_hot_keys_changes_no_result(spark, odd_tables, everything_is_hot, name):
+    assert_meets_specification(spark, name, odd_tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["tumbling_counts_resume", "tumbling_counts_backlog", "batch_ledger"]
+)
+def test_a_replay_on_an_object_store_gives_the_same_result(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(StoragePath, "renames_atomically", lambda path: False)
     assert_meets_specification(spark, name, odd_tables)
 
 

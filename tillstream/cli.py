@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.draws import DEFAULT_SEED
@@ -29,12 +30,18 @@ FEED_INTERVAL = timedelta(seconds=5)
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Arguments are checked before a session is started."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillstream").setLevel(logging.INFO)
     if args.command == "list":
         _list()
-    else:
-        args.action(spark or build_session(args.master), args)
+        return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
+    if spark is None:
+        spark = build_session(args.master)
+        spark.sparkContext.setLogLevel(args.log_level)
+    try:
+        args.action(spark, args)
+    except (ValueError, AnalysisException) as error:
+        raise SystemExit(f"tillstream: {error}") from error
 
 
 def _list() -> None:
@@ -60,6 +67,9 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     events = None
     if args.input:
+        if args.once:
+            _require(StoragePath(spark, args.input))
+        # A live job may start before the first sender does.
         StoragePath(spark, args.input).make_folder()
         events = json_files.watch_json_events(
             spark, args.input, with_landing_time=True, max_files_per_batch=args.max_files
@@ -80,6 +90,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    _require(StoragePath(spark, args.home) / args.job)
     # The job is built only to learn the shape of its output; its input is never read.
     clock = ticks.live_ticks(spark)
     events = synthetic.shop_events(clock).selectExpr(*EVENT_COLUMNS, "event_time AS landed_at")
@@ -91,6 +102,11 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(PLANS[args.plan](spark, args.data), args)
 
 
+def _require(path: StoragePath) -> None:
+    if not path.exists():
+        raise ValueError(f"{path} does not exist")
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -126,6 +142,7 @@ def _seconds(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillstream", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: ERROR)")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and plans")
 

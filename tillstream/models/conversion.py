@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import valid_price
 from tillstream.functions.times import HOUR, shift, slot
 from tillstream.operators.funnels import CART_DEADLINE, CART_KEY, PAIR, product_events, with_outcome
+from tillstream.operators.skew import HotKeys
 from tillstream.schema import CART
 from tillstream.storage.scratch import materialize
 
@@ -47,7 +48,7 @@ def labelled_carts(events: DataFrame) -> DataFrame:
     carts = materialize(with_outcome(priced_carts(events), events))
     described = carts.withColumn("hour", slot("cart_time", HOUR))
     for key in PAIR:
-        described = described.join(_records(carts, key), [key, "hour"])
+        described = HotKeys.of(carts, key).join(described, _records(carts, key), also_on=["hour"])
     return materialize(described.select(*CART_KEY, "converted", *feature_columns()))
 
 

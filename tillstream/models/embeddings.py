@@ -13,6 +13,7 @@ from tillstream.functions.draws import DEFAULT_SEED
 from tillstream.operators.funnels import product_events
 from tillstream.operators.journeys import product_affinity
 from tillstream.operators.ordering import with_sum_before
+from tillstream.operators.skew import HotKeys
 from tillstream.schema import VIEW
 from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
@@ -35,10 +36,10 @@ def learn_vectors(
     if products.isEmpty():
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return products.select("product_id", "neighbours", no_vector)
-    numbers = products.select("product_id", "id")
-    cells = affinity.join(numbers.toDF("product_id", "row"), "product_id").join(
-        numbers.toDF("other_id", "column"), "other_id"
-    )
+    cells = affinity
+    for end, number in (("product_id", "row"), ("other_id", "column")):
+        numbers = products.select("product_id", "id").toDF(end, number)
+        cells = HotKeys.of(affinity, end).join(cells, numbers)
     blocks = shuffle_width(events.sparkSession)
     model = ALS(
         userCol="row",

@@ -44,7 +44,8 @@ def recommend(events: DataFrame, neighbours: DataFrame, places: int = PLACES) ->
     Where the neighbours of a user's products do not fill the list, popular products do.
     """
     known = materialize(product_events(events, *FUNNEL_TYPES).select(*PAIR).distinct())
-    suggested = salted_join(known, neighbours, "product_id")
+    # The rows multiply after this join, so they are shuffled evenly and not left as stored.
+    suggested = salted_join(known, neighbours.hint("shuffle_hash"), "product_id")
     suggested = suggested.select("user_id", F.inline("neighbours"))
     candidates = (
         suggested.unionByName(_popular_for_each_user(known, places), allowMissingColumns=True)

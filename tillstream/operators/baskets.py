@@ -27,27 +27,39 @@ NARROW_LIMIT = 32
 
 
 class Baskets:
-    """The baskets in a table of events.
+    """A set of baskets, from rows of a basket (``token``) and a product in it (``item``).
 
     :param narrow_limit: the most products in a narrow basket. It moves work between the two ways
         of counting and has no effect on any result.
-    :ivar members: one row per basket (``token``, with its ``width``) and product (``item``).
+    :ivar members: the distinct rows, each with its basket's ``width``.
     :ivar count: the number of baskets.
     """
 
-    def __init__(
-        self, events: DataFrame, size: timedelta = WINDOW, narrow_limit: int = NARROW_LIMIT
-    ):
-        basket = F.concat_ws(":", slot("event_time", size), "user_id")
-        bought = product_events(events, PURCHASE).select(basket, "product_id").toDF("token", "item")
+    def __init__(self, bought: DataFrame, narrow_limit: int = NARROW_LIMIT):
         members = bought.distinct()
         widths = members.groupBy("token").agg(F.count("*").alias("width"))
         self.members = materialize(HotKeys.of(bought, "token").join(members, widths))
+        self._narrow_limit = narrow_limit
         self._is_wide = F.col("width") > narrow_limit
         self.count, self.any_wide = self.members.agg(
             F.count_distinct("token"), F.count_if(self._is_wide) > 0
         ).first()
 
+    @classmethod
+    def of_events(
+        cls, events: DataFrame, size: timedelta = WINDOW, narrow_limit: int = NARROW_LIMIT
+    ) -> "Baskets":
+        """One basket per user and window with purchases."""
+        token = F.concat_ws(":", slot("event_time", size), "user_id")
+        bought = product_events(events, PURCHASE).select(token, "product_id")
+        return cls(bought.toDF("token", "item"), narrow_limit)
+
+    def without_rare_products(self, min_size: int) -> "Baskets":
+        """What is left of the baskets without the products that fewer than ``min_size`` hold."""
+        common = self.sizes.where(F.col("size") >= min_size)
+        kept = salted_join(self.members.drop("width"), common, "item", how="left_semi")
+        return Baskets(kept, self._narrow_limit)
+
     @cached_property
     def sizes(self) -> DataFrame:
         """The number of baskets, ``size``, that hold each ``item``."""

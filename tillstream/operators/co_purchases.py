@@ -68,6 +68,9 @@ def frequent_sets(
     not the number of subsets of a basket.
     """
     needed = max(min_baskets, math.ceil(baskets.count * min_support))
+    if needed > min_baskets:
+        # With many baskets, the support rules out nearly all of a catalogue.
+        baskets = baskets.without_rare_products(needed)
     # Growing from rare products to common ones leaves a best seller few ways to go on.
     rarer_first = F.sort_array(
         F.array(*(F.struct(F.col(f"size_{e}").alias("size"), F.col(e).alias("id")) for e in "ab"))

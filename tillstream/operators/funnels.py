@@ -1,7 +1,7 @@
 """From view to cart to purchase, for one user and product.
 
 A robot can send millions of events for a single product. Nothing here pairs a user's events with
-each other, and a pair's events are only ever ordered within a slice of time.
+each other, and those of a hot pair are only ordered within slices of time.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from tillstream.functions.times import (
     shift,
     slot,
 )
-from tillstream.operators.skew import HotKeys
+from tillstream.operators.skew import HOT_SLICE, HotKeys
 from tillstream.schema import CART, FUNNEL_TYPES, PURCHASE, VIEW
 from tillstream.storage.scratch import materialize
 
@@ -32,8 +32,6 @@ CART_DEADLINE = 30 * MINUTE
 PAIR = ("user_id", "product_id")
 CART_KEY = (*PAIR, "cart_time")
 
-_SLICE = HOUR
-
 
 def product_events(events: DataFrame, *event_types: str) -> DataFrame:
     """The events of these types that have a user, a product and a time."""
@@ -45,18 +43,20 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
 
     Each step is the earliest event of its type at or after the step before.
     """
-    time = F.col("event_time")
+    funnel_events, time = product_events(events, *FUNNEL_TYPES), F.col("event_time")
     # Only the first view counts, and repeats of a cart or a purchase never do.
     steps = (
-        product_events(events, *FUNNEL_TYPES)
-        .groupBy(*PAIR, "event_type", F.when(~is_type(VIEW), time).alias("moment"))
+        funnel_events.groupBy(*PAIR, "event_type", F.when(~is_type(VIEW), time).alias("moment"))
         .agg(F.min(time).alias("event_time"))
-        .select(*PAIR, "event_type", "event_time", slot(time, _SLICE).alias("slot"))
+        .drop("moment")
     )
-    # A funnel can enter a slice at any step. Only the earliest chain from that step on can matter,
-    # which leaves at most six events of a slice.
-    entries = [FUNNEL_TYPES[entry:] for entry in range(len(FUNNEL_TYPES))]
-    steps = _on_earliest_chains(steps, Window.partitionBy(*PAIR, "slot"), entries)
+    if hot := HotKeys.of(funnel_events, *PAIR):
+        # A funnel can enter a slice of time at any step. Only the earliest chain from that step on
+        # can matter, which leaves at most six events of each slice.
+        entries = [FUNNEL_TYPES[entry:] for entry in range(len(FUNNEL_TYPES))]
+        sliced = steps.where(hot.is_hot()).withColumn("slot", slot(time, HOT_SLICE))
+        thinned = _on_earliest_chains(sliced, Window.partitionBy(*PAIR, "slot"), entries)
+        steps = steps.where(~hot.is_hot()).unionByName(thinned.drop("slot"))
     whole = Window.partitionBy(*PAIR)
     return (
         _on_earliest_chains(steps, whole, [FUNNEL_TYPES])
@@ -93,12 +93,17 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
     The lookback includes both ends. It is put together from three parts: the end of the slice in
     which it begins, the whole slices in between, and the start of the purchase's own slice.
     """
-    if lookback < 2 * _SLICE or lookback % _SLICE:
+    if lookback < 2 * HOUR or lookback % HOUR:
         raise ValueError("the lookback must be two or more whole hours")
+    steps = product_events(events, *FUNNEL_TYPES)
+    hot = HotKeys.of(steps, *PAIR)
+    width = MINUTE if hot else HOUR
+    bought = steps.where(is_type(PURCHASE)).select(*PAIR).distinct()
     in_slice = Window.partitionBy(*PAIR, "slot")
     forwards, backwards = in_slice.orderBy("moment"), in_slice.orderBy(F.desc("moment"))
     marks = materialize(
-        _time_lines(events, lookback)
+        hot.join(_time_lines(steps, lookback), bought, "left_semi")
+        .withColumn("slot", slot("moment", width))
         .select(
             *PAIR,
             "slot",
@@ -111,7 +116,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
         )
         .where(F.col("opens") | F.col("closes") | F.col("ends_slice"))
     )
-    span = lookback // _SLICE
+    span = lookback // width
     whole_slices = Window.partitionBy(*PAIR).orderBy("slot").rangeBetween(1 - span, -1)
     between = (
         marks.where("ends_slice")
@@ -130,14 +135,14 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = DAY) -> DataFra
     return recent.unionByName(oldest).groupBy(*PAIR, "purchase_time").agg(*_exposure())
 
 
-def _time_lines(events: DataFrame, lookback: timedelta) -> DataFrame:
-    """For each pair with a purchase, what happened at each ``moment``.
+def _time_lines(steps: DataFrame, lookback: timedelta) -> DataFrame:
+    """For each user and product, what happened at each ``moment``.
 
     A purchase marks two moments: the one at which its lookback ``opens``, and where it ``closes``.
     """
-    steps, time, opens = product_events(events, *FUNNEL_TYPES), F.col("event_time"), F.col("opens")
+    time, opens = F.col("event_time"), F.col("opens")
     sides = F.when(is_type(PURCHASE), F.lit([False, True])).otherwise(F.lit([False]))
-    moments = (
+    return (
         steps.withColumn("opens", F.explode(sides))
         .groupBy(*PAIR, F.when(opens, shift(time, -lookback)).otherwise(time).alias("moment"))
         .agg(
@@ -147,10 +152,8 @@ def _time_lines(events: DataFrame, lookback: timedelta) -> DataFrame:
             F.bool_or(opens).alias("opens"),
             F.bool_or(is_type(PURCHASE) & ~opens).alias("closes"),
         )
+        .withColumn("last_view", F.col("first_view"))
     )
-    bought = steps.where(is_type(PURCHASE)).select(*PAIR).distinct()
-    moments = HotKeys.of(steps, *PAIR).join(moments, bought, "left_semi")
-    return moments.withColumns({"last_view": F.col("first_view"), "slot": slot("moment", _SLICE)})
 
 
 def _exposure(frame: WindowSpec | None = None) -> list[Column]:
@@ -189,8 +192,8 @@ def with_outcome(
     converted = (F.col("last_here") >= F.col("cart_time")) | (
         F.col("first_ahead") <= shift("cart_time", deadline)
     )
-    return (
-        carts.withColumn("slot", slot("cart_time", deadline))
-        .join(deciding, [*PAIR, "slot"], "left")
-        .select(*carts.columns, F.coalesce(converted, F.lit(False)).alias("converted"))
+    sliced = carts.withColumn("slot", slot("cart_time", deadline))
+    hot = HotKeys.of(product_events(events, CART), *PAIR)
+    return hot.join(sliced, deciding, "left", also_on=["slot"]).select(
+        *carts.columns, F.coalesce(converted, F.lit(False)).alias("converted")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import SESSION_GAP, micros, micros_between, slot
+from tillstream.operators.skew import HOT_SLICE, HotKeys
 
 
 def top_per_group(
@@ -28,22 +29,26 @@ def with_next_event(
     ``events`` are reduced to their distinct user, time and tie breakers, and ordered by these.
     ``next`` is a struct of the time and the tie breakers.
 
-    A user's events are sorted in slices as long as the gap. The successor of a slice's last event
-    can only be the first event of the next slice, so a copy of that one is sorted along.
+    A hot user's events are sorted in slices of time. The successor of a slice's last event is the
+    first event of the user's next slice, so a copy of that one is lent to it and sorted along.
     """
-    order = ["event_time", *tie_breakers]
-    own = events.select("user_id", *order).distinct().withColumn("slice", slot("event_time", gap))
-    lent = (
-        events.groupBy("user_id", (slot("event_time", gap) - 1).alias("slice"))
-        .agg(F.min(F.struct(*order)).alias("first"))
-        .select("user_id", "first.*", "slice", F.lit(True).alias("is_lent"))
-    )
+    order, hot = ["event_time", *tie_breakers], HotKeys.of(events, "user_id")
+    piece = F.when(hot.is_hot(), slot("event_time", HOT_SLICE)).otherwise(0).alias("slice")
+    rows = events.select("user_id", *order).distinct().select("*", piece)
+    rows = rows.withColumn("is_lent", F.lit(False))
+    if hot:
+        slice_before = F.lag("slice").over(Window.partitionBy("user_id").orderBy("slice"))
+        lent = (
+            events.where(hot.is_hot())
+            .groupBy("user_id", piece)
+            .agg(F.min(F.struct(*order)).alias("first"))
+            .select("user_id", "first.*", slice_before.alias("slice"), F.lit(True).alias("is_lent"))
+        )
+        rows = rows.unionByName(lent)
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
     follows = micros_between("event_time", F.col("next.event_time")) <= micros(gap)
     return (
-        own.withColumn("is_lent", F.lit(False))
-        .unionByName(lent)
-        .withColumn("next", F.lead(F.struct(*order)).over(in_slice))
+        rows.withColumn("next", F.lead(F.struct(*order)).over(in_slice))
         .where(~F.col("is_lent"))
         .select("user_id", *order, F.when(follows, F.col("next")).alias("next"))
     )

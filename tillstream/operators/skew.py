@@ -1,15 +1,16 @@
-"""Joins in which a single key may hold a large share of the rows.
+"""Finding the keys that hold a large share of the rows, and spreading them over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-after it relies on the partitioning. Joining rows to their own group totals is neither, so these
-joins are salted explicitly.
+after it relies on the partitioning, and it never splits a window. So operators salt the hot keys of
+a join, and cut those of an ordered computation into slices of time. Other keys take the plain way.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import shuffle_width
@@ -20,46 +21,73 @@ HOT_ROWS = 250_000
 # The most rows of fixed, small width that are broadcast.
 BROADCAST_ROWS = 1_000_000
 
-_MOST_HOT_KEYS = 1024
+# The events of a hot key are ordered within slices this long.
+HOT_SLICE = timedelta(seconds=10)
+
 _SAMPLED_ROWS_PER_HOT_KEY = 250
+_STORED_BYTES_PER_ROW = 32
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hottest keys, and over how many tasks to spread each of them."""
+    """The hashes of a table's hottest keys, and over how many tasks to spread each of them.
+
+    Which keys count as hot decides how fast an operator runs, never what it returns.
+    """
 
     columns: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    hashes: Sequence[int] = ()
+    salts: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        """Estimate the hot keys from a sample. The choice affects a join's speed, not its rows."""
+        """Estimate the hot keys from a sample, unless the whole table is about as small as one.
+
+        At most one key per task is listed, so any other key holds less than a task's fair share.
+        """
+        if _estimated_bytes(rows) < HOT_ROWS * _STORED_BYTES_PER_ROW:
+            return cls(columns)
         share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
+        tasks = shuffle_width(rows.sparkSession)
         hottest = (
             rows.sample(share, seed=0)
             .groupBy(F.xxhash64(*columns).alias("hash"))
             .agg((F.count("*") / (share * HOT_ROWS)).alias("load"))
             .where(F.col("load") > 1)
             .orderBy(F.desc("load"))
-            .take(_MOST_HOT_KEYS)
+            .take(tasks)
         )
-        salts = min(math.ceil(hottest[0].load), shuffle_width(rows.sparkSession)) if hottest else 1
+        # Salts are hashed to tasks, so it takes several per task to load them evenly.
+        salts = _SALTS_PER_TASK * min(math.ceil(hottest[0].load), tasks) if hottest else 1
         return cls(columns, [key.hash for key in hottest], salts)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """An inner, left or semi join in which the ``lookup`` rows of hot keys are replicated.
 
         A row's salt is the hash of the row, so a repeated task sends it to the same place. Exact
         copies therefore stay together: fold them first.
         """
-        if not self.hashes:
-            return rows.join(lookup, list(self.columns), how)
-        is_hot = F.xxhash64(*self.columns).isin(list(self.hashes))
-        salts = F.when(is_hot, self.salts).otherwise(1)
+        on = [*self.columns, *also_on]
+        if not self:
+            return rows.join(lookup, on, how)
+        salts = F.when(self.is_hot(), self.salts).otherwise(1)
         salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
         replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(replicated, [*self.columns, "salt"], how).drop("salt")
+        return salted.join(replicated, [*on, "salt"], how).drop("salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, *columns: str, how: str = "inner") -> DataFrame:

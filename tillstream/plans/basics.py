@@ -250,9 +250,7 @@ def totals_of_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per type from a scheduled job, which resumes from its checkpoint once a day."""
     replay = replay_events(spark, data_dir, "event_type")
     totals = core.type_totals_job(replay.stream, new_home(spark, "totals_of_daily_runs"))
-    while replay.waiting:
-        replay.deliver()
-        totals.drain()
+    replay.feed_in_separate_runs([totals])
     return totals.read()
 
 

@@ -14,10 +14,14 @@ from tillstream.streaming.replay import Replay
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every raw line, after storing it either as a typed event or in quarantine."""
+    """The verdict on every raw line, stored once as a typed event or in quarantine.
+
+    The job is started a second time on the same lines, which must add nothing.
+    """
     lines = stream_table(spark, data_dir, EVENT_LINES)
-    validated = ingest.ValidatedIngest(lines, new_home(spark, "ingest_with_quarantine"))
-    return validated.job.drain().read()
+    home = new_home(spark, "ingest_with_quarantine")
+    ingest.ValidatedIngest(lines, home).job.drain()
+    return ingest.ValidatedIngest(lines, home).job.drain().read()
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""

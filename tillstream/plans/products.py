@@ -76,7 +76,7 @@ GROUP BY window_start, window_end, product_id QUALIFY place <= 5
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often bought with each product, with confidence and lift."""
-    return co_purchases.top_partners(Baskets(read_events(spark, data_dir)))
+    return co_purchases.top_partners(Baskets.of_events(read_events(spark, data_dir)))
 
 
 BOUGHT_TOGETHER_SQL = f"""
@@ -91,7 +91,7 @@ FROM pairs QUALIFY place <= 5
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products, of any size, that are often bought together."""
-    return co_purchases.frequent_sets(Baskets(read_events(spark, data_dir)))
+    return co_purchases.frequent_sets(Baskets.of_events(read_events(spark, data_dir)))
 
 
 FREQUENT_BASKETS_SQL = f"""
@@ -110,7 +110,7 @@ FROM held WHERE len(items) >= 2 GROUP BY items
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of products that are linked, directly or not, by being bought together."""
-    return co_purchases.linked_groups(Baskets(read_events(spark, data_dir)))
+    return co_purchases.linked_groups(Baskets.of_events(read_events(spark, data_dir)))
 
 
 PRODUCT_GROUPS_SQL = f"""

@@ -1,5 +1,7 @@
 """Jobs fed by daily deliveries, through stops, failures and backlogs."""
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,6 @@ from tillstream.streaming import customers, products
 from tillstream.streaming.job import StreamJob, dated_log_job, log_job, output_path
 from tillstream.streaming.sinks import Callback
 
-# In a backlog the next batch is always waiting, so Spark never runs one just to close windows.
-_NO_PAUSE_BETWEEN_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all purchases, appended exactly once across a restart."""
@@ -142,7 +141,8 @@ def tumbling_counts_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build(events: DataFrame, home: str) -> StreamJob:
         job = dated_log_job(counts.tumbling_count(events), home, "update", replay.today)
-        return job.with_defaults(_NO_PAUSE_BETWEEN_BATCHES)
+        # In a backlog the next delivery is always waiting, so the job is never idle.
+        return replace(job, closes_when_idle=False)
 
     return replay.run(build, new_home(spark, "tumbling_counts_backlog")).read()
 

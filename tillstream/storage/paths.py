@@ -45,6 +45,10 @@ class StoragePath:
         """Whether the path is on a disk or share of the operating system."""
         return self._fs.getUri().getScheme() == "file"
 
+    def renames_atomically(self) -> bool:
+        """Whether a folder here moves in one step. Object stores move it file by file."""
+        return self._fs.getUri().getScheme() in ("file", "hdfs", "viewfs")
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

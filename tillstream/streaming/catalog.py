@@ -29,6 +29,10 @@ class JobSpec:
     source: Literal["events", "ticks"] = "events"
     printable: bool = True
 
+    def takes(self, option: str) -> bool:
+        """Whether the job has a parameter of that name."""
+        return option in inspect.signature(self.build).parameters
+
 
 JOBS: Mapping[str, JobSpec] = {
     "rate_events": JobSpec(core.tick_events_job, "ticks"),
@@ -91,11 +95,13 @@ def build_jobs(
             raise ValueError(f"{name} needs a stream of {JOBS[name].source}")
         if printing and not JOBS[name].printable:
             raise ValueError(f"{name} keeps a table and has no batches to print")
+    options = options or {}
+    if unused := [key for key in options if not any(JOBS[name].takes(key) for name in names)]:
+        raise ValueError(f"none of these jobs has the option {', '.join(unused)}")
     jobs = {}
     for name in names:
         spec = JOBS[name]
-        takes = inspect.signature(spec.build).parameters
-        arguments = {key: value for key, value in (options or {}).items() if key in takes}
+        arguments = {key: value for key, value in options.items() if spec.takes(key)}
         folder = f"{home}/{name}-printed" if printing else f"{home}/{name}"
         job = spec.build(inputs[spec.source], folder, **arguments)
         jobs[name] = job.sending_to(Console(f"{name}, batch", truncate=False)) if printing else job

@@ -28,6 +28,9 @@ from tillstream.streaming.sinks import Callback, ParquetFiles, Sink
 OutputMode = Literal["append", "update", "complete"]
 Transform = Callable[[DataFrame], DataFrame]
 
+# Replaced snapshots stay for this many batches, so that a slow reader can finish.
+KEPT_SNAPSHOTS = 100
+
 # For state that grows with users or events: keep it off the heap, upload only what each batch
 # changed, and do not pay for a row count with a read before every write.
 LARGE_STATE = {
@@ -38,6 +41,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 # On a mounted disk, Spark's default way of committing a checkpoint file starts several processes.
 # A plain rename is just as atomic there.
 _MOUNTED_CHECKPOINT = {
@@ -54,6 +59,8 @@ class StreamJob:
 
     :param stored: reads back what the job has stored, if it stores anything.
     :param defaults: SQL settings for this job, used where the session has none of its own.
+    :param closes_when_idle: when the input pauses, run a batch without data to close the windows
+        that the watermark has passed.
     """
 
     rows: DataFrame
@@ -62,6 +69,7 @@ class StreamJob:
     mode: OutputMode = "append"
     stored: Callable[[], DataFrame] | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    closes_when_idle: bool = True
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run until stopped: a batch as soon as there is input, or one per ``every``."""
@@ -99,6 +107,7 @@ class StreamJob:
         with START_LOCK:
             settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
             settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
+            settings[_BATCHES_WITHOUT_DATA] = str(self.closes_when_idle).lower()
             # A query takes a copy of the session's settings when it starts.
             with using_settings(spark, settings):
                 return writer.start(checkpointLocation=checkpoint_path(self.home))
@@ -179,7 +188,7 @@ def dated_log_job(
 
 def snapshot_job(rows: DataFrame, home: str) -> StreamJob:
     """Store the whole result of an aggregation with each batch. Reads back the newest one."""
-    log = BatchLog(rows.sparkSession, output_path(home), rows.schema)
+    log = BatchLog(rows.sparkSession, output_path(home), rows.schema, keep_last=KEPT_SNAPSHOTS)
     return StreamJob(rows, Callback(log.write), home, "complete", log.read_last)
 
 

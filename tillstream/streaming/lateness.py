@@ -33,24 +33,27 @@ class LateLog:
 
     def watermark_after(self, batch_id: int | None = None) -> Column:
         """The watermark after a batch, by default the newest."""
-        return F.timestamp_micros(F.lit(self._log.notes(batch_id).get("watermark", 0)))
+        return F.timestamp_micros(F.lit(self._micros_after(batch_id)))
 
     def capture(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows whose ``window_end`` has passed, and move on to their ``event_time``."""
-        watermark = self.watermark_after(batch_id - 1)
-        reached = watermark_micros(F.max("event_time"), self._delay)
-        seen = Observation()
+        before, seen = self._micros_after(batch_id - 1), Observation()
         late = (
-            rows.observe(seen, F.greatest(reached, F.unix_micros(watermark)).alias("watermark"))
-            .where(F.col("window_end") <= watermark)
-            .withColumn("watermark", watermark)
+            rows.observe(seen, watermark_micros(F.max("event_time"), self._delay).alias("reached"))
+            .withColumn("watermark", F.timestamp_micros(F.lit(before)))
+            .where(F.col("window_end") <= F.col("watermark"))
+        )
+        self._log.write(
+            late, batch_id, notes=lambda: {"watermark": max(before, seen.get.get("reached") or 0)}
         )
-        self._log.write(late, batch_id, notes=lambda: seen.get)
 
     def read(self) -> DataFrame:
         """All late rows, each with the ``watermark`` it ran into."""
         return self._log.read().drop("batch_id")
 
+    def _micros_after(self, batch_id: int | None) -> int:
+        return self._log.notes(batch_id).get("watermark", 0)
+
 
 def late_events_job(
     events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY

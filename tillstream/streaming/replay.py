@@ -13,7 +13,7 @@ from tillstream.functions.times import utc_date
 from tillstream.sources.json_files import watch_json_events
 from tillstream.storage.paths import StoragePath
 from tillstream.storage.scratch import temporary_folder
-from tillstream.streaming.job import JobBuilder, StreamJob, running
+from tillstream.streaming.job import JobBuilder, StreamJob, drain_together, running
 
 _DELIVERY = "delivery"
 
@@ -21,8 +21,8 @@ _DELIVERY = "delivery"
 class Replay:
     """A feed cut into deliveries by the UTC date of arrival, and the ``stream`` they arrive on.
 
-    The feed is staged in one pass without a shuffle. A delivery is a folder of any number of files,
-    and it lands by a single rename. On a file system with atomic renames it is therefore one batch.
+    The feed is staged in one pass without a shuffle. A delivery is a folder of any number of files.
+    It lands by a single rename and is read as one batch.
 
     :ivar waiting: the dates of the deliveries that have not landed yet.
     """
@@ -68,12 +68,22 @@ class Replay:
 
     def feed(self, jobs: Sequence[StreamJob], count: int | None = None) -> None:
         """Start the jobs, let them finish each of ``count`` deliveries in turn, and stop them."""
+        if not self._inbox.renames_atomically():
+            # A running job could see half a delivery, so the jobs run only between landings.
+            self.feed_in_separate_runs(jobs, count)
+            return
         with running(jobs) as queries:
             for _ in self.waiting[:count]:
                 self.deliver()
                 for query in queries:
                     query.processAllAvailable()
 
+    def feed_in_separate_runs(self, jobs: Sequence[StreamJob], count: int | None = None) -> None:
+        """Resume the jobs once after each of ``count`` deliveries, as a daily schedule would."""
+        for _ in self.waiting[:count]:
+            self.deliver()
+            drain_together(jobs)
+
     def run(self, build: JobBuilder, home: str, *, restart: bool = False) -> StreamJob:
         """Build a job on the stream, feed it all deliveries, and return it.
 
