@@ -108,6 +108,12 @@ def test_clusters_are_tight_and_users_lie_nearest_their_own(spark, request, tabl
     assert ((points - means[labels]) ** 2).sum() <= 0.35 * points.var(axis=0).sum() * len(points)
 
 
+def test_fewer_kinds_of_user_than_clusters_each_get_their_own(spark, tmp_path):
+    events = [Event("a", "view", None), Event("b", "view", None), Event("c", None, None)]
+    result = predictions.shopper_clusters(spark, write_tables(tmp_path, shop_events=events))
+    assert_rows(result.select("user_id", "cluster"), [("a", 1), ("b", 1), ("c", 0)])
+
+
 def histories(events: list[Event]) -> tuple[dict[str, set], dict[str, set]]:
     """Each user's products before the last day, and from then on."""
     before, after, cutoff = defaultdict(set), defaultdict(set), last_day(events)

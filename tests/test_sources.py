@@ -14,7 +14,7 @@ from tillstream.plans.ingestion import ingest_with_quarantine
 from tillstream.sources import json_files, synthetic, ticks
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.core import json_export_job
-from tillstream.streaming.job import append_job
+from tillstream.streaming.outputs import append_job
 
 
 def assert_distribution(values: Iterable, chances: Mapping) -> None:

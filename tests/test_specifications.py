@@ -1,5 +1,7 @@
 """Every plan against the SQL that states its result, and on tables without rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_rows, rows, run_sql
@@ -14,13 +16,31 @@ def assert_meets_specification(spark, name: str, data_dir: str) -> None:
     result, expected = PLANS[name](spark, data_dir), run_sql(specification(name), data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, rows(expected))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run side by side because one small plan leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        outcomes = {
+            (name, tables): pool.submit(
+                assert_meets_specification, spark, name, request.getfixturevalue(tables)
+            )
+            for name, tables in selected
+        }
     assert not spark.streams.active
+    return outcomes
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_plan_meets_its_specification(spark, request, name, tables):
-    assert_meets_specification(spark, name, request.getfixturevalue(tables))
+def test_plan_meets_its_specification(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

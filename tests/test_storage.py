@@ -14,8 +14,14 @@ from tillstream.storage.layouts import ByDate, ByKeyHash
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
 
 SCHEMA = "key string, time timestamp, n bigint"
+
+
+def add_up(counts):
+    return counts.groupBy("key", "time").agg(F.sum("n").alias("n"))
+
+
+ADD = fold_with(add_up)
 REPLACE = replace_by_key("key", "time")
-ADD = fold_with(lambda counts: counts.groupBy("key", "time").agg(F.sum("n").alias("n")))
 
 
 @pytest.fixture
@@ -94,6 +100,17 @@ def test_appending_joins_small_files_and_keeps_large_ones(spark, make, home, sma
     assert len(table.read().inputFiles()) == files
 
 
+def test_small_batches_do_not_rewrite_a_large_summary_table(spark, make, home):
+    table = MergeTable(spark, home, make().schema, ByKeyHash("key"), buckets=1, small_bytes=0)
+    table.accumulate(make(*((f"key {n}", None, n) for n in range(5000))), add_up, 0)
+    (large_file,) = table.read().inputFiles()
+    for batch_id in (1, 2, 3, 4, 5, 5):
+        table.accumulate(make(("key 7", None, 1)), add_up, batch_id)
+    files = table.read().inputFiles()
+    assert large_file in files and len(files) <= 3
+    assert rows(add_up(table.read()).where("key = 'key 7'")) == [("key 7", None, 12)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, make, home):
     table = MergeTable(spark, home, make().schema, ByKeyHash("key"))
     table.merge(make(("a", None, 1)), ADD, 0)

@@ -28,17 +28,17 @@ def learn_centres(
     Most users share their three counts with many others, so the training set is the distinct
     points, weighted by their users. The best of several starts is kept.
     """
-    points = materialize(activity.groupBy(*_COUNTS).agg(F.count("*").alias("users")))
-    centres = []
-    if not points.isEmpty():
-        vectors = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
-        fits = (
-            KMeans(k=clusters, weightCol="users", maxIter=100, tol=5e-3, seed=seed + n).fit(vectors)
-            for n in range(starts)
-        )
+    distinct = activity.groupBy(*_COUNTS).agg(F.count("*").alias("users"))
+    points = materialize(distinct.select(F.array(*map(F.log1p, _COUNTS)).alias("point"), "users"))
+    # With no more points than clusters, each point is its own centre.
+    centres = [row.point for row in points.take(clusters + 1)]
+    if len(centres) > clusters:
+        vectors = points.withColumn("features", array_to_vector(F.col("point")))
+        means = KMeans(k=clusters, weightCol="users", maxIter=100, tol=5e-3, solver="row")
+        fits = (means.setSeed(seed + start).fit(vectors) for start in range(starts))
         best = min(fits, key=lambda model: model.summary.trainingCost)
-        centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    numbered = [(number, *centre) for number, centre in enumerate(centres)]
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+    numbered = [(number, *centre) for number, centre in enumerate(sorted(centres, key=sum))]
     return activity.sparkSession.createDataFrame(numbered, _CENTRE_SCHEMA)
 
 

@@ -1,6 +1,9 @@
 """Transformations from DataFrames to DataFrames. They know nothing of sources and sinks.
 
 Any key may hold a large share of the rows: a robot, a best seller, a message sent a million times.
-So operators aggregate before they shuffle, and where they need order they sort within slices of
-time. What one task then sees of a key is bounded by the calendar, not by that key's traffic.
+So operators aggregate before they shuffle, salt the hot keys of a join, and order a hot key's rows
+only within slices of time.
+
+Operators that use a result twice, or that iterate, store it under ``spark.checkpoint.dir``. They
+run Spark jobs when they are called; all others only build a plan.
 """

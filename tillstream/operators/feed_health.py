@@ -28,7 +28,7 @@ from tillstream.functions.times import (
 )
 from tillstream.operators.counts import event_count
 from tillstream.operators.ordering import with_max_before, with_sum_before
-from tillstream.operators.skew import salted_join
+from tillstream.operators.skew import broadcast_if_few, salted_join
 from tillstream.schema import JSON_FIELDS
 from tillstream.storage.scratch import materialize
 
@@ -90,7 +90,7 @@ def stalls(events: DataFrame, longer_than: timedelta = STALL) -> DataFrame:
     time, end = F.col("event_time"), F.col("stall_end")
     held = (
         events.select("event_time", "landed_at", slot(time, HOUR).alias("hour"))
-        .join(gaps.withColumn("hour", F.explode(hours)), "hour")
+        .join(broadcast_if_few(gaps.withColumn("hour", F.explode(hours))), "hour")
         .where((time > F.col("stall_start")) & (time < end) & (F.col("landed_at") >= end))
         .select("stall_start", "stall_end", "landed_at")
     )

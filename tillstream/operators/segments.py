@@ -38,6 +38,7 @@ from tillstream.operators.counts import (
     flatten_window,
     with_watermark,
 )
+from tillstream.operators.skew import HotKeys
 
 
 def collect_event_types(
@@ -155,7 +156,7 @@ def daily_segments_by_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each user's day under every ``rule_set`` of a rule table.
 
     The lowest ``priority`` wins, then the lowest ``rule_id``. Unfinished rules, those with a null,
-    are ignored. The events are shuffled once, however many rule sets there are: a user's day
+    are ignored. The events are read once, however many rule sets there are: a user's day
     gathers the rules it matches, at most one per set and event type.
     """
     usable = rules.where(present("rule_id", "rule_set", "priority", "event_type", "segment"))
@@ -166,10 +167,12 @@ def daily_segments_by_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("rule")).alias("rules"))
     )
     rule_sets = usable.agg(F.sort_array(F.collect_set("rule_set"))).scalar()
+    activity = events.where(present("user_id", "event_time")).select(
+        "user_id", utc_date("event_time").alias("event_date"), "event_type"
+    )
     days = (
-        events.where(present("user_id", "event_time"))
-        .select("user_id", utc_date("event_time").alias("event_date"), "event_type")
-        .join(rules_by_type, "event_type", "left")
+        HotKeys.of(activity, "event_type")
+        .join(activity.distinct(), rules_by_type, "left")
         .groupBy("event_date", "user_id")
         .agg(F.flatten(F.collect_set("rules")).alias("matched"))
     )

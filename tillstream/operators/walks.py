@@ -28,6 +28,8 @@ _DROPS = [f"({before} - {after})" for before, after in pairwise(_RESIDUALS)]
 _SLOW = 0.25
 _STALLED = 0.98
 
+_SHORTCUTS_PER_SLOW_PASS = 4
+
 
 def numbered_nodes(nodes: DataFrame) -> DataFrame:
     """Add a unique ``id``, and store the rows so that it stays. Numbers join faster than names."""
@@ -59,9 +61,11 @@ def solve_walk(links: DataFrame, constants: DataFrame, tolerance: float = TOLERA
         )
         if state.where(F.abs("r0") > tolerance).isEmpty():
             return state.selectExpr("id", "value + r0 AS value")
-        if error > _SLOW * least_error and not (relays := _relays(links)).isEmpty():
+        for _ in range(_SHORTCUTS_PER_SLOW_PASS if error > _SLOW * least_error else 0):
+            if (relays := _relays(links)).isEmpty():
+                break
             shortened, state = _skip_relays(links, relays, state, hubs)
-            links = graphs.advance(shortened.union(to_itself))
+            state, links = states.advance(state), graphs.advance(shortened.union(to_itself))
             hubs, least_error = HotKeys.of(links, "from_id"), np.inf
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 

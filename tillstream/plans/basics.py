@@ -23,7 +23,9 @@ from tillstream.sources.tables import (
     stream_table,
 )
 from tillstream.storage.scratch import new_home
-from tillstream.streaming import core, job
+from tillstream.streaming import core
+from tillstream.streaming.job import drain_together, input_rows, output_path, running
+from tillstream.streaming.outputs import append_job, log_job, snapshot_job, window_upsert_job
 from tillstream.streaming.sinks import Console
 
 
@@ -115,7 +117,7 @@ FROM {sql.tumbling("shop_events")} GROUP BY window_start, window_end, user_id
 def streamed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded ticks, streamed into a table as a live clock's would be."""
     ticks = stream_table(spark, data_dir, RATE_TICKS)
-    return job.append_job(ticks, new_home(spark, "streamed_ticks")).drain().read()
+    return append_job(ticks, new_home(spark, "streamed_ticks")).drain().read()
 
 
 STREAMED_TICKS_SQL = "SELECT * FROM rate_ticks"
@@ -124,7 +126,7 @@ STREAMED_TICKS_SQL = "SELECT * FROM rate_ticks"
 def json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watched folder of JSON Lines files, converted to a Parquet table."""
     events = watch_recorded_lines(spark, data_dir)
-    return job.append_job(events, new_home(spark, "json_to_parquet")).drain().read()
+    return append_job(events, new_home(spark, "json_to_parquet")).drain().read()
 
 
 JSON_TO_PARQUET_SQL = f"SELECT * EXCLUDE (landed_at) FROM {sql.FILE_EVENTS}"
@@ -133,8 +135,8 @@ JSON_TO_PARQUET_SQL = f"SELECT * EXCLUDE (landed_at) FROM {sql.FILE_EVENTS}"
 def stream_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream after being landed as JSON Lines files: unchanged."""
     events, home = stream_events(spark, data_dir), new_home(spark, "stream_to_json")
-    core.json_export_job(events, home, job.output_path(home), BULK_ROWS_PER_FILE).drain()
-    return json_files.read_json_events(spark, job.output_path(home))
+    core.json_export_job(events, home, output_path(home), BULK_ROWS_PER_FILE).drain()
+    return json_files.read_json_events(spark, output_path(home))
 
 
 STREAM_TO_JSON_SQL = "SELECT * EXCLUDE (landed_at) FROM shop_events"
@@ -143,8 +145,8 @@ STREAM_TO_JSON_SQL = "SELECT * EXCLUDE (landed_at) FROM shop_events"
 def printed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the stream's totals per type, and report how many events went into them."""
     totals = core.type_totals_job(stream_events(spark, data_dir), new_home(spark, "printed_totals"))
-    (query,) = job.drain_together([totals.sending_to(Console())])
-    return spark.createDataFrame([(job.input_rows(query),)], "input_rows bigint")
+    (query,) = drain_together([totals.sending_to(Console())])
+    return spark.createDataFrame([(input_rows(query),)], "input_rows bigint")
 
 
 PRINTED_TOTALS_SQL = "SELECT count(*) AS input_rows FROM shop_events"
@@ -153,7 +155,7 @@ PRINTED_TOTALS_SQL = "SELECT count(*) AS input_rows FROM shop_events"
 def events_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the id of the batch in which a callback received it."""
     home = new_home(spark, "events_by_batch")
-    return replay_events(spark, data_dir).run(job.log_job, home).read()
+    return replay_events(spark, data_dir).run(log_job, home).read()
 
 
 EVENTS_BY_BATCH_SQL = f"""
@@ -177,7 +179,7 @@ def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-minute counts of daily deliveries in update mode: open windows in, late events out."""
     replay = replay_events(spark, data_dir, "event_type", "event_time")
     rows, home = counts.tumbling_count(replay.stream), new_home(spark, "current_counts")
-    upserts = job.window_upsert_job(rows, home, counts.BY_TYPE)
+    upserts = window_upsert_job(rows, home, counts.BY_TYPE)
     replay.feed([upserts])
     return upserts.read()
 
@@ -210,7 +212,7 @@ FROM {sql.tumbling("delivered")} WHERE window_end <= watermark GROUP BY ALL
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's totals per category and type in complete mode, as of the last snapshot."""
     totals = counts.running_count(stream_events(spark, data_dir), ["category", "event_type"])
-    return job.snapshot_job(totals, new_home(spark, "category_totals")).drain().read()
+    return snapshot_job(totals, new_home(spark, "category_totals")).drain().read()
 
 
 CATEGORY_TOTALS_SQL = """
@@ -223,7 +225,7 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_events(spark, data_dir, "event_type", "event_time")
     counting = core.tumbling_counts_job(replay.stream, new_home(spark, "watermark_progress"))
     progress = []
-    with job.running([counting]) as (query,):
+    with running([counting]) as (query,):
         while replay.waiting:
             replay.deliver()
             query.processAllAvailable()

@@ -16,7 +16,8 @@ from tillstream.sources import json_files, synthetic
 from tillstream.sources.tables import EVENT_LINES, RATE_TICKS, read_events, read_table, stream_table
 from tillstream.storage.scratch import new_home
 from tillstream.streaming.catalog import FILE_JOBS, TICK_JOBS, build_jobs, run_until
-from tillstream.streaming.job import append_job, drain_together, input_rows
+from tillstream.streaming.job import drain_together, input_rows
+from tillstream.streaming.outputs import append_job
 from tillstream.streaming.replay import Replay
 
 

@@ -14,7 +14,8 @@ from tillstream.plans.inputs import replay_events
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.scratch import new_home
 from tillstream.streaming import customers, products
-from tillstream.streaming.job import StreamJob, dated_log_job, log_job, output_path
+from tillstream.streaming.job import StreamJob, output_path
+from tillstream.streaming.outputs import dated_log_job, log_job
 from tillstream.streaming.sinks import Callback
 
 

@@ -1,6 +1,5 @@
 """Session settings. Callers normally own the session; the command line builds one here."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,9 +19,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Held while a query starts, so that two threads never see each other's temporary settings.
-START_LOCK = threading.Lock()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

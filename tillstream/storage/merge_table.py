@@ -11,6 +11,7 @@ read the folder, so the cost of a batch does not grow as the day goes on.
 """
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -28,6 +29,9 @@ from tillstream.storage.paths import OwnedPath, StoragePath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Reduces rows to one per key, and accepts its own output as input.
+Fold = Callable[[DataFrame], DataFrame]
+
 SMALL_FOLDER_BYTES = 128 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,9 +56,9 @@ def replace_by_key(*keys: str) -> Combine:
     return combine
 
 
-def fold_with(summarise: Callable[[DataFrame], DataFrame]) -> Combine:
-    """An upsert for rows that are summaries: stored and new ones are summarised together."""
-    return lambda stored, changes: summarise(stored.unionByName(changes))
+def fold_with(fold: Fold) -> Combine:
+    """An upsert for rows that are summaries: stored and new ones are folded together."""
+    return lambda stored, changes: fold(stored.unionByName(changes))
 
 
 class MergeTable:
@@ -103,11 +107,35 @@ class MergeTable:
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the stored rows that ``changes`` may affect by ``combine(stored, changes)``."""
-        self._apply(changes, combine, batch_id, affects_stored=True)
+
+        def reached_or_small(folders: list[str], earliest: int) -> list[str]:
+            return [f for f in folders if _end_of(f) > earliest or self._is_small(f)]
+
+        self._apply(changes, combine, batch_id, reached_or_small)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Only small files are rewritten, so a few late rows never cost a whole day."""
-        self._apply(rows, DataFrame.unionByName, batch_id, affects_stored=False)
+
+        def small(folders: list[str], earliest: int) -> list[str]:
+            return [folder for folder in folders if self._is_small(folder)]
+
+        self._apply(rows, DataFrame.unionByName, batch_id, small)
+
+    def accumulate(self, changes: DataFrame, fold: Fold, batch_id: int | None = None) -> None:
+        """Fold summaries into the table at a cost that follows the batch, not the table.
+
+        A large folder is left alone until newer ones outweigh it. Until then a key can have a row
+        in each, so readers apply ``fold`` once more.
+        """
+
+        def outweighed_or_small(folders: list[str], earliest: int) -> list[str]:
+            sizes = [(self._root / folder).size() for folder in folders]
+            for age, size in enumerate(sizes):
+                if size < self._small_bytes or size <= sum(sizes[age + 1 :]):
+                    return folders[age:]
+            return []
+
+        self._apply(changes, fold_with(fold), batch_id, outweighed_or_small)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition that ``rows`` cover and keep the others."""
@@ -117,13 +145,21 @@ class MergeTable:
         self._publish(current, {f for f in current.folders if _partition_of(f) in covered}, written)
 
     def _apply(
-        self, changes: DataFrame, combine: Combine, batch_id: int | None, affects_stored: bool
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        batch_id: int | None,
+        to_rewrite: Callable[[list[str], int], list[str]],
     ) -> None:
+        """Combine ``changes`` with the folders that ``to_rewrite`` picks in their partitions.
+
+        It is given a partition's folders, oldest first, and the earliest position of any change.
+        """
         current = self._current()
 
         def combined(folders: Collection[str]) -> DataFrame:
-            stored = read_folders(changes.sparkSession, self._root, folders, self._schema)
-            return combine(stored, changes)
+            rows = read_folders(changes.sparkSession, self._root, folders, self._schema)
+            return combine(rows, changes)
 
         if not current.folders:
             self._publish(current, set(), self._write(combined([]), current), batch_id)
@@ -133,16 +169,16 @@ class MergeTable:
             touched = self._earliest_by_partition(changes, current)
             if not touched or (batch_id is not None and batch_id <= current.last_batch_id):
                 return
-            earliest = min(touched.values()) if affects_stored else _END_OF_TIME
-            outdated = {
-                folder
-                for folder in current.folders
-                if _partition_of(folder) in touched
-                and (_end_of(folder) > earliest or (self._root / folder).size() < self._small_bytes)
-            }
+            earliest, stored = min(touched.values()), defaultdict(list)
+            for folder in current.folders:
+                stored[_partition_of(folder)].append(folder)
+            outdated = {f for partition in touched for f in to_rewrite(stored[partition], earliest)}
             written = self._write(combined(outdated), current, earliest)
             self._publish(current, outdated, written, batch_id)
 
+    def _is_small(self, folder: str) -> bool:
+        return (self._root / folder).size() < self._small_bytes
+
     def _earliest_by_partition(self, rows: DataFrame, manifest: _Manifest) -> dict[str, int]:
         """The least position of the rows in each of their dates or buckets."""
         partition = self._layout.partition(manifest.buckets).alias("partition")

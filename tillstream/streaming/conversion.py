@@ -14,7 +14,7 @@ from tillstream.operators.skew import HotKeys
 from tillstream.schema import CART, PURCHASE
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByKeyHash
-from tillstream.storage.merge_table import MergeTable, fold_with
+from tillstream.storage.merge_table import MergeTable
 from tillstream.storage.parquet import cached
 from tillstream.streaming.carts import CartTracker
 from tillstream.streaming.job import StreamJob, output_path
@@ -76,7 +76,7 @@ class OnlineConversion:
         scored_before = distinct_carts(self._tracker.pending_after(batch_id - 1))
         carts = priced_carts(self._tracker.on_time(batch, batch_id))
         carts = carts.join(scored_before, list(CART_KEY), "left_anti")
-        records = self._records.read()
+        records = _fold_records(self._records.read())
         for key in PAIR:
             record = records.where(F.col("kind") == key).select("id", "bought", "left")
             record = record.toDF(key, f"{key}_bought", f"{key}_left")
@@ -91,7 +91,7 @@ class OnlineConversion:
             model = self.model_after(batch_id - 1).learn(decided, "converted")
             outcomes = decided.select(*CART_KEY, "converted")
             self._outcomes.write(outcomes, batch_id, notes=lambda: asdict(model))
-            self._records.merge(_as_records(outcomes), fold_with(_fold_records), batch_id)
+            self._records.accumulate(_as_records(outcomes), _fold_records, batch_id)
 
 
 def online_conversion_job(events: DataFrame, home: str) -> StreamJob:

@@ -10,7 +10,8 @@ from tillstream.operators import counts
 from tillstream.schema import EVENT_COLUMNS
 from tillstream.sources import synthetic
 from tillstream.sources.json_files import ROWS_PER_FILE
-from tillstream.streaming.job import StreamJob, append_job, log_job, snapshot_job, window_upsert_job
+from tillstream.streaming.job import StreamJob
+from tillstream.streaming.outputs import append_job, log_job, snapshot_job, window_upsert_job
 from tillstream.streaming.sinks import JsonFiles
 
 

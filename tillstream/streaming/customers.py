@@ -12,14 +12,8 @@ from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate, ByKeyHash
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
 from tillstream.storage.parquet import cached
-from tillstream.streaming.job import (
-    LARGE_STATE,
-    StreamJob,
-    append_job,
-    output_path,
-    summary_job,
-    window_upsert_job,
-)
+from tillstream.streaming.job import LARGE_STATE, StreamJob, output_path
+from tillstream.streaming.outputs import append_job, summary_job, window_upsert_job
 from tillstream.streaming.sinks import Callback
 
 # Joins a user's events into sessions in every task first, so a robot shuffles a few rows, not all.

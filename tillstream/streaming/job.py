@@ -1,35 +1,27 @@
-"""A streaming job, and the standard ways of keeping its output.
+"""A streaming job, and how to start, stop and resume it.
 
 A job has a home folder with its checkpoint (``checkpoint/``) and its output (``output/``). Batch
 ids tie the two together, so they are kept, moved or discarded as one. Building the same job on the
 same home and starting it resumes where it stopped.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import interval
-from tillstream.session import SHUFFLE_PARTITIONS, START_LOCK, shuffle_width, using_settings
-from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.layouts import ByDate, ByKeyHash
-from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
-from tillstream.storage.parquet import no_rows, plain_schema
+from tillstream.session import SHUFFLE_PARTITIONS, shuffle_width, using_settings
 from tillstream.storage.paths import StoragePath
-from tillstream.streaming.sinks import Callback, ParquetFiles, Sink
+from tillstream.streaming.sinks import Sink
 
 # Final rows once each, the rows that a batch changed, or the whole result with every batch.
 OutputMode = Literal["append", "update", "complete"]
-Transform = Callable[[DataFrame], DataFrame]
-
-# Replaced snapshots stay for this many batches, so that a slow reader can finish.
-KEPT_SNAPSHOTS = 100
 
 # For state that grows with users or events: keep it off the heap, upload only what each batch
 # changed, and do not pay for a row count with a read before every write.
@@ -41,6 +33,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Held while a query starts, so that it never copies another job's temporary settings.
+_START_LOCK = threading.Lock()
+
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # On a mounted disk, Spark's default way of committing a checkpoint file starts several processes.
@@ -104,7 +99,7 @@ class StreamJob:
         defaults = dict(self.defaults)
         if StoragePath(spark, self.home).is_mounted():
             defaults.update(_MOUNTED_CHECKPOINT)
-        with START_LOCK:
+        with _START_LOCK:
             settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
             settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
             settings[_BATCHES_WITHOUT_DATA] = str(self.closes_when_idle).lower()
@@ -149,68 +144,3 @@ def drain_together(jobs: Iterable[StreamJob]) -> list[StreamingQuery]:
 def input_rows(query: StreamingQuery) -> int:
     """The rows that a query has read in the recent batches of this run."""
     return sum(progress.numInputRows for progress in query.recentProgress)
-
-
-def append_job(rows: DataFrame, home: str) -> StreamJob:
-    """Append each final row to a Parquet table, exactly once."""
-    spark, path, schema = rows.sparkSession, output_path(home), plain_schema(rows.schema)
-
-    def stored() -> DataFrame:
-        if not StoragePath(spark, path).exists():
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(path)
-
-    return StreamJob(rows, ParquetFiles(path), home, "append", stored)
-
-
-def log_job(rows: DataFrame, home: str, mode: OutputMode = "append") -> StreamJob:
-    """Store what each batch emits under its id. Reads back all of it, with ``batch_id``."""
-    log = BatchLog(rows.sparkSession, output_path(home), rows.schema)
-    return StreamJob(rows, Callback(log.write), home, mode, log.read)
-
-
-def dated_log_job(
-    rows: DataFrame, home: str, mode: OutputMode, today: Callable[[], date | None]
-) -> StreamJob:
-    """Store what each batch emits with the ``delivery_date`` that ``today`` gives at that moment.
-
-    The date comes from whoever runs the job, because the batch that closes a window or repeats an
-    unchanged total need not hold any event that could tell it.
-    """
-
-    def dated(batch: DataFrame, day: date | None) -> DataFrame:
-        return batch.select(F.lit(day).cast("date").alias("delivery_date"), "*")
-
-    log = BatchLog(rows.sparkSession, output_path(home), dated(rows, None).schema)
-    sink = Callback(lambda batch, batch_id: log.write(dated(batch, today()), batch_id))
-    return StreamJob(rows, sink, home, mode, lambda: log.read().drop("batch_id"))
-
-
-def snapshot_job(rows: DataFrame, home: str) -> StreamJob:
-    """Store the whole result of an aggregation with each batch. Reads back the newest one."""
-    log = BatchLog(rows.sparkSession, output_path(home), rows.schema, keep_last=KEPT_SNAPSHOTS)
-    return StreamJob(rows, Callback(log.write), home, "complete", log.read_last)
-
-
-def window_upsert_job(rows: DataFrame, home: str, keys: Sequence[str]) -> StreamJob:
-    """Upsert the changed groups of a windowed aggregation into a table keyed by window and keys.
-
-    The table is divided by date, so a batch rewrites only dates that still have open windows.
-    """
-    table = MergeTable(rows.sparkSession, output_path(home), rows.schema, ByDate("window_start"))
-    combine = replace_by_key("window_start", *keys)
-    sink = Callback(lambda changes, batch_id: table.merge(changes, combine, batch_id))
-    return StreamJob(rows, sink, home, "update", table.read)
-
-
-def summary_job(rows: DataFrame, home: str, key: str, summarise: Transform) -> StreamJob:
-    """Keep one summary per key, with no row ever too late.
-
-    ``summarise`` reduces rows to one per key, and must accept its own output as input. Each batch
-    is reduced first, which absorbs hot keys, and then folded into the table. The table is the only
-    state, so nothing grows in the executors' memory.
-    """
-    table = MergeTable(rows.sparkSession, output_path(home), summarise(rows).schema, ByKeyHash(key))
-    combine = fold_with(summarise)
-    sink = Callback(lambda batch, batch_id: table.merge(summarise(batch), combine, batch_id))
-    return StreamJob(rows, sink, home, "append", table.read)

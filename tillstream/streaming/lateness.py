@@ -18,7 +18,8 @@ from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import MergeTable, fold_with
 from tillstream.storage.parquet import cached, plain_schema
-from tillstream.streaming.job import StreamJob, append_job, output_path
+from tillstream.streaming.job import StreamJob, output_path
+from tillstream.streaming.outputs import append_job
 from tillstream.streaming.sinks import Callback
 
 _GROUP = ("window_start", "window_end", *BY_TYPE)

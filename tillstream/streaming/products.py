@@ -12,14 +12,8 @@ from tillstream.operators.skew import broadcast_if_few
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
 from tillstream.storage.parquet import cached
-from tillstream.streaming.job import (
-    StreamJob,
-    append_job,
-    output_path,
-    snapshot_job,
-    summary_job,
-    window_upsert_job,
-)
+from tillstream.streaming.job import StreamJob, output_path
+from tillstream.streaming.outputs import append_job, snapshot_job, summary_job, window_upsert_job
 from tillstream.streaming.sinks import Callback
 
 
