@@ -43,6 +43,11 @@ def test_plan_meets_its_specification(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_the_odd_tables_give_every_plan_something_to_find(odd_tables, name):
+    assert run_sql(specification(name), odd_tables).num_rows > 0
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,14 +1,19 @@
 """Window boundaries, watermarks, output modes and segment rules, batch by batch."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
+from tests import odd_rows
+from tests.odd_rows import as_line
 from tests.support import Event, assert_rows, at, frame, rows
 from tillstream.operators import counts, segments
+from tillstream.sources.json_files import watch_json_events
 from tillstream.streaming import customers
 from tillstream.streaming.catalog import JOBS
 from tillstream.streaming.job import StreamJob, drain_together, running
+from tillstream.streaming.outputs import log_job
 from tillstream.streaming.sinks import Callback
 
 DELIVERIES = [
@@ -94,6 +99,42 @@ def test_state_is_released_when_the_watermark_passes(inbox, home, name):
     assert closed.numRowsRemoved == filled.numRowsUpdated / 2 > 0
 
 
+def test_in_a_backlog_of_files_the_cut_off_trails_by_one_batch(spark, tmp_path, home):
+    backlog = [
+        [("view", "10:00:30"), ("view", "10:04:59.999999"), ("cart", "10:05:00")],
+        [("view", "10:06:00")],
+        [("view", "10:01:00"), ("cart", "10:07:30")],
+        [("view", "10:02:00"), ("cart", "10:05:10"), ("cart", "10:12:00")],
+    ]
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for number, content in enumerate(backlog):
+        path = folder / f"{number}.json"
+        path.write_text("\n".join(as_line(Event("u1", kind, at(clock))) for kind, clock in content))
+        os.utime(path, (number + 1, number + 1))
+    events = watch_json_events(spark, str(folder), max_files_per_batch=1)
+    emitted = log_job(counts.tumbling_count(events), home).drain().read().drop("window_end")
+    # The view of 10:01 comes in the very batch that closes its window, and still counts.
+    assert_rows(
+        emitted,
+        [(at("10:00"), "view", 3, 2), (at("10:05"), "view", 1, 4), (at("10:05"), "cart", 3, 4)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["sliding_event_counts", "customer_segments", "category_window_revenue", "trending_products"],
+)
+def test_with_nothing_late_the_split_into_batches_does_not_matter(inbox, home, name):
+    events, spec = odd_rows.events(count=400), JOBS[name]
+    patient = {"delay": timedelta(days=365 * 30)} if spec.takes("delay") else {}
+    for part in range(3):
+        inbox.land(*events[part::3])
+        in_pieces = spec.build(inbox.stream, f"{home}/pieces", **patient).drain()
+    at_once = spec.build(inbox.stream, f"{home}/whole").drain()
+    assert_rows(in_pieces.read(), rows(at_once.read()))
+
+
 def test_the_first_matching_rule_gives_the_segment(spark):
     cases = {
         "all": (["view", "cart", "purchase"], "cart,purchase,view", "Buyer"),

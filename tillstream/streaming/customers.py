@@ -21,13 +21,16 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
 
+# Spark gives up hashing sets and sketches after 128 groups and sorts all rows. Ours are small.
+_HASH_MORE_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 
 def window_segments_job(
     events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
 ) -> StreamJob:
     """Upsert each user's segment per window as it changes. Within a window a label only rises."""
     job = window_upsert_job(segments.window_segments(events, size, delay=delay), home, ["user_id"])
-    return job.with_defaults(LARGE_STATE)
+    return job.with_defaults({**LARGE_STATE, **_HASH_MORE_GROUPS})
 
 
 def segment_sizes_job(
@@ -46,7 +49,7 @@ def window_users_job(
 ) -> StreamJob:
     """Upsert the estimated distinct users per sliding window and event type."""
     rows = estimates.window_users(events, size, slide, delay)
-    return window_upsert_job(rows, home, ["event_type"])
+    return window_upsert_job(rows, home, ["event_type"]).with_defaults(_HASH_MORE_GROUPS)
 
 
 def sessions_job(

@@ -7,7 +7,7 @@ can backfill a new job, or show what a changed setting would have done to last w
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillstream.functions.times import utc_date
 from tillstream.sources.json_files import watch_json_events
@@ -17,6 +17,11 @@ from tillstream.streaming.job import JobBuilder, StreamJob, drain_together, runn
 
 _DELIVERY = "delivery"
 
+# A feed is staged in at least this many files per core, so that a single day keeps all cores busy,
+# unless that would make the files very short.
+_FILES_PER_CORE = 8
+_MIN_ROWS_PER_FILE = 50_000
+
 
 class Replay:
     """A feed cut into deliveries by the UTC date of arrival, and the ``stream`` they arrive on.
@@ -43,8 +48,7 @@ class Replay:
         """Replay these columns of typed rows."""
         spark = rows.sparkSession
         folder = temporary_folder(spark, "replay")
-        staged = rows.select(*columns, utc_date(arrival).alias(_DELIVERY))
-        staged.write.partitionBy(_DELIVERY).parquet(str(folder / "staged"))
+        _by_delivery(rows, columns, arrival).parquet(str(folder / "staged"))
         return cls(folder, spark.readStream.schema(rows.select(*columns).schema).parquet)
 
     @classmethod
@@ -52,8 +56,7 @@ class Replay:
         """Replay each ``raw_line`` in JSON Lines files. The stream has the events they hold."""
         spark = lines.sparkSession
         folder = temporary_folder(spark, "replay")
-        staged = lines.select("raw_line", utc_date("landed_at").alias(_DELIVERY))
-        staged.write.partitionBy(_DELIVERY).text(str(folder / "staged"))
+        _by_delivery(lines, ["raw_line"], "landed_at").text(str(folder / "staged"))
         return cls(folder, lambda path: watch_json_events(spark, path))
 
     def today(self) -> date | None:
@@ -95,3 +98,10 @@ class Replay:
         job = build(self.stream, home)
         self.feed([job])
         return job
+
+
+def _by_delivery(rows: DataFrame, columns: Sequence[str], arrival: str) -> DataFrameWriter:
+    files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // files)
+    staged = rows.select(*columns, utc_date(arrival).alias(_DELIVERY))
+    return staged.write.partitionBy(_DELIVERY).option("maxRecordsPerFile", rows_per_file)

@@ -16,6 +16,12 @@ from tillstream.storage.parquet import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Let Spark size a handler's shuffles by the batch at hand, also those of rows that it caches.
+_ADAPTIVE = {
+    ADAPTIVE_EXECUTION: "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # Jobs that run side by side take turns at the terminal.
 _PRINT_LOCK = threading.Lock()
 
@@ -69,7 +75,7 @@ class Callback(Sink):
     def _handle_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful queries. The batch is already planned by
         # now, so the handler's own joins and writes can have it back.
-        with using_settings(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}):
+        with using_settings(batch.sparkSession, _ADAPTIVE):
             self.handle(batch, batch_id)
 
 
