@@ -35,6 +35,7 @@ JOBS_WITH_OWN_WRITES = [
     "current_segment_upsert",
     "segment_history",
     "product_latest_upsert",
+    "approx_category_reach",
     "trending_products",
     "abandoned_cart_alerts",
     "online_conversion_model",

@@ -123,7 +123,13 @@ def test_in_a_backlog_of_files_the_cut_off_trails_by_one_batch(spark, tmp_path,
 
 @pytest.mark.parametrize(
     "name",
-    ["sliding_event_counts", "customer_segments", "category_window_revenue", "trending_products"],
+    [
+        "sliding_event_counts",
+        "customer_segments",
+        "category_window_revenue",
+        "trending_products",
+        "approx_category_reach",
+    ],
 )
 def test_with_nothing_late_the_split_into_batches_does_not_matter(inbox, home, name):
     events, spec = odd_rows.events(count=400), JOBS[name]

@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.integers import floor_div
+
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -43,11 +45,6 @@ def whole_slides(size: timedelta, slide: timedelta) -> int:
     return size // slide
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division towards minus infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def slot(time: Column | str, width: timedelta) -> Column:
     """The number of the epoch-aligned window of that width which holds ``time``."""
     return floor_div(F.unix_micros(time), micros(width))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import present, price_cents, total, valid_price
+from tillstream.functions.integers import floor_div
 from tillstream.functions.times import utc_date
 from tillstream.operators.counts import filter_events
 from tillstream.operators.ordering import with_sum_before
@@ -58,7 +59,7 @@ def _level_floors(values: DataFrame, count: int, levels: int) -> dict[int, list[
         .withColumn("range", F.spark_partition_id())
     )
     ranked = with_sum_before(histogram, ["measure"], "value", F.col("range"), "holders", "below")
-    level = F.call_function("div", F.col("below") * levels, F.lit(count)).alias("level")
+    level = floor_div(F.col("below") * levels, count).alias("level")
     floors: dict[int, list[tuple[int, int]]] = {}
     for row in ranked.groupBy("measure", level).agg(F.min("value").alias("least")).collect():
         floors.setdefault(row.measure, []).append((row.level, row.least))

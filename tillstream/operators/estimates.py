@@ -59,6 +59,13 @@ def daily_audiences(events: DataFrame) -> DataFrame:
     )
 
 
+def fold_audiences(audiences: DataFrame) -> DataFrame:
+    """Merge the summaries of the same category and date."""
+    return audiences.groupBy("category", "event_date").agg(
+        F.sum("event_count").alias("event_count"), F.hll_union_agg("audience").alias("audience")
+    )
+
+
 def category_reach(audiences: DataFrame) -> DataFrame:
     """Each category's estimated users on a date and up to it, from :func:`daily_audiences`."""
     to_date = F.hll_union_agg("audience").over(Window.partitionBy("category").orderBy("event_date"))

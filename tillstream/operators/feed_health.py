@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import present, total
+from tillstream.functions.integers import floor_div
 from tillstream.functions.json_lines import (
     json_type,
     top_level_fields,
@@ -19,7 +20,6 @@ from tillstream.functions.times import (
     MINUTE,
     SECOND,
     WINDOW,
-    floor_div,
     micros,
     micros_between,
     slot,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import total
-from tillstream.functions.times import floor_div
+from tillstream.functions.integers import ceil_share
 from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
@@ -38,8 +38,8 @@ class Threshold:
     def jaccard(cls, similarity: Fraction) -> "Threshold":
         """The shared tokens are at least this part of the tokens in either set."""
         return cls(
-            lambda smaller, larger: _part_of(smaller + larger, similarity / (1 + similarity)),
-            lambda size: _part_of(size, similarity),
+            lambda smaller, larger: ceil_share(smaller + larger, similarity / (1 + similarity)),
+            lambda size: ceil_share(size, similarity),
         )
 
     @classmethod
@@ -47,7 +47,7 @@ class Threshold:
         """There are at least this many shared tokens, and they are this part of either size."""
 
         def at_least(size: Column) -> Column:
-            return F.greatest(F.lit(tokens), _part_of(size, share_of_each))
+            return F.greatest(F.lit(tokens), ceil_share(size, share_of_each))
 
         return cls(lambda smaller, larger: at_least(larger), at_least)
 
@@ -57,11 +57,6 @@ class Threshold:
         return F.col("shared") >= self.required(F.least(*sizes), F.greatest(*sizes))
 
 
-def _part_of(size: Column, share: Fraction) -> Column:
-    """The ceiling of ``size * share``, in whole numbers throughout."""
-    return -floor_div(-size * share.numerator, share.denominator)
-
-
 def overlapping_pairs(members: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
     """All pairs of sets that meet the threshold, as ``(a, b, size_a, size_b, shared)``.
 

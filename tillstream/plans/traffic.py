@@ -7,7 +7,7 @@ from tillstream.plans import sql
 from tillstream.sources.tables import read_events, stream_events
 from tillstream.storage.parquet import store
 from tillstream.storage.scratch import new_home
-from tillstream.streaming import customers
+from tillstream.streaming import customers, products
 
 _SERIES = f"""
 series AS (
@@ -114,9 +114,8 @@ def approx_window_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated daily and cumulative audience, from stored daily sketches."""
-    audiences = estimates.daily_audiences(read_events(spark, data_dir))
     home = new_home(spark, "approx_category_reach")
-    return estimates.category_reach(store(audiences, home, partition_by="event_date"))
+    return products.category_reach_job(stream_events(spark, data_dir), home).drain().read()
 
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:

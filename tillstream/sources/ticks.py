@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SECOND, floor_div, micros
+from tillstream.functions.integers import floor_div
+from tillstream.functions.times import SECOND, micros
 
 TICKS_PER_SECOND = 5
 

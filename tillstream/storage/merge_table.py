@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 from tillstream.functions.times import HOUR
 from tillstream.session import shuffle_width
 from tillstream.storage.layouts import Layout
-from tillstream.storage.parquet import cached, plain_schema, read_folders
+from tillstream.storage.parquet import plain_schema, read_folders
 from tillstream.storage.paths import OwnedPath, StoragePath
+from tillstream.storage.scratch import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

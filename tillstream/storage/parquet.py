@@ -1,7 +1,6 @@
 """Small helpers for writing Parquet tables and reading them back."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +34,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def plain_schema(schema: StructType) -> StructType:
     """The schema without the watermark marks that a streaming query leaves on its columns."""
     return StructType([StructField(field.name, field.dataType) for field in schema])
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

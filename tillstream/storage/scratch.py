@@ -1,7 +1,9 @@
-"""Working folders in the storage that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate results, and working folders in the storage named by ``spark.checkpoint.dir``."""
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,12 @@ class Iterates:
         if len(self._kept) > 2:
             self._kept.pop(0).remove()
         return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

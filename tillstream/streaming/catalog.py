@@ -57,6 +57,7 @@ JOBS: Mapping[str, JobSpec] = {
     "current_segment_upsert": JobSpec(customers.current_segment_job, printable=False),
     "segment_history": JobSpec(customers.segment_history_job, printable=False),
     "product_latest_upsert": JobSpec(products.product_facts_job, printable=False),
+    "approx_category_reach": JobSpec(products.category_reach_job, printable=False),
     "trending_products": JobSpec(products.trending_job, printable=False),
     "abandoned_cart_alerts": JobSpec(carts.cart_alerts_job, printable=False),
     "online_conversion_model": JobSpec(conversion.online_conversion_job, printable=False),

@@ -15,7 +15,7 @@ from tillstream.schema import CART, PURCHASE
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByKeyHash
 from tillstream.storage.merge_table import MergeTable
-from tillstream.storage.parquet import cached
+from tillstream.storage.scratch import cached
 from tillstream.streaming.carts import CartTracker
 from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.sinks import Callback

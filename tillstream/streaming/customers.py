@@ -11,7 +11,7 @@ from tillstream.operators.lifecycle import segment_periods
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate, ByKeyHash
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
-from tillstream.storage.parquet import cached
+from tillstream.storage.scratch import cached
 from tillstream.streaming.job import LARGE_STATE, StreamJob, output_path
 from tillstream.streaming.outputs import append_job, summary_job, window_upsert_job
 from tillstream.streaming.sinks import Callback

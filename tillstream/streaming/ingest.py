@@ -14,7 +14,7 @@ from tillstream.schema import EVENT_COLUMNS
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import MergeTable
-from tillstream.storage.parquet import cached
+from tillstream.storage.scratch import cached
 from tillstream.streaming.job import LARGE_STATE, StreamJob, output_path
 from tillstream.streaming.outputs import log_job
 from tillstream.streaming.sinks import Callback

@@ -17,7 +17,8 @@ from tillstream.operators.feed_health import CLOCK_TOLERANCE, with_clock_fault
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import MergeTable, fold_with
-from tillstream.storage.parquet import cached, plain_schema
+from tillstream.storage.parquet import plain_schema
+from tillstream.storage.scratch import cached
 from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.outputs import append_job
 from tillstream.streaming.sinks import Callback
@@ -98,7 +99,8 @@ class RepairableCounts:
     def repair(self) -> None:
         """Merge in all late events so far. Call it between batches, as often as you like."""
         late = self._late.read().groupBy(*_GROUP).agg(F.sum("event_count").alias("event_count"))
-        self._table.merge(late.withColumn("late_count", F.col("event_count")), _FOLD_COUNTS)
+        late = late.withColumn("late_count", F.col("event_count"))
+        self._table.merge(late, fold_with(_fold_counts))
 
     def _count(self, events: DataFrame) -> DataFrame:
         latest = F.max("event_time").alias("event_time")
@@ -107,7 +109,7 @@ class RepairableCounts:
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._count(batch)) as counts:
             on_time = counts.where(F.col("window_end") > self._late.watermark_after(batch_id - 1))
-            self._table.merge(_as_on_time(on_time), _FOLD_COUNTS, batch_id)
+            self._table.merge(_as_on_time(on_time), fold_with(_fold_counts), batch_id)
             self._late.capture(counts, batch_id)
 
 
@@ -124,9 +126,6 @@ def _fold_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-_FOLD_COUNTS = fold_with(_fold_counts)
-
-
 def guarded_counts_job(
     events: DataFrame,
     home: str,

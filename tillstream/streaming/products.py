@@ -11,7 +11,7 @@ from tillstream.operators import audiences, counts, estimates, profiles
 from tillstream.operators.skew import broadcast_if_few
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
-from tillstream.storage.parquet import cached
+from tillstream.storage.scratch import cached
 from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.outputs import append_job, snapshot_job, summary_job, window_upsert_job
 from tillstream.streaming.sinks import Callback
@@ -40,6 +40,24 @@ def purchase_prices_job(events: DataFrame, home: str) -> StreamJob:
     return snapshot_job(estimates.purchase_prices(events), home)
 
 
+def category_reach_job(events: DataFrame, home: str) -> StreamJob:
+    """Keep one audience sketch per category and date, and estimate the reach from those alone.
+
+    A batch is merged into the sketches of its own dates, so no event is ever read twice.
+    """
+    rows = events.select("user_id", "category", "event_time")
+    schema = estimates.daily_audiences(rows).schema
+    table = MergeTable(events.sparkSession, output_path(home), schema, ByDate())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(estimates.daily_audiences(batch), fold_with(estimates.fold_audiences), batch_id)
+
+    def reach() -> DataFrame:
+        return estimates.category_reach(table.read())
+
+    return StreamJob(rows, Callback(merge), home, stored=reach)
+
+
 def trending_job(
     events: DataFrame,
     home: str,
@@ -65,7 +83,7 @@ def trending_job(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            views.merge(fold(batch), fold_with(fold), batch_id)
+            views.accumulate(fold(batch), fold, batch_id)
             touched = in_windows(batch.select("start").distinct()).select("window_start").distinct()
             nearby = in_windows(views.read_partitions(touched.select(F.explode(days))))
             ranked = rank(nearby.join(broadcast_if_few(touched), "window_start", "left_semi"))

@@ -12,7 +12,7 @@ from tillstream.functions.json_lines import WRITE_OPTIONS
 from tillstream.schema import to_json_names
 from tillstream.session import ADAPTIVE_EXECUTION, using_settings
 from tillstream.sources.json_files import ROWS_PER_FILE
-from tillstream.storage.parquet import cached
+from tillstream.storage.scratch import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
