@@ -1,6 +1,7 @@
 """Starting jobs by name, printing their batches, stopping them, and the command line."""
 
 import threading
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -65,6 +66,22 @@ def test_a_job_on_the_live_clock_runs_until_it_is_stopped(spark, home):
     assert not spark.streams.active
 
 
+def test_a_stop_lets_the_current_batch_finish(inbox, home):
+    handled, stop = [], threading.Event()
+
+    def slow(batch, batch_id):
+        stop.set()
+        time.sleep(1)
+        handled.append(batch.count())
+
+    inbox.land(Event("u1", "view", None))
+    job = StreamJob(inbox.stream, Callback(slow), home)
+    run_until({"slow": job}, stop)
+    assert handled == [1]
+    job.drain()
+    assert handled == [1]
+
+
 def test_one_failing_job_stops_the_others(spark, inbox, home):
     inbox.land(Event("u1", "view", None))
     jobs = build_jobs(["file_events", "purchase_feed"], home, events=inbox.stream)

@@ -88,6 +88,16 @@ def test_repairs_end_at_a_full_recount_however_often_they_run(spark, inbox, home
         assert sum(row[4] for row in repaired) > 0
 
 
+def test_a_running_job_repairs_its_counts_on_schedule(inbox, home):
+    published = []
+    for clocks in (["10:00", "10:06"], ["10:01"], ["10:02"]):
+        inbox.land(*(Event("u1", "view", at(clock)) for clock in clocks))
+        job = lateness.repaired_counts_job(inbox.stream, home, repair_every=3)
+        crash_after_storing(job)
+        published += rows(job.drain().read().select("event_count", "late_count"))
+    assert published == [(1, 0), (1, 0), (3, 2)]
+
+
 def test_the_guard_keeps_a_wrong_clock_from_closing_windows(inbox, home):
     def view(clock: str | None, landed: str) -> Event:
         return Event("u1", "view", clock and at(clock), landed_at=at(landed))

@@ -35,6 +35,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
+    # Py4J logs a traceback for every batch that a stop interrupts. Real failures are raised anyway.
+    logging.getLogger("py4j").setLevel(logging.CRITICAL)
     if spark is None:
         spark = build_session(args.master)
         spark.sparkContext.setLogLevel(args.log_level)
@@ -74,7 +76,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         events = json_files.watch_json_events(
             spark, args.input, with_landing_time=True, max_files_per_batch=args.max_files
         )
-    given = {"size": args.window, "slide": args.slide, "delay": args.delay}
+    given = {name: getattr(args, name) for name in ("size", "slide", "delay", "repair_every")}
     jobs = build_jobs(
         args.jobs,
         args.home,
@@ -171,9 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--once", action="store_true", help="work off the present files, then stop")
     run.add_argument("--max-files", type=int, help="the most files in one batch")
     run.add_argument("--rate", type=int, default=ticks.TICKS_PER_SECOND, help="ticks per second")
-    run.add_argument("--window", type=_seconds, help="window length in seconds (default: 300)")
+    run.add_argument("--window", dest="size", type=_seconds, help="in seconds (default: 300)")
     run.add_argument("--slide", type=_seconds, help="window slide in seconds (default: 60)")
     run.add_argument("--delay", type=_seconds, help="watermark delay in seconds (default: 60)")
+    run.add_argument("--repair-every", type=int, help="batches between count repairs (default: 12)")
 
     show = commands.add_parser("show", help="read what a job has stored")
     show.set_defaults(action=_show)

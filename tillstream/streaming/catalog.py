@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import carts, conversion, core, customers, ingest, lateness, products
-from tillstream.streaming.job import JobBuilder, StreamJob, running
+from tillstream.streaming.job import JobBuilder, StreamJob, running, stop_between_batches
 from tillstream.streaming.sinks import Console
 
 _HEALTH_CHECK_SECONDS = 0.2
@@ -52,6 +52,7 @@ JOBS: Mapping[str, JobSpec] = {
     "clock_skew_guard": JobSpec(lateness.guarded_counts_job),
     "clock_skew_quarantine": JobSpec(lateness.clock_quarantine_job),
     "late_event_capture": JobSpec(lateness.late_events_job, printable=False),
+    "window_counts_repair": JobSpec(lateness.repaired_counts_job, printable=False),
     "compact_event_archive": JobSpec(ingest.archive_job, printable=False),
     "user_totals_upsert": JobSpec(customers.user_totals_job, printable=False),
     "current_segment_upsert": JobSpec(customers.current_segment_job, printable=False),
@@ -129,4 +130,5 @@ def run_until(
         if finish_input:
             for query in queries:
                 query.processAllAvailable()
+        stop_between_batches(queries)
     return dict(zip(jobs, queries))

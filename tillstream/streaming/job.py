@@ -6,7 +6,9 @@ same home and starting it resumes where it stopped.
 """
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -23,6 +25,9 @@ from tillstream.streaming.sinks import Sink
 # Final rows once each, the rows that a batch changed, or the whole result with every batch.
 OutputMode = Literal["append", "update", "complete"]
 
+STOP_GRACE = timedelta(seconds=30)
+_STOP_POLL_SECONDS = 0.005
+
 # For state that grows with users or events: keep it off the heap, upload only what each batch
 # changed, and do not pay for a row count with a read before every write.
 LARGE_STATE = {
@@ -141,6 +146,33 @@ def drain_together(jobs: Iterable[StreamJob]) -> list[StreamingQuery]:
     return queries
 
 
+def stop_between_batches(queries: Sequence[StreamingQuery], grace: timedelta = STOP_GRACE) -> None:
+    """Stop each query as soon as it has finished the batch that it is working on.
+
+    A batch that outlasts ``grace`` is interrupted, and runs again when its job is resumed.
+    """
+    deadline = time.monotonic() + grace.total_seconds()
+
+    def stop(query: StreamingQuery) -> None:
+        report = _last_report_time(query)
+        while (
+            time.monotonic() < deadline
+            and query.status["isTriggerActive"]
+            and _last_report_time(query) == report
+        ):
+            time.sleep(_STOP_POLL_SECONDS)
+        query.stop()
+
+    # The pause between two batches is short, so no query may have to wait for another to stop.
+    with ThreadPoolExecutor(max(1, len(queries))) as pool:
+        list(pool.map(stop, queries))
+
+
+def _last_report_time(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return None if progress is None else progress.timestamp
+
+
 def input_rows(query: StreamingQuery) -> int:
     """The rows that a query has read in the recent batches of this run."""
     return sum(progress.numInputRows for progress in query.recentProgress)

@@ -23,6 +23,9 @@ from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.outputs import append_job
 from tillstream.streaming.sinks import Callback
 
+# Once a minute, for a feed that lands every 5 seconds.
+BATCHES_PER_REPAIR = 12
+
 _GROUP = ("window_start", "window_end", *BY_TYPE)
 
 
@@ -75,6 +78,8 @@ class RepairableCounts:
 
     One pass sends every event either to the counts or to the late log, so a repair ends at the full
     count however the stream was cut into batches.
+
+    :param repair_every: let the job repair the counts itself after each so many batches.
     """
 
     def __init__(
@@ -83,9 +88,11 @@ class RepairableCounts:
         home: str,
         size: timedelta = WINDOW,
         delay: timedelta = WATERMARK_DELAY,
+        repair_every: int | None = None,
     ):
         spark = events.sparkSession
         self._size = size
+        self._repair_every = repair_every
         counts = self._count(events)
         schema = _as_on_time(counts).schema
         self._table = MergeTable(spark, output_path(home), schema, ByDate("window_start"))
@@ -111,6 +118,19 @@ class RepairableCounts:
             on_time = counts.where(F.col("window_end") > self._late.watermark_after(batch_id - 1))
             self._table.merge(_as_on_time(on_time), fold_with(_fold_counts), batch_id)
             self._late.capture(counts, batch_id)
+        if self._repair_every and (batch_id + 1) % self._repair_every == 0:
+            self.repair()
+
+
+def repaired_counts_job(
+    events: DataFrame,
+    home: str,
+    size: timedelta = WINDOW,
+    delay: timedelta = WATERMARK_DELAY,
+    repair_every: int = BATCHES_PER_REPAIR,
+) -> StreamJob:
+    """Publish closed tumbling counts at once, and merge late events in every few batches."""
+    return RepairableCounts(events, home, size, delay, repair_every).job
 
 
 def _as_on_time(counts: DataFrame) -> DataFrame:
