@@ -94,7 +94,7 @@ FROM {sql.tumbling(sql.FILE_EVENTS)} GROUP BY window_start, window_end, user_id
 
 
 def file_jobs_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the five file jobs together on one folder, then resume them and see that they rest.
+    """Run the five file jobs together on one folder, stop them, and resume them.
 
     Reports the size of each job's stored result, and the rows it read again after resuming.
     """
