@@ -10,6 +10,7 @@ a dominant source or cluster over all tasks, and wastes about one part-filled bi
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,12 +23,15 @@ from tillstream.llm.columns import WORD, document_key, let, one_row_per, text_or
 from tillstream.storage.scratch import materialize
 
 CAPACITY = 2048
-MAX_PER_SOURCE = 2
+MAX_PER_SOURCE = 4
 POOL_SIZE = 4096
 
 # A bin's id is its pool's number times this, plus its number within the pool.
 _BINS_PER_POOL = 1 << 32
 
+# A piece's size, and the bits of its source and of its cluster. Zero conflicts with nothing.
+Item = tuple[int, int, int]
+
 
 @dataclass(slots=True)
 class _Bin:
@@ -45,10 +49,25 @@ class _Bin:
         self.clusters |= cluster
 
 
-def best_fit(
-    items: Sequence[tuple[int, int, int]], capacity: int, max_per_source: int
-) -> list[tuple[int, int]]:
-    """The bin and offset of each ``(size, source bit, cluster bit)``, placed in the given order.
+def hardest_first(items: Sequence[Item], capacity: int, max_per_source: int) -> list[int]:
+    """The items' positions in the order in which to place them: by decreasing size.
+
+    But a source or cluster that must spread over more than half of the bins goes first. Left to the
+    end, its small pieces would find every bin either full or in conflict, and each open a new one.
+    """
+    sizes, sources, clusters = zip(*items)
+    per_source, per_cluster = Counter(filter(None, sources)), Counter(filter(None, clusters))
+    fewest_bins = sum(sizes) / capacity
+
+    def ease(at: int) -> tuple[bool, int]:
+        bins_needed = max(per_source[sources[at]] / max_per_source, per_cluster[clusters[at]])
+        return bins_needed <= fewest_bins / 2, -sizes[at]
+
+    return sorted(range(len(items)), key=ease)
+
+
+def best_fit(items: Sequence[Item], capacity: int, max_per_source: int) -> list[tuple[int, int]]:
+    """The bin and offset of each item, placed in the given order.
 
     Open bins are ordered by their remaining room. The search starts at the tightest one that is
     large enough and walks on to its successors until one has no conflict. Ties go to the older bin.
@@ -99,12 +118,12 @@ def pack_documents(
     identity = ["doc_id", "text_hash", "source", "cluster", "repeat", "piece"]
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in identity)]
-        pool = pool.drop_columns("pool").sort_by(order)
-        items = zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))
-        numbers, offsets = zip(*best_fit(list(items), capacity, max_per_source))
+        pool = pool.drop_columns("pool").sort_by([(name, "ascending") for name in identity])
+        items = [*zip(pool["n_tokens"].to_pylist(), _bits(pool["source"]), _bits(pool["cluster"]))]
+        order = hardest_first(items, capacity, max_per_source)
+        numbers, offsets = zip(*best_fit([items[at] for at in order], capacity, max_per_source))
         ids = [key[0].as_py() * _BINS_PER_POOL + number for number in numbers]
-        pool = pool.append_column("bin_id", pa.array(ids, pa.int64()))
+        pool = pool.take(order).append_column("bin_id", pa.array(ids, pa.int64()))
         return pool.append_column("bin_offset", pa.array(offsets, pa.int64()))
 
     schema = StructType(list(pieces.schema)).add("bin_id", "long").add("bin_offset", "long")
