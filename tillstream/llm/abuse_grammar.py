@@ -19,9 +19,9 @@ TRIGGERS = (INSULT, HARM, DOOM)
 
 # Hand-kept words of each class: English, then a few in German, French and Spanish.
 WORD_CLASSES = {
-    INSULT: """asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot idiots
-        imbecile jerk liar loser losers moron morons pathetic scum stupid trash ugly worthless
-        arschloch dummkopf trottel abruti connard imbécile estúpido idiota imbécil""",
+    INSULT: """asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot
+        idiots imbecile jerk liar loser losers moron morons pathetic scum stupid trash ugly
+        worthless arschloch dummkopf trottel abruti connard imbécile estúpido idiota imbécil""",
     HARM: "beat choke destroy hang hurt kill murder punch shoot stab strangle torture",
     DOOM: "bleed die rot suffer",
     INTENT: "deserve going gonna hope ll must shall should wanna want will",

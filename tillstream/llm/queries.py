@@ -57,12 +57,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, how much of it is its source's boilerplate, and whether it stays."""
+    """Each document's measures, how much of it is boilerplate, and whether it stays."""
     judged = apply_quality_rules(read_table(spark, data_dir, DOCUMENTS))
     verdict = ("base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted")
     return judged.select("doc_id", *MEASURES, *verdict)
 
 
+QUALITY_MEASURES_SQL = r"""
+WITH split AS (
+  SELECT doc_id, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+         [line FOR line IN string_split(body, chr(10))
+          IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+  FROM documents),
+runs AS (
+  SELECT doc_id, start, list(word) OVER (
+    PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)),
+repeated AS (
+  SELECT doc_id, start FROM runs WHERE len(run) = 8
+  QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (
+  SELECT doc_id, count(DISTINCT place) AS places
+  FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(places, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def prose_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the least id among those whose running prose is nearly the same."""
     return spot_signature_classes(read_table(spark, data_dir, DOCUMENTS))
@@ -89,6 +115,30 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXACT_LICENSES_SQL = r"""
+WITH split AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+  FROM documents),
+phrases (phrase, label) AS (VALUES
+  (['under', 'the', 'mit', 'license'], 'mit'),
+  (['apache', 'license', 'version', '2'], 'apache-2'),
+  (['cc', 'by', 'nc'], 'cc-by-nc')),
+runs AS (
+  SELECT doc_id, start, word, list(word) OVER (
+    PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+  FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)),
+places AS (
+  SELECT doc_id, start, label
+  FROM runs JOIN phrases ON word = phrase[1] AND run[1:len(phrase)] = phrase)
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word,
+       max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+
+
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again.
 
@@ -144,6 +194,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SECRET_COUNTS_SQL = r"""
+SELECT doc_id,
+       len([x FOR x IN regexp_extract_all(body, '(?i)(password|passwd|secret|token|api_?key)'
+            || '["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)', 2) IF length(x) >= 6])
+         AS n_assign,
+       len(regexp_extract_all(body, 'AKIA[A-Z0-9]{16,}')) AS n_access,
+       len(regexp_extract_all(body, '[0-9a-f]{24,}')) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+"""
+
+
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 words."""
     return pack_documents(read_table(spark, data_dir, DOCUMENTS))

@@ -68,7 +68,7 @@ ALLOW_LIST = (
     r"^[^0-9]*$",  # words, names and paths without a digit
     r"^[^A-Za-z]*$",  # numbers
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
-    r"^[/_-]*+(?:(?:[A-Z]?[a-z]++[0-9]{0,2}+|[A-Z]++|[0-9]++)(?:[/_-]++|$))++$",  # paths and slugs
+    r"^[/_-]*+(?:(?:[A-Z]?[a-z]{2,}+)*+(?:[a-z]|[A-Z]*+)[0-9]*+(?:[/_-]++|$))++$",  # paths, slugs
     r"(?i)example|sample|placeholder|changeme|dummy|xxxxxx",  # stand-ins in documentation
     r"(?i)abcdefgh|01234567",  # spelled-out alphabets
     r"^sha(256|384|512)-",  # integrity checksums
@@ -131,9 +131,9 @@ def redact_secrets(scanned: DataFrame, mask: str = MASK) -> DataFrame:
 def peak_entropy(candidate: Column, window: int) -> Column:
     """The greatest Shannon entropy, in bits, among the full windows of an ASCII string.
 
-    A window's entropy is ``log2(window) - sum(count * log2(count)) / window``. Each step changes two
-    counts and corrects that sum, which is kept in whole billionths so that no rounding error builds
-    up. The counts are the characters of a short string, because Spark can change one of those
+    A window's entropy is ``log2(window) - sum(count * log2(count)) / window``. Each step changes
+    two counts and corrects that sum, which is kept in whole billionths so that no rounding error
+    builds up. The counts are the characters of a short string, because Spark can change one of them
     without visiting the others.
     """
     scale = 10**9

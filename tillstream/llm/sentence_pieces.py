@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, with each distinct word of a batch segmented only once.
 
 A task cuts its texts into marked words, reduces them to the distinct ones, segments those by
-shared-prefix Viterbi, and gathers the ids back into documents. Only the distinct words become Python
-objects, and nothing is shuffled. The SentencePiece library just reads the model and normalises.
+shared-prefix Viterbi, and gathers the ids back into documents. Only the distinct words become
+Python objects, and nothing is shuffled. The SentencePiece library reads the model and normalises.
 """
 
 from collections.abc import Callable, Iterator
@@ -99,7 +99,7 @@ class PieceModel:
 
     @cached_property
     def _breaks(self) -> np.ndarray:
-        """For two bytes in a row: whether a character starts at the second and no piece has both."""
+        """For two bytes in a row: whether the second starts a character and no piece has both."""
         breaks = np.ones((256, 256), bool)
         breaks[:, 0x80:0xC0] = False
         for piece in self._pieces:
@@ -157,18 +157,20 @@ def _with_columns(
     """Append the columns that ``compute`` derives from one column, a slice of rows at a time."""
     fields = StructType.fromDDL(added)
     rows = rows.drop(*fields.names)
-    schema = StructType([*rows.schema, *fields])
+    # mapInArrow cannot take names with dots or names that repeat, so the columns travel by number.
+    numbered = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    schema, source = StructType([*numbered.schema, *fields]), rows.columns.index(column)
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, column):
-                arrays = [*part.columns, *compute(part[column])]
+            for part in _slices(batch, source):
+                arrays = [*part.columns, *compute(part[source])]
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
-    return rows.mapInArrow(append, schema)
+    return numbered.mapInArrow(append, schema).toDF(*rows.columns, *fields.names)
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     length = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
     parts = np.cumsum(length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
     _, starts, counts = np.unique(parts, return_index=True, return_counts=True)

@@ -22,7 +22,7 @@ _LIST = ("signature", "partition")
 
 
 def length_partition(length: Column, threshold: float) -> Column:
-    """The number of a length's partition. Each spans lengths up to ``1 / threshold`` times apart."""
+    """A length's partition. Each one spans lengths up to ``1 / threshold`` times apart."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     return F.floor(F.log(length) / (_TOLERANCE - math.log(threshold)))

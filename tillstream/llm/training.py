@@ -16,7 +16,7 @@ MAX_EXAMPLES = 20_000
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a row's ``doc_id`` falls into a fold, by the CRC-32 of its digits. Null never does."""
+    """Whether ``doc_id`` falls into a fold, by the CRC-32 of its digits. Null never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
