@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
 
 
 def _shelved(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, with all but the text in a struct, safe from their outputs."""
+    """The columns that operators read, and all but the text in a struct, safe from outputs."""
     others = F.struct(docs["*"]).dropFields("text")
     return docs.select("doc_id", "text", "source", others.alias("shelf"))
 
