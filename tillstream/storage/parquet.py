@@ -12,7 +12,9 @@ from tillstream.storage.paths import StoragePath
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. The path must not exist yet."""
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # A reader puts the partition column last.
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def read_folders(
