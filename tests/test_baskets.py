@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.support import Event, assert_rows, at, frame, rows, run_sql, write_tables
@@ -14,6 +15,8 @@ from tillstream.operators.audiences import similar_audiences
 from tillstream.operators.baskets import Baskets
 from tillstream.plans.catalog import specification
 from tillstream.sources.tables import read_events
+from tillstream.storage import scratch
+from tillstream.storage.parquet import store
 
 ANALYSES = {
     "bought_together": co_purchases.top_partners,
@@ -78,6 +81,35 @@ def test_baskets_that_hold_the_whole_catalogue_are_not_expanded(spark):
     assert rows(co_purchases.frequent_sets(baskets)) == [("p00007,p40000", 2, 3)]
 
 
+def test_many_different_wide_baskets_are_exact_and_store_no_pairs(spark, monkeypatch):
+    rng, size, stored = random.Random(8), 2500, []
+    bought = [rng.sample(range(size), 1000) for _ in range(20)]
+
+    def counting(table, path):
+        written = store(table, path)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "store", counting)
+    baskets = Baskets.of_events(frame(spark, purchases(bought)))
+    held = np.array([np.bincount(basket, minlength=size) for basket in bought])
+    shared = held.T @ held * (1 - np.eye(size, dtype=int))
+    expected = [
+        (f"p{a:05d}", place, f"p{b:05d}", int(shared[a, b]))
+        for a in range(size)
+        for place, b in enumerate(np.argsort(-shared[a], kind="stable")[:5], start=1)
+        if shared[a, b] >= 2
+    ]
+    assert_rows(co_purchases.top_partners(baskets).drop("confidence", "lift"), expected)
+    assert max(stored) <= 20 * 1000
+
+
+def test_commas_and_backslashes_in_product_ids_are_escaped(spark):
+    events = [Event(u, "purchase", at("10:00"), p) for u in "xyz" for p in ("a,b", "a\\", "a-")]
+    found = co_purchases.frequent_sets(Baskets.of_events(frame(spark, events)))
+    assert rows(found.where("set_size = 3")) == [(r"a\,b,a-,a\\", 3, 3)]
+
+
 @pytest.mark.parametrize("similarity", [Fraction(3, 10), Fraction(2, 3)])
 def test_similar_audiences_match_a_comparison_of_all_pairs(spark, everything_is_hot, similarity):
     rng = random.Random(7)

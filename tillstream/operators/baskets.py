@@ -7,24 +7,33 @@ full, by two exact means:
 
 - For a pair that shares a narrow basket, its wide baskets are looked up.
 - Products that lie in exactly the same wide baskets are *twins*. One twin stands in for the rest,
-  and the stand-ins are compared by the prefix-filtered join of :mod:`overlap`.
+  and the pairs of stand-ins are counted in one pass, without ever being stored.
 """
 
+import math
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import total
 from tillstream.functions.times import WINDOW, slot
 from tillstream.operators.funnels import product_events
-from tillstream.operators.overlap import Threshold, add_confirmed, overlapping_pairs
+from tillstream.operators.overlap import add_confirmed
 from tillstream.operators.skew import HotKeys, salted_join
 from tillstream.schema import PURCHASE
+from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
 
 NARROW_LIMIT = 32
 
+# Wide baskets are shuffled in chunks of about this many products.
+CHUNK = 256
+
+_MASK_BITS = 62
+_ENTRY = ("item", "size", "label", "mask")
+
 
 class Baskets:
     """A set of baskets, from rows of a basket (``token``) and a product in it (``item``).
@@ -105,15 +114,55 @@ class Baskets:
         twins = salted_join(signed, stand_ins, *signature)
         return materialize(twins.select("item", "wide", "stand_in"))
 
-    def twin_pairs(self, threshold: Threshold) -> DataFrame:
-        """The stand-ins ``a`` and ``b`` that meet a threshold by the wide baskets they ``shared``.
+    def twin_pairs(self, min_shared: int, labels: DataFrame | None = None) -> DataFrame:
+        """The stand-ins ``a`` and ``b`` that have ``shared`` at least ``min_shared`` wide baskets.
 
-        Each pair comes once. A stand-in is also paired with itself, for its own twins.
+        Each pair comes from both ends, and a stand-in is also paired with itself, for its own
+        twins. Both ends have their ``size`` and, from ``labels``, their ``label``.
+
+        Baskets are shuffled as chunks of products, and become pairs only inside the task that
+        counts them. All pairs of an ``a`` arise in one ``tile``, so callers can filter or rank them
+        right there. Nothing quadratic is shuffled row by row, or stored.
         """
-        stand_ins = self.twins.where(F.col("item") == F.col("stand_in")).join(self.sizes, "item")
-        across = overlapping_pairs(self._wide_members, stand_ins.select("item", "size"), threshold)
-        within = stand_ins.where(F.col("wide") >= threshold.at_least(F.col("size")))
-        return across.select("a", "b", "shared").union(within.select("item", "stand_in", "wide"))
+        stand_ins = self.twins.where(F.col("item") == F.col("stand_in"))
+        stand_ins = stand_ins.where(F.col("wide") >= min_shared).join(self.sizes, "item")
+        labels = stand_ins.select("item", "stand_in") if labels is None else labels
+        stand_ins = stand_ins.join(labels.toDF("item", "label"), "item")
+
+        # A pair must also share a basket other than the ``min_shared - 1`` widest. So those need
+        # not be expanded: each product carries a bit for each of them.
+        wide = self.members.where(self._is_wide)
+        by_width = wide.select("width", "token").distinct().orderBy(F.desc("width"), "token")
+        widest = [row.token for row in by_width.take(min(min_shared - 1, _MASK_BITS))]
+        place = F.array_position(F.lit(widest).cast("array<string>"), F.col("token")).cast("int")
+        bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1))
+        masks = wide.groupBy("item").agg(total(bit).alias("mask"))
+        entries = materialize(stand_ins.join(masks, "item").select(*_ENTRY))
+        members = materialize(salted_join(wide.where(place == 0), entries, "item"))
+
+        tiles = min(math.ceil(entries.count() / CHUNK) or 1, shuffle_width(members.sparkSession))
+        tile = F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile")
+
+        def chunks(name: str, products: Column, *keys: Column) -> DataFrame:
+            chunk = F.pmod(F.hash("item"), F.ceil(products / CHUNK)).alias(f"{name}_chunk")
+            gathered = F.collect_list(F.struct(*_ENTRY)).alias(name)
+            return members.groupBy("token", chunk, *keys).agg(gathered)
+
+        left, right = chunks("a", F.col("width") / tiles, tile), chunks("b", F.col("width"))
+        ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in _ENTRY]
+        in_widest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+        return (
+            HotKeys.of(members, "token")
+            .join(left, right)
+            .repartition(tiles, "tile")
+            .withColumn("a", F.explode("a"))
+            .withColumn("b", F.explode("b"))
+            .groupBy("tile", *ends)
+            .count()
+            .withColumn("shared", F.col("count") + in_widest)
+            .where(F.col("shared") >= min_shared)
+            .withColumnsRenamed({"item_a": "a", "item_b": "b"})
+        )
 
     @property
     def _wide_members(self) -> DataFrame:

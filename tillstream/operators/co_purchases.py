@@ -20,12 +20,7 @@ def top_partners(baskets: Baskets, places: int = 5, min_baskets: int = 2) -> Dat
     best_first = [F.desc("shared"), F.asc("b")]
     partners = _both_ways(baskets.narrow_pairs().where(F.col("shared") >= min_baskets))
     if baskets.any_wide:
-        # Twins tie on wide baskets, so only their first few ids can win a place by those alone.
-        # One more than the places is kept, because a product is not its own partner.
-        contenders = top_per_group(baskets.twins, ["stand_in"], [F.asc("item")], places + 1)
-        offers = _both_ways(baskets.twin_pairs(Threshold.count(min_baskets)))
-        offers = top_per_group(_to_twins(offers, "b", contenders), ["a"], best_first, places + 1)
-        partners = _full_counts(partners, _to_twins(offers, "a", baskets.twins))
+        partners = _full_counts(partners, _wide_offers(baskets, places, min_baskets))
     confidence = F.col("shared") / F.col("size_a")
     return baskets.with_sizes(top_per_group(partners, ["a"], best_first, places)).select(
         F.col("a").alias("product_id"),
@@ -48,12 +43,17 @@ def linked_groups(
     pairs = baskets.narrow_pairs()
     if baskets.any_wide:
         # Where wide baskets link two products, they also link each to its stand-in, and those two.
-        to_stand_in = baskets.twins.select("item", "stand_in", "wide")
-        pairs = pairs.union(baskets.twin_pairs(threshold)).union(to_stand_in)
+        pairs = pairs.union(baskets.twins.select("item", "stand_in", "wide"))
     components = connected_components(baskets.with_sizes(pairs).where(threshold.is_met()))
-    products = baskets.sizes.join(components, F.col("item") == F.col("node"), "left").select(
-        F.col("item").alias("product_id"), F.coalesce("component", "item").alias("group_id")
-    )
+    while baskets.any_wide:
+        # Only one link out of each group is kept per pass, which at least halves the linked groups.
+        links = baskets.twin_pairs(min_baskets, _group_of_each(baskets, components))
+        links = links.where(threshold.is_met() & (F.col("label_a") != F.col("label_b")))
+        bridges = materialize(links.groupBy("label_a").agg(F.min("label_b")).toDF("a", "b"))
+        if bridges.isEmpty():
+            break
+        components = connected_components(bridges.union(components))
+    products = _group_of_each(baskets, components)
     sizes = products.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_join(products, sizes, "group_id").select("product_id", "group_id", "group_size")
 
@@ -66,6 +66,8 @@ def frequent_sets(
     Sets grow by one product at a time, and only by a product that the same basket holds and that
     forms a frequent pair with the one added last. So the work follows the number of frequent sets,
     not the number of subsets of a basket.
+
+    ``products`` joins the sorted ids with commas, and escapes their own commas and backslashes.
     """
     needed = max(min_baskets, math.ceil(baskets.count * min_support))
     if needed > min_baskets:
@@ -83,25 +85,46 @@ def frequent_sets(
     steps = materialize(proposed.join(members, ["token", "item"], "left_semi"))
     levels = [steps.select("token", F.array("last", "item").alias("items"), "baskets")]
     while not levels[-1].isEmpty():
-        grown = (
-            levels[-1]
-            .withColumn("last", F.element_at("items", -1))
-            .join(steps, ["token", "last"])
-            .select("token", F.array_append("items", F.col("item")).alias("items"))
-        )
+        ends = levels[-1].withColumn("last", F.element_at("items", -1))
+        longer = F.array_append("items", F.col("item")).alias("items")
+        grown = salted_join(ends, steps, "token", "last").select("token", longer)
         counts = grown.groupBy("items").agg(F.count("*").alias("baskets"))
         frequent = counts.where(F.col("baskets") >= needed)
         levels.append(materialize(salted_join(grown, frequent, "items")))
     sets = reduce(DataFrame.unionByName, levels).select("items", "baskets").distinct()
-    products = F.array_join(F.sort_array("items"), ",")
+    escaped = F.transform(F.sort_array("items"), lambda x: F.regexp_replace(x, r"[,\\]", r"\\$0"))
+    products = F.array_join(escaped, ",")
     return sets.select(products.alias("products"), F.size("items").alias("set_size"), "baskets")
 
 
+def _wide_offers(baskets: Baskets, places: int, min_baskets: int) -> DataFrame:
+    """Each product's best partners by wide baskets alone.
+
+    Twins tie on those, so only their first few ids can win a place. One more than the places is
+    kept, because a product is not its own partner.
+    """
+    twins, keep = baskets.twins, places + 1
+    contenders = materialize(top_per_group(twins, ["stand_in"], [F.asc("item")], keep))
+    least_ids = contenders.where(F.col("place") == 1).select("stand_in", "item")
+    pairs = baskets.twin_pairs(min_baskets, least_ids)
+    best = top_per_group(pairs, ["tile", "a"], [F.desc("shared"), F.asc("label_b")], keep)
+    best = materialize(best.select("a", F.col("b").alias("stand_in"), "shared"))
+    offers = salted_join(best, contenders, "stand_in").selectExpr("a", "item AS b", "shared")
+    offers = top_per_group(offers, ["a"], [F.desc("shared"), F.asc("b")], keep)
+    return _to_twins(offers, "a", twins)
+
+
+def _group_of_each(baskets: Baskets, components: DataFrame) -> DataFrame:
+    return baskets.sizes.join(components, F.col("item") == F.col("node"), "left").select(
+        F.col("item").alias("product_id"), F.coalesce("component", "item").alias("group_id")
+    )
+
+
 def _frequent_pairs(baskets: Baskets, needed: int) -> DataFrame:
     pairs = baskets.narrow_pairs().where(F.col("shared") >= needed)
     if not baskets.any_wide:
         return pairs
-    wide = _both_ways(baskets.twin_pairs(Threshold.count(needed)))
+    wide = baskets.twin_pairs(needed).select("a", "b", "shared")
     wide = _to_twins(_to_twins(wide, "a", baskets.twins), "b", baskets.twins)
     return _full_counts(pairs, wide.where(F.col("a") < F.col("b")))
 
@@ -113,8 +136,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _to_twins(pairs: DataFrame, end: str, twins: DataFrame) -> DataFrame:
-    """Replace the stand-in at one end of the pairs by each of its twins."""
-    replaced = pairs.join(twins.select("stand_in", "item"), F.col(end) == F.col("stand_in"))
+    """Replace the stand-in at one end of the pairs by each of its twins, which may be millions."""
+    replaced = salted_join(twins.select(F.col("stand_in").alias(end), "item"), pairs, end)
     return replaced.withColumn(end, F.col("item")).select("a", "b", "shared")
 
 

@@ -84,7 +84,7 @@ def add_confirmed(pairs: DataFrame, lookups: DataFrame, members: DataFrame) -> D
     """Raise a pair's ``shared`` by one for each lookup whose ``partner`` has the ``token``."""
     held = members.select(F.col("item").alias("partner"), "token")
     keys = [name for name in pairs.columns if name != "shared"]
-    confirmed = lookups.join(held, ["partner", "token"], "left_semi")
+    confirmed = salted_join(lookups, held, "partner", "token", how="left_semi")
     return (
         pairs.unionByName(confirmed.select(*keys, F.lit(1).alias("shared")))
         .groupBy(*keys)

@@ -103,7 +103,9 @@ held AS (
   FROM held JOIN members USING (basket) WHERE product_id > items[-1]
   QUALIFY count(*) OVER (PARTITION BY items, product_id)
           >= (SELECT greatest(3, max(basket) / 10000) FROM members))
-SELECT array_to_string(items, ',') AS products, len(items)::INT AS set_size, count(*) AS baskets
+SELECT array_to_string([replace(replace(id, '\\', '\\\\'), ',', '\\,') FOR id IN items], ',')
+         AS products,
+       len(items)::INT AS set_size, count(*) AS baskets
 FROM held WHERE len(items) >= 2 GROUP BY items
 """
 
