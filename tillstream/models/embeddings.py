@@ -5,6 +5,8 @@ that matrix is factorised directly with alternating least squares. Unlike Spark'
 holds all vectors in one process, this keeps them spread over the cluster.
 """
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from tillstream.operators.journeys import product_affinity
 from tillstream.operators.ordering import with_sum_before
 from tillstream.operators.skew import HotKeys
 from tillstream.schema import VIEW
-from tillstream.session import shuffle_width
 from tillstream.storage.scratch import materialize
 
 DIMENSIONS = 32
@@ -23,6 +24,18 @@ DIMENSIONS = 32
 # Products are numbered in 2^12 blocks, by the leading bits of the hash of their id.
 _BLOCK_BITS = 12
 
+_PRODUCTS_PER_BLOCK = 50_000
+_FEWEST_BLOCKS, _MOST_BLOCKS = 4, 500
+
+
+def factor_blocks(products: int) -> int:
+    """Into how many blocks the factorisation cuts each side of its matrix.
+
+    Every task holds a buffer for each pair of blocks, so their number follows the catalogue and
+    stays far below the shuffle width of a large cluster.
+    """
+    return min(max(math.ceil(products / _PRODUCTS_PER_BLOCK), _FEWEST_BLOCKS), _MOST_BLOCKS)
+
 
 def learn_vectors(
     events: DataFrame, dimensions: int = DIMENSIONS, passes: int = 8, seed: int = DEFAULT_SEED
@@ -33,14 +46,15 @@ def learn_vectors(
     """
     affinity = materialize(product_affinity(product_events(events, VIEW)))
     products = _numbered(affinity.groupBy("product_id").agg(F.count("*").alias("neighbours")))
-    if products.isEmpty():
+    catalogue = products.count()
+    if catalogue == 0:
         no_vector = F.lit(None).cast("array<double>").alias("vector")
         return products.select("product_id", "neighbours", no_vector)
     cells = affinity
     for end, number in (("product_id", "row"), ("other_id", "column")):
         numbers = products.select("product_id", "id").toDF(end, number)
         cells = HotKeys.of(affinity, end).join(cells, numbers)
-    blocks = shuffle_width(events.sparkSession)
+    blocks = factor_blocks(catalogue)
     model = ALS(
         userCol="row",
         itemCol="column",

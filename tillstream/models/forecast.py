@@ -8,26 +8,23 @@ from tillstream.functions.times import HOUR, slot, slot_start
 from tillstream.schema import FUNNEL_TYPES
 from tillstream.storage.scratch import materialize
 
-HISTORY_DAYS = 28
-
 _HOURS_PER_DAY = 24
 
 # How much the hour before, the hour itself and the hour after add to an hour's forecast.
 _SMOOTHING = {-1: 0.25, 0: 0.5, 1: 0.25}
 
 
-def forecast_day(events: DataFrame, cutoff: Column, history_days: int = HISTORY_DAYS) -> DataFrame:
+def forecast_day(events: DataFrame, cutoff: Column) -> DataFrame:
     """The ``forecast`` and ``actual`` views, carts and purchases in the 24 hours from the cutoff.
 
-    The forecast for an hour is the median of that hour on earlier days, smoothed with the hours
-    next to it. The median keeps one flash sale or outage out of the rhythm. Only rows that landed
-    before the cutoff are learned from.
+    The forecast for an hour is the median of that hour on all earlier days, smoothed with the
+    hours next to it. The median keeps one flash sale or outage out of the rhythm. Only rows that
+    landed before the cutoff are learned from.
     """
     first_landing, start = events.agg(slot(F.min("landed_at"), HOUR), slot(cutoff, HOUR)).first()
     hours = range(0)
     if first_landing is not None:
-        oldest = max(first_landing, start - history_days * _HOURS_PER_DAY)
-        hours = range(min(oldest, start), start + _HOURS_PER_DAY)
+        hours = range(min(first_landing, start), start + _HOURS_PER_DAY)
     series = _hourly_counts(events, hours, cutoff)
     is_past = F.col("hour") < slot(cutoff, HOUR)
     smoothing = F.create_map(*(F.lit(value) for pair in _SMOOTHING.items() for value in pair))

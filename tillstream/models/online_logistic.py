@@ -11,12 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_NEWTON_STEPS = 25
+_MAX_NEWTON_STEPS = 100
 
 # Learning stops once a step promises less than this gain in log-likelihood.
 _NEGLIGIBLE_GAIN = 0.5
 
-# A step that is too long can overshoot, so it changes no weight by more than this.
+# A long step can overshoot, so none changes a weight by more than this. Each turn back halves it.
 _LONGEST_STEP = 2.0
 
 
@@ -42,14 +42,17 @@ class OnlineLogistic:
     def learn(self, rows: DataFrame, label: str) -> "OnlineLogistic":
         """The model after these examples. They are scanned a few times, so persist them first."""
         start, precision = np.array(self.weights), np.array(self.precision)
-        weights = start
+        weights, reach, previous = start, _LONGEST_STEP, np.zeros_like(start)
         for _ in range(_MAX_NEWTON_STEPS):
             count, gradient, curvature = self._derivatives(rows, label, weights)
             gradient -= precision @ (weights - start)
             step = np.linalg.solve(precision + curvature, gradient)
-            weights = weights + step / max(1.0, np.abs(step).max() / _LONGEST_STEP)
+            reach /= 2 if step @ previous < 0 else 1
+            weights, previous = weights + step / max(1.0, np.abs(step).max() / reach), step
             if gradient @ step / 2 < _NEGLIGIBLE_GAIN:
                 break
+        else:
+            raise ArithmeticError(f"the weights did not settle in {_MAX_NEWTON_STEPS} Newton steps")
         return OnlineLogistic(
             self.features, weights.tolist(), (precision + curvature).tolist(), self.examples + count
         )

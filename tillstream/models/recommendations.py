@@ -1,82 +1,86 @@
 """Item-to-item recommendations: suggest what others went on to from the products a user knows.
 
-The model is a short list of neighbours for each product. Scoring joins it to the users' histories,
-so its cost grows with the events, not with users times products.
+A product scores by its strongest link from anything that the user knows, and the model keeps every
+link that was observed. A user who knows k products can skip at most k entries of a ranked list, so
+reading each list k + places deep gives exactly the lists that reading all of it would. The cost
+therefore follows the users' histories, not users times products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.funnels import PAIR, product_events
 from tillstream.operators.journeys import product_affinity
-from tillstream.operators.ordering import top_per_group
+from tillstream.operators.ordering import top_per_group, with_sum_before
 from tillstream.operators.skew import salted_join
 from tillstream.schema import FUNNEL_TYPES
 from tillstream.storage.scratch import materialize
 
 PLACES = 10
-NEIGHBOURS = 20
-POPULAR_PRODUCTS = 1000
 
 # Added to a product's moves, so that a product with few moves has little say.
 _SHRINKAGE = 5
 
+# Lists are read in pages. The first holds this many entries, and each further one twice as many.
+_FIRST_PAGE = 32
 
-def learn_neighbours(events: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Each product's closest ``neighbours``, weighted by their share of its users' moves."""
-    affinity = materialize(product_affinity(product_events(events, *FUNNEL_TYPES)))
-    totals = affinity.groupBy("product_id").agg(F.sum("users").alias("all_users"))
-    closest = top_per_group(
-        affinity, ["product_id"], [F.desc("users"), F.asc("other_id")], neighbours
-    )
-    weight = F.col("users") / (F.col("all_users") + _SHRINKAGE)
-    neighbour = F.struct(F.col("other_id").alias("product_id"), weight.alias("score"))
-    return (
-        closest.join(totals, "product_id")
-        .groupBy("product_id")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
-    )
+# The chart orders products by users, and then by a 32-bit hash whose top 6 bits make a block.
+_HASH_BITS, _BLOCK_BITS = 32, 6
+
+
+def learn_neighbours(events: DataFrame) -> DataFrame:
+    """Every product that users moved to from an ``origin``, or the other way, ranked from 0.
+
+    Its ``score`` is its share of the origin's moves.
+    """
+    affinity = product_affinity(product_events(events, *FUNNEL_TYPES))
+    of_origin = Window.partitionBy("origin")
+    rank = F.row_number().over(of_origin.orderBy(F.desc("users"), "product_id")) - 1
+    score = F.col("users") / (F.sum("users").over(of_origin) + _SHRINKAGE)
+    links = affinity.toDF("origin", "product_id", "users")
+    return links.select("origin", "product_id", rank.alias("rank"), score.alias("score"))
 
 
 def recommend(events: DataFrame, neighbours: DataFrame, places: int = PLACES) -> DataFrame:
-    """Up to ``places`` products that are new to each user in ``events``, best first.
+    """``places`` products that are new to each user in ``events``, best first, if so many exist.
 
     Where the neighbours of a user's products do not fill the list, popular products do.
     """
     known = materialize(product_events(events, *FUNNEL_TYPES).select(*PAIR).distinct())
-    # The rows multiply after this join, so they are shuffled evenly and not left as stored.
-    suggested = salted_join(known, neighbours.hint("shuffle_hash"), "product_id")
-    suggested = suggested.select("user_id", F.inline("neighbours"))
+    depths = known.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
+    readers = salted_join(known, depths, "user_id").withColumnRenamed("product_id", "origin")
+    on_one_list = F.lit("chart").alias("origin")
+    linked = _read_down(materialize(readers), neighbours)
+    popular = _read_down(depths.select("*", on_one_list), _chart(known).select("*", on_one_list))
     candidates = (
-        suggested.unionByName(_popular_for_each_user(known, places), allowMissingColumns=True)
+        linked.unionByName(popular)
         .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(
-            # An exact sum, so that the order of the rows cannot decide a tie.
-            F.sum((F.col("score") * 1e9).cast("long")).alias("score"),
-            F.min("popularity").alias("popularity"),
-            F.count("is_known").alias("is_known"),
-        )
+        .agg(F.max("score").alias("score"), F.count("is_known").alias("is_known"))
         .where(F.col("is_known") == 0)
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), F.asc("product_id")]
-    lists = top_per_group(candidates, ["user_id"], best_first, places)
+    lists = top_per_group(candidates, ["user_id"], [F.desc("score"), F.asc("product_id")], places)
     return lists.select("user_id", "place", "product_id")
 
 
-def _popular_for_each_user(known: DataFrame, places: int) -> DataFrame:
-    """Enough of the most popular products for each user to leave ``places`` new ones."""
-    chart = (
-        known.groupBy("product_id")
-        .agg((-F.count("*")).alias("order"))
-        .orderBy("order", "product_id")
-        .limit(POPULAR_PRODUCTS)
-        .agg(F.sort_array(F.collect_list(F.struct("order", "product_id")))["product_id"])
-    )
-    length = F.least(F.col("count") + places, F.lit(POPULAR_PRODUCTS)).cast("int")
-    return (
-        known.groupBy("user_id")
-        .count()
-        .select("user_id", F.slice(chart.scalar(), 1, length).alias("chart"))
-        .select("user_id", F.posexplode("chart").alias("popularity", "product_id"))
-    )
+def _chart(known: DataFrame) -> DataFrame:
+    """All products ranked by their users, with scores below that of any link."""
+    tie_breaker = F.shiftrightunsigned(F.xxhash64("product_id"), 64 - _HASH_BITS)
+    order = (F.shiftleft(-F.count("*"), _HASH_BITS) + tie_breaker).alias("order")
+    products = known.groupBy("product_id").agg(order, F.lit(1).alias("one"))
+    block = F.shiftright("order", _HASH_BITS - _BLOCK_BITS)
+    ranked = with_sum_before(products, [], "order", block, "one", "rank")
+    return ranked.select("product_id", "rank", (-F.col("rank")).cast("double").alias("score"))
+
+
+def _read_down(readers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give each reader the first ``depth`` entries of the list of its ``origin``."""
+
+    def page(rank: Column) -> Column:
+        return F.floor(F.log2(rank / _FIRST_PAGE + 1))
+
+    pages = F.explode(F.sequence(F.lit(0), page(F.col("depth") - 1)))
+    # The rows multiply in this join, so they are shuffled evenly and not left as stored.
+    paged = lists.withColumn("page", page(F.col("rank"))).hint("shuffle_hash")
+    entries = salted_join(readers.withColumn("page", pages), paged, "origin", "page")
+    return entries.where(F.col("rank") < F.col("depth")).select(*PAIR, "score")
