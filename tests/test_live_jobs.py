@@ -2,18 +2,21 @@
 
 import threading
 import time
+from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Event, rows, run_sql
+from tests.support import Event, load_events, rows, run_sql
 from tillstream.cli import main
 from tillstream.plans.catalog import PLANS
-from tillstream.plans.core import FILE_EVENTS_SQL, live_jobs_until_stopped
+from tillstream.plans.core import EVENT_TYPE_TOTALS_SQL, FILE_EVENTS_SQL, live_jobs_until_stopped
+from tillstream.session import using_settings
 from tillstream.sources.json_files import read_json_events
 from tillstream.sources.ticks import live_ticks
+from tillstream.storage.paths import StoragePath
 from tillstream.streaming.catalog import FILE_JOBS, JOBS, TICK_JOBS, build_jobs, run_until
 from tillstream.streaming.core import tick_events_job, type_totals_job
 from tillstream.streaming.customers import sessions_job
@@ -98,15 +101,40 @@ def test_a_job_leaves_the_settings_of_the_session_as_they_were(spark, inbox, hom
 
 
 def test_the_seven_jobs_read_and_print_everything_that_lands(spark, odd_tables, capsys):
-    report = rows(live_jobs_until_stopped(spark, odd_tables, pause=timedelta(seconds=1)))
-    events = run_sql(FILE_EVENTS_SQL, odd_tables).num_rows
-    expected = {**dict.fromkeys(TICK_JOBS, 5), **dict.fromkeys(FILE_JOBS, events)}
-    assert {name: read for name, read, _ in report} == expected
-    printed = capsys.readouterr().out
-    assert all(f"{name}, batch 0" in printed for name in expected)
+    with using_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        report = rows(live_jobs_until_stopped(spark, odd_tables, pause=timedelta(seconds=1)))
+    sizes, printed = defaultdict(list), capsys.readouterr().out
+    for name, batch_id, size in sorted(report):
+        sizes[name].append(size)
+        assert f"{name}, batch {batch_id}: {size} rows" in printed
+    assert sizes.keys() == {*TICK_JOBS, *FILE_JOBS}
+    assert sizes["rate_events"] == [2, 3]
+    assert sum(sizes["rate_purchases"]) == PLANS["rate_purchases"](spark, odd_tables).count()
+    assert sum(sizes["file_events"]) == run_sql(FILE_EVENTS_SQL, odd_tables).num_rows
+    assert sizes["event_type_totals"][-1] == run_sql(EVENT_TYPE_TOTALS_SQL, odd_tables).num_rows
+    assert len(sizes["file_events"]) == 3 and all(sum(sizes[name]) for name in FILE_JOBS)
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("atomic_renames", [True, False])
+def test_a_backlog_is_one_run_with_one_batch_per_date(
+    spark, odd_tables, monkeypatch, atomic_renames
+):
+    started, start = [], StreamJob._start
+
+    def recording(job, **trigger):
+        started.append(start(job, **trigger))
+        return started[-1]
+
+    monkeypatch.setattr(StreamJob, "_start", recording)
+    monkeypatch.setattr(StoragePath, "renames_atomically", lambda path: atomic_renames)
+    PLANS["tumbling_counts_backlog"](spark, odd_tables)
+    per_date = Counter(event.landed_at.date() for event in load_events(odd_tables))
+    (query,) = started
+    read = [batch.numInputRows for batch in query.recentProgress]
+    assert read[: len(per_date)] == [per_date[day] for day in sorted(per_date)]
+
+
 def test_generate_run_and_show(spark, tmp_path, home):
     folder, output = str(tmp_path / "files"), str(tmp_path / "totals")
     for start in ("2025-03-29T10:00", "2025-03-29T11:00"):

@@ -11,10 +11,13 @@ import numpy as np
 import pytest
 
 from tests.support import Event, assert_rows, at, frame, load_events, rows, write_tables
-from tillstream.models import embeddings
+from tillstream.models import embeddings, neighbours, online_logistic
 from tillstream.models.online_logistic import OnlineLogistic
+from tillstream.models.recommendations import learn_neighbours, recommend
 from tillstream.plans import predictions
 from tillstream.schema import FUNNEL_TYPES
+from tillstream.session import SHUFFLE_PARTITIONS, using_settings
+from tillstream.streaming.conversion import online_conversion_job
 
 
 def last_day(events: list[Event]) -> datetime:
@@ -72,8 +75,9 @@ def test_online_model_starts_blank_and_learns(spark, medium_tables):
     events = load_events(medium_tables)
     scored = rows(predictions.online_conversion_model(spark, medium_tables))
     assert len({row[:3] for row in scored}) == len(scored)
-    assert {chance for *_, chance, trained_on, _ in scored if trained_on == 0} == {0.5}
+    assert {chance for *_, chance, trained_on, _, _ in scored if trained_on == 0} == {0.5}
     decided, outcomes = [row for row in scored if row[5] is not None], cart_outcomes(events)
+    assert {row[:3] for row in scored} == outcomes.keys()
     assert len(decided) > 0.9 * len(outcomes)
     # A purchase that lands after its cart was decided is missed; none is ever invented.
     assert all(outcomes[row[:3]] for row in decided if row[5])
@@ -82,6 +86,28 @@ def test_online_model_starts_blank_and_learns(spark, medium_tables):
     assert_predictive([(row[5], row[3]) for row in decided if row[2] >= cutoff])
 
 
+def test_late_and_future_carts_are_scored_and_a_wrong_clock_decides_nothing(inbox, home):
+    deliveries = [
+        [("waits", "cart", "10:00"), ("left", "cart", "09:00"), ("future", "cart", "12:00")],
+        [("waits", "purchase", "10:20"), ("late", "cart", "08:00"), ("open", "cart", "11:00")],
+    ]
+    for landed, delivery in zip(("10:00", "11:00"), deliveries):
+        inbox.land(*(Event(u, kind, at(time), landed_at=at(landed)) for u, kind, time in delivery))
+        job = online_conversion_job(inbox.stream, home).drain()
+    assert_rows(
+        job.read().select("user_id", "converted", "is_missed"),
+        [("waits", True, False), ("left", False, False), ("late", None, True)]
+        + [("open", None, False), ("future", None, False)],
+    )
+
+
+def test_learning_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr(online_logistic, "_MAX_NEWTON_STEPS", 1)
+    examples = spark.range(1000).selectExpr("double(id % 2) AS x", "id % 2 = 1 AS y")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        OnlineLogistic.untrained(["x"]).learn(examples, "y")
+
+
 def test_learning_in_batches_finds_the_true_weights(spark):
     rng, model = random.Random(4), OnlineLogistic.untrained(["x"])
     for _ in range(3):
@@ -151,6 +177,33 @@ def test_recommendations_beat_the_most_popular_products(spark, medium_tables):
     assert hits >= 1.5 * popular_hits > 0
 
 
+def test_lists_are_read_as_deep_as_a_user_needs(spark):
+    def views(user: str, products: list[str], gap: timedelta) -> list[Event]:
+        return [Event(user, "view", at("10:00") + n * gap, p) for n, p in enumerate(products)]
+
+    popular, rare = ([f"{name} {n}" for n in range(1100)] for name in ("popular", "rare"))
+    apart, together = timedelta(hours=1), timedelta(minutes=1)
+    events = views("knows the chart", popular, apart) + views("knows all", popular + rare, apart)
+    for n in range(40):
+        for user in range(50 - n):
+            events += views(f"mover {n} {user}", ["hub", popular[n]], together)
+    events += views("knows 30 neighbours", ["hub", *popular[:30]], apart)
+    history, lists = frame(spark, events), defaultdict(list)
+    for user, _, product in sorted(rows(recommend(history, learn_neighbours(history)))):
+        lists[user].append(product)
+    assert lists["knows the chart"][0] == "hub"
+    assert len(set(lists["knows the chart"]) & set(rare)) == 9
+    assert lists["knows 30 neighbours"] == popular[30:40]
+    assert lists["knows all"] == ["hub"]
+
+
+def test_the_forecast_learns_from_all_earlier_days(spark, tmp_path):
+    busy = [at("10:00", -day) for day in range(30, 100)] * 4
+    events = [Event("u1", "view", time, landed_at=time) for time in [*busy, at("10:00")]]
+    forecast = predictions.traffic_forecast(spark, write_tables(tmp_path, shop_events=events))
+    assert sum(row[-1] for row in rows(forecast)) == 4
+
+
 def test_the_forecast_beats_a_flat_guess(spark, medium_tables):
     events = [event for event in load_events(medium_tables) if event.event_time]
     cutoff = last_day(events)
@@ -194,7 +247,53 @@ def test_vectors_tell_the_last_days_moves_from_random_pairs(spark, medium_tables
     assert [row[0] for row in rows(embeddings.related_products(learned, product, 3))] == nearest[:3]
 
 
-def test_odd_products_get_unit_vectors(spark, odd_tables):
-    result = rows(predictions.product_vectors(spark, odd_tables))
+def test_odd_products_get_unit_vectors_from_blocks_that_ignore_the_shuffle_width(
+    spark, odd_tables, monkeypatch
+):
+    chosen, factorisation = {}, embeddings.ALS
+
+    def recording(**settings):
+        chosen.update(settings)
+        return factorisation(**settings)
+
+    monkeypatch.setattr(embeddings, "ALS", recording)
+    with using_settings(spark, {SHUFFLE_PARTITIONS: "300"}):
+        result = rows(predictions.product_vectors(spark, odd_tables))
+    assert chosen["numUserBlocks"] == chosen["numItemBlocks"] == 4
     assert {row[0] for row in result} == {e.product_id for e in load_events(odd_tables)} - {None}
     assert np.linalg.norm([row[2] for row in result], axis=1) == pytest.approx(1)
+
+
+def test_nearest_products_are_nearly_those_of_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "_SAMPLE", 100)
+    vectors = np.random.default_rng(1).normal(size=(900, 8))
+    vectors[:300] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)]
+    found = neighbours.nearest_products(spark.createDataFrame(table, ["product_id", "vector"]))
+    cosines = vectors @ vectors.T - 9 * np.eye(900)
+    tenth, links = np.sort(cosines)[:, -10], [(int(a), int(b), s) for a, _, b, s in rows(found)]
+    assert len({link[:2] for link in links}) == len(links) == 9000
+    assert all(similarity == pytest.approx(cosines[a, b]) for a, b, similarity in links)
+    assert np.mean([cosines[a, b] >= tenth[a] - 1e-9 for a, b, _ in links]) >= 0.93
+
+
+def test_related_products_foresee_twice_the_moves_that_popular_ones_do(spark, medium_tables):
+    events = load_events(medium_tables)
+    views = sorted({e[:4] for e in events if e.event_type == "view" and None not in e[:4]})
+    moves = [
+        (a, b)
+        for a, b in pairwise(views)
+        if a[0] == b[0] and a[3] != b[3] and b[2] - a[2] <= timedelta(minutes=30)
+    ]
+    cutoff, lists = last_day(events), defaultdict(set)
+    old = [(a[3], b[3]) for a, b in moves if b[2] < cutoff]
+    for product, _, other, _ in rows(predictions.related_products(spark, medium_tables)):
+        lists[product].add(other)
+    assert lists.keys() == {product for move in old for product in move}
+    assert {len(others) for others in lists.values()} == {10}
+    new = [(a[3], b[3]) for a, b in moves if a[2] >= cutoff and {a[3], b[3]} <= lists.keys()]
+    chart = [product for product, _ in Counter(target for _, target in old).most_common(11)]
+    popular_hits = sum(b in [other for other in chart if other != a][:10] for a, b in new)
+    assert sum(b in lists[a] for a, b in new) >= 2 * popular_hits > 0

@@ -135,7 +135,7 @@ def test_every_raw_line_is_stored_once_across_crashes(spark, tmp_path, home):
     assert list(Path(home).rglob("event_date=2025-03-30"))
 
 
-def test_a_cart_waits_in_the_checkpoint_for_a_purchase_in_a_later_run(inbox, home):
+def test_a_cart_waits_in_the_checkpoint_for_a_purchase_in_a_later_run(spark, inbox, home):
     def alerts_after(*events: Event) -> list[tuple]:
         inbox.land(*events)
         job = carts.cart_alerts_job(inbox.stream, home).drain()
@@ -150,8 +150,8 @@ def test_a_cart_waits_in_the_checkpoint_for_a_purchase_in_a_later_run(inbox, hom
         Event("clock", "purchase", at("10:31:00.001")),
     )
     assert alert == alerts_after(*filled, Event("clock", "purchase", at("12:00")))
-    (carried,) = Path(home, "checkpoint/carts/batch_id=2").glob("attempt=*")
-    assert pq.read_table(carried)["user_id"].to_pylist() == ["clock"]
+    state = spark.read.format("statestore").load(f"{home}/checkpoint")
+    assert set(rows(state.select("key.user_id"))) == {("clock",)}
 
 
 def test_a_later_batch_replaces_the_trending_list(inbox, home):

@@ -12,6 +12,7 @@ from tillstream.storage import scratch
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate, ByKeyHash
 from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.storage.paths import StoragePath
 
 SCHEMA = "key string, time timestamp, n bigint"
 
@@ -100,15 +101,27 @@ def test_appending_joins_small_files_and_keeps_large_ones(spark, make, home, sma
     assert len(table.read().inputFiles()) == files
 
 
-def test_small_batches_do_not_rewrite_a_large_summary_table(spark, make, home):
-    table = MergeTable(spark, home, make().schema, ByKeyHash("key"), buckets=1, small_bytes=0)
-    table.accumulate(make(*((f"key {n}", None, n) for n in range(5000))), add_up, 0)
-    (large_file,) = table.read().inputFiles()
+def test_a_small_batch_rewrites_only_its_bucket_and_leaves_one_row_per_key(
+    spark, make, home, monkeypatch
+):
+    monkeypatch.setattr(StoragePath, "size", lambda path: pytest.fail("a folder was sized"))
+    table = MergeTable(spark, home, make().schema, ByKeyHash("key"), buckets=5, small_bytes=0)
+    table.merge(make(*((f"key {n}", None, n) for n in range(5000))), ADD, 0)
+    before = set(table.read().inputFiles())
     for batch_id in (1, 2, 3, 4, 5, 5):
-        table.accumulate(make(("key 7", None, 1)), add_up, batch_id)
-    files = table.read().inputFiles()
-    assert large_file in files and len(files) <= 3
-    assert rows(add_up(table.read()).where("key = 'key 7'")) == [("key 7", None, 12)]
+        table.merge(make(("key 7", None, 1)), ADD, batch_id)
+    after = set(table.read().inputFiles())
+    assert (len(before), len(after), len(before & after)) == (5, 5, 4)
+    stored = spark.read.parquet(*after)
+    assert stored.count() == 5000 and rows(stored.where("key = 'key 7'")) == [("key 7", None, 12)]
+
+
+def test_a_merge_can_delete_the_last_row(spark, make, home):
+    table = MergeTable(spark, home, make().schema, ByKeyHash("key"))
+    for batch_id, n in enumerate([1, -1]):
+        table.merge(make(("a", None, n)), replace_by_key("key", deletes=F.col("n") < 0), batch_id)
+    table.merge(make(("a", None, 1)), REPLACE, 0)
+    assert rows(table.read()) == []
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, make, home):

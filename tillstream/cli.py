@@ -76,7 +76,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         events = json_files.watch_json_events(
             spark, args.input, with_landing_time=True, max_files_per_batch=args.max_files
         )
-    given = {name: getattr(args, name) for name in ("size", "slide", "delay", "repair_every")}
+    options = ("size", "slide", "delay", "repair_every", "buckets")
+    given = {name: getattr(args, name) for name in options}
     jobs = build_jobs(
         args.jobs,
         args.home,
@@ -177,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--slide", type=_seconds, help="window slide in seconds (default: 60)")
     run.add_argument("--delay", type=_seconds, help="watermark delay in seconds (default: 60)")
     run.add_argument("--repair-every", type=int, help="batches between count repairs (default: 12)")
+    run.add_argument("--buckets", type=int, help="hash buckets of a new keyed table (default: 8)")
 
     show = commands.add_parser("show", help="read what a job has stored")
     show.set_defaults(action=_show)

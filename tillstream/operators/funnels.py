@@ -165,12 +165,6 @@ def _exposure(frame: WindowSpec | None = None) -> list[Column]:
     ]
 
 
-def distinct_carts(events: DataFrame) -> DataFrame:
-    """One row per user, product and ``cart_time``."""
-    carts = product_events(events, CART)
-    return carts.select(*PAIR, F.col("event_time").alias("cart_time")).distinct()
-
-
 def with_outcome(
     carts: DataFrame, events: DataFrame, deadline: timedelta = CART_DEADLINE
 ) -> DataFrame:

@@ -9,23 +9,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.segments import ABANDONER_RANK, BUYER_RANK, segment_of_rank
+from tillstream.functions.segments import (
+    ABANDONER_RANK,
+    BUYER_RANK,
+    rank_of_segment,
+    segment_of_rank,
+)
 from tillstream.functions.times import DAY, HOUR, MINUTE, WINDOW, micros, slot_start, utc_date
+from tillstream.functions.times import slot as window_number
 from tillstream.operators.segments import user_window_ranks
 
 RECOVERY_HORIZONS = {"within_5m": 5 * MINUTE, "within_1h": HOUR, "within_24h": DAY}
 
 
-def segment_periods(ranks: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+def segment_periods(
+    ranks: DataFrame, size: timedelta = WINDOW, windows: str | None = None
+) -> DataFrame:
     """Join each user's successive windows of one segment into periods, whatever the gaps.
 
     ``ranks`` is as from :func:`user_window_ranks`. A period is valid until the next one begins.
+
+    :param windows: a column that tells how many windows a row stands for, if not one.
     """
     in_order = Window.partitionBy("user_id").orderBy("slot")
+    count = F.col(windows) if windows else F.lit(1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = ranks.select(
         "*",
-        (F.count("*").over(whole) - F.row_number().over(in_order) + 1).alias("windows_from_here"),
+        (F.sum(count).over(whole) - F.sum(count).over(in_order) + count).alias("windows_from_here"),
         F.lag("rank").over(in_order).alias("rank_before"),
     ).where(~F.col("rank").eqNullSafe(F.col("rank_before")))
     windows_after = F.lead("windows_from_here", default=0).over(in_order)
@@ -38,6 +49,45 @@ def segment_periods(ranks: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     )
 
 
+def period_changes(
+    periods: DataFrame, old_ranks: DataFrame, new_ranks: DataFrame, size: timedelta = WINDOW
+) -> DataFrame:
+    """The periods that ``new_ranks`` add, and those that they make ``is_outdated``.
+
+    Of the stored ``periods`` and the ``old_ranks`` behind them, only those from a user's earliest
+    new window on are needed. The period that leads up to that window enters as a single row, which
+    stands for all the windows that it has before.
+    """
+    slot, since = F.col("slot"), F.col("since")
+    users = new_ranks.groupBy("user_id").agg(F.min(slot).alias("since"))
+    ends_early = F.col("valid_to") < slot_start(since, size)
+    reached = periods.join(users, "user_id").where(~ends_early | F.col("valid_to").isNull())
+    later = old_ranks.join(users, "user_id").where(slot >= since)
+
+    def counted(ranks: DataFrame, windows: int) -> DataFrame:
+        return ranks.select("user_id", "slot", "rank", F.lit(windows).alias("windows"))
+
+    as_ranks = (window_number("valid_from", size), rank_of_segment(F.col("segment")))
+    lead_in = (
+        counted(later, -1)
+        .union(reached.select("user_id", *as_ranks, "window_count"))
+        .groupBy("user_id")
+        .agg(F.min(slot), F.min_by("rank", slot), F.sum("windows").alias("windows"))
+        .where(F.col("windows") > 0)
+    )
+    merged = counted(later, 1).union(counted(new_ranks, 1)).union(lead_in).groupBy("user_id", slot)
+    merged = merged.agg(F.min("rank").alias("rank"), F.max("windows").alias("windows"))
+    before = reached.select(*periods.columns, F.lit(True).alias("is_outdated"))
+    after = segment_periods(merged, size, "windows").withColumn("is_outdated", F.lit(False))
+    return (
+        before.unionByName(after)
+        .groupBy(*periods.columns)
+        .agg(F.max("is_outdated").alias("is_outdated"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 1)
+        .drop("sides")
+    )
+
+
 def transitions(events: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     """How often users go from one segment to another between one active window and their next."""
     in_order = Window.partitionBy("user_id").orderBy("slot")

@@ -1,12 +1,11 @@
 """The seven basic jobs on recorded input, and the writing of event files."""
 
-import math
-import threading
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.times import SECOND
 from tillstream.plans import sql
@@ -15,10 +14,10 @@ from tillstream.schema import EVENT_COLUMNS, JSON_SCHEMA
 from tillstream.sources import json_files, synthetic
 from tillstream.sources.tables import EVENT_LINES, RATE_TICKS, read_events, read_table, stream_table
 from tillstream.storage.scratch import new_home
-from tillstream.streaming.catalog import FILE_JOBS, TICK_JOBS, build_jobs, run_until
-from tillstream.streaming.job import drain_together, input_rows
-from tillstream.streaming.outputs import append_job
-from tillstream.streaming.replay import Replay
+from tillstream.streaming.catalog import FILE_JOBS, JOBS, TICK_JOBS, build_jobs
+from tillstream.streaming.job import drain_together, finish_input, input_rows, running
+from tillstream.streaming.outputs import append_job, with_batch_sizes
+from tillstream.streaming.replay import Replay, in_deliveries
 
 
 def _run_tick_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,7 +77,7 @@ def sliding_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_EVENT_COUNTS_SQL = f"""
 SELECT window_start, window_end, event_type, count(*) AS event_count
-FROM {sql.sliding(sql.FILE_EVENTS)} GROUP BY ALL
+FROM {sql.sliding(sql.FILE_EVENTS)} WHERE window_end > to_timestamp(0) GROUP BY ALL
 """
 
 
@@ -128,41 +127,27 @@ def live_jobs_until_stopped(
 ) -> DataFrame:
     """Run the seven jobs live, printing each batch, while the recordings land every 5 seconds.
 
-    The jobs have no end of their own. They are stopped once everything has landed, and the result
-    tells how many rows each one read and in how many batches.
+    The jobs have no end of their own. They are stopped once everything has landed. The result is
+    the number of rows in each batch that each job printed, as stored by its sink.
     """
-    ticks = read_table(spark, data_dir, RATE_TICKS)
-    tick_feed = Replay.of_rows(ticks, ticks.columns, arrival="tick_time")
-    file_feed = Replay.of_json_lines(read_table(spark, data_dir, EVENT_LINES))
-    home = new_home(spark, "live_jobs")
-    jobs = build_jobs(names, home, events=file_feed.stream, ticks=tick_feed.stream, printing=True)
-    stop = threading.Event()
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        sender = pool.submit(_land_then_stop, [tick_feed, file_feed], landings, pause, stop)
-        try:
-            queries = run_until(jobs, stop, finish_input=True)
-        finally:
-            stop.set()
-        sender.result()
-    report = [
-        (name, input_rows(query), sum(batch.numInputRows > 0 for batch in query.recentProgress))
-        for name, query in queries.items()
-    ]
-    return spark.createDataFrame(report, "job string, input_rows bigint, batches bigint")
-
-
-def _land_then_stop(
-    feeds: Sequence[Replay], landings: int, pause: timedelta, stop: threading.Event
-) -> None:
-    """Land the feeds in equal parts without waiting for any reader, then give the stop signal."""
-    try:
-        for left in range(landings, 0, -1):
-            for feed in feeds:
-                feed.deliver(math.ceil(len(feed.waiting) / left))
-            if left > 1 and stop.wait(pause.total_seconds()):
-                break
-    finally:
-        stop.set()
+    ticks, lines = (read_table(spark, data_dir, name) for name in (RATE_TICKS, EVENT_LINES))
+    feeds = {
+        "ticks": Replay.of_rows(in_deliveries(ticks, "tick_time", landings), ticks.columns),
+        "events": Replay.of_json_lines(in_deliveries(lines, "landed_at", landings)),
+    }
+    streams = {source: feed.stream for source, feed in feeds.items()}
+    printing = build_jobs(names, new_home(spark, "live_jobs"), printing=True, **streams)
+    jobs = {name: with_batch_sizes(job) for name, job in printing.items()}
+
+    # The first job on each feed sets its pace: the next part lands whenever it ends a batch.
+    pacers = {JOBS[name].source: name for name in reversed(names)}
+    pacing = [feeds[source].kept_waiting(jobs[name]) for source, name in pacers.items()]
+    following = [job for name, job in jobs.items() if name not in pacers.values()]
+    with running([*following, *pacing], lambda job: job.start(pause)) as queries:
+        finish_input(queries[len(following) :])
+        finish_input(queries[: len(following)])
+    sizes = (job.read().withColumn("job", F.lit(name)) for name, job in jobs.items())
+    return reduce(DataFrame.unionByName, sizes).select("job", "batch_id", "printed_rows")
 
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Taking the raw feed in: validation, drift, repeats and the archive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import feed_health
+from tillstream.operators import feed_health, retention
 from tillstream.operators.counts import event_count
 from tillstream.plans import sql
 from tillstream.plans.inputs import replay_events
-from tillstream.sources.tables import EVENT_LINES, read_table, stream_table
+from tillstream.sources.tables import EVENT_LINES, read_events, read_table, stream_table
 from tillstream.storage.scratch import new_home
 from tillstream.streaming import ingest
 from tillstream.streaming.replay import Replay
+from tillstream.streaming.report import DailyReport
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,48 @@ SELECT {sql.day()} AS event_date, count(*) AS event_count, count(DISTINCT user_i
        count(DISTINCT {sql.day("landed_at")}) AS delivery_count
 FROM {sql.FILE_EVENTS} GROUP BY ALL
 """
+
+
+def daily_report_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily segment report, built from raw lines delivery by delivery across a restart."""
+    lines = read_table(spark, data_dir, EVENT_LINES)
+    replay = Replay.of_rows(lines, ["file_name", "line_no", "raw_line"])
+    home = new_home(spark, "daily_report_from_raw")
+    return replay.run(lambda *job: DailyReport(*job).job, home, restart=True).read()
+
+
+DAILY_REPORT_FROM_RAW_SQL = f"""
+WITH accepted AS (
+  SELECT doc ->> 'user_id' AS user_id, doc ->> 'event_type' AS event_type, event_time,
+         doc ->> 'product_id' AS product_id, doc ->> 'category' AS category,
+         try_cast(doc ->> 'price' AS DOUBLE) AS price, count(*) AS lines
+  FROM {sql.PARSED_LINES} JOIN ({INGEST_WITH_QUARANTINE_SQL}) USING (file_name, line_no)
+  WHERE verdict = 'ok' GROUP BY ALL),
+users AS (
+  SELECT {sql.day()} AS event_date, {sql.SEGMENT} AS segment, count(*) AS events,
+         sum(lines) AS lines, sum({sql.VALID_PRICE}) FILTER (event_type = 'purchase') AS spend
+  FROM accepted GROUP BY event_date, user_id)
+SELECT event_date, segment, count(*) AS user_count, sum(events)::BIGINT AS event_count,
+       sum(lines)::BIGINT AS line_count, coalesce(sum(spend), 0) AS revenue
+FROM users GROUP BY ALL
+"""
+
+
+def dormant_user_erasure(
+    spark: SparkSession, data_dir: str, period: timedelta = retention.RETENTION
+) -> DataFrame:
+    """The stored archive after erasing the ids of users who have been quiet for 72 hours."""
+    events = read_events(spark, data_dir)
+    home = new_home(spark, "dormant_user_erasure")
+    archive = retention.landing_archive(spark, home, events.schema)
+    archive.append(events)
+    retention.erase_dormant_users(archive, period)
+    return archive.read()
+
+
+DORMANT_USER_ERASURE_SQL = """
+SELECT * REPLACE (
+  if(max(landed_at) OVER (PARTITION BY user_id) + INTERVAL 72 HOUR < max(landed_at) OVER (),
+     NULL, user_id) AS user_id)
+FROM shop_events
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.models import clusters, conversion, embeddings, forecast, recommendations
 from tillstream.models.holdout import last_day_start
+from tillstream.models.neighbours import nearest_products
 from tillstream.plans.inputs import replay_events
 from tillstream.sources.tables import read_events
 from tillstream.storage.layouts import ByKeyHash
@@ -24,7 +25,7 @@ def cart_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart scored on arrival by a model that learns as the week goes on, across a restart."""
-    columns = ("user_id", "product_id", "event_type", "event_time", "price")
+    columns = ("user_id", "product_id", "event_type", "event_time", "price", "landed_at")
     home = new_home(spark, "online_conversion_model")
     replay = replay_events(spark, data_dir, *columns)
     return replay.run(online_conversion_job, home, restart=True).read()
@@ -58,3 +59,10 @@ def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored vector per product, close for products that are browsed in the same context."""
     vectors = embeddings.learn_vectors(read_events(spark, data_dir))
     return store(vectors, new_home(spark, "product_vectors"))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ten nearest products, by stored vectors learned before the last day."""
+    events = read_events(spark, data_dir)
+    vectors = embeddings.learn_vectors(events.where(F.col("event_time") < last_day_start(events)))
+    return nearest_products(store(vectors, new_home(spark, "related_products")))

@@ -1,7 +1,5 @@
 """Jobs fed by daily deliveries, through stops, failures and backlogs."""
 
-from dataclasses import replace
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +11,8 @@ from tillstream.plans import sql
 from tillstream.plans.inputs import replay_events
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.scratch import new_home
-from tillstream.streaming import customers, products
-from tillstream.streaming.job import StreamJob, output_path
+from tillstream.streaming import audit, customers, products
+from tillstream.streaming.job import StreamJob, checkpoint_path, finish_input, output_path, running
 from tillstream.streaming.outputs import dated_log_job, log_job
 from tillstream.streaming.sinks import Callback
 
@@ -139,13 +137,11 @@ def tumbling_counts_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     catch up, the cut-off trails by a whole delivery, and fewer events are lost than in daily runs.
     """
     replay = replay_events(spark, data_dir, "event_type", "event_time")
-
-    def build(events: DataFrame, home: str) -> StreamJob:
-        job = dated_log_job(counts.tumbling_count(events), home, "update", replay.today)
-        # In a backlog the next delivery is always waiting, so the job is never idle.
-        return replace(job, closes_when_idle=False)
-
-    return replay.run(build, new_home(spark, "tumbling_counts_backlog")).read()
+    home = new_home(spark, "tumbling_counts_backlog")
+    job = dated_log_job(counts.tumbling_count(replay.stream), home, "update", replay.today)
+    with running([replay.kept_waiting(job)]) as queries:
+        finish_input(queries)
+    return job.read()
 
 
 TUMBLING_COUNTS_BACKLOG_SQL = f"""
@@ -166,3 +162,25 @@ SELECT window_start, window_end, user_id, {sql.EVENT_TYPES} AS event_types, {sql
 FROM {sql.tumbling("delivered")} WHERE window_end > watermark
 GROUP BY window_start, window_end, user_id
 """
+
+
+def checkpoint_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open sliding counts that a stopped job's checkpoint held after each delivery."""
+    replay = replay_events(spark, data_dir, "event_type", "event_time")
+    home, days = new_home(spark, "checkpoint_state_audit"), list(replay.waiting)
+    job = log_job(counts.sliding_count(replay.stream), home, "update")
+    # A delivery takes two batches: one reads it, and one closes the windows that it has passed.
+    replay.feed([job.with_defaults({audit.RETAINED_BATCHES: str(2 * len(days) + 2)})])
+    held = audit.held_window_counts(spark, checkpoint_path(home))
+    day = F.get(F.lit(days).cast("array<date>"), F.col("delivery"))
+    return held.select(day.alias("delivery_date"), *held.drop("delivery").columns)
+
+
+CHECKPOINT_STATE_AUDIT_SQL = f"""
+WITH {sql.deliveries()}
+SELECT marks.delivery_date, watermark_after AS watermark, window_start, window_end, event_type,
+       count(*) AS event_count
+FROM marks JOIN {sql.sliding("dated")} AS windowed
+  ON windowed.delivery_date <= marks.delivery_date AND window_end > watermark_after
+GROUP BY ALL
+"""

@@ -1,10 +1,13 @@
 """Single shoppers: their totals and value, their sessions, carts and ways to a purchase."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import buyers, estimates, funnels
 from tillstream.operators.counts import event_count
+from tillstream.operators.price_drops import price_drops
 from tillstream.plans import sql
 from tillstream.plans.inputs import replay_events
 from tillstream.sources.tables import read_events, stream_events
@@ -106,6 +109,80 @@ WHERE deadline < (SELECT {sql.watermark()} FROM kept) AND NOT EXISTS (
 """
 
 
+def abandoned_cart_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts under daily deliveries and a restart, each with the date it was raised on."""
+    replay = replay_events(spark, data_dir, "user_id", "product_id", "event_type", "event_time")
+    build = partial(carts.cart_alerts_job, today=replay.today)
+    alerts = replay.run(build, new_home(spark, "abandoned_cart_alerts_resume"), restart=True).read()
+    return alerts.withColumn("alerted_on", F.col("delivery_date")).drop("delivery_date")
+
+
+ABANDONED_CART_ALERTS_RESUME_SQL = f"""
+WITH kept AS (SELECT * FROM {sql.PRODUCT_EVENTS} WHERE event_type IN ('cart', 'purchase')),
+{sql.deliveries("kept")},
+decided AS (
+  SELECT user_id, product_id, event_time AS cart_time, event_time + INTERVAL 30 MINUTE AS deadline,
+         min(marks.delivery_date) AS alerted_on
+  FROM delivered JOIN marks ON watermark_after > event_time + INTERVAL 30 MINUTE
+  WHERE event_type = 'cart' AND event_time + INTERVAL 30 MINUTE >= delivered.watermark GROUP BY ALL)
+SELECT * FROM decided c WHERE NOT EXISTS (
+  SELECT 1 FROM dated p
+  WHERE p.user_id = c.user_id AND p.product_id = c.product_id AND event_type = 'purchase'
+    AND event_time BETWEEN cart_time AND deadline AND delivery_date <= alerted_on)
+"""
+
+
+def open_cart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that each delivery made to the items in users' carts."""
+    columns = ("user_id", "product_id", "event_type", "event_time", "landed_at")
+    replay, home = replay_events(spark, data_dir, *columns), new_home(spark, "open_cart_changes")
+    return replay.run(carts.open_cart_changes_job, home).read().drop("batch_id")
+
+
+OPEN_CART_CHANGES_SQL = f"""
+WITH {sql.deliveries()},
+items AS (
+  SELECT marks.delivery_date, user_id, product_id,
+         max(event_time) FILTER (event_type = 'cart') AS carted,
+         max(event_time) FILTER (event_type <> 'cart') AS cleared
+  FROM marks JOIN dated ON dated.delivery_date <= marks.delivery_date
+  WHERE event_type IN ('cart', 'uncart', 'purchase')
+    AND user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+judged AS (
+  SELECT *, if((cleared IS NULL OR carted > cleared)
+               AND carted >= to_timestamp(epoch(delivery_date - 2)), carted, NULL) AS cart_time
+  FROM items),
+compared AS (
+  SELECT *, lag(cart_time) OVER (PARTITION BY user_id, product_id ORDER BY delivery_date) AS earlier
+  FROM judged)
+SELECT delivery_date, user_id, product_id,
+       CASE WHEN earlier IS NULL THEN 'insert' WHEN cart_time IS NULL THEN 'delete' ELSE 'update'
+       END AS change_type, cart_time
+FROM compared WHERE earlier IS DISTINCT FROM cart_time
+"""
+
+
+def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first moment at which each carted, still unbought product is seen at a lower price."""
+    return price_drops(read_events(spark, data_dir))
+
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH priced AS (SELECT * FROM shop_events WHERE {sql.VALID_PRICE} IS NOT NULL),
+carts AS (
+  SELECT user_id, product_id, event_time AS cart_time, min(price) AS cart_price
+  FROM priced WHERE event_type = 'cart' AND user_id IS NOT NULL GROUP BY ALL),
+drops AS (
+  SELECT c.*, min(event_time) AS drop_time, first(price ORDER BY event_time, price) AS drop_price
+  FROM carts c JOIN priced p
+    ON p.product_id = c.product_id AND event_time > cart_time AND price < cart_price GROUP BY ALL)
+SELECT * FROM drops d WHERE NOT EXISTS (
+  SELECT 1 FROM shop_events p
+  WHERE p.user_id = d.user_id AND p.product_id = d.product_id AND event_type = 'purchase'
+    AND event_time BETWEEN cart_time AND drop_time)
+"""
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the users who viewed, then carted, then bought it, and how long that took."""
     return funnels.ordered_funnel(read_events(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 VIEW = "view"
 CART = "cart"
 PURCHASE = "purchase"
+UNCART = "uncart"
 FUNNEL_TYPES = (VIEW, CART, PURCHASE)
 
 # The declared fields of a JSON event and their types. All are nullable and there is no event id.

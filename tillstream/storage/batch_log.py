@@ -1,6 +1,6 @@
 """Micro-batches stored under their ids."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ class BatchLog:
     the moment it is complete, so readers see each batch exactly once and never in part.
 
     :param partition_by: a column by which each batch is divided further.
-    :param keep_last: for logs of snapshots or job state: remove the batches that this object wrote
+    :param keep_last: for logs of snapshots: remove the batches that this object wrote
         once that many newer ones exist.
     """
 
@@ -51,36 +51,38 @@ class BatchLog:
             for outdated in self._written.pop(batch_id - self._keep_last, []):
                 outdated.remove()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
-        return self._load(None)
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """The rows of these batches, by default all, with their ``batch_id``."""
+        folders = self._complete_attempts(batch_ids).values()
+        return read_folders(self._spark, self._root, folders, self._schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was never stored."""
-        return self._load(batch_id).drop("batch_id")
+        return self.read([batch_id]).drop("batch_id")
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch; none if the log is empty."""
-        return self.read_batch(max(self._complete_attempts(None), default=0))
+        return self.read_batch(self.last_id())
+
+    def last_id(self) -> int:
+        """The id of the newest batch that is stored in full, or -1."""
+        ids = (int(name.partition("=")[2]) for name in self._root.glob("batch_id=*"))
+        return next(filter(self.holds, sorted(ids, reverse=True)), -1)
 
     def holds(self, batch_id: int) -> bool:
         """Whether that batch has been stored in full."""
-        return bool(self._complete_attempts(batch_id))
+        return bool(self._complete_attempts([batch_id]))
 
     def notes(self, batch_id: int | None = None) -> Notes:
         """The notes of a batch, by default the newest; none if it was never stored."""
-        attempts = self._complete_attempts(batch_id)
+        attempts = self._complete_attempts([self.last_id() if batch_id is None else batch_id])
         return (self._root / attempts[max(attempts)] / _MARKER).read_json() if attempts else {}
 
-    def _complete_attempts(self, batch_id: int | None) -> dict[int, str]:
-        """The folder of the newest complete attempt of one batch, or of every batch."""
-        wanted = "*" if batch_id is None else batch_id
+    def _complete_attempts(self, batch_ids: Collection[int] | None) -> dict[int, str]:
+        """The folder of the newest complete attempt of these batches, or of every batch."""
         newest = {}
-        for marker in self._root.glob(f"batch_id={wanted}/attempt=*/{_MARKER}"):
-            batch, attempt, _ = marker.split("/")
-            newest[int(batch.removeprefix("batch_id="))] = f"{batch}/{attempt}"
+        for wanted in ["*"] if batch_ids is None else batch_ids:
+            for marker in self._root.glob(f"batch_id={wanted}/attempt=*/{_MARKER}"):
+                batch, attempt, _ = marker.split("/")
+                newest[int(batch.removeprefix("batch_id="))] = f"{batch}/{attempt}"
         return newest
-
-    def _load(self, batch_id: int | None) -> DataFrame:
-        folders = self._complete_attempts(batch_id).values()
-        return read_folders(self._spark, self._root, folders, self._schema)

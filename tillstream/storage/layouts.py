@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_date
@@ -13,13 +13,13 @@ from tillstream.functions.times import utc_date
 class ByDate:
     """One partition per date; for tables whose old rows rarely change.
 
-    :param time: a timestamp in the table's key, whose UTC date is the partition. A change then
-        leaves the rows before its earliest time alone, even within a date. Without it, the table
-        must have an ``event_date`` column.
+    :param time: a timestamp whose UTC date is the partition. A change then leaves the rows before
+        its earliest time alone, even within a date. Without it, the table must have ``column``.
+    :param column: what the date is called in folder names.
     """
 
     time: str | None = None
-    column: ClassVar[str] = "event_date"
+    column: str = "event_date"
 
     def partition(self, buckets: int) -> Column:
         return utc_date(self.time) if self.time else F.col(self.column)
@@ -27,10 +27,6 @@ class ByDate:
     def position(self) -> Column:
         return F.unix_micros(self.time) if self.time else F.lit(0)
 
-    def distribute(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Spread a large date over many writers, and give a small one a single file."""
-        return rows.hint("rebalance", self.column)
-
 
 @dataclass(frozen=True)
 class ByKeyHash:
@@ -45,9 +41,5 @@ class ByKeyHash:
     def position(self) -> Column:
         return F.lit(0)
 
-    def distribute(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Buckets use the shuffle's own hash, so rows just grouped by the key stay put."""
-        return rows.repartition(buckets, self.key)
-
 
 Layout = ByDate | ByKeyHash

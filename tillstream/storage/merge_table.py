@@ -13,8 +13,8 @@ read the folder, so the cost of a batch does not grow as the day goes on.
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import HOUR
-from tillstream.session import shuffle_width
 from tillstream.storage.layouts import Layout
 from tillstream.storage.parquet import plain_schema, read_folders
 from tillstream.storage.paths import OwnedPath, StoragePath
@@ -33,10 +32,14 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 # Reduces rows to one per key, and accepts its own output as input.
 Fold = Callable[[DataFrame], DataFrame]
 
+# Enough for a table of about a gigabyte. A batch rewrites the buckets that it touches.
+BUCKETS = 8
+
 SMALL_FOLDER_BYTES = 128 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _END_OF_TIME = 2**63 - 1
+_FOLDERS = "*=*/before=*"
 
 
 @dataclass(frozen=True)
@@ -45,14 +48,29 @@ class _Manifest:
     version: int = 0
     last_batch_id: int = -1
     folders: list[str] = field(default_factory=list)
+    other_feeds: dict[str, int] = field(default_factory=dict)
+
+    def last_batch(self, feed: str | None) -> int:
+        return self.other_feeds.get(feed, -1) if feed else self.last_batch_id
 
+    def after(self, batch_id: int | None, feed: str | None) -> "_Manifest":
+        if batch_id is None:
+            return self
+        if feed:
+            return replace(self, other_feeds={**self.other_feeds, feed: batch_id})
+        return replace(self, last_batch_id=batch_id)
 
-def replace_by_key(*keys: str) -> Combine:
-    """The plain upsert: changed rows replace the stored rows of their key. Nulls equal nulls."""
+
+def replace_by_key(*keys: str, deletes: Column | None = None) -> Combine:
+    """The plain upsert: changed rows replace the stored rows of their key. Nulls equal nulls.
+
+    :param deletes: marks the changes that only remove their key.
+    """
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
+        added = changes if deletes is None else changes.where(~deletes).select(*stored.columns)
+        return stored.join(changes, same_key, "left_anti").unionByName(added)
 
     return combine
 
@@ -67,9 +85,9 @@ class MergeTable:
 
     A change that carries a ``batch_id`` is skipped if that batch was applied before.
 
-    :param buckets: the number of hash buckets, by default the session's shuffle width. The first
-        change fixes it for the life of the table.
-    :param small_bytes: folders under this size are folded into any change to their partition.
+    :param buckets: the number of hash buckets: about one per 128 MB of the table to come. The
+        first change fixes it for the life of the table.
+    :param small_bytes: folders of a date under this size are rewritten with any change to it.
     :param retention: how long readers may go on using replaced folders. After that they are
         removed, provided that this object wrote them.
     """
@@ -80,7 +98,7 @@ class MergeTable:
         path: str,
         schema: StructType,
         layout: Layout,
-        buckets: int | None = None,
+        buckets: int = BUCKETS,
         small_bytes: int = SMALL_FOLDER_BYTES,
         retention: timedelta = HOUR,
     ):
@@ -91,7 +109,8 @@ class MergeTable:
         self._layout = layout
         self._small_bytes = small_bytes
         self._retention = retention
-        self._known = _Manifest(buckets or shuffle_width(spark))
+        self._known = _Manifest(buckets)
+        self._changes: dict[str, OwnedPath] = {}
         self._written: dict[str, OwnedPath] = {}
         self._replaced: list[tuple[float, OwnedPath]] = []
 
@@ -106,13 +125,43 @@ class MergeTable:
         folders = [folder for folder in self._current().folders if _partition_of(folder) in chosen]
         return read_folders(self._spark, self._root, folders, self._schema)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the stored rows that ``changes`` may affect by ``combine(stored, changes)``."""
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets or dates of ``rows``, within each date's span of time."""
+        extents = self._extents(rows, self._current())
+        folders = [
+            folder
+            for folder in self._current().folders
+            if (extent := extents.get(_partition_of(folder))) and _end_of(folder) > extent[0]
+        ]
+        spans = [self._layout.position().between(*extent) for extent in set(extents.values())]
+        found = read_folders(self._spark, self._root, folders, self._schema)
+        return found.where(F.array_contains(F.array(F.lit(False), *spans), True))
+
+    def read_since(self, day: date) -> DataFrame:
+        """The current rows of that date and later ones, and those without a date."""
+        folders = [f for f in self._current().folders if _partition_of(f) >= day.isoformat()]
+        return read_folders(self._spark, self._root, folders, self._schema)
+
+    def last_batch(self, feed: str | None = None) -> int:
+        """The id of the last batch that changed the table, or -1."""
+        return self._current().last_batch(feed)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        batch_id: int | None = None,
+        feed: str | None = None,
+    ) -> None:
+        """Replace the stored rows that ``changes`` may affect by ``combine(stored, changes)``.
+
+        :param feed: names a second series of batch ids, which is counted apart from the job's own.
+        """
 
         def reached_or_small(folders: list[str], earliest: int) -> list[str]:
             return [f for f in folders if _end_of(f) > earliest or self._is_small(f)]
 
-        self._apply(changes, combine, batch_id, reached_or_small)
+        self._apply(changes, combine, reached_or_small, batch_id, feed)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Only small files are rewritten, so a few late rows never cost a whole day."""
@@ -120,23 +169,7 @@ class MergeTable:
         def small(folders: list[str], earliest: int) -> list[str]:
             return [folder for folder in folders if self._is_small(folder)]
 
-        self._apply(rows, DataFrame.unionByName, batch_id, small)
-
-    def accumulate(self, changes: DataFrame, fold: Fold, batch_id: int | None = None) -> None:
-        """Fold summaries into the table at a cost that follows the batch, not the table.
-
-        A large folder is left alone until newer ones outweigh it. Until then a key can have a row
-        in each, so readers apply ``fold`` once more.
-        """
-
-        def outweighed_or_small(folders: list[str], earliest: int) -> list[str]:
-            sizes = [(self._root / folder).size() for folder in folders]
-            for age, size in enumerate(sizes):
-                if size < self._small_bytes or size <= sum(sizes[age + 1 :]):
-                    return folders[age:]
-            return []
-
-        self._apply(changes, fold_with(fold), batch_id, outweighed_or_small)
+        self._apply(rows, DataFrame.unionByName, small, batch_id)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition that ``rows`` cover and keep the others."""
@@ -145,16 +178,31 @@ class MergeTable:
         covered = set(map(_partition_of, written))
         self._publish(current, {f for f in current.folders if _partition_of(f) in covered}, written)
 
+    def purge(self) -> list[str]:
+        """Remove now all that this object wrote and that is not current, even from failed changes.
+
+        Returns the outdated folders that other processes left. Their removal is up to the owner.
+        """
+        current = set(self._current().folders)
+        for name, change in self._changes.items():
+            parts = change.glob(_FOLDERS)
+            outdated = [part for part in parts if f"{name}/{part}" not in current]
+            for path in [change] if outdated == parts else [change / part for part in outdated]:
+                path.remove()
+        stored = self._root.glob(f"change=*/{_FOLDERS}") + self._root.glob("change=*/_temporary")
+        return [str(self._root / folder) for folder in stored if folder not in current]
+
     def _apply(
         self,
         changes: DataFrame,
         combine: Combine,
-        batch_id: int | None,
         to_rewrite: Callable[[list[str], int], list[str]],
+        batch_id: int | None,
+        feed: str | None = None,
     ) -> None:
         """Combine ``changes`` with the folders that ``to_rewrite`` picks in their partitions.
 
-        It is given a partition's folders, oldest first, and the earliest position of any change.
+        It is given a partition's folders, oldest first, and the earliest position changed there.
         """
         current = self._current()
 
@@ -162,29 +210,31 @@ class MergeTable:
             rows = read_folders(changes.sparkSession, self._root, folders, self._schema)
             return combine(rows, changes)
 
-        if not current.folders:
-            self._publish(current, set(), self._write(combined([]), current), batch_id)
+        if current.version == 0:
+            self._publish(current.after(batch_id, feed), set(), self._write(combined([]), current))
             return
         with cached(changes):
             # This also runs a repeated batch to its end, which a stateful query needs to commit.
-            touched = self._earliest_by_partition(changes, current)
-            if not touched or (batch_id is not None and batch_id <= current.last_batch_id):
+            touched = {name: first for name, (first, _) in self._extents(changes, current).items()}
+            if not touched or (batch_id is not None and batch_id <= current.last_batch(feed)):
                 return
-            earliest, stored = min(touched.values()), defaultdict(list)
+            stored = defaultdict(list)
             for folder in current.folders:
                 stored[_partition_of(folder)].append(folder)
-            outdated = {f for partition in touched for f in to_rewrite(stored[partition], earliest)}
-            written = self._write(combined(outdated), current, earliest)
-            self._publish(current, outdated, written, batch_id)
+            outdated = {f for name in touched for f in to_rewrite(stored[name], touched[name])}
+            written = self._write(combined(outdated), current, max(touched.values()))
+            self._publish(current.after(batch_id, feed), outdated, written)
 
     def _is_small(self, folder: str) -> bool:
         return (self._root / folder).size() < self._small_bytes
 
-    def _earliest_by_partition(self, rows: DataFrame, manifest: _Manifest) -> dict[str, int]:
-        """The least position of the rows in each of their dates or buckets."""
+    def _extents(self, rows: DataFrame, manifest: _Manifest) -> dict[str, tuple[int, int]]:
+        """The least and the greatest position of the rows in each of their dates or buckets."""
         partition = self._layout.partition(manifest.buckets).alias("partition")
-        extent = rows.groupBy(partition).agg(F.min(self._layout.position()).alias("earliest"))
-        return dict(extent.select(_partition_name(), "earliest").collect())
+        position = F.coalesce(self._layout.position(), F.lit(0))
+        spans = rows.groupBy(partition).agg(F.array(F.min(position), F.max(position)).alias("span"))
+        found = spans.select(_partition_name(), "span").collect()
+        return {name: tuple(span) for name, span in found}
 
     def _write(self, rows: DataFrame, manifest: _Manifest, split: int = _END_OF_TIME) -> list[str]:
         """Write rows to new folders, those before the position ``split`` apart from the rest."""
@@ -194,21 +244,19 @@ class MergeTable:
             "before": F.when(layout.position() < split, F.lit(split)).otherwise(_END_OF_TIME),
         }
         placed = rows.select(*self._schema.names).withColumns(placement)
-        writer = layout.distribute(placed, manifest.buckets).write
-        writer.partitionBy(*placement).parquet(str(change))
-        written = {f"{change.name}/{part}": change / part for part in change.glob("*=*/before=*")}
+        self._changes[change.name] = change
+        # This spreads a large partition over many writers, and gives a small one a single file.
+        placed.hint("rebalance", layout.column).write.partitionBy(*placement).parquet(str(change))
+        written = {f"{change.name}/{part}": change / part for part in change.glob(_FOLDERS)}
         self._written.update(written)
         return list(written)
 
-    def _publish(
-        self, old: _Manifest, outdated: set[str], written: list[str], batch_id: int | None = None
-    ) -> None:
-        """Make a change visible. This fails if another writer has published in the meantime."""
-        if not written:
+    def _publish(self, old: _Manifest, outdated: set[str], written: list[str]) -> None:
+        """Make a change visible. With atomic renames, this fails if another writer was first."""
+        if not written and not outdated:
             return
         folders = [folder for folder in old.folders if folder not in outdated] + written
-        applied = old.last_batch_id if batch_id is None else batch_id
-        new = _Manifest(old.buckets, old.version + 1, applied, folders)
+        new = replace(old, version=old.version + 1, folders=folders)
         self._manifests.publish_json(_manifest_name(new.version), asdict(new))
         self._known = new
         self._retire(outdated)

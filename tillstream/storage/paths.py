@@ -70,13 +70,16 @@ class StoragePath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def publish_json(self, name: str, content: Any) -> None:
         """Add a small JSON file to this folder. Readers see all of it or none of it."""
         draft = self.claim("_draft-")

@@ -1,80 +1,26 @@
-"""Following carts on a stream until it is known whether they were bought.
-
-A stream-stream outer join could do this, but it compares every cart of a user and product with
-every purchase, in one task. Here each batch is settled by one join on time slices, and the last
-half hour of events is carried from batch to batch in the job's checkpoint folder.
-"""
+"""Jobs that follow carts: alerts for abandoned ones, and a table of what lies in them."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.events import is_type
-from tillstream.functions.times import WATERMARK_DELAY, shift, watermark_micros
-from tillstream.operators.funnels import CART_DEADLINE, PAIR, product_events, with_outcome
-from tillstream.schema import CART, PURCHASE
+from tillstream.functions.times import DAY, WATERMARK_DELAY, shift, slot, slot_start
+from tillstream.operators import carts
+from tillstream.operators.funnels import CART_DEADLINE, PAIR
 from tillstream.storage.batch_log import BatchLog
-from tillstream.streaming.job import StreamJob, checkpoint_path, output_path
+from tillstream.storage.layouts import ByKeyHash
+from tillstream.storage.merge_table import BUCKETS, MergeTable, fold_with, replace_by_key
+from tillstream.storage.scratch import cached
+from tillstream.streaming.job import SESSION_STATE, StreamJob, output_path
+from tillstream.streaming.outputs import dated_log_job, log_job
 from tillstream.streaming.sinks import Callback
 
-_BEGINNING_OF_TIME = -(2**63)
-
-_ALERT_SCHEMA = "user_id string, product_id string, cart_time timestamp, deadline timestamp"
-
-
-class CartTracker:
-    """The undecided carts of a job, and the purchases that may still clear one.
-
-    A cart is decided once its deadline is before the watermark. The *horizon* is the watermark
-    minus the deadline: older events are released, and dropped as late if they arrive afterwards.
-
-    :param schema: of the tracked events. Columns other than user, product, type and time stay with
-        a cart until it is decided.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        home: str,
-        schema: StructType,
-        deadline: timedelta = CART_DEADLINE,
-        delay: timedelta = WATERMARK_DELAY,
-    ):
-        self._pending = BatchLog(spark, f"{checkpoint_path(home)}/carts", schema, keep_last=2)
-        self._deadline = deadline
-        self._delay = delay
-
-    def pending_after(self, batch_id: int) -> DataFrame:
-        """The events that were carried over from a batch."""
-        return self._pending.read_batch(batch_id)
-
-    def on_time(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The events that are not late in this batch."""
-        return events.where(F.unix_micros("event_time") >= self._horizon_after(batch_id - 1))
-
-    def advance(
-        self, events: DataFrame, batch_id: int, on_decided: Callable[[DataFrame], None]
-    ) -> None:
-        """Take in a batch and pass the carts that it decides, with ``converted``, to a function.
-
-        A retried batch starts from the same state as its first attempt and decides the same carts.
-        """
-        reached = watermark_micros(F.max("event_time"), self._delay + self._deadline)
-        before = F.lit(self._horizon_after(batch_id - 1))
-        (horizon,) = events.agg(F.greatest(reached, before)).first()
-        known = self.on_time(events, batch_id).unionByName(self.pending_after(batch_id - 1))
-        is_released = F.unix_micros("event_time") < horizon
-        carts = known.where(is_type(CART) & is_released).drop("event_type").distinct()
-        carts = carts.withColumnRenamed("event_time", "cart_time")
-        on_decided(with_outcome(carts, known, self._deadline))
-        pending = known.where(~is_released).distinct()
-        self._pending.write(pending, batch_id, notes=lambda: {"horizon": horizon})
-
-    def _horizon_after(self, batch_id: int) -> int:
-        return self._pending.notes(batch_id).get("horizon", _BEGINNING_OF_TIME)
+_CHANGE_SCHEMA = """delivery_date date, user_id string, product_id string, change_type string,
+    cart_time timestamp"""
 
 
 def cart_alerts_job(
@@ -82,18 +28,62 @@ def cart_alerts_job(
     home: str,
     deadline: timedelta = CART_DEADLINE,
     delay: timedelta = WATERMARK_DELAY,
+    today: Callable[[], date | None] | None = None,
 ) -> StreamJob:
-    """Store one alert for each cart whose product the user has not bought by the deadline."""
-    spark = events.sparkSession
-    rows = product_events(events, CART, PURCHASE).select(*PAIR, "event_type", "event_time")
-    tracker = CartTracker(spark, home, rows.schema, deadline, delay)
-    alerts = BatchLog(spark, output_path(home), StructType.fromDDL(_ALERT_SCHEMA))
+    """Store one alert for each cart whose product the user has not bought by the deadline.
+
+    :param today: gives the ``delivery_date`` to store with each alert, if one is wanted.
+    """
+    alerts = carts.due_carts(events, deadline, delay).drop("is_abandoned")
+    job = dated_log_job(alerts, home, "append", today) if today else log_job(alerts, home)
+    return job.with_defaults(SESSION_STATE)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def alert(decided: DataFrame) -> None:
-            abandoned = decided.where(~F.col("converted")).drop("converted")
-            alerts.write(abandoned.withColumn("deadline", shift("cart_time", deadline)), batch_id)
 
-        tracker.advance(batch, batch_id, alert)
+class OpenCarts:
+    """A keyed table of the ``items`` that lie in users' carts, and a log of its ``changes``.
 
-    return StreamJob(rows, Callback(handle), home, stored=alerts.read)
+    An item expires once it was last carted more than ``lifetime`` before the end of the date on
+    which the newest events landed. No event is too late. The job remembers only that much of the
+    past, so the cost of a batch does not grow with the history.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        home: str,
+        lifetime: timedelta = carts.CART_LIFETIME,
+        buckets: int = BUCKETS,
+    ):
+        spark, by_user = events.sparkSession, ByKeyHash("user_id")
+        marks = carts.as_item_marks(events)
+        items = marks.drop("cleared_time")
+        self._lifetime = lifetime
+        self._marks = MergeTable(spark, f"{home}/marks", marks.schema, by_user, buckets)
+        self.items = MergeTable(spark, f"{home}/items", items.schema, by_user, buckets)
+        self.changes = BatchLog(spark, output_path(home), StructType.fromDDL(_CHANGE_SCHEMA))
+        rows = events.select(*PAIR, "event_type", "event_time", "landed_at")
+        self.job = StreamJob(rows, Callback(self._apply), home, stored=self.changes.read)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A retry keeps the logged changes, because the items may have taken them in already.
+        if not self.changes.holds(batch_id):
+            with cached(batch):
+                self._log_changes(batch, batch_id)
+        upsert = replace_by_key(*PAIR, deletes=F.col("change_type") == "delete")
+        self.items.merge(self.changes.read_batch(batch_id), upsert, batch_id)
+
+    def _log_changes(self, batch: DataFrame, batch_id: int) -> None:
+        day_before = F.lit(self.changes.notes(batch_id - 1).get("day"))
+        (day,) = batch.agg(F.greatest(slot(F.max("landed_at"), DAY), day_before)).first()
+        today = F.lit(day).cast("int")
+        oldest = shift(slot_start(today + 1, DAY), -self._lifetime)
+        fold = partial(carts.fold_item_marks, oldest=oldest)
+        self._marks.merge(fold(carts.as_item_marks(batch)), fold_with(fold), batch_id)
+        found = carts.item_changes(self.items.read(), carts.open_items(self._marks.read(), oldest))
+        dated = found.select(F.date_from_unix_date(today).alias("delivery_date"), "*")
+        self.changes.write(dated, batch_id, notes=lambda: {"day": day})
+
+
+def open_cart_changes_job(events: DataFrame, home: str, buckets: int = BUCKETS) -> StreamJob:
+    """Keep what lies in each user's cart, and publish the inserts, updates and deletes."""
+    return OpenCarts(events, home, buckets=buckets).job

@@ -8,7 +8,6 @@ from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.streaming import carts, conversion, core, customers, ingest, lateness, products
 from tillstream.streaming.job import JobBuilder, StreamJob, running, stop_between_batches
@@ -49,6 +48,7 @@ JOBS: Mapping[str, JobSpec] = {
     "category_window_revenue": JobSpec(products.category_revenue_job),
     "approx_purchase_prices": JobSpec(products.purchase_prices_job),
     "dedup_event_stream": JobSpec(ingest.dedup_job),
+    "abandoned_cart_alerts": JobSpec(carts.cart_alerts_job),
     "clock_skew_guard": JobSpec(lateness.guarded_counts_job),
     "clock_skew_quarantine": JobSpec(lateness.clock_quarantine_job),
     "late_event_capture": JobSpec(lateness.late_events_job, printable=False),
@@ -60,7 +60,7 @@ JOBS: Mapping[str, JobSpec] = {
     "product_latest_upsert": JobSpec(products.product_facts_job, printable=False),
     "approx_category_reach": JobSpec(products.category_reach_job, printable=False),
     "trending_products": JobSpec(products.trending_job, printable=False),
-    "abandoned_cart_alerts": JobSpec(carts.cart_alerts_job, printable=False),
+    "open_cart_changes": JobSpec(carts.open_cart_changes_job, printable=False),
     "online_conversion_model": JobSpec(conversion.online_conversion_job, printable=False),
 }
 
@@ -111,24 +111,13 @@ def build_jobs(
 
 
 def run_until(
-    jobs: Mapping[str, StreamJob],
-    stop: threading.Event,
-    every: timedelta | None = None,
-    finish_input: bool = False,
-) -> dict[str, StreamingQuery]:
-    """Run jobs side by side until ``stop`` is set. If one fails, all stop and its error is raised.
-
-    :param finish_input: before stopping, wait for the input that has arrived. A clock never runs
-        out of input, so use this with files only.
-    """
+    jobs: Mapping[str, StreamJob], stop: threading.Event, every: timedelta | None = None
+) -> None:
+    """Run jobs side by side until ``stop`` is set. If one fails, all stop and it raises."""
     with running(jobs.values(), lambda job: job.start(every)) as queries:
         while not stop.wait(_HEALTH_CHECK_SECONDS) and all(query.isActive for query in queries):
             continue
         for query in queries:
             if (error := query.exception()) is not None:
                 raise error
-        if finish_input:
-            for query in queries:
-                query.processAllAvailable()
         stop_between_batches(queries)
-    return dict(zip(jobs, queries))

@@ -6,56 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.events import is_type
-from tillstream.models.conversion import FEATURES, feature_columns, priced_carts
+from tillstream.functions.events import present, valid_price
+from tillstream.models.conversion import FEATURES, feature_columns
 from tillstream.models.online_logistic import OnlineLogistic
-from tillstream.operators.funnels import CART_KEY, PAIR, distinct_carts, product_events
+from tillstream.operators.carts import due_carts
+from tillstream.operators.feed_health import with_clock_fault
+from tillstream.operators.funnels import CART_KEY, PAIR, product_events
 from tillstream.operators.skew import HotKeys
-from tillstream.schema import CART, PURCHASE
+from tillstream.schema import CART
 from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.layouts import ByKeyHash
-from tillstream.storage.merge_table import MergeTable
+from tillstream.storage.layouts import ByDate, ByKeyHash
+from tillstream.storage.merge_table import BUCKETS, MergeTable, fold_with
 from tillstream.storage.scratch import cached
-from tillstream.streaming.carts import CartTracker
-from tillstream.streaming.job import StreamJob, output_path
+from tillstream.streaming.job import SESSION_STATE, StreamJob, output_path
 from tillstream.streaming.sinks import Callback
 
-_PAIR = "user_id string, product_id string"
+_CART = "user_id string, product_id string, cart_time timestamp"
 _FEATURES = ", ".join(f"{name} double" for name in FEATURES)
-_SCORE_SCHEMA = f"{_PAIR}, cart_time timestamp, {_FEATURES}, probability double, trained_on bigint"
-_TRACKED_SCHEMA = f"{_PAIR}, event_type string, event_time timestamp, {_FEATURES}"
-_OUTCOME_SCHEMA = f"{_PAIR}, cart_time timestamp, converted boolean"
+_SCORE_SCHEMA = f"{_CART}, {_FEATURES}, probability double, trained_on bigint"
+_OUTCOME_SCHEMA = f"{_CART}, converted boolean"
 _RECORD_SCHEMA = "kind string, id string, bought bigint, left bigint"
 
 
 class OnlineConversion:
-    """A job that scores each new cart once, and learns from it when its outcome is known.
+    """A job that scores every cart once, on arrival, and learns from it when its outcome is known.
 
     A batch is scored before anything is learned from it, so the stored probabilities are honest
-    predictions. The model, the records of users and products, and the undecided carts are all kept
-    by batch id under the job's home, and a restarted job goes on from them. A cart that arrives
-    after the watermark has passed its deadline is too late to act on, and is dropped.
+    predictions. Spark's state holds the undecided carts. The model and the records of users and
+    products are kept by batch id under the job's home, and a restarted job goes on from them.
+
+    Events stamped in the future are scored too, but decide nothing and do not move the watermark.
     """
 
-    def __init__(self, events: DataFrame, home: str):
-        spark, schema = events.sparkSession, StructType.fromDDL
-        self._scores = BatchLog(spark, output_path(home), schema(_SCORE_SCHEMA))
-        self._outcomes = BatchLog(spark, f"{home}/outcomes", schema(_OUTCOME_SCHEMA))
-        self._records = MergeTable(
-            spark, f"{home}/records", schema(_RECORD_SCHEMA), ByKeyHash("id")
+    def __init__(self, events: DataFrame, home: str, buckets: int = BUCKETS):
+        spark = events.sparkSession
+        scores, outcomes, records = map(
+            StructType.fromDDL, (_SCORE_SCHEMA, _OUTCOME_SCHEMA, _RECORD_SCHEMA)
+        )
+        self._scores = MergeTable(spark, output_path(home), scores, ByDate("cart_time"))
+        self._outcomes = BatchLog(spark, f"{home}/outcomes", outcomes)
+        self._records = MergeTable(spark, f"{home}/records", records, ByKeyHash("id"), buckets)
+        arriving = product_events(events, CART).select(
+            *PAIR, F.col("event_time").alias("cart_time"), valid_price().alias("price")
         )
-        self._tracker = CartTracker(spark, home, schema(_TRACKED_SCHEMA))
-        rows = product_events(events, CART, PURCHASE)
-        rows = rows.select(*PAIR, "event_type", "event_time", "price")
-        self.job = StreamJob(rows, Callback(self._handle), home, stored=self.read)
+        trusted = with_clock_fault(events).where(~present("reason"))
+        falling_due = due_carts(trusted, list_all=True).drop("deadline")
+        rows = arriving.unionByName(falling_due, allowMissingColumns=True)
+        self.job = StreamJob(rows, Callback(self._handle), home, "append", self.read, SESSION_STATE)
 
     def read(self) -> DataFrame:
         """Each scored cart, with the number of carts that the model had been ``trained_on``.
 
-        ``converted`` is null while the cart is undecided.
+        ``converted`` is null while the cart is undecided. It stays so if the cart ``is_missed``:
+        later carts were decided without it, because it came too late or from a wrong clock.
         """
+        outcomes = self._outcomes.read().drop("batch_id")
         scores = self._scores.read().select(*CART_KEY, "probability", "trained_on")
-        return scores.join(self._outcomes.read().drop("batch_id"), list(CART_KEY), "left")
+        is_passed = F.col("cart_time") <= outcomes.agg(F.max("cart_time")).scalar()
+        is_missed = F.coalesce(is_passed & F.col("converted").isNull(), F.lit(False))
+        return scores.join(outcomes, list(CART_KEY), "left").withColumn("is_missed", is_missed)
 
     def model_after(self, batch_id: int | None = None) -> OnlineLogistic:
         """The stored model after a batch, by default the newest."""
@@ -63,40 +72,38 @@ class OnlineConversion:
         return OnlineLogistic(**stored) if stored else OnlineLogistic.untrained(FEATURES)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # A retry keeps the first scores: the records may hold this batch's outcomes by now.
-        if not self._scores.holds(batch_id):
-            self._scores.write(self._score(batch, batch_id), batch_id)
-        as_event = [F.lit(CART).alias("event_type"), F.col("cart_time").alias("event_time")]
-        carts = self._scores.read_batch(batch_id).select(*PAIR, *as_event, *FEATURES)
-        purchases = batch.where(is_type(PURCHASE)).drop("price")
-        tracked = purchases.unionByName(carts, allowMissingColumns=True)
-        self._tracker.advance(tracked, batch_id, lambda decided: self._learn(decided, batch_id))
-
-    def _score(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        scored_before = distinct_carts(self._tracker.pending_after(batch_id - 1))
-        carts = priced_carts(self._tracker.on_time(batch, batch_id))
-        carts = carts.join(scored_before, list(CART_KEY), "left_anti")
-        records = _fold_records(self._records.read())
+        model, is_due = self.model_after(batch_id - 1), present("is_abandoned")
+        with cached(batch):
+            arrived, due = batch.agg(F.count_if(~is_due), F.count_if(is_due)).first()
+            if arrived:
+                self._scores.append(self._score(batch.where(~is_due), model), batch_id)
+            converted = (~F.max("is_abandoned")).alias("converted")
+            outcomes = batch.where(is_due).groupBy(*CART_KEY).agg(converted)
+            if due:
+                model = self._learn(outcomes, model, batch_id)
+            self._outcomes.write(outcomes, batch_id, notes=lambda: asdict(model))
+
+    def _score(self, arrived: DataFrame, model: OnlineLogistic) -> DataFrame:
+        carts = arrived.groupBy(*CART_KEY).agg(F.max("price").alias("price"))
+        carts = carts.join(self._scores.read_around(arrived), list(CART_KEY), "left_anti")
+        records = self._records.read_around(arrived.select(F.explode(F.array(*PAIR)).alias("id")))
         for key in PAIR:
             record = records.where(F.col("kind") == key).select("id", "bought", "left")
             record = record.toDF(key, f"{key}_bought", f"{key}_left")
-            carts = HotKeys.of(batch, key).join(carts, record, "left")
-        model = self.model_after(batch_id - 1)
+            carts = HotKeys.of(arrived, key).join(carts, record, "left")
         return carts.select(*CART_KEY, *feature_columns()).withColumns(
             {"probability": model.probability(), "trained_on": F.lit(model.examples).cast("long")}
         )
 
-    def _learn(self, decided: DataFrame, batch_id: int) -> None:
-        with cached(decided):
-            model = self.model_after(batch_id - 1).learn(decided, "converted")
-            outcomes = decided.select(*CART_KEY, "converted")
-            self._outcomes.write(outcomes, batch_id, notes=lambda: asdict(model))
-            self._records.accumulate(_as_records(outcomes), _fold_records, batch_id)
+    def _learn(self, outcomes: DataFrame, model: OnlineLogistic, batch_id: int) -> OnlineLogistic:
+        self._records.merge(_as_records(outcomes), fold_with(_fold_records), batch_id)
+        with cached(outcomes.join(self._scores.read_around(outcomes), list(CART_KEY))) as examples:
+            return model.learn(examples, "converted")
 
 
-def online_conversion_job(events: DataFrame, home: str) -> StreamJob:
+def online_conversion_job(events: DataFrame, home: str, buckets: int = BUCKETS) -> StreamJob:
     """Score each new cart, and keep learning from how carts end."""
-    return OnlineConversion(events, home).job
+    return OnlineConversion(events, home, buckets).job
 
 
 def _as_records(outcomes: DataFrame) -> DataFrame:

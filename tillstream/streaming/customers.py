@@ -5,22 +5,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SESSION_GAP, SLIDE, WATERMARK_DELAY, WINDOW
+from tillstream.functions.times import (
+    SESSION_GAP,
+    SLIDE,
+    WATERMARK_DELAY,
+    WINDOW,
+    slot_start,
+    utc_date,
+)
 from tillstream.operators import buyers, estimates, profiles, segments
-from tillstream.operators.lifecycle import segment_periods
-from tillstream.storage.batch_log import BatchLog
-from tillstream.storage.layouts import ByDate, ByKeyHash
-from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.operators.lifecycle import period_changes, segment_periods
+from tillstream.storage.layouts import ByDate
+from tillstream.storage.merge_table import BUCKETS, MergeTable, fold_with, replace_by_key
 from tillstream.storage.scratch import cached
-from tillstream.streaming.job import LARGE_STATE, StreamJob, output_path
+from tillstream.streaming.job import LARGE_STATE, SESSION_STATE, StreamJob, output_path
 from tillstream.streaming.outputs import append_job, summary_job, window_upsert_job
 from tillstream.streaming.sinks import Callback
 
-# Joins a user's events into sessions in every task first, so a robot shuffles a few rows, not all.
-_MERGE_SESSIONS_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 # Spark gives up hashing sets and sketches after 128 groups and sorts all rows. Ours are small.
 _HASH_MORE_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
@@ -57,43 +58,52 @@ def sessions_job(
 ) -> StreamJob:
     """Append each session once it is finished, and release its state."""
     job = append_job(segments.sessions(events, gap, delay), home)
-    return job.with_defaults({**LARGE_STATE, **_MERGE_SESSIONS_BEFORE_SHUFFLE})
+    return job.with_defaults(SESSION_STATE)
 
 
-def user_totals_job(events: DataFrame, home: str) -> StreamJob:
+def user_totals_job(events: DataFrame, home: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep every user's lifetime counts, spend and segment."""
-    return summary_job(profiles.as_user_totals(events), home, "user_id", profiles.fold_user_totals)
+    rows = profiles.as_user_totals(events)
+    return summary_job(rows, home, "user_id", profiles.fold_user_totals, buckets)
 
 
-def current_segment_job(events: DataFrame, home: str) -> StreamJob:
+def current_segment_job(events: DataFrame, home: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep the segment of every user's latest window."""
     rows = profiles.as_current_segment(events)
-    return summary_job(rows, home, "user_id", profiles.fold_current_segment)
+    return summary_job(rows, home, "user_id", profiles.fold_current_segment, buckets)
 
 
 def segment_history_job(events: DataFrame, home: str, size: timedelta = WINDOW) -> StreamJob:
     """Keep every user's periods in a segment, revised whenever late events change the past.
 
-    Periods alone cannot be split again, so the job also logs each batch's rank per user and window.
-    The periods of the users in a batch are rebuilt from that log, and replace their old ones.
+    Periods alone cannot be split again, so the job also keeps each user's rank per window. Windows
+    are stored by date and periods by the date on which they end. A batch reads neither before its
+    earliest event, and rewrites only the dates on which something changed, and the open periods.
     """
     spark = events.sparkSession
     rows = events.select("user_id", "event_type", "event_time")
-    shape = segments.user_window_ranks(rows, size)
-    ranks = BatchLog(spark, f"{home}/windows", shape.schema)
-    history = MergeTable(
-        spark, output_path(home), segment_periods(shape).schema, ByKeyHash("user_id")
-    )
+
+    def ranked(batch: DataFrame) -> DataFrame:
+        ranks = segments.user_window_ranks(batch, size)
+        return ranks.withColumn("window_start", slot_start(F.col("slot"), size))
+
+    def best_ranks(ranks: DataFrame) -> DataFrame:
+        return ranks.groupBy("user_id", "slot", "window_start").agg(F.min("rank").alias("rank"))
+
+    shape = ranked(rows)
+    windows = MergeTable(spark, f"{home}/windows", shape.schema, ByDate("window_start"))
+    periods, by_end = segment_periods(shape).schema, ByDate("valid_to", "end_date")
+    history = MergeTable(spark, output_path(home), periods, by_end)
+    upsert = replace_by_key("user_id", "valid_from", deletes=F.col("is_outdated"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        ranks.write(segments.user_window_ranks(batch, size), batch_id)
-        windows = (
-            ranks.read()
-            .join(ranks.read_batch(batch_id), "user_id", "left_semi")
-            .groupBy("user_id", "slot")
-            .agg(F.min("rank").alias("rank"))
-        )
-        history.merge(segment_periods(windows, size), replace_by_key("user_id"), batch_id)
+        with cached(ranked(batch)) as ranks:
+            (since,) = ranks.agg(utc_date(F.min("window_start"))).first()
+            if since is not None:
+                stored = history.read_since(since), windows.read_since(since)
+                # The history goes first, because revising it needs the windows as they were.
+                history.merge(period_changes(*stored, ranks, size), upsert, batch_id)
+                windows.merge(ranks, fold_with(best_ranks), batch_id)
 
     return StreamJob(rows, Callback(revise), home, stored=history.read)
 

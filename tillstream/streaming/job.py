@@ -38,11 +38,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Joins a user's events into sessions in every task first, so a robot shuffles a few rows, not all.
+SESSION_STATE = {
+    **LARGE_STATE,
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 # Held while a query starts, so that it never copies another job's temporary settings.
 _START_LOCK = threading.Lock()
 
-_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 # On a mounted disk, Spark's default way of committing a checkpoint file starts several processes.
 # A plain rename is just as atomic there.
 _MOUNTED_CHECKPOINT = {
@@ -59,8 +63,6 @@ class StreamJob:
 
     :param stored: reads back what the job has stored, if it stores anything.
     :param defaults: SQL settings for this job, used where the session has none of its own.
-    :param closes_when_idle: when the input pauses, run a batch without data to close the windows
-        that the watermark has passed.
     """
 
     rows: DataFrame
@@ -69,7 +71,6 @@ class StreamJob:
     mode: OutputMode = "append"
     stored: Callable[[], DataFrame] | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
-    closes_when_idle: bool = True
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run until stopped: a batch as soon as there is input, or one per ``every``."""
@@ -107,7 +108,6 @@ class StreamJob:
         with _START_LOCK:
             settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
             settings[SHUFFLE_PARTITIONS] = str(shuffle_width(spark))
-            settings[_BATCHES_WITHOUT_DATA] = str(self.closes_when_idle).lower()
             # A query takes a copy of the session's settings when it starts.
             with using_settings(spark, settings):
                 return writer.start(checkpointLocation=checkpoint_path(self.home))
@@ -173,6 +173,12 @@ def _last_report_time(query: StreamingQuery) -> str | None:
     return None if progress is None else progress.timestamp
 
 
+def finish_input(queries: Sequence[StreamingQuery]) -> None:
+    """Wait, for all queries at once, until each has worked off the input that has arrived."""
+    with ThreadPoolExecutor(max(1, len(queries))) as pool:
+        list(pool.map(StreamingQuery.processAllAvailable, queries))
+
+
 def input_rows(query: StreamingQuery) -> int:
-    """The rows that a query has read in the recent batches of this run."""
+    """The rows that a short run has read. Spark keeps only about the last hundred reports."""
     return sum(progress.numInputRows for progress in query.recentProgress)

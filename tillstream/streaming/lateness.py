@@ -26,6 +26,7 @@ from tillstream.streaming.sinks import Callback
 # Once a minute, for a feed that lands every 5 seconds.
 BATCHES_PER_REPAIR = 12
 
+_REPAIRS = "repairs"
 _GROUP = ("window_start", "window_end", *BY_TYPE)
 
 
@@ -52,9 +53,13 @@ class LateLog:
             late, batch_id, notes=lambda: {"watermark": max(before, seen.get.get("reached") or 0)}
         )
 
-    def read(self) -> DataFrame:
-        """All late rows, each with the ``watermark`` it ran into."""
-        return self._log.read().drop("batch_id")
+    def read(self, batch_ids: range | None = None) -> DataFrame:
+        """The late rows of these batches, by default all, with the ``watermark`` they ran into."""
+        return self._log.read(batch_ids).drop("batch_id")
+
+    def last_id(self) -> int:
+        """The id of the newest batch, or -1."""
+        return self._log.last_id()
 
     def _micros_after(self, batch_id: int | None) -> int:
         return self._log.notes(batch_id).get("watermark", 0)
@@ -103,11 +108,12 @@ class RepairableCounts:
         """The closed windows. ``late_count`` is the part of ``event_count`` that repairs added."""
         return self._table.read().where(F.col("window_end") <= self._late.watermark_after())
 
-    def repair(self) -> None:
-        """Merge in all late events so far. Call it between batches, as often as you like."""
-        late = self._late.read().groupBy(*_GROUP).agg(F.sum("event_count").alias("event_count"))
-        late = late.withColumn("late_count", F.col("event_count"))
-        self._table.merge(late, fold_with(_fold_counts))
+    def repair(self, through_batch: int | None = None) -> None:
+        """Merge in the late events since the last repair. Call it between batches, at any time."""
+        last = self._late.last_id() if through_batch is None else through_batch
+        late = self._late.read(range(self._table.last_batch(_REPAIRS) + 1, last + 1))
+        late = late.select(*_GROUP, "event_count", F.col("event_count").alias("late_count"))
+        self._table.merge(late, fold_with(_fold_counts), last, _REPAIRS)
 
     def _count(self, events: DataFrame) -> DataFrame:
         latest = F.max("event_time").alias("event_time")
@@ -119,7 +125,7 @@ class RepairableCounts:
             self._table.merge(_as_on_time(on_time), fold_with(_fold_counts), batch_id)
             self._late.capture(counts, batch_id)
         if self._repair_every and (batch_id + 1) % self._repair_every == 0:
-            self.repair()
+            self.repair(batch_id)
 
 
 def repaired_counts_job(
@@ -138,12 +144,8 @@ def _as_on_time(counts: DataFrame) -> DataFrame:
 
 
 def _fold_counts(counts: DataFrame) -> DataFrame:
-    """On-time events add up. Late ones come as a total so far, which replaces a smaller one."""
-    late = F.max("late_count")
-    on_time = F.sum(F.col("event_count") - F.col("late_count"))
-    return counts.groupBy(*_GROUP).agg(
-        (on_time + late).alias("event_count"), late.alias("late_count")
-    )
+    totals = (F.sum(name).alias(name) for name in ("event_count", "late_count"))
+    return counts.groupBy(*_GROUP).agg(*totals)
 
 
 def guarded_counts_job(

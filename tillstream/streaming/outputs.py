@@ -1,14 +1,16 @@
 """The standard ways of keeping a stream's output. Each makes a job, and each is exactly-once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate, ByKeyHash
-from tillstream.storage.merge_table import Fold, MergeTable, replace_by_key
+from tillstream.storage.merge_table import BUCKETS, Fold, MergeTable, fold_with, replace_by_key
 from tillstream.storage.parquet import no_rows, plain_schema
 from tillstream.storage.paths import StoragePath
 from tillstream.streaming.job import OutputMode, StreamJob, output_path
@@ -17,9 +19,6 @@ from tillstream.streaming.sinks import Callback, ParquetFiles
 # Replaced snapshots stay for this many batches, so that a slow reader can finish.
 KEPT_SNAPSHOTS = 100
 
-# Every batch touches most buckets of a summary table, so only small ones are rewritten at once.
-SMALL_BUCKET_BYTES = 8 * 2**20
-
 
 def append_job(rows: DataFrame, home: str) -> StreamJob:
     """Append each final row to a Parquet table, exactly once."""
@@ -56,6 +55,18 @@ def dated_log_job(
     return StreamJob(rows, sink, home, mode, lambda: log.read().drop("batch_id"))
 
 
+def with_batch_sizes(printing: StreamJob) -> StreamJob:
+    """Let a job with a console sink also store the ``printed_rows`` of each batch."""
+    shape = StructType.fromDDL("printed_rows bigint")
+    log = BatchLog(printing.rows.sparkSession, output_path(printing.home), shape)
+
+    def show_and_count(batch: DataFrame, batch_id: int) -> None:
+        size = F.lit(printing.sink.show(batch, batch_id)).cast("long").alias("printed_rows")
+        log.write(batch.sparkSession.range(1, numPartitions=1).select(size), batch_id)
+
+    return replace(printing, sink=Callback(show_and_count), stored=log.read)
+
+
 def snapshot_job(rows: DataFrame, home: str) -> StreamJob:
     """Store the whole result of an aggregation with each batch. Reads back the newest one."""
     log = BatchLog(rows.sparkSession, output_path(home), rows.schema, keep_last=KEPT_SNAPSHOTS)
@@ -73,13 +84,15 @@ def window_upsert_job(rows: DataFrame, home: str, keys: Sequence[str]) -> Stream
     return StreamJob(rows, sink, home, "update", table.read)
 
 
-def summary_job(rows: DataFrame, home: str, key: str, fold: Fold) -> StreamJob:
-    """Upsert one summary per key, with no row ever too late.
+def summary_job(
+    rows: DataFrame, home: str, key: str, fold: Fold, buckets: int = BUCKETS
+) -> StreamJob:
+    """Upsert one summary per key into a table of that many hash buckets. No row is ever too late.
 
-    Each batch is folded first, which absorbs hot keys, and then folded into the table. The table is
-    the only state, so nothing grows in the executors' memory.
+    Each batch is folded first, which absorbs hot keys, and then merged with the buckets that it
+    touches. The table is the only state, so nothing grows in the executors' memory.
     """
-    spark, path, layout = rows.sparkSession, output_path(home), ByKeyHash(key)
-    table = MergeTable(spark, path, fold(rows).schema, layout, small_bytes=SMALL_BUCKET_BYTES)
-    sink = Callback(lambda batch, batch_id: table.accumulate(fold(batch), fold, batch_id))
-    return StreamJob(rows, sink, home, "append", lambda: fold(table.read()))
+    spark, combine = rows.sparkSession, fold_with(fold)
+    table = MergeTable(spark, output_path(home), fold(rows).schema, ByKeyHash(key), buckets)
+    sink = Callback(lambda batch, batch_id: table.merge(fold(batch), combine, batch_id))
+    return StreamJob(rows, sink, home, "append", table.read)

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import SLIDE, WATERMARK_DELAY, WINDOW, shift, utc_date
+from tillstream.functions.times import SLIDE, WATERMARK_DELAY, WINDOW, shift, whole_slides
 from tillstream.operators import audiences, counts, estimates, profiles
 from tillstream.operators.skew import broadcast_if_few
 from tillstream.storage.layouts import ByDate
-from tillstream.storage.merge_table import MergeTable, fold_with, replace_by_key
+from tillstream.storage.merge_table import BUCKETS, MergeTable, fold_with, replace_by_key
 from tillstream.storage.scratch import cached
 from tillstream.streaming.job import StreamJob, output_path
 from tillstream.streaming.outputs import append_job, snapshot_job, summary_job, window_upsert_job
@@ -22,10 +22,10 @@ def purchase_feed_job(events: DataFrame, home: str) -> StreamJob:
     return append_job(counts.filter_events(events), home)
 
 
-def product_facts_job(events: DataFrame, home: str) -> StreamJob:
+def product_facts_job(events: DataFrame, home: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep every product's latest price and category. A late event never overwrites a newer one."""
     rows = profiles.as_product_facts(events)
-    return summary_job(rows, home, "product_id", profiles.fold_product_facts)
+    return summary_job(rows, home, "product_id", profiles.fold_product_facts, buckets)
 
 
 def category_revenue_job(
@@ -79,13 +79,13 @@ def trending_job(
     lists = MergeTable(
         spark, output_path(home), rank(in_windows(rows)).schema, ByDate("window_start")
     )
-    days = F.sequence(utc_date("window_start"), utc_date(shift("window_start", size - slide)))
+    slides = F.array(*(shift("window_start", n * slide) for n in range(whole_slides(size, slide))))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            views.accumulate(fold(batch), fold, batch_id)
+            views.merge(fold(batch), fold_with(fold), batch_id)
             touched = in_windows(batch.select("start").distinct()).select("window_start").distinct()
-            nearby = in_windows(views.read_partitions(touched.select(F.explode(days))))
+            nearby = in_windows(views.read_around(touched.select(F.explode(slides).alias("start"))))
             ranked = rank(nearby.join(broadcast_if_few(touched), "window_start", "left_semi"))
             lists.merge(ranked, replace_by_key("window_start"), batch_id)
 

@@ -5,15 +5,18 @@ can backfill a new job, or show what a changed setting would have done to last w
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tillstream.functions.times import utc_date
+from tillstream.functions.times import DAY, slot_start, utc_date
 from tillstream.sources.json_files import watch_json_events
 from tillstream.storage.paths import StoragePath
 from tillstream.storage.scratch import temporary_folder
 from tillstream.streaming.job import JobBuilder, StreamJob, drain_together, running
+from tillstream.streaming.sinks import Callback
 
 _DELIVERY = "delivery"
 
@@ -63,10 +66,10 @@ class Replay:
         """The date of the delivery that landed last."""
         return self._today
 
-    def deliver(self, count: int | None = 1) -> None:
-        """Land up to ``count`` deliveries; with ``None``, all that are left."""
-        for day in self.waiting[:count]:
-            self._today = self.waiting.pop(0)
+    def deliver(self) -> None:
+        """Land the next delivery, if one is left."""
+        if self.waiting:
+            self._today = day = self.waiting.pop(0)
             (self._staged / f"{_DELIVERY}={day}").move_to(self._inbox / str(day))
 
     def feed(self, jobs: Sequence[StreamJob], count: int | None = None) -> None:
@@ -87,6 +90,20 @@ class Replay:
             self.deliver()
             drain_together(jobs)
 
+    def kept_waiting(self, job: StreamJob) -> StreamJob:
+        """Land a delivery, and let a job with a callback land the next before each batch ends.
+
+        So the job never finds itself idle until all are done. It looks for files only between
+        batches, and therefore sees whole deliveries even on an object store.
+        """
+
+        def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
+            job.sink.handle(batch, batch_id)
+            self.deliver()
+
+        self.deliver()
+        return replace(job, sink=Callback(handle_and_deliver))
+
     def run(self, build: JobBuilder, home: str, *, restart: bool = False) -> StreamJob:
         """Build a job on the stream, feed it all deliveries, and return it.
 
@@ -100,6 +117,14 @@ class Replay:
         return job
 
 
+def in_deliveries(rows: DataFrame, time: str, count: int) -> DataFrame:
+    """Set ``landed_at`` so that a replay cuts the rows into ``count`` equal spans of ``time``."""
+    moment = F.unix_micros(time)
+    first, last = rows.agg(F.min(moment), F.max(moment)).fillna(0).first()
+    part = F.floor((moment - first) / (last - first + 1) * count)
+    return rows.withColumn("landed_at", slot_start(part, DAY))
+
+
 def _by_delivery(rows: DataFrame, columns: Sequence[str], arrival: str) -> DataFrameWriter:
     files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // files)

@@ -49,13 +49,15 @@ class Console(Sink):
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.show)
 
-    def show(self, batch: DataFrame, batch_id: int) -> None:
+    def show(self, batch: DataFrame, batch_id: int) -> int:
+        """Print a batch, and return its number of rows."""
         # Counting runs every partition. Showing alone would stop early and leave state uncommitted.
         with cached(batch):
             size = batch.count()
             with _PRINT_LOCK:
                 print(f"{self.title} {batch_id}: {size} rows")
                 batch.show(self.num_rows, self.truncate)
+        return size
 
 
 def print_batch(batch: DataFrame, batch_id: int) -> None:
