@@ -64,6 +64,10 @@ def test_composition_multiplies_weights_and_union_adds_them():
     assert (either @ rewriting("b", "c", 3.0)).compile("ax").marks("xax", "c") == {1: 21.0}
 
 
+def test_an_endless_clause_of_insults_takes_linear_time():
+    assert evidence("idiot " * 50_000) == pytest.approx(50_000 * evidence("idiot"))
+
+
 def test_odd_rows_are_scored_and_clauses_point_into_the_text(spark):
     text = f"İ 😀 {prose(1, 30_000)}. You are an idiot! Fine."
     documents = corpus(spark, [(1, text, None), *ODD_ROWS]).selectExpr("*", "'old' AS Score")

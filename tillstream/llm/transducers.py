@@ -69,16 +69,25 @@ class Table:
     finals: Sequence[float]
 
     def marks(self, symbols: Sequence[str], mark: str) -> dict[int, float]:
-        """The weight of the accepting paths, by the position at which they write ``mark``."""
-        paths: dict[tuple[int, int | None], float] = {(0, None): 1.0}
-        for position, symbol in enumerate(symbols):
-            longer = defaultdict(float)
-            for (state, marked), weight in paths.items():
-                for written, target, factor in self.arcs[state][symbol]:
-                    longer[target, position if written == mark else marked] += weight * factor
-            paths = longer
-        accepted = defaultdict(float)
-        for (state, marked), weight in paths.items():
-            if marked is not None and self.finals[state]:
-                accepted[marked] += weight * self.finals[state]
-        return dict(accepted)
+        """For each position, the weight of the accepting paths that write ``mark`` there.
+
+        This is the forward-backward algorithm, so it stays linear however many marks there are.
+        """
+        forward = [{0: 1.0}]
+        for symbol in symbols:
+            reached = defaultdict(float)
+            for state, weight in forward[-1].items():
+                for _, target, factor in self.arcs[state][symbol]:
+                    reached[target] += weight * factor
+            forward.append(reached)
+
+        backward = {state: self.finals[state] for state in forward.pop()}
+        marked = defaultdict(float)
+        for position in reversed(range(len(symbols))):
+            later, backward = backward, defaultdict(float)
+            for state, weight in forward.pop().items():
+                for written, target, factor in self.arcs[state][symbols[position]]:
+                    backward[state] += factor * later[target]
+                    if written == mark and later[target]:
+                        marked[position] += weight * factor * later[target]
+        return dict(marked)
