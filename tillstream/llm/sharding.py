@@ -94,15 +94,17 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, from 0 and without gaps.
 
-    Slots follow the keys' hashes, which shuffles each shard for training. They are numbered in
-    ``blocks`` pieces per shard, so no task holds a whole shard.
+    Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow the
+    hashes of the ids, which shuffles each shard for training. They are numbered in ``blocks``
+    pieces per shard, so no task holds a whole shard or a whole group of copies.
 
-    Null is a key like any other. Rows with equal keys share a shard and get adjacent slots, so
-    ``key="text"`` keeps copies together. Input columns called ``shard`` or ``slot`` are replaced
-    and all others pass through. An empty table gives no rows.
+    Null is a key and an id like any other, and rows with a repeated id each get a slot of their
+    own. Input columns called ``shard`` or ``slot`` are replaced and all others pass through. An
+    empty table gives no rows.
     """
     piece, first = unused_name(rows, "piece"), unused_name(rows, "first")
-    block = F.pmod(F.xxhash64(key), F.lit(blocks))
+    order = F.xxhash64("doc_id")
+    block = F.pmod(order, F.lit(blocks))
     placed = rows.withColumn(piece, shard_of(key, tree).cast("long") * blocks + block)
     shard = F.floor(F.col(piece) / blocks).cast("int")
 
@@ -111,8 +113,8 @@ def assign_shards(
     if len(tree.shards) * blocks <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
 
-    ties = F.xxhash64(F.to_json(F.struct(rows["*"])))
-    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(F.xxhash64(key), ties))
+    ties = F.xxhash64(F.struct(rows["*"]).cast("string"))
+    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(order, ties))
     numbered = {"shard": shard, "slot": F.col(first) + in_piece - 1}
     return placed.join(starts, piece).withColumns(numbered).drop(piece, first)
 
