@@ -22,6 +22,7 @@ from tillstream.llm.spot_signatures import spot_signature_classes
 from tillstream.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillstream.llm.training import in_fold
 from tillstream.sources.tables import read_table
+from tillstream.storage.paths import StoragePath
 
 DOCUMENTS, LABELS = "documents", "labels"
 
@@ -35,22 +36,34 @@ SHARDS = 40
 # The bytes that a stored record takes besides its text.
 RECORD_OVERHEAD = 16
 
+_BYTES_PER_TASK, _ROW_GROUP_BYTES = 2 * 2**20, 128 * 2**20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents of a folder. One small file is dealt out, or one core would do it all."""
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    stored = StoragePath(spark, f"{data_dir}/{DOCUMENTS}.parquet")
+    if stored.is_file() and _BYTES_PER_TASK < (size := stored.size()) <= _ROW_GROUP_BYTES:
+        tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        return documents.repartition(tasks, "doc_id")
+    return documents
+
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id among its near duplicates."""
-    classes = near_duplicate_classes(read_table(spark, data_dir, DOCUMENTS))
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
     return classes.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of a data folder, learned without the held-out fold."""
     labels = read_table(spark, data_dir, LABELS).where(~in_fold(*TOXICITY_HOLDOUT))
-    return fit_toxicity(read_table(spark, data_dir, DOCUMENTS), labels)
+    return fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and the number of clauses behind it."""
-    scored = score_toxicity(read_table(spark, data_dir, DOCUMENTS), toxicity_model(spark, data_dir))
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     held_out = in_fold(*TOXICITY_HOLDOUT).alias("held_out")
     n_clauses = F.size("clauses").alias("n_clauses")
     return scored.select("doc_id", held_out, "score", "predicted", n_clauses)
@@ -58,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, how much of it is boilerplate, and whether it stays."""
-    judged = apply_quality_rules(read_table(spark, data_dir, DOCUMENTS))
+    judged = apply_quality_rules(read_documents(spark, data_dir))
     verdict = ("base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted")
     return judged.select("doc_id", *MEASURES, *verdict)
 
@@ -91,12 +104,12 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 def prose_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the least id among those whose running prose is nearly the same."""
-    return spot_signature_classes(read_table(spark, data_dir, DOCUMENTS))
+    return spot_signature_classes(read_documents(spark, data_dir))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences: those it names in exact phrases, and all that were recognised."""
-    scanned = scan_licenses(read_table(spark, data_dir, DOCUMENTS))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     matches = F.col("licenses")
     exact = F.filter(matches, lambda match: match.exact)
 
@@ -145,14 +158,14 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     The model is by default the one in the folder that ``TOKENIZER_DIR`` names.
     """
     model = PieceModel.load(model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
-    texts = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encode(texts, model, verify=True).select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by learned rules, with the main rule against a rejected one."""
-    documents, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(*QUALITY_HOLDOUT)
+    documents, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_HOLDOUT)
     model = fit_rule_ensemble(documents, read_table(spark, data_dir, LABELS).where(~held_out))
     scored = score_quality(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "objection")
@@ -161,7 +174,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if one were added."""
     data = text_or_empty().cast("binary")
-    records = read_table(spark, data_dir, DOCUMENTS).select(
+    records = read_documents(spark, data_dir).select(
         "doc_id",
         (F.length(data).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(data).alias("text_crc32"),
@@ -186,7 +199,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
         return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
-    return scan_secrets(read_table(spark, data_dir, DOCUMENTS)).select(
+    return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listing(of_kind(*shapes)), 256).alias("base_sha256"),
@@ -207,4 +220,4 @@ FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 words."""
-    return pack_documents(read_table(spark, data_dir, DOCUMENTS))
+    return pack_documents(read_documents(spark, data_dir))
