@@ -5,16 +5,18 @@ last return the columns that they were given. ``sf_dir`` is the folder with the
 ``labels`` tables. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.packing import pack_documents, with_piece_texts
 from tillstream.llm.quality_rules import apply_quality_rules
-from tillstream.llm.queries import DOCUMENTS, toxicity_model
+from tillstream.llm.queries import read_documents, toxicity_model
 from tillstream.llm.secret_scans import redact_secrets, scan_secrets
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.toxicity import score_toxicity
-from tillstream.sources.tables import read_table
+from tillstream.session import build_session
 from tillstream.storage.parquet import store
 from tillstream.storage.scratch import Iterates
 
@@ -67,13 +69,22 @@ def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
     With ``home``, every stage's table is kept there under its name. Otherwise they go to the shared
     checkpoint folder and last no longer than the application.
     """
-    docs, scratch = read_table(spark, sf_dir, DOCUMENTS), Iterates(spark)
+    docs, scratch = read_documents(spark, sf_dir), Iterates(spark)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         docs = store(result, f"{home}/{name}") if home else scratch.advance(result)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("home", help="a new folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.home)
+
+
 def _shelved(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and all but the text in a struct, safe from outputs."""
     others = F.struct(docs["*"]).dropFields("text")
@@ -91,3 +102,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
