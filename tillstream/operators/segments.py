@@ -38,7 +38,7 @@ from tillstream.operators.counts import (
     flatten_window,
     with_watermark,
 )
-from tillstream.operators.skew import HotKeys
+from tillstream.storage.scratch import materialize
 
 
 def collect_event_types(
@@ -71,9 +71,17 @@ def window_segments(
 
 
 def segments_at_grains(events: DataFrame, sizes: Sequence[timedelta] = (WINDOW, DAY)) -> DataFrame:
-    """:func:`window_segments` of a table for several window lengths, told by ``window_minutes``."""
+    """:func:`window_segments` of a table for several window lengths, told by ``window_minutes``.
+
+    The events are read and shuffled once: longer windows are put together from the shortest.
+    """
+    if any(size % min(sizes) for size in sizes):
+        raise ValueError("every window length must be a multiple of the shortest")
+    shortest = collect_event_types(events, min(sizes))
+    kinds = F.explode_outer("event_types").alias("event_type")
+    seen = shortest.select("user_id", F.col("window_start").alias("event_time"), kinds)
     grains = (
-        window_segments(events, size).select(
+        window_segments(seen, size).select(
             F.lit(size // MINUTE).alias("window_minutes"),
             "window_start",
             "user_id",
@@ -171,8 +179,8 @@ def daily_segments_by_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
         "user_id", utc_date("event_time").alias("event_date"), "event_type"
     )
     days = (
-        HotKeys.of(activity, "event_type")
-        .join(activity.distinct(), rules_by_type, "left")
+        activity.distinct()
+        .join(materialize(rules_by_type), "event_type", "left")
         .groupBy("event_date", "user_id")
         .agg(F.flatten(F.collect_set("rules")).alias("matched"))
     )

@@ -27,6 +27,11 @@ class ByDate:
     def position(self) -> Column:
         return F.unix_micros(self.time) if self.time else F.lit(0)
 
+    def between(self, first: int, last: int) -> Column:
+        """Whether a row lies between two positions, in a form that is pushed down to the scan."""
+        ends = (F.timestamp_micros(F.lit(position)) for position in (first, last))
+        return F.col(self.time).between(*ends) if self.time else F.lit(True)
+
 
 @dataclass(frozen=True)
 class ByKeyHash:
@@ -41,5 +46,8 @@ class ByKeyHash:
     def position(self) -> Column:
         return F.lit(0)
 
+    def between(self, first: int, last: int) -> Column:
+        return F.lit(True)
+
 
 Layout = ByDate | ByKeyHash

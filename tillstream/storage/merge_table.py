@@ -110,7 +110,6 @@ class MergeTable:
         self._small_bytes = small_bytes
         self._retention = retention
         self._known = _Manifest(buckets)
-        self._changes: dict[str, OwnedPath] = {}
         self._written: dict[str, OwnedPath] = {}
         self._replaced: list[tuple[float, OwnedPath]] = []
 
@@ -133,9 +132,8 @@ class MergeTable:
             for folder in self._current().folders
             if (extent := extents.get(_partition_of(folder))) and _end_of(folder) > extent[0]
         ]
-        spans = [self._layout.position().between(*extent) for extent in set(extents.values())]
-        found = read_folders(self._spark, self._root, folders, self._schema)
-        return found.where(F.array_contains(F.array(F.lit(False), *spans), True))
+        spans = [self._layout.between(*extent) for extent in set(extents.values())]
+        return read_folders(self._spark, self._root, folders, self._schema).where(_any_of(spans))
 
     def read_since(self, day: date) -> DataFrame:
         """The current rows of that date and later ones, and those without a date."""
@@ -184,11 +182,10 @@ class MergeTable:
         Returns the outdated folders that other processes left. Their removal is up to the owner.
         """
         current = set(self._current().folders)
-        for name, change in self._changes.items():
-            parts = change.glob(_FOLDERS)
-            outdated = [part for part in parts if f"{name}/{part}" not in current]
-            for path in [change] if outdated == parts else [change / part for part in outdated]:
-                path.remove()
+        unpublished = [self._written.pop(folder) for folder in self._written.keys() - current]
+        for path in [*unpublished, *(path for _, path in self._replaced)]:
+            path.remove()
+        self._replaced.clear()
         stored = self._root.glob(f"change=*/{_FOLDERS}") + self._root.glob("change=*/_temporary")
         return [str(self._root / folder) for folder in stored if folder not in current]
 
@@ -244,11 +241,12 @@ class MergeTable:
             "before": F.when(layout.position() < split, F.lit(split)).otherwise(_END_OF_TIME),
         }
         placed = rows.select(*self._schema.names).withColumns(placement)
-        self._changes[change.name] = change
+        self._written[change.name] = change
         # This spreads a large partition over many writers, and gives a small one a single file.
         placed.hint("rebalance", layout.column).write.partitionBy(*placement).parquet(str(change))
         written = {f"{change.name}/{part}": change / part for part in change.glob(_FOLDERS)}
         self._written.update(written)
+        del self._written[change.name]
         return list(written)
 
     def _publish(self, old: _Manifest, outdated: set[str], written: list[str]) -> None:
@@ -280,6 +278,13 @@ class MergeTable:
         return self._known
 
 
+def _any_of(tests: list[Column]) -> Column:
+    """A disjunction that stays shallow, however many dates a batch touches."""
+    if half := len(tests) // 2:
+        return _any_of(tests[:half]) | _any_of(tests[half:])
+    return tests[0] if tests else F.lit(False)
+
+
 def _manifest_name(version: int) -> str:
     return f"version-{version:012d}.json"
 
