@@ -113,7 +113,7 @@ def assign_shards(
     if len(tree.shards) * blocks <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
 
-    ties = F.xxhash64(F.struct(rows["*"]).cast("string"))
+    ties = F.xxhash64(F.struct(rows["*"]).dropFields("shard", "slot").cast("string"))
     in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(order, ties))
     numbered = {"shard": shard, "slot": F.col(first) + in_piece - 1}
     return placed.join(starts, piece).withColumns(numbered).drop(piece, first)
