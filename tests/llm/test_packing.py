@@ -71,6 +71,12 @@ def test_odd_rows_are_packed_whole_and_their_texts_can_be_rebuilt(spark):
     assert [sum(row.doc_id == n for row in plan) for n in range(3)] == [1, 2, 2]
 
 
+def test_every_repeat_of_a_row_gets_a_bin_of_its_own(spark):
+    plan = pack_documents(corpus(spark, [(1, "the same", "site")] * 2001), pool_size=500)
+    repeats, bins = zip(*rows(plan.select("repeat", "bin_id")))
+    assert sorted(repeats) == list(range(2001)) and len(set(bins)) == 2001
+
+
 def test_a_hot_source_and_cluster_still_pack_tightly_and_repeatably(spark):
     documents = spark.range(6000).selectExpr(
         "id AS doc_id",

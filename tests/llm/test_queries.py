@@ -1,6 +1,7 @@
 """The reports and the pipeline on recorded, planted and empty tables."""
 
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,29 @@ def test_a_report_matches_its_sql(spark, medium_tables, query):
     assert_rows(query(spark, medium_tables).select(*expected.column_names), rows(expected))
 
 
+def test_the_manifest_has_sizes_and_checksums_and_grows_only_into_the_new_shard(spark, tmp_path):
+    content = [(n, "é" * n, "site") for n in range(400)] + ODD_ROWS
+    manifest = rows(queries.shard_manifest(spark, write_corpus(spark, tmp_path, content)))
+    stored = [(doc_id, (text or "").encode()) for doc_id, text, _ in content]
+    expected = [(doc_id, len(data) + 16, zlib.crc32(data), "key") for doc_id, data in stored]
+    assert_rows([row[:4] for row in manifest], expected)
+    assert {grown for *_, shard, _, grown in manifest if grown != shard} == {40}
+
+
+def test_spans_are_listed_by_start_and_those_of_known_shapes_are_hashed(spark, tmp_path):
+    # The token is made up for the test.
+    content = [(1, '😀 token = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"', None), (2, None, None)]
+    found = queries.secret_spans(spark, write_corpus(spark, tmp_path, content))
+    shaped = "assign:2:43,hex:11:43"
+    assert_rows(
+        found.select("base_sha256", "spans"),
+        [
+            (sha256(shaped.encode()).hexdigest(), f"{shaped},entropy:11:43"),
+            (sha256().hexdigest(), ""),
+        ],
+    )
+
+
 @pytest.mark.parametrize("query", [*SPECIFIED, *UNSPECIFIED], ids=lambda query: query.__name__)
 def test_an_empty_table_gives_no_rows(spark, tmp_path, query):
     assert rows(query(spark, write_corpus(spark, tmp_path, []))) == []

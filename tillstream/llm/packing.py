@@ -29,6 +29,9 @@ POOL_SIZE = 4096
 # A bin's id is its pool's number times this, plus its number within the pool.
 _BINS_PER_POOL = 1 << 32
 
+# The repeats of a row are numbered in runs this long, so that no array grows with them.
+_RUN = 1000
+
 # A piece's size, and the bits of its source and of its cluster. Zero conflicts with nothing.
 Item = tuple[int, int, int]
 
@@ -158,14 +161,16 @@ def _pieces(documents: DataFrame, capacity: int, size: Column, cluster: Column)
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     last_piece = F.greatest(F.ceil(F.col("size") / capacity) - 1, F.lit(0)).cast("int")
+    run, count = F.col("run"), F.col("count")
     return (
         described.groupBy(*described.columns)
         .count()
-        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_RUN))))
+        .withColumn("repeat", F.explode(F.sequence(run, F.least(run + _RUN, count) - 1)))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .withColumn("token_start", F.col("piece").cast("long") * capacity)
         .withColumn("n_tokens", F.least(F.col("size") - F.col("token_start"), F.lit(capacity)))
-        .drop("count", "size")
+        .drop("count", "run", "size")
     )
 
 
