@@ -58,12 +58,13 @@ def set_classes(rows: DataFrame, threshold: float) -> DataFrame:
     numbered = named.dropDuplicates(["name"]).withColumn("node", F.monotonically_increasing_id())
     sets = materialize(numbered.drop("doc_id"))
     postings = materialize(_postings(sets, threshold))
+    indexed = materialize(sets.drop("name").join(postings, "node", "semi"))
 
     entry = F.struct("rank", "length", "node")
     leaders = materialize(postings.groupBy(*_LIST).agg(F.min(entry).alias("other")))
-    led = _verified(salted_join(postings, leaders, *_LIST), sets, threshold)
+    led = _verified(salted_join(postings, leaders, *_LIST), indexed, threshold)
     stars = connected_components(led)
-    rest = _verified(_across_classes(_with_component(postings, stars)), sets, threshold)
+    rest = _verified(_across_classes(_with_component(postings, stars)), indexed, threshold)
     components = connected_components(rest.unionByName(stars.toDF("a", "b")))
 
     classes = _with_component(sets.select("name", "node"), components).drop("node")
