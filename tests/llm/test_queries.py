@@ -1,5 +1,6 @@
 """The reports and the pipeline on recorded, planted and empty tables."""
 
+import re
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -13,6 +14,7 @@ import corpus_pipeline
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, prose
 from tests.support import assert_rows, rows
 from tillstream.llm import queries
+from tillstream.session import using_settings
 
 SPECIFIED = {
     queries.quality_verdicts: queries.QUALITY_MEASURES_SQL,
@@ -98,6 +100,13 @@ def test_a_classifier_is_right_on_a_fold_whose_labels_it_never_reads(
     assert sum(held_out[n] == truth[n] for n in unseen) >= 0.93 * len(unseen)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.pack_sequences])
+def test_a_stage_shuffles_the_texts_only_once(spark, small_tables, capsys, stage):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage(spark, queries.read_documents(spark, small_tables), small_tables).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, home):
     # The insult and the password are made up for the test.
     planted = [

@@ -15,15 +15,20 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """Identifies a document even if ids are null or repeated. Keys sort by id, null ids last."""
     return F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.col("doc_id").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
+        (F.xxhash64(text_or_empty()) if text_hash is None else text_hash).alias("text_hash"),
     )
 
 
+def flat(key: Column) -> Column:
+    """A key as text. A join would cast a struct, and so shuffle again what is partitioned by it."""
+    return key.cast("string")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.llm.columns import WORD, document_key, let, one_row_per, text_or_empty
+from tillstream.llm.columns import WORD, document_key, flat, let, one_row_per, text_or_empty
 from tillstream.storage.scratch import materialize
 
 CAPACITY = 2048
@@ -139,10 +139,10 @@ def with_piece_texts(plan: DataFrame, documents: DataFrame, capacity: int = CAPA
 
     A document's pieces, joined in order, are its exact text; null is read as empty.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    key = flat(document_key(F.col("text_hash")))
     pieces = F.collect_list(F.struct("*")).alias("pieces")
     places = plan.groupBy(key.alias("key"), "repeat").agg(pieces)
-    texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
+    texts = documents.select(flat(document_key()).alias("key"), text_or_empty().alias("text"))
     cuts = F.regexp_extract_all("text", F.lit(rf"\G\s*+(?:\S++\s*+){{0,{capacity}}}+"), 0)
 
     def attach(parts: Column) -> Column:

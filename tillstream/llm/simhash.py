@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.batches import per_text
-from tillstream.llm.columns import document_key, one_row_per, unused_name
+from tillstream.llm.columns import document_key, flat, one_row_per, unused_name
 from tillstream.llm.golay import REACH, fuzzy_keys
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.skew import salted_join
@@ -65,8 +65,8 @@ def drop_near_duplicates(
     """
     key = unused_name(documents, "key")
     classes = _with_leaders(documents, shingle_words, max_distance)
-    leaders = classes.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    distinct = one_row_per(documents.withColumn(key, document_key()), key)
+    leaders = classes.where(F.col("key") == F.col("leader")).select(flat(F.col("key")).alias(key))
+    distinct = one_row_per(documents.withColumn(key, flat(document_key())), key)
     return distinct.join(leaders.distinct(), key, "semi").drop(key)
 
 
