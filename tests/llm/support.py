@@ -39,7 +39,7 @@ ODD_ROWS = [
     (901, "", None),
     (902, " \t\n\x0b\x0c\r ", "odd"),
     (903, "One", "odd"),
-    (904, "ÉCOLE İİ Straße Kelvin 😀 \x00 ▁ 漢字\r\n\nlast", None),
+    (904, "ÉCOLE İİ Straße \N{KELVIN SIGN}elvin 😀 \x00 ▁ 漢字\r\n\nlast", None),
     (905, prose(905, 30_000), "odd"),
     (906, "z" * 50_000, "odd"),
     (907, prose(907), "odd"),

@@ -83,4 +83,4 @@ def test_broken_ids_decode_to_marks(spark, path):
     lists = [None, [], [1, 2], [None], [10**6], [-1], [lone_lead_byte]]
     table = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
     texts = [text.strip() for _, text in rows(decode(table, PieceModel.load(path)))]
-    assert texts == ["", "", "", "⁇", "⁇", "⁇", "�"]
+    assert texts == ["", "", "", "⁇", "⁇", "⁇", "\N{REPLACEMENT CHARACTER}"]

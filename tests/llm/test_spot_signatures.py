@@ -22,7 +22,7 @@ from tillstream.llm.spot_signatures import Chains, fingerprint_documents, spot_s
 
 
 def plain_signatures(text: str | None, chains: Chains = Chains()) -> set[tuple]:
-    words = re.findall(r"(?:[^\W_]|̇)+", (text or "").lower())
+    words = re.findall(r"(?:[^\W_]|\N{COMBINING DOT ABOVE})+", (text or "").lower())
     skipped, found = {*chains.anchors, *chains.stop_words}, set()
     for at, word in enumerate(words):
         if word in chains.anchors:
