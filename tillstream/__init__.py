@@ -1,3 +1,3 @@
 """Streaming and batch analytics for the event feed of an online shop, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
