@@ -55,6 +55,7 @@ def test_a_few_learned_rules_tell_held_out_junk_from_prose(spark):
     held_out = score_quality(documents, model).where("doc_id BETWEEN 400 AND 599")
     right = [found == (n % 4 != 0) for n, found in rows(held_out.select("doc_id", "predicted"))]
     assert sum(right) >= 196
+    assert held_out.where("(predicted = 0) = (objection IS NULL)").isEmpty()
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(900, 1), (907, 1)], 0.75)])

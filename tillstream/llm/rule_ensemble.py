@@ -59,10 +59,16 @@ class RuleEnsemble:
         return logistic(F.expr(" + ".join([f"{self.intercept!r}D", *terms])))
 
     def main_objection(self, statistics: str) -> Column:
-        """The text of the rule that holds and lowers the score most, or null."""
-        against = sorted((weight, rule) for rule, weight in self.weights.items() if weight < 0)
-        reasons = (F.when(F.expr(rule.sql(statistics)), str(rule)) for _, rule in against)
-        return F.coalesce(*reasons, F.lit(None).cast("string"))
+        """The weightiest rule that holds and counts against a text, or fails to count for it."""
+
+        def objection(rule: Rule) -> Column:
+            holds = F.expr(rule.sql(statistics))
+            if self.weights[rule] < 0:
+                return F.when(holds, str(rule))
+            return F.when(~holds, f"not ({rule})")
+
+        ranked = sorted(self.weights, key=lambda rule: -abs(self.weights[rule]))
+        return F.coalesce(*map(objection, ranked), F.lit(None).cast("string"))
 
 
 def fit_rule_ensemble(
