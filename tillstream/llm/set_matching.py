@@ -19,6 +19,10 @@ from tillstream.storage.scratch import materialize
 _TOLERANCE = 1e-9
 
 _LIST = ("signature", "partition")
+_ENTRY = ("rank", "length", "node", "parity")
+
+# A set's parity map has this many words of 64 bits.
+_PARITY_WORDS = 16
 
 
 def length_partition(length: Column, threshold: float) -> Column:
@@ -59,9 +63,9 @@ def set_classes(rows: DataFrame, threshold: float) -> DataFrame:
     sets = materialize(numbered.drop("doc_id"))
     postings = materialize(_postings(sets, threshold))
     indexed = materialize(sets.drop("name").join(postings, "node", "semi"))
+    postings = materialize(postings.join(_parities(indexed), "node"))
 
-    entry = F.struct("rank", "length", "node")
-    leaders = materialize(postings.groupBy(*_LIST).agg(F.min(entry).alias("other")))
+    leaders = materialize(postings.groupBy(*_LIST).agg(F.min(F.struct(*_ENTRY)).alias("other")))
     led = _verified(salted_join(postings, leaders, *_LIST), indexed, threshold)
     stars = connected_components(led)
     rest = _verified(_across_classes(_with_component(postings, stars)), indexed, threshold)
@@ -96,6 +100,16 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """For each set, a map in which each of its signatures flips one bit."""
+    signature = F.col("signature")
+    word = F.pmod(F.shiftright(signature, 6), F.lit(_PARITY_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), signature.bitwiseAND(63).cast("int"))
+    words = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))
+    members = sets.select("node", F.explode("signatures").alias("signature"))
+    return members.groupBy("node").agg(F.array(*words).alias("parity"))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -108,7 +122,7 @@ def _across_classes(postings: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component"))["component"]
     mixed = sizes.agg(largest.alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     outsiders = salted_join(postings, materialize(mixed), *_LIST).where("component != largest")
-    other = F.struct("rank", "length", "node", "component").alias("other")
+    other = F.struct(*_ENTRY, "component").alias("other")
     others = materialize(outsiders.select(*_LIST, other))
     return salted_join(postings, others, *_LIST).where("component != other.component")
 
@@ -116,11 +130,15 @@ def _across_classes(postings: DataFrame) -> DataFrame:
 def _verified(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The links ``(a, b)`` among postings that met an ``other`` in a list.
 
-    Where two sets first meet, they can share no more than what the shorter remainder holds.
+    Where two sets first meet, they can share no more than what the shorter remainder holds. And
+    they differ in at least as many signatures as their parity maps differ in bits.
     """
     other = F.col("other")
-    reachable = F.least(F.col("length") - F.col("rank"), other["length"] - other["rank"])
-    needed = threshold / (1 + threshold) * (F.col("length") + other["length"]) - _TOLERANCE
+    both = F.col("length") + other["length"]
+    words = (F.col("parity")[n].bitwiseXOR(other["parity"][n]) for n in range(_PARITY_WORDS))
+    remainders = F.col("length") - F.col("rank"), other["length"] - other["rank"]
+    reachable = F.least(*remainders, (both - sum(map(F.bit_count, words))) / 2)
+    needed = threshold / (1 + threshold) * both - _TOLERANCE
     pairs = met.where((F.col("node") != other["node"]) & (reachable >= needed))
     pairs = materialize(pairs.select(F.col("node").alias("a"), other["node"].alias("b")).distinct())
     for side in ("b", "a"):
