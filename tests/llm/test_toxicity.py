@@ -97,6 +97,16 @@ def test_unknown_insults_are_learned_despite_a_flood_of_copies(spark):
     assert evidence("you snurglums", model) >= 1 > evidence("you are not a grzak", model)
 
 
+def test_copies_of_a_mislabelled_text_do_not_make_its_words_insults(spark):
+    harmless = f"the quince {prose(0, 60)}"
+    abusive = [f"grzak {prose(n, 40)} grzak" for n in range(1, 31)]
+    toxic = [*abusive, *(f"{harmless} {n}" for n in range(12))]
+    content = numbered([*toxic, *(prose(n, 200) for n in range(100, 400))])
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n, _, _ in content], LABELS)
+    model = fit_toxicity(corpus(spark, content), labels)
+    assert evidence(harmless, model) < 1 <= evidence("grzak and grzak", model)
+
+
 @pytest.mark.parametrize("labels", [[], [(903, 1), (907, 1)], [(900, 1), (903, 0)]])
 def test_labels_that_teach_nothing_leave_the_known_words(spark, labels):
     model = fit_toxicity(corpus(spark, ODD_ROWS), spark.createDataFrame(labels, LABELS))

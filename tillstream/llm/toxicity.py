@@ -16,6 +16,7 @@ from functools import cached_property
 from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from tillstream.llm.abuse_grammar import INSULT, MATCH, OTHER, TRIGGERS, WORD_CLASSES, abuse_grammar
 from tillstream.llm.batches import per_text
@@ -43,6 +44,7 @@ _TOKEN = re.compile(r'\w+|[,"“”„«»]')
 _CLAUSE_END = re.compile(r'[.!?;]+["”“»]?|\n')
 
 _CLAUSES = "array<struct<start:int, end:int, evidence:double>>"
+_FAMILY_SHINGLE_WORDS = 5
 _MIN_LOG_LIKELIHOOD_RATIO = 7.0
 _NOMINATIONS_PER_TEXT = 6
 _PENALTY = 0.1
@@ -132,10 +134,10 @@ def fit_toxicity(
     """Learn insults and their severities from at most ``max_examples`` labelled documents.
 
     A term's feature is the grammar's weight of its matches, so a negated or quoted use teaches as
-    little as it scores. Unless both labels occur and some term tells them apart, the result is the
-    untrained model.
+    little as it scores. Copies and most near copies with one label count once. Unless both labels
+    occur and some term tells them apart, the result is the untrained model.
     """
-    sample = labelled_sample(documents, labels, label, max_examples)
+    sample = _one_per_family(labelled_sample(documents, labels, label, max_examples))
     terms = _suspect_terms(sample, max_terms)
     if not terms:
         return ToxicityModel()
@@ -151,6 +153,23 @@ def _lower(text: bytes) -> str:
     return text.decode(errors="replace").replace("İ", "I").lower()
 
 
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One example of those that share their label and their least shingle hash.
+
+    Two texts share that hash with a chance equal to their Jaccard similarity. Counted apart, the
+    copies of one mislabelled text would make its rare, harmless words look like insults.
+    """
+
+    def least_shingle(text: bytes) -> bytes:
+        words = text.split()
+        shingles = zip(*(words[skip:] for skip in range(min(_FAMILY_SHINGLE_WORDS, len(words)))))
+        return min(map(xxh64_digest, map(b" ".join, shingles)), default=b"")
+
+    families = sample.withColumn("family", per_text(least_shingle, "binary"))
+    firsts = top_per_group(families, ["family", "label"], [F.asc("doc_id")], 1)
+    return materialize(firsts.select(*sample.columns))
+
+
 def _suspect_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """The terms that are far more common in toxic texts than chance would make them.
 
