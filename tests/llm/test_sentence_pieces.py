@@ -1,6 +1,7 @@
 """Encoding against the SentencePiece library, Viterbi against all splits, and round trips."""
 
 import os
+import pickle
 import random
 from itertools import product
 
@@ -65,6 +66,25 @@ def test_ids_equal_the_librarys_on_hostile_text(path):
     assert found == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("limit", [0, 4000, 10**6])
+def test_remembered_words_stay_bounded_and_change_no_id(path, monkeypatch, limit):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_BYTES", limit)
+    model, library = PieceModel.load(path), SentencePieceProcessor(model_file=path)
+    for text in [prose(1), prose(2), prose(1), "", prose(3), prose(2)]:
+        assert model.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+        assert len(model._remembered) == 0 or model._remembered.nbytes <= limit
+
+
+def test_a_later_task_of_a_process_segments_only_its_new_words(path, monkeypatch):
+    sent = pickle.dumps(PieceModel.load(path))
+    pickle.loads(sent).encode(pa.array(["old words"]))
+    later, asked = pickle.loads(sent), []
+    segment = later._segmenter.segment
+    monkeypatch.setattr(later._segmenter, "segment", lambda new: asked.extend(new) or segment(new))
+    later.encode(pa.array(["old and fresh words"]))
+    assert asked == [" and", " fresh"]
+
+
 def test_odd_rows_survive_the_round_trip_in_small_slices(spark, path, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "SLICE_SIZE", 500)
     content = numbered([" leading", "trailing  ", *map(prose, range(5))]) + ODD_ROWS

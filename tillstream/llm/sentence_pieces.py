@@ -1,12 +1,13 @@
-"""SentencePiece encoding and decoding, with each distinct word of a batch segmented only once.
+"""SentencePiece encoding and decoding, with each distinct word segmented only once.
 
-A task cuts its texts into marked words, reduces them to the distinct ones, segments those by
-shared-prefix Viterbi, and gathers the ids back into documents. Only the distinct words become
-Python objects, and nothing is shuffled. The SentencePiece library reads the model and normalises.
+A task cuts its texts into marked words, reduces them to the distinct ones, segments those that its
+process has not met lately by shared-prefix Viterbi, and gathers the ids back into documents. Only
+these new words become Python objects, and nothing is shuffled. The SentencePiece library reads the
+model and normalises.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +26,22 @@ WORD_MARK = "▁"
 # A task works on about this many bytes or ids at a time, or on one document if that is longer.
 SLICE_SIZE = 8 << 20
 
+# A process remembers this many bytes of words and their ids. Then it starts afresh.
+REMEMBERED_BYTES = 24 << 20
+
+_ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+_NO_WORDS = pa.record_batch([[], []], _ENCODED_WORDS)
+
 
 class PieceModel:
     """A trained SentencePiece model, BPE or unigram, without user-defined symbols."""
 
     def __init__(self, serialized: bytes):
         self._processor = SentencePieceProcessor(model_proto=serialized)
+        self._remembered = _NO_WORDS
+
+    def __reduce__(self) -> tuple[Callable[[bytes], "PieceModel"], tuple[bytes]]:
+        return _model_of_process, (self._processor.serialized_model_proto(),)
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -43,10 +54,7 @@ class PieceModel:
         spaced = [self._processor.normalize(text).replace(WORD_MARK.encode(), b" ") for text in raw]
         words, first_words = self._cut(spaced)
         distinct = words.dictionary_encode()
-        ids: list = [None] * len(distinct.dictionary)
-        for position, pieces in self._segmenter.segment(distinct.dictionary.to_pylist()):
-            ids[position] = [number for piece in pieces for number in self._ids_of(piece)]
-        by_word = pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)
+        by_word = self._ids_of_words(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -76,6 +84,17 @@ class PieceModel:
         words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
         return words, np.searchsorted(starts, text_starts)
 
+    def _ids_of_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of these distinct words."""
+        known = self._remembered
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        ids: list = [None] * len(new)
+        for position, pieces in self._segmenter.segment(new.to_pylist()):
+            ids[position] = [number for piece in pieces for number in self._ids_of(piece)]
+        known = pa.concat_batches([known, pa.record_batch([new, ids], _ENCODED_WORDS)])
+        self._remembered = known if known.nbytes <= REMEMBERED_BYTES else _NO_WORDS
+        return known["ids"].take(pc.index_in(words, known["word"]))
+
     def _ids_of(self, piece: str) -> list[int]:
         """A piece's id, or for a character without one its bytes' ids, or else the unknown id."""
         if piece in self._pieces:
@@ -122,6 +141,12 @@ class PieceModel:
         return pa.array(map(surface, range(len(model))), pa.binary())
 
 
+@lru_cache(maxsize=2)
+def _model_of_process(serialized: bytes) -> PieceModel:
+    """The tasks that one Python worker runs share a model, so its tables are built only once."""
+    return PieceModel(serialized)
+
+
 def encode(documents: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add ``token_ids``: the pieces of each whole text, without start or end marks.
 

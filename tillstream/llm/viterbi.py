@@ -5,15 +5,18 @@ as a stack: the next word pops it back to their common prefix and extends it fro
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from os.path import commonprefix
+from functools import lru_cache
+from itertools import compress, count
+from operator import ne
 
 # What a character without a piece scores under the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 
-_MAX_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_STEPS = 300_000
 
-# The forward score of a prefix, and the last piece of its best path.
-_Node = tuple[float, str]
+# The forward score of a prefix, the last piece of its best path, and its open tail: the longest
+# ending that a piece begins with. No later piece can start before that.
+_Node = tuple[float, str, str]
 
 
 class Segmenter:
@@ -30,15 +33,17 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float], merges: bool):
         self._scores, self._merges = scores, merges
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
-        self._allowed: dict[tuple[str, str], bool] = {}
+        self._beginnings = {piece[: last + 1] for piece in scores for last in range(len(piece))}
+        self._steps_into = lru_cache(_REMEMBERED_STEPS)(self._final_pieces)
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
 
     def segment(self, words: Sequence[str]) -> Iterator[tuple[int, list[str]]]:
         """The position of each word in ``words`` with its pieces, in the order of the trie."""
-        lattice, previous = [(0.0, "")], ""
+        lattice, previous = [(0.0, "", "")], ""
         for position in sorted(range(len(words)), key=words.__getitem__):
             word = words[position]
-            del lattice[len(commonprefix((previous, word))) + 1 :]
+            shared = next(compress(count(), map(ne, previous, word)), len(previous))
+            del lattice[shared + 1 :]
             for end in range(len(lattice), len(word) + 1):
                 lattice.append(self._best_step(word, end, lattice))
             pieces, end, previous = [], len(word), word
@@ -49,30 +54,27 @@ class Segmenter:
 
     def _best_step(self, word: str, end: int, lattice: list[_Node]) -> _Node:
         """The node of ``word[:end]``. A tie goes to the longer piece."""
+        tail, steps = self._steps_into(lattice[-1][2] + word[end - 1])
         best = None
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece in self._scores or start == end - 1:
-                score, before = lattice[start]
-                score += self._scores.get(piece, self._unknown)
-                if (best is None or score >= best[0]) and self._may_follow(before, piece):
-                    best = score, piece
-                    if self._merges:
-                        break
-            elif piece not in self._endings:
-                break
+        for piece, score in steps:
+            forward, before, _ = lattice[end - len(piece)]
+            if self._merges:
+                if self._may_follow(before, piece):
+                    return forward + score, piece, tail
+            elif best is None or forward + score > best[0]:
+                best = forward + score, piece, tail
         return best
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        if not self._merges:
-            return True
-        allowed = self._allowed.get((before, piece))
-        if allowed is None:
-            if len(self._allowed) >= _MAX_REMEMBERED_PAIRS:
-                self._allowed.clear()
-            expected = [before, piece] if before else [piece]
-            allowed = self._allowed[before, piece] = self._merged(before + piece) == expected
-        return allowed
+    def _final_pieces(self, text: str) -> tuple[str, list[tuple[str, float]]]:
+        """A text's open tail, and the pieces that it ends in with their scores, longest first."""
+        endings = [text[start:] for start in range(len(text))]
+        tail = next((ending for ending in endings if ending in self._beginnings), "")
+        pieces = (ending for ending in endings if ending in self._scores or len(ending) == 1)
+        return tail, [(piece, self._scores.get(piece, self._unknown)) for piece in pieces]
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether two neighbours, merged on their own, come out as they are."""
+        return self._merged(before + piece) == ([before, piece] if before else [piece])
 
     def _merged(self, text: str) -> list[str]:
         """Join the best pair of neighbours, the leftmost of equals, while any makes a piece."""
