@@ -6,10 +6,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_extras_kept, corpus, numbered
 from tests.support import assert_rows, rows
 from tillstream.llm.sharding import Bay, Branch, assign_shards, even_tree, place, write_shards
+from tillstream.session import ADAPTIVE_EXECUTION, using_settings
 
 HASHES = np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64)
 
@@ -62,6 +64,21 @@ def test_slots_have_no_gaps_and_ignore_the_partitioning(spark):
     assert_rows(again.select("doc_id", "text", "shard", "slot"), found)
 
 
+def test_hot_ids_are_numbered_in_several_tasks_and_keep_their_slots(spark, request):
+    documents = corpus(spark, [([None, 7, 8, n][n % 4], str(n), "site") for n in range(800)])
+
+    def sharded() -> list[tuple]:
+        with using_settings(spark, {ADAPTIVE_EXECUTION: "false"}):
+            result = assign_shards(documents, even_tree(1), blocks=2)
+            return rows(result.select("doc_id", "text", "slot", F.spark_partition_id()))
+
+    plain = sharded()
+    request.getfixturevalue("everything_is_hot")
+    split = sharded()
+    assert len(split) == 800 and {row[:3] for row in split} == {row[:3] for row in plain}
+    assert [len({row[3] for row in run if row[0] is None}) for run in (plain, split)] == [1, 4]
+
+
 def test_files_hold_runs_of_slots_and_copies_can_stay_together(spark, home):
     documents = corpus(spark, numbered(str(n % 50) for n in range(100)))
     write_shards(assign_shards(documents, even_tree(3), key="text"), home, rows_per_file=8)

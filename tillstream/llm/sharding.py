@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.columns import unused_name
-from tillstream.operators.skew import BROADCAST_ROWS
+from tillstream.operators.skew import BROADCAST_ROWS, HotKeys
 
 _VACANT = -1
 
+# The rows of a hot id are numbered in two to the power of this many parts.
+_PART_BITS = 10
+
 
 @dataclass(frozen=True)
 class Bay:
@@ -96,27 +99,44 @@ def assign_shards(
 
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots follow the
     hashes of the ids, which shuffles each shard for training. They are numbered in ``blocks``
-    pieces per shard, so no task holds a whole shard or a whole group of copies.
+    pieces per shard, so no task holds a whole shard or a whole group of copies. An id on very many
+    rows is split further by their content. ``rows`` is read more than once, so store costly input.
 
     Null is a key and an id like any other, and rows with a repeated id each get a slot of their
     own. Input columns called ``shard`` or ``slot`` are replaced and all others pass through. An
     empty table gives no rows.
     """
-    piece, first = unused_name(rows, "piece"), unused_name(rows, "first")
-    order = F.xxhash64("doc_id")
-    block = F.pmod(order, F.lit(blocks))
-    placed = rows.withColumn(piece, shard_of(key, tree).cast("long") * blocks + block)
+    piece, part, first = (unused_name(rows, name) for name in ("piece", "part", "first"))
+    order, hot = F.xxhash64("doc_id"), HotKeys.of(rows.select("doc_id"), "doc_id").hashes
+    ties = F.xxhash64(F.struct(rows["*"]).dropFields("shard", "slot").cast("string"))
+    number = shard_of(key, tree).cast("long") * blocks + F.pmod(order, F.lit(blocks))
+    placed = rows.withColumns({piece: number, part: _part_of_piece(order, ties, hot, blocks)})
     shard = F.floor(F.col(piece) / blocks).cast("int")
 
-    so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(piece))
-    starts = placed.groupBy(piece).count().select(piece, (so_far - F.col("count")).alias(first))
-    if len(tree.shards) * blocks <= BROADCAST_ROWS:
+    before = F.sum("count").over(Window.partitionBy(shard).orderBy(piece, part)) - F.col("count")
+    starts = placed.groupBy(piece, part).count().select(piece, part, before.alias(first))
+    if len(tree.shards) * (blocks + len(hot) * (2**_PART_BITS + 1)) <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
 
-    ties = F.xxhash64(F.struct(rows["*"]).dropFields("shard", "slot").cast("string"))
-    in_piece = F.row_number().over(Window.partitionBy(piece).orderBy(order, ties))
-    numbered = {"shard": shard, "slot": F.col(first) + in_piece - 1}
-    return placed.join(starts, piece).withColumns(numbered).drop(piece, first)
+    in_part = F.row_number().over(Window.partitionBy(piece, part).orderBy(order, ties))
+    numbered = {"shard": shard, "slot": F.col(first) + in_part - 1}
+    return placed.join(starts, [piece, part]).withColumns(numbered).drop(piece, part, first)
+
+
+def _part_of_piece(order: Column, ties: Column, hot: Sequence[int], blocks: int) -> Column:
+    """Cut a piece before, within and after each of its ``hot`` values of ``order``.
+
+    Parts rise with ``(order, ties)``, so no slot depends on which ids count as hot.
+    """
+    if not hot:
+        return F.lit(0)
+
+    def is_reached(value: Column) -> Column:
+        return (value <= order) & (F.pmod(value, F.lit(blocks)) == F.pmod(order, F.lit(blocks)))
+
+    reached = F.size(F.filter(F.lit(list(hot)), is_reached))
+    within = F.when(order.isin(list(hot)), F.shiftright(ties, 64 - _PART_BITS))
+    return F.shiftleft(reached, _PART_BITS + 1) + within.otherwise(2**_PART_BITS)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
