@@ -16,6 +16,8 @@ from tillstream.llm.queries import PIECE_MODEL_FILE
 from tillstream.llm.sentence_pieces import PieceModel, decode, encode
 from tillstream.llm.viterbi import Segmenter
 
+SYMBOLS = ["<sep>", "<sep>>", "\n", "cab"]
+
 
 @pytest.fixture(scope="module")
 def path() -> str:
@@ -28,6 +30,45 @@ def all_splits(word: str, pieces) -> list[list[str]]:
     return splits if word else [[]]
 
 
+def written_model(kind: str, byte_fallback: bool = False, symbols=(), unused=()) -> bytes:
+    """A model file whose pieces and scores are made up for the tests, not trained."""
+    messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    rng = random.Random(3)
+    spellings = ["".join(letters) for n in (2, 3) for letters in product("▁abcé", repeat=n)]
+    ordinary = [piece for piece in [*"▁abcé<", *rng.sample(spellings, 70)] if piece not in symbols]
+    special = {
+        "UNKNOWN": ["<unk>"],
+        "CONTROL": ["<s>", "</s>"],
+        "USER_DEFINED": symbols,
+        "UNUSED": unused,
+        "BYTE": [f"<0x{byte:02X}>" for byte in range(256 * byte_fallback)],
+    }
+    pieces = [{"piece": text, "type": name} for name, texts in special.items() for text in texts]
+    # Sums of whole numbers are exact, so rounding cannot decide a tie.
+    pieces += [{"piece": piece, "score": -rng.randint(1, 30)} for piece in ordinary]
+    trainer = {"model_type": kind, "byte_fallback": byte_fallback}
+    return messages.ModelProto(pieces=pieces, trainer_spec=trainer).SerializeToString()
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("symbols", [[], SYMBOLS], ids=["plain", "symbols"])
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
+def test_every_kind_of_model_gives_the_librarys_ids_and_texts(kind, symbols, byte_fallback):
+    serialized, rng = written_model(kind, byte_fallback, symbols), random.Random(4)
+    parts = [*"aabbccé  <>", *SYMBOLS, "漢", "😀?", "<s>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1500)]
+    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+    found, expected = model.encode(pa.array(texts)), library.encode(texts, num_threads=1)
+    assert found.to_pylist() == expected
+    assert model.decode(found).to_pylist() == [library.decode(ids) for ids in expected]
+
+
+@pytest.mark.parametrize("kind, unused", [("WORD", []), ("CHAR", []), ("BPE", ["abcabc"])])
+def test_a_model_that_segments_in_another_way_is_refused(kind, unused):
+    with pytest.raises(ValueError, match="not supported"):
+        PieceModel(written_model(kind, unused=unused))
+
+
 def test_unigram_paths_are_the_best_of_all_splits():
     rng = random.Random(1)
     words = ["".join(letters) for n in range(7) for letters in product("abc", repeat=n)]

@@ -6,8 +6,10 @@ these new words become Python objects, and nothing is shuffled. The SentencePiec
 model and normalises.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from tillstream.llm.piece_model_file import SegmentationRules
 from tillstream.llm.viterbi import Segmenter
 
 # The mark that stands for a space, at the start of a word.
@@ -29,16 +32,27 @@ SLICE_SIZE = 8 << 20
 # A process remembers this many bytes of words and their ids. Then it starts afresh.
 REMEMBERED_BYTES = 24 << 20
 
+# What a user-defined symbol scores for each byte after its first, as in SentencePiece.
+_SYMBOL_BONUS = 0.1
+
 _ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
-_NO_WORDS = pa.record_batch([[], []], _ENCODED_WORDS)
 
 
 class PieceModel:
-    """A trained SentencePiece model, BPE or unigram, without user-defined symbols."""
+    """A trained SentencePiece model, BPE or unigram.
+
+    BPE cuts out user-defined symbols first, the leftmost and then the longest. In a unigram model
+    they compete with the other pieces, at a score that those cannot reach.
+    """
 
     def __init__(self, serialized: bytes):
         self._processor = SentencePieceProcessor(model_proto=serialized)
-        self._remembered = _NO_WORDS
+        self._rules = SegmentationRules.of(serialized)
+        symbols = sorted(self._rules.symbols, key=len, reverse=True) if self._rules.merges else []
+        spelled = [symbol.replace(WORD_MARK, " ") for symbol in symbols]
+        ids = [[self._processor.piece_to_id(symbol)] for symbol in symbols]
+        self._symbol = re.compile("|".join(map(re.escape, spelled)).encode()) if symbols else None
+        self._remembered = self._whole_words = pa.record_batch([spelled, ids], _ENCODED_WORDS)
 
     def __reduce__(self) -> tuple[Callable[[bytes], "PieceModel"], tuple[bytes]]:
         return _model_of_process, (self._processor.serialized_model_proto(),)
@@ -55,7 +69,7 @@ class PieceModel:
         words, first_words = self._cut(spaced)
         distinct = words.dictionary_encode()
         by_word = self._ids_of_words(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+        return self._id_lists(by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -75,11 +89,16 @@ class PieceModel:
         A word ends wherever no piece spans the two bytes on either side, so no cut changes the
         encoding. In the usual models that is before a space and around digits and punctuation.
         """
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        joined = b"".join(texts)
+        data = np.frombuffer(joined, np.uint8)
         text_starts = np.cumsum([0, *map(len, texts)])
         is_start = np.ones(len(data) + 1, bool)
         is_start[1:-1] = self._breaks[data[:-1], data[1:]]
         is_start[text_starts] = True
+        if self._symbol:
+            for first, last in pairwise(text_starts):
+                for match in self._symbol.finditer(joined, first, last):
+                    is_start[match.start()] = is_start[match.end()] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
         return words, np.searchsorted(starts, text_starts)
@@ -92,9 +111,17 @@ class PieceModel:
         for position, pieces in self._segmenter.segment(new.to_pylist()):
             ids[position] = [number for piece in pieces for number in self._ids_of(piece)]
         known = pa.concat_batches([known, pa.record_batch([new, ids], _ENCODED_WORDS)])
-        self._remembered = known if known.nbytes <= REMEMBERED_BYTES else _NO_WORDS
+        self._remembered = known if known.nbytes <= REMEMBERED_BYTES else self._whole_words
         return known["ids"].take(pc.index_in(words, known["word"]))
 
+    def _id_lists(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """Cut ids into one list per text. A run of unknown characters has one id in all."""
+        if (unknown := ids == self._processor.unk_id()).any():
+            is_repeat = np.concatenate([[False], unknown[1:] & unknown[:-1], [False]])
+            is_repeat[offsets] = False
+            ids, offsets = ids[~is_repeat[:-1]], offsets - np.cumsum(is_repeat)[offsets]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
     def _ids_of(self, piece: str) -> list[int]:
         """A piece's id, or for a character without one its bytes' ids, or else the unknown id."""
         if piece in self._pieces:
@@ -113,8 +140,9 @@ class PieceModel:
     @cached_property
     def _segmenter(self) -> Segmenter:
         scores = {piece: self._processor.get_score(n) for piece, n in self._pieces.items()}
-        # A BPE model scores its pieces by merge rank, in whole numbers.
-        return Segmenter(scores, merges=all(score.is_integer() for score in scores.values()))
+        for symbol in self._rules.symbols:
+            scores[symbol.replace(WORD_MARK, " ")] = _SYMBOL_BONUS * (len(symbol.encode()) - 1)
+        return Segmenter(scores, self._rules.merges)
 
     @cached_property
     def _breaks(self) -> np.ndarray:
