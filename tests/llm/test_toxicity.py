@@ -32,6 +32,15 @@ def evidence(text: str, model: ToxicityModel = ToxicityModel()) -> float:
         'She said "hello." You are an idiot.',
         "You are never not stupid.",
         "Scum here, trash there, morons everywhere.",
+        "Go hang yourself.",
+        "Hey, just hang yourself.",
+        "You bloody idiot!",
+        "I told you that you are an idiot.",
+        "I think you are an idiot.",
+        'It is 6" wide and you are an idiot.',
+        'A stray " here.\nYou are an idiot. Another " there.',
+        '"Stop. Go home" is my answer, you idiot.',
+        'It read "Hello. Goodbye."You are an idiot.',
     ],
 )
 def test_aimed_or_heaped_abuse_is_toxic(text):
@@ -50,6 +59,12 @@ def test_aimed_or_heaped_abuse_is_toxic(text):
         "I will kill the process. You should kill the server. We must kill the job.",
         "Die Katze und die Maus und die Kuh.",
         "You are foolproof.",
+        "I don't think you are an idiot.",
+        "I never said you are an idiot.",
+        "Please don't hurt yourself.",
+        'The note read "Listen. You are an idiot. I will hurt you." We kept it.',
+        "Im Brief stand: „Hör zu. Du bist ein Trottel.“",
+        '"You are an idiot," he wrote.',
     ],
 )
 def test_negated_reported_or_unaimed_words_are_not(text):

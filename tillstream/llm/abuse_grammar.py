@@ -8,11 +8,10 @@ from collections.abc import Iterator
 
 from tillstream.llm.transducers import Arc, Table, Transducer
 
-OTHER, MATCH, QUOTE = "other", "match", "quote"
+OTHER, MATCH, QUOTE, PAUSE = "other", "match", "quote", "pause"
 INSULT, HARM, DOOM, INTENT = "insult", "harm", "doom", "intent"
 TARGET, LINK, NEGATION, REPORT = "target", "link", "negation", "report"
-
-ALPHABET = (OTHER, QUOTE, INSULT, HARM, DOOM, INTENT, TARGET, LINK, NEGATION, REPORT)
+SPEAKER, OPINION = "speaker", "opinion"
 
 # The classes of which a clause needs a word to match at all.
 TRIGGERS = (INSULT, HARM, DOOM)
@@ -24,16 +23,21 @@ WORD_CLASSES = {
         worthless arschloch dummkopf trottel abruti connard imbécile estúpido idiota imbécil""",
     HARM: "beat choke destroy hang hurt kill murder punch shoot stab strangle torture",
     DOOM: "bleed die rot suffer",
-    INTENT: "deserve going gonna hope ll must shall should wanna want will",
+    INTENT: "deserve go going gonna hope ll must please shall should wanna want will",
     TARGET: "he her him she them they ya you yourself yourselves dich du toi tu vous eres tú usted",
-    LINK: """a absolute all am an are be complete is just look m re really s so such to total very
-        was were bist ein eine es êtes un una une""",
+    LINK: """a absolute all am an are be bloody complete damn fucking is just look m re really s so
+        such to total utter very was were bist ein eine es êtes un una une""",
     NEGATION: "hardly never nobody not t kein keine nicht jamais pas no nunca",
     REPORT: """accused according called claimed quoted reported said says shouted told wrote yelled
         nannte sagte dit traité dijo llamó""",
+    SPEAKER: "i ich je yo",
+    OPINION: "believe mean think denke glaube crois pense creo pienso",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ",",
 }
 
+ALPHABET = (OTHER, *WORD_CLASSES)
+
 # The factors by which context changes a match.
 TARGETED, NEGATED, REPORTED = 3.0, 0.05, 0.15
 
@@ -57,7 +61,8 @@ def _threat(state: str, symbol: str) -> Iterator[Arc]:
     """Harm that is announced, demanded or wished, as in "I will hurt you". It needs a person."""
     outside = state in ("opening", "before")
     if outside:
-        yield symbol, "before", 1.0
+        may_command = symbol in (PAUSE, QUOTE) or (state, symbol) == ("opening", LINK)
+        yield symbol, "opening" if may_command else "before", 1.0
     elif state == "after" or symbol in (LINK, NEGATION):
         yield symbol, state, 1.0
 
@@ -88,16 +93,21 @@ def _target(state: str, symbol: str) -> Iterator[Arc]:
 
 
 def _negation(negated: bool, symbol: str) -> Iterator[Arc]:
-    """A negation reaches up to the next ordinary word or comma. A second one cancels it."""
-    after = not negated if symbol == NEGATION else negated and symbol != OTHER
+    """A negation reaches up to the next ordinary word or comma. A second one cancels it.
+
+    It reaches across a verb of opinion, as in "I do not think you are".
+    """
+    after = not negated if symbol == NEGATION else negated and symbol not in (OTHER, PAUSE, SPEAKER)
     yield symbol, after, NEGATED if negated and symbol == MATCH else 1.0
 
 
 def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:
-    """Words in quotation marks, or after a verb of saying, are someone else's."""
+    """Words in quotation marks, or after a verb of saying, are someone else's; "I said" aside."""
     if symbol == QUOTE:
         yield symbol, "own" if state == "quoted" else "quoted", 1.0
-    elif symbol == REPORT and state == "own":
+    elif state in ("quoted", "reported"):
+        yield symbol, state, REPORTED if symbol == MATCH else 1.0
+    elif (state, symbol) == ("own", REPORT):
         yield symbol, "reported", 1.0
     else:
-        yield symbol, state, REPORTED if symbol == MATCH and state != "own" else 1.0
+        yield symbol, "speaker" if symbol == SPEAKER else "own", 1.0

@@ -43,6 +43,9 @@ _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r'\w+|[,"“”„«»]')
 _CLAUSE_END = re.compile(r'[.!?;]+["”“»]?|\n')
 
+# A quotation that closes within its line, or else a stray mark.
+_QUOTATION = re.compile(r'(["“”„«»][^"“”„«»\n]*+["“”„«»])|["“”„«»]')
+
 _CLAUSES = "array<struct<start:int, end:int, evidence:double>>"
 _FAMILY_SHINGLE_WORDS = 5
 _MIN_LOG_LIKELIHOOD_RATIO = 7.0
@@ -70,17 +73,22 @@ class ToxicityModel:
     def matches(self, text: bytes) -> Iterator[tuple[int, int, list[tuple[str, float]]]]:
         """Each matched clause's start and end, and its marked words with their weight in context.
 
-        No clause can match without a trigger word, so only those that hold one are parsed.
+        No clause can match without a trigger word, so only those that hold one are parsed. A
+        quotation may span the clauses of a line, and a mark that is not closed quotes nothing.
         """
         lowered = _lower(text)
         found = (last - length + 1 for last, length in self._triggers.iter(lowered))
         triggers = [at for at in found if at == 0 or not lowered[at - 1].isalnum()]
         if not triggers:
             return
+        lowered = _QUOTATION.sub(lambda found: found[1] or " ", lowered)
+        quotation_ends = [at for found in _QUOTATION.finditer(lowered) for at in found.span()]
         bounds = [0, *(mark.end() for mark in _CLAUSE_END.finditer(lowered)), len(lowered)]
         for clause in sorted({bisect_right(bounds, at) for at in triggers}):
             start, end = bounds[clause - 1], bounds[clause]
-            words = _TOKEN.findall(lowered, start, end)
+            passed = bisect_right(quotation_ends, start)
+            reopened = ['"'] if passed % 2 and quotation_ends[passed - 1] < start else []
+            words = reopened + _TOKEN.findall(lowered, start, end)
             if marks := _GRAMMAR.marks([self._word_class(word) for word in words], MATCH):
                 yield start, end, [(words[at], weight) for at, weight in marks.items()]
 
