@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, corpus, numbered, prose
 from tests.support import assert_rows, rows
-from tillstream.llm.packing import MAX_PER_SOURCE, best_fit, pack_documents, with_piece_texts
+from tillstream.llm.packing import (
+    MAX_PER_SOURCE,
+    best_fit,
+    pack_documents,
+    token_sequences,
+    with_piece_texts,
+)
 
 
 def plain_best_fit(items: list[tuple], capacity: int, max_per_source: int) -> list[tuple]:
@@ -71,6 +77,28 @@ def test_odd_rows_are_packed_whole_and_their_texts_can_be_rebuilt(spark):
     assert [sum(row.doc_id == n for row in plan) for n in range(3)] == [1, 2, 2]
 
 
+def test_sequences_hold_every_token_once_and_at_its_planned_place(spark):
+    content = numbered(prose(n, 10 * n) for n in range(1, 12)) + ODD_ROWS
+    # Stand-in tokens: one per word, counting up from the length of the text.
+    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
+    ids = F.transform(words, lambda _, number: number + F.octet_length("text"))
+    documents = corpus(spark, content).withColumn("token_ids", ids)
+    plan = pack_documents(documents, 64, size=F.size("token_ids"), pool_size=100)
+    whole = dict(rows(documents.select(F.xxhash64(F.coalesce("text", F.lit(""))), "token_ids")))
+    expected = defaultdict(list)
+    for row in sorted(plan.collect(), key=lambda row: row.bin_offset):
+        expected[row.bin_id] += (whole[row.text_hash] or [])[row.token_start :][: row.n_tokens]
+
+    found, lengths = rows(token_sequences(plan, documents)), Counter()
+    assert {bin_id: tokens for bin_id, tokens, *_ in found} == expected
+    for _, tokens, doc_ids, sizes in found:
+        assert sum(sizes) == len(tokens) <= 64
+        for doc_id, size in zip(doc_ids, sizes, strict=True):
+            lengths[doc_id] += size
+    assert lengths == Counter(row[0] for row in content for _ in (row[1] or "").encode().split())
+    assert rows(token_sequences(plan.limit(0), documents)) == []
+
+
 def test_every_repeat_of_a_row_gets_a_bin_of_its_own(spark):
     plan = pack_documents(corpus(spark, [(1, "the same", "site")] * 2001), pool_size=500)
     repeats, bins = zip(*rows(plan.select("repeat", "bin_id")))

@@ -11,7 +11,7 @@ a dominant source or cluster over all tasks, and wastes about one part-filled bi
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -139,16 +139,48 @@ def with_piece_texts(plan: DataFrame, documents: DataFrame, capacity: int = CAPA
 
     A document's pieces, joined in order, are its exact text; null is read as empty.
     """
-    key = flat(document_key(F.col("text_hash")))
-    pieces = F.collect_list(F.struct("*")).alias("pieces")
-    places = plan.groupBy(key.alias("key"), "repeat").agg(pieces)
     texts = documents.select(flat(document_key()).alias("key"), text_or_empty().alias("text"))
     cuts = F.regexp_extract_all("text", F.lit(rf"\G\s*+(?:\S++\s*+){{0,{capacity}}}+"), 0)
 
-    def attach(parts: Column) -> Column:
-        return F.transform("pieces", lambda row: row.withField("text", F.get(parts, row.piece)))
+    def with_text(row: Column, parts: Column) -> Column:
+        return row.withField("text", F.get(parts, row.piece))
 
-    return one_row_per(texts, "key").join(places, "key").select(F.inline(let(cuts, attach)))
+    return _filled(plan, one_row_per(texts, "key"), cuts, with_text)
+
+
+def token_sequences(plan: DataFrame, documents: DataFrame) -> DataFrame:
+    """One training sequence per bin of a plan that was made from these documents' ``token_ids``.
+
+    The result has ``bin_id`` and ``token_ids``, without padding. ``doc_ids`` and ``lengths`` list
+    the pieces in the same order, which is what an attention mask needs. A null or empty list of
+    tokens is a piece of length 0. Rows with the same id and text are taken to have the same tokens.
+    Other columns are ignored, and an empty plan gives no rows.
+    """
+    ids = F.coalesce("token_ids", F.array()).alias("token_ids")
+    tokens = documents.select(flat(document_key()).alias("key"), ids).dropDuplicates(["key"])
+
+    def with_tokens(row: Column, whole: Column) -> Column:
+        span = (row.token_start + 1).cast("int"), row.n_tokens.cast("int")
+        return row.withField("token_ids", F.slice(whole, *span))
+
+    pieces = F.sort_array(F.collect_list(F.struct("bin_offset", "n_tokens", "doc_id", "token_ids")))
+    return (
+        _filled(plan, tokens, F.col("token_ids"), with_tokens)
+        .groupBy("bin_id")
+        .agg(pieces.alias("pieces"))
+        .select("bin_id", F.flatten("pieces.token_ids"), "pieces.doc_id", "pieces.n_tokens")
+        .toDF("bin_id", "token_ids", "doc_ids", "lengths")
+    )
+
+
+def _filled(
+    plan: DataFrame, contents: DataFrame, whole: Column, fill: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """``fill(piece, whole)`` for each piece. A document meets all its pieces in a single row."""
+    key = flat(document_key(F.col("text_hash"))).alias("key")
+    places = plan.groupBy(key, "repeat").agg(F.collect_list(F.struct("*")).alias("pieces"))
+    pieces = let(whole, lambda content: F.transform("pieces", lambda row: fill(row, content)))
+    return contents.join(places, "key").select(F.inline(pieces))
 
 
 def _pieces(documents: DataFrame, capacity: int, size: Column, cluster: Column) -> DataFrame:
