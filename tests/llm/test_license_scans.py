@@ -61,6 +61,9 @@ def test_reworded_notices_match_but_never_without_their_key_phrases(spark):
         "Shared under the GNU General Public License, version 4.": [],
         f"GNU General Public License {prose(1, 20)} version 3": [],
         "The rights that all of us reserved": [],
+        "// SPDX-License-Identifier: LGPL-3.0-or-later": ["lgpl-3"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+        "SPDX-License-Identifier: Zlib, not MIT": [],
     }
     found = matches(spark, list(cases))
     assert [[match["label"] for match in row] for row in found] == list(cases.values())

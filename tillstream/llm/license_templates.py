@@ -84,4 +84,22 @@ NOTICES = (
     Template("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
 )
 
-TEMPLATES = EXACT_PHRASES + NOTICES
+# The machine-readable tags at the head of source files, by label and SPDX identifier.
+TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {name}", (f"SPDX-License-Identifier: {name}",))
+    for label, name in (
+        ("mit", "MIT"),
+        ("apache-2", "Apache-2"),
+        ("bsd", "BSD"),
+        ("isc", "ISC"),
+        ("gpl-2", "GPL-2"),
+        ("gpl-3", "GPL-3"),
+        ("lgpl-2.1", "LGPL-2.1"),
+        ("lgpl-3", "LGPL-3"),
+        ("agpl-3", "AGPL-3"),
+        ("mpl-2", "MPL-2"),
+        ("unlicense", "Unlicense"),
+    )
+)
+
+TEMPLATES = EXACT_PHRASES + NOTICES + TAGS
