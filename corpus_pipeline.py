@@ -18,6 +18,7 @@ from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.toxicity import score_toxicity
 from tillstream.session import build_session
 from tillstream.storage.parquet import store
+from tillstream.storage.paths import StoragePath
 from tillstream.storage.scratch import Iterates
 
 
@@ -63,16 +64,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, home: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, home: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next.
 
     With ``home``, every stage's table is kept there under its name. Otherwise they go to the shared
     checkpoint folder and last no longer than the application.
+
+    With ``resume``, the leading stages that an earlier run on the same data finished in ``home``
+    are not run again. Nothing is overwritten: first delete the folder of an unfinished stage.
     """
     docs, scratch = read_documents(spark, sf_dir), Iterates(spark)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = store(result, f"{home}/{name}") if home else scratch.advance(result)
+        if not home:
+            docs = scratch.advance(stage(spark, docs, sf_dir))
+        elif resume and StoragePath(spark, f"{home}/{name}/_SUCCESS").exists():
+            docs = spark.read.parquet(f"{home}/{name}")
+        else:
+            docs, resume = store(stage(spark, docs, sf_dir), f"{home}/{name}"), False
     return docs
 
 
@@ -81,8 +91,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("home", help="a new folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
     args = parser.parse_args()
-    run(build_session(), args.data, args.home)
+    run(build_session(), args.data, args.home, args.resume)
 
 
 def _shelved(docs: DataFrame) -> DataFrame:
