@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, prose
@@ -132,3 +133,41 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, home):
     ]
     assert_rows(packed.where("NOT doc_id <=> 905").select("doc_id", "text"), expected)
     assert all(row[3:] == (*CLASHING, len(row[1]), *["mine"] * 3) for row in rows(tables[-1]))
+
+
+def test_a_resumed_pipeline_runs_only_the_stages_that_are_left(spark, tmp_path, home, monkeypatch):
+    data_dir, calls = write_corpus(spark, tmp_path, [(1, "text", None)]), []
+
+    def run(*names: str, resume: bool) -> list[tuple]:
+        def stage(name: str):
+            def append_name(spark, docs, data_dir):
+                calls.append(name)
+                return docs.selectExpr(f"concat(text, ' {name}') AS text")
+
+            return name, append_name
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, names)])
+        return rows(corpus_pipeline.run(spark, data_dir, home, resume))
+
+    run("first", resume=True)
+    assert run("first", "second", resume=True) == [("text first second",)]
+    assert calls == ["first", "second"]
+    for names, resume in [(["first"], False), (["new", "second"], True)]:
+        with pytest.raises(AnalysisException, match="already exists"):
+            run(*names, resume=resume)
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.drop_toxic, range(len(ODD_ROWS))),
+        (corpus_pipeline.drop_boilerplate, [5, 7, 8, 9, 10, 11]),
+        (corpus_pipeline.drop_copies, [0, 3, 4, 5, 6, 7, 9, 11, 12]),
+        (corpus_pipeline.mask_secrets, range(len(ODD_ROWS))),
+    ],
+)
+def test_a_stage_on_its_own_hands_on_the_odd_rows_that_it_promises(spark, tmp_path, stage, kept):
+    data_dir = write_corpus(spark, tmp_path, ODD_ROWS)
+    given = queries.read_documents(spark, data_dir)
+    in_full = {row[:3]: row for row in rows(given)}
+    assert_rows(stage(spark, given, data_dir), [in_full[ODD_ROWS[number]] for number in kept])
