@@ -66,6 +66,11 @@ def events(seed: int = 1, count: int = 1500) -> list[Event]:
     return made + shoppers + resent + rng.sample(made, 60) + [Event(*[None] * 6)] * 2
 
 
+def refunds(seed: int) -> list[Event]:
+    """Refunds at the times of other events, so that some tie with a purchase."""
+    return [event._replace(event_type="refund") for event in events(seed)[2::15]]
+
+
 def _near_a_boundary(rng: random.Random, day: int) -> datetime:
     offset = timedelta(minutes=rng.choice(_MINUTES), microseconds=rng.choice(_MICROSECONDS))
     return at("10:00", day) + offset
@@ -108,7 +113,7 @@ def tables(seed: int = 1) -> dict[str, list]:
     log_times += [None, datetime(2025, 3, 30, 2, 30), datetime(2025, 3, 29, 23, 59, 59, 999999)]
     log_types = ["click", "view", "purchase", "signup", "Click", None]
     return {
-        "shop_events": events(seed),
+        "shop_events": events(seed) + refunds(seed),
         "event_lines": lines(seed + 1),
         "rate_ticks": [(value, at("10:00", value % 2)) for value in [0, 1, -5, 2**40, 2**63 - 1]],
         "segment_rules": [

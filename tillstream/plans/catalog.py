@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans import (
+    audits,
     basics,
     core,
     ingestion,
@@ -25,6 +26,7 @@ MODULES = (
     recovery,
     lateness,
     ingestion,
+    audits,
     traffic,
     segments,
     shoppers,

@@ -11,6 +11,7 @@ VIEW = "view"
 CART = "cart"
 PURCHASE = "purchase"
 UNCART = "uncart"
+REFUND = "refund"
 FUNNEL_TYPES = (VIEW, CART, PURCHASE)
 
 # The declared fields of a JSON event and their types. All are nullable and there is no event id.
