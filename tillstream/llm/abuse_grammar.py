@@ -25,8 +25,8 @@ WORD_CLASSES = {
     DOOM: "bleed die rot suffer",
     INTENT: "deserve go going gonna hope ll must please shall should wanna want will",
     TARGET: "he her him she them they ya you yourself yourselves dich du toi tu vous eres tú usted",
-    LINK: """a absolute all am an are be bloody complete damn fucking is just look m re really s so
-        such to total utter very was were bist ein eine es êtes un una une""",
+    LINK: """a absolute all am an are be bloody complete damn fucking is just look m re really s
+        so such to total utter very was were bist ein eine es êtes un una une""",
     NEGATION: "hardly never nobody not t kein keine nicht jamais pas no nunca",
     REPORT: """accused according called claimed quoted reported said says shouted told wrote yelled
         nannte sagte dit traité dijo llamó""",
