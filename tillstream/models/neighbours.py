@@ -3,14 +3,19 @@
 Products are sorted into cells around pivot products, and each searches only its closest cells. How
 many that must be is measured: a sample of products searches all cells, and the others then search
 as many as would have found nearly all of the sample's true neighbours.
+
+Cells are dealt to a few districts. A vector travels once to a district, however many of its cells
+it searches there.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstream.operators.ordering import top_per_group
@@ -25,8 +30,14 @@ MAX_CELLS = 10_000
 _SAMPLE = 500
 
 # Vectors are compared in blocks of about this many, so that a crowded cell takes many tasks.
-_BLOCK = 1000
+_BLOCK = 200_000
+_FEWEST_BLOCKS = 4
+
+# The most vectors on either side of one matrix product.
+_TILE = 512
 
+_PLACED = """product_id string, vector array<double>, district int,
+    cells array<smallint>, probes array<smallint>"""
 _FOUND = "product_id string, other_id string, similarity double, probe int"
 
 
@@ -40,10 +51,12 @@ def nearest_products(vectors: DataFrame, places: int = PLACES, recall: float = R
     shuffled = vectors.orderBy(F.xxhash64("product_id"))
     cells = min(math.isqrt(catalogue), MAX_CELLS)
     pivots = np.array([row.vector for row in shuffled.take(cells)])
-    members = materialize(_in_cells(vectors, pivots, 1))
+    districts = max(math.ceil(catalogue / _BLOCK), _FEWEST_BLOCKS)
+    members = materialize(_in_districts(vectors, pivots, 1, districts))
 
     def search(queries: DataFrame, probes: int) -> DataFrame:
-        found = _compare(_in_cells(queries, pivots, probes), members, places)
+        blocks = math.ceil(districts * queries.count() / max(catalogue, 1))
+        found = _compare(_in_districts(queries, pivots, probes, districts), members, blocks, places)
         order = [F.desc("similarity"), F.asc("other_id")]
         return materialize(top_per_group(found, ["product_id"], order, places))
 
@@ -58,49 +71,102 @@ def nearest_products(vectors: DataFrame, places: int = PLACES, recall: float = R
     return lists.select("product_id", "place", "other_id", "similarity")
 
 
-def _in_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
-    """Repeat each row for its ``probes`` closest cells, numbered from 0 as ``probe``."""
-
-    @F.arrow_udf("array<int>")
-    def closest_cells(column: pa.Array) -> pa.Array:
-        ranked = (np.argsort(-pivots @ vector.values.to_numpy()) for vector in column)
-        return pa.array([cells[:probes].copy() for cells in ranked], pa.list_(pa.int32()))
-
-    return vectors.select("*", F.posexplode(closest_cells("vector")).alias("probe", "cell"))
-
-
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of each cell, gathered in blocks of bounded size."""
-    # One row per cell, so at most ``MAX_CELLS``.
-    counts = F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")))
-    block = F.pmod(F.xxhash64("product_id"), "blocks").alias(f"{name}_block")
-    gathered = F.collect_list(F.struct("product_id", "vector", "probe")).alias(name)
-    return rows.join(counts, "cell").groupBy("cell", block).agg(gathered)
+def _in_districts(vectors: DataFrame, pivots: np.ndarray, probes: int, districts: int) -> DataFrame:
+    """Repeat each row for the districts that hold its ``probes`` closest cells.
 
+    A row lists those ``cells`` of its district, and as ``probes`` their places, counted from 0.
+    """
 
-def _compare(queries: DataFrame, members: DataFrame, places: int) -> DataFrame:
-    """Each query's ``places`` best other members in every block of the cells that it searches."""
-
-    def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(block: pa.StructArray) -> np.ndarray:
-            return block.field("vector").flatten().to_numpy().reshape(len(block), -1)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (tile for batch in batches for tile in _tiles(batch)):
+            closest = np.argsort(-_matrix(rows) @ pivots.T)[:, :probes].astype(np.int16)
+            owners = closest % districts
+            for district in np.unique(owners):
+                is_here = owners == district
+                counts = is_here.sum(axis=1)
+                offsets = np.append(0, counts.cumsum())
+                numbers = is_here.nonzero()[1].astype(np.int16)
+                columns = {
+                    "product_id": rows["product_id"],
+                    "vector": rows["vector"],
+                    "district": np.full(len(rows), district, np.int32),
+                    "cells": pa.ListArray.from_arrays(offsets, closest[is_here]),
+                    "probes": pa.ListArray.from_arrays(offsets, numbers),
+                }
+                yield pa.record_batch(columns).filter(counts > 0)
+
+    doubles = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+    return doubles.mapInArrow(place, _PLACED)
+
+
+def _compare(queries: DataFrame, members: DataFrame, query_blocks: int, places: int) -> DataFrame:
+    """Each query's ``places`` best other members in every block of the districts that it searches.
+
+    The blocks meet in a cogroup. A join could be planned as a broadcast of all their vectors.
+    """
+    # One row per district, so at most ``MAX_CELLS``.
+    sizes = members.groupBy("district").agg(F.ceil(F.count("*") / (2 * _BLOCK)).alias("blocks"))
+    of_queries, of_members = F.lit(query_blocks), F.col("blocks").cast("int")
+
+    def one(blocks: Column) -> Column:
+        return F.pmod(F.hash("product_id"), blocks)
+
+    def every(blocks: Column) -> Column:
+        return F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)))
+
+    def grouped(rows: DataFrame, query_block: Column, member_block: Column) -> GroupedData:
+        keys = ("district", "query_block", "member_block")
+        rows = rows.join(F.broadcast(sizes), "district").withColumn("query_block", query_block)
+        rows = rows.withColumn("member_block", member_block).drop("blocks")
+        # Both sides stem from the members, and a cogroup needs columns that it can tell apart.
+        rows = rows.toDF(*rows.columns)
+        return rows.repartition(max(query_blocks, _FEWEST_BLOCKS) ** 2 * 2, *keys).groupBy(*keys)
+
+    found = (
+        grouped(queries, one(of_queries), every(of_members))
+        .cogroup(grouped(members, every(of_queries), one(of_members)))
+        .applyInArrow(lambda asking, offered: _best_members(asking, offered, places + 1), _FOUND)
+    )
+    return found.where(F.col("product_id") != F.col("other_id"))
 
-        for batch in batches:
-            for left, right in zip(*batch.columns):
-                asking, offered = left.values, right.values
-                cosines = matrix(asking) @ matrix(offered).T
-                best = np.argsort(-cosines, axis=1)[:, : places + 1]
-                rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-                yield pa.record_batch(
-                    {
-                        "product_id": asking.field("product_id").take(rows),
-                        "other_id": offered.field("product_id").take(columns),
-                        "similarity": cosines[rows, columns].clip(-1, 1),
-                        "probe": asking.field("probe").take(rows),
-                    }
-                )
 
-    pairs = _blocks(queries, "queries").join(_blocks(members, "members"), "cell")
-    spread = pairs.repartition("cell", "queries_block", "members_block")
-    found = spread.select("queries", "members").mapInArrow(best_of_blocks, _FOUND)
-    return found.where(F.col("product_id") != F.col("other_id"))
+def _best_members(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Each query's ``count`` closest members in its cells, with the ``probe`` that found each."""
+    asking, offered = _matrix(queries), _matrix(members)
+    seekers = pc.list_parent_indices(queries["cells"].combine_chunks()).to_numpy()
+    wanted, probes, homes = map(_flat, (queries["cells"], queries["probes"], members["cells"]))
+    best = np.full((len(queries), count), -np.inf)
+    others, found_by = np.zeros((2, *best.shape), np.int32)
+    for cell in np.unique(homes):
+        tiles = (_tiles(np.flatnonzero(cells == cell)) for cells in (wanted, homes))
+        for visits, columns in product(*tiles):
+            cosines = asking[seekers[visits]] @ offered[columns].T
+            gains = cosines.max(axis=1) > best[seekers[visits]].min(axis=1)
+            rows, probe = seekers[visits[gains]], probes[visits[gains], None]
+            merged = np.hstack([best[rows], cosines[gains]])
+            top = np.argpartition(merged, -count)[:, -count:]
+            is_new, kept = top >= count, (rows[:, None], top.clip(max=count - 1))
+            best[rows] = np.take_along_axis(merged, top, axis=1)
+            others[rows] = np.where(is_new, columns[(top - count).clip(min=0)], others[kept])
+            found_by[rows] = np.where(is_new, probe, found_by[kept])
+    filled = np.nonzero(best > -np.inf)
+    return pa.table(
+        {
+            "product_id": queries["product_id"].take(filled[0]),
+            "other_id": members["product_id"].take(others[filled]),
+            "similarity": best[filled].clip(-1, 1),
+            "probe": found_by[filled],
+        }
+    )
+
+
+def _tiles[Rows: (np.ndarray, pa.RecordBatch)](rows: Rows) -> list[Rows]:
+    return [rows[start : start + _TILE] for start in range(0, len(rows), _TILE)]
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return _flat(rows["vector"]).reshape(len(rows), -1 if len(rows) else 0)
