@@ -10,11 +10,15 @@ from tillstream.functions.events import is_type, present
 from tillstream.functions.times import SLIDE, WINDOW, floor_time, shift, whole_slides
 from tillstream.operators.ordering import top_per_group
 from tillstream.operators.overlap import Threshold, overlapping_pairs
+from tillstream.operators.skew import task_count
 from tillstream.schema import VIEW
 from tillstream.storage.scratch import materialize
 
 TRENDING_PLACES = 5
 
+# One task sums up about this many counts of a product in a window.
+_COUNTS_PER_TASK = 1_000_000
+
 
 def as_slide_views(events: DataFrame, slide: timedelta = SLIDE) -> DataFrame:
     """Each timed view of a product, as a count of one in the slide that begins at ``start``."""
@@ -28,6 +32,17 @@ def fold_slide_views(views: DataFrame) -> DataFrame:
     return views.groupBy("start", "product_id").agg(F.sum("views").alias("views"))
 
 
+def spread_by_product(
+    views: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
+) -> DataFrame:
+    """Deal stored views per slide to tasks that can each sum up their products' windows alone.
+
+    The counts compress so well that tasks cut by file size would hold tens of millions of sums.
+    """
+    counts = views.count() * whole_slides(size, slide)
+    return views.repartition(task_count(views.sparkSession, counts, _COUNTS_PER_TASK), "product_id")
+
+
 def with_window_start(
     slides: DataFrame, size: timedelta = WINDOW, slide: timedelta = SLIDE
 ) -> DataFrame:

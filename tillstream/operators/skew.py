@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.session import shuffle_width
@@ -95,6 +95,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, *columns: str, how: str = "i
     return HotKeys.of(rows, *columns).join(rows, lookup, how)
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """One task per core, or as many more as it takes to give each about ``rows_per_task``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow, fixed-width rows for broadcast if a count shows that they are few."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

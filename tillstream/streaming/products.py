@@ -85,7 +85,8 @@ def trending_job(
         with cached(batch):
             views.merge(fold(batch), fold_with(fold), batch_id)
             touched = in_windows(batch.select("start").distinct()).select("window_start").distinct()
-            nearby = in_windows(views.read_around(touched.select(F.explode(slides).alias("start"))))
+            stored = views.read_around(touched.select(F.explode(slides).alias("start")))
+            nearby = in_windows(audiences.spread_by_product(stored, size, slide))
             ranked = rank(nearby.join(broadcast_if_few(touched), "window_start", "left_semi"))
             lists.merge(ranked, replace_by_key("window_start"), batch_id)
 
