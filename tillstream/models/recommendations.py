@@ -6,13 +6,16 @@ reading each list k + places deep gives exactly the lists that reading all of it
 therefore follows the users' histories, not users times products.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import total
 from tillstream.operators.funnels import PAIR, product_events
 from tillstream.operators.journeys import product_affinity
 from tillstream.operators.ordering import top_per_group, with_sum_before
-from tillstream.operators.skew import salted_join
+from tillstream.operators.skew import salted_join, task_count
 from tillstream.schema import FUNNEL_TYPES
 from tillstream.storage.scratch import materialize
 
@@ -24,6 +27,14 @@ _SHRINKAGE = 5
 # Lists are read in pages. The first holds this many entries, and each further one twice as many.
 _FIRST_PAGE = 32
 
+# The candidates of a user who reads deeper than this are spread over tasks by product.
+_LONG_READ = 256
+
+_CANDIDATES_PER_TASK = 1_500_000
+
+# The score that marks a product as known to the user. It outweighs that of any link.
+_KNOWN = math.inf
+
 # The chart orders products by users, and then by a 32-bit hash whose top 6 bits make a block.
 _HASH_BITS, _BLOCK_BITS = 32, 6
 
@@ -49,16 +60,15 @@ def recommend(events: DataFrame, neighbours: DataFrame, places: int = PLACES) ->
     known = materialize(product_events(events, *FUNNEL_TYPES).select(*PAIR).distinct())
     depths = known.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
     readers = salted_join(known, depths, "user_id").withColumnRenamed("product_id", "origin")
-    on_one_list = F.lit("chart").alias("origin")
-    linked = _read_down(materialize(readers), neighbours)
+    readers, on_one_list = materialize(readers), F.lit("chart").alias("origin")
+    linked = _read_down(readers, neighbours)
     popular = _read_down(depths.select("*", on_one_list), _chart(known).select("*", on_one_list))
-    candidates = (
-        linked.unionByName(popular)
-        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.max("score").alias("score"), F.count("is_known").alias("is_known"))
-        .where(F.col("is_known") == 0)
-    )
+    itself = F.struct(F.col("origin").alias("product_id"), F.lit(_KNOWN).alias("score"))
+    own = readers.select("user_id", "depth", F.array(itself).alias("entries"))
+    (expected,) = readers.agg(total(F.least("depth", F.lit(_LONG_READ)))).first()
+    tasks = task_count(events.sparkSession, expected, _CANDIDATES_PER_TASK)
+    scored = _best_scores(linked.unionByName(popular).unionByName(own), tasks)
+    candidates = scored.where(F.col("score") < _KNOWN)
     lists = top_per_group(candidates, ["user_id"], [F.desc("score"), F.asc("product_id")], places)
     return lists.select("user_id", "place", "product_id")
 
@@ -74,13 +84,41 @@ def _chart(known: DataFrame) -> DataFrame:
 
 
 def _read_down(readers: DataFrame, lists: DataFrame) -> DataFrame:
-    """Give each reader the first ``depth`` entries of the list of its ``origin``."""
+    """Give each reader the first ``depth`` ``entries`` of its ``origin``'s list, in short runs."""
 
     def page(rank: Column) -> Column:
         return F.floor(F.log2(rank / _FIRST_PAGE + 1))
 
+    first = (F.col("rank") - F.col("rank") % _FIRST_PAGE).alias("first")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score")))
+    entries = F.transform(ranked, lambda entry: entry.dropFields("rank")).alias("entries")
+    runs = lists.groupBy("origin", first).agg(entries)
     pages = F.explode(F.sequence(F.lit(0), page(F.col("depth") - 1)))
     # The rows multiply in this join, so they are shuffled evenly and not left as stored.
-    paged = lists.withColumn("page", page(F.col("rank"))).hint("shuffle_hash")
-    entries = salted_join(readers.withColumn("page", pages), paged, "origin", "page")
-    return entries.where(F.col("rank") < F.col("depth")).select(*PAIR, "score")
+    paged = runs.withColumn("page", page(F.col("first"))).hint("shuffle_hash")
+    read = salted_join(readers.withColumn("page", pages), paged, "origin", "page")
+    wanted = F.least(F.col("depth") - F.col("first"), F.lit(_FIRST_PAGE)).cast("int")
+    cut = F.slice("entries", 1, wanted).alias("entries")
+    return read.where(wanted > 0).select("user_id", "depth", cut)
+
+
+def _best_scores(runs: DataFrame, tasks: int) -> DataFrame:
+    """The greatest ``score`` per user and product among runs of ``entries``.
+
+    A run is shuffled as one row, and taken apart only in the task that has all runs of its user.
+    """
+
+    def routed(lane: Column, entries: Column) -> Column:
+        return F.struct(lane.alias("lane"), entries.alias("entries"))
+
+    singly = F.transform("entries", lambda e: routed(F.hash(e.product_id) % tasks, F.array(e)))
+    whole = F.array(routed(F.lit(0), F.col("entries")))
+    parts = F.when(F.col("depth") > _LONG_READ, singly).otherwise(whole)
+    return (
+        runs.select("user_id", F.inline(parts))
+        .select("user_id", "lane", "entries.product_id", "entries.score")
+        .repartition(tasks, "user_id", "lane")
+        .select("user_id", "lane", F.inline(F.arrays_zip("product_id", "score")))
+        .groupBy(*PAIR, "lane")
+        .agg(F.max("score").alias("score"))
+    )
