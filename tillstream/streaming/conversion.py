@@ -13,6 +13,7 @@ from tillstream.operators.carts import due_carts
 from tillstream.operators.feed_health import with_clock_fault
 from tillstream.operators.funnels import CART_KEY, PAIR, product_events
 from tillstream.operators.skew import HotKeys
+from tillstream.operators.stragglers import Stragglers
 from tillstream.schema import CART
 from tillstream.storage.batch_log import BatchLog
 from tillstream.storage.layouts import ByDate, ByKeyHash
@@ -27,6 +28,9 @@ _SCORE_SCHEMA = f"{_CART}, {_FEATURES}, probability double, trained_on bigint"
 _OUTCOME_SCHEMA = f"{_CART}, converted boolean"
 _RECORD_SCHEMA = "kind string, id string, bought bigint, left bigint"
 
+# Folders of scores are joined with new ones until they are this large.
+_FEW_SCORES_BYTES = 2 * 2**20
+
 
 class OnlineConversion:
     """A job that scores every cart once, on arrival, and learns from it when its outcome is known.
@@ -43,7 +47,9 @@ class OnlineConversion:
         scores, outcomes, records = map(
             StructType.fromDDL, (_SCORE_SCHEMA, _OUTCOME_SCHEMA, _RECORD_SCHEMA)
         )
-        self._scores = MergeTable(spark, output_path(home), scores, ByDate("cart_time"))
+        self._scores = MergeTable(
+            spark, output_path(home), scores, ByDate("cart_time"), small_bytes=_FEW_SCORES_BYTES
+        )
         self._outcomes = BatchLog(spark, f"{home}/outcomes", outcomes)
         self._records = MergeTable(spark, f"{home}/records", records, ByKeyHash("id"), buckets)
         arriving = product_events(events, CART).select(
@@ -80,12 +86,13 @@ class OnlineConversion:
             converted = (~F.max("is_abandoned")).alias("converted")
             outcomes = batch.where(is_due).groupBy(*CART_KEY).agg(converted)
             if due:
-                model = self._learn(outcomes, model, batch_id)
+                scores = self._scores_near(batch.where(is_due))
+                model = self._learn(outcomes, scores, model, batch_id)
             self._outcomes.write(outcomes, batch_id, notes=lambda: asdict(model))
 
     def _score(self, arrived: DataFrame, model: OnlineLogistic) -> DataFrame:
         carts = arrived.groupBy(*CART_KEY).agg(F.max("price").alias("price"))
-        carts = carts.join(self._scores.read_around(arrived), list(CART_KEY), "left_anti")
+        carts = carts.join(self._scores_near(arrived), list(CART_KEY), "left_anti")
         records = self._records.read_around(arrived.select(F.explode(F.array(*PAIR)).alias("id")))
         for key in PAIR:
             record = records.where(F.col("kind") == key).select("id", "bought", "left")
@@ -95,9 +102,16 @@ class OnlineConversion:
             {"probability": model.probability(), "trained_on": F.lit(model.examples).cast("long")}
         )
 
-    def _learn(self, outcomes: DataFrame, model: OnlineLogistic, batch_id: int) -> OnlineLogistic:
+    def _scores_near(self, carts: DataFrame) -> DataFrame:
+        """The stored scores of these carts, among as few others as is cheap to tell."""
+        late = Stragglers.of(carts, "cart_time", *CART_KEY)
+        return late.narrow(self._scores.read_around(carts), "cart_time")
+
+    def _learn(
+        self, outcomes: DataFrame, scores: DataFrame, model: OnlineLogistic, batch_id: int
+    ) -> OnlineLogistic:
         self._records.merge(_as_records(outcomes), fold_with(_fold_records), batch_id)
-        with cached(outcomes.join(self._scores.read_around(outcomes), list(CART_KEY))) as examples:
+        with cached(outcomes.join(scores, list(CART_KEY))) as examples:
             return model.learn(examples, "converted")
 
 
