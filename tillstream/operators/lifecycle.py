@@ -56,28 +56,41 @@ def period_changes(
 
     Of the stored ``periods`` and the ``old_ranks`` behind them, only those from a user's earliest
     new window on are needed. The period that leads up to that window enters as a single row, which
-    stands for all the windows that it has before.
+    stands for all the windows that it has before. The three inputs meet in one shuffle by user.
     """
-    slot, since = F.col("slot"), F.col("since")
-    users = new_ranks.groupBy("user_id").agg(F.min(slot).alias("since"))
-    ends_early = F.col("valid_to") < slot_start(since, size)
-    reached = periods.join(users, "user_id").where(~ends_early | F.col("valid_to").isNull())
-    later = old_ranks.join(users, "user_id").where(slot >= since)
-
-    def counted(ranks: DataFrame, windows: int) -> DataFrame:
-        return ranks.select("user_id", "slot", "rank", F.lit(windows).alias("windows"))
-
-    as_ranks = (window_number("valid_from", size), rank_of_segment(F.col("segment")))
-    lead_in = (
-        counted(later, -1)
-        .union(reached.select("user_id", *as_ranks, "window_count"))
-        .groupBy("user_id")
-        .agg(F.min(slot), F.min_by("rank", slot), F.sum("windows").alias("windows"))
-        .where(F.col("windows") > 0)
+    slot, since, of_user = F.col("slot"), F.col("since"), Window.partitionBy("user_id")
+    as_ranks = periods.select(
+        "user_id",
+        window_number("valid_from", size).alias("slot"),
+        rank_of_segment(F.col("segment")).alias("rank"),
+        window_number("valid_to", size).alias("end"),
+        "window_count",
+    )
+    old, new = (
+        ranks.select("user_id", "slot", "rank", F.lit(is_new).alias("is_new"))
+        for ranks, is_new in ((old_ranks, False), (new_ranks, True))
+    )
+    is_period = F.col("is_new").isNull()
+    end = F.when(is_period, F.coalesce("end", since)).otherwise(slot)
+    reached = (
+        as_ranks.unionByName(old.union(new), allowMissingColumns=True)
+        .withColumn("since", F.min(F.when(F.col("is_new"), slot)).over(of_user))
+        .where(end >= since)
+    )
+    lead_in = F.sum(F.when(~F.col("is_new"), -1).otherwise(F.col("window_count"))).over(of_user)
+    merged = (
+        reached.withColumn("windows", F.when(slot < since, lead_in).otherwise(1))
+        .groupBy("user_id", slot)
+        .agg(F.min("rank").alias("rank"), F.max("windows").alias("windows"))
+    )
+    before = reached.where(is_period).select(
+        "user_id",
+        slot_start(slot, size).alias("valid_from"),
+        slot_start(F.col("end"), size).alias("valid_to"),
+        segment_of_rank(F.col("rank")).alias("segment"),
+        "window_count",
+        F.lit(True).alias("is_outdated"),
     )
-    merged = counted(later, 1).union(counted(new_ranks, 1)).union(lead_in).groupBy("user_id", slot)
-    merged = merged.agg(F.min("rank").alias("rank"), F.max("windows").alias("windows"))
-    before = reached.select(*periods.columns, F.lit(True).alias("is_outdated"))
     after = segment_periods(merged, size, "windows").withColumn("is_outdated", F.lit(False))
     return (
         before.unionByName(after)

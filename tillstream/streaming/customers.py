@@ -15,6 +15,7 @@ from tillstream.functions.times import (
 )
 from tillstream.operators import buyers, estimates, profiles, segments
 from tillstream.operators.lifecycle import period_changes, segment_periods
+from tillstream.operators.stragglers import Stragglers
 from tillstream.storage.layouts import ByDate
 from tillstream.storage.merge_table import BUCKETS, MergeTable, fold_with, replace_by_key
 from tillstream.storage.scratch import cached
@@ -25,6 +26,9 @@ from tillstream.streaming.sinks import Callback
 # Spark gives up hashing sets and sketches after 128 groups and sorts all rows. Ours are small.
 _HASH_MORE_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
+# Folders of window ranks are joined with new ones until they are this large.
+_FEW_RANKS_BYTES = 2**19
+
 
 def window_segments_job(
     events: DataFrame, home: str, size: timedelta = WINDOW, delay: timedelta = WATERMARK_DELAY
@@ -78,7 +82,8 @@ def segment_history_job(events: DataFrame, home: str, size: timedelta = WINDOW)
 
     Periods alone cannot be split again, so the job also keeps each user's rank per window. Windows
     are stored by date and periods by the date on which they end. A batch reads neither before its
-    earliest event, and rewrites only the dates on which something changed, and the open periods.
+    earliest event, and rewrites only the dates on which a period changed, and the open periods.
+    Ranks are appended, and a window's best is taken on reading, so a late one rewrites no full day.
     """
     spark = events.sparkSession
     rows = events.select("user_id", "event_type", "event_time")
@@ -91,7 +96,9 @@ def segment_history_job(events: DataFrame, home: str, size: timedelta = WINDOW)
         return ranks.groupBy("user_id", "slot", "window_start").agg(F.min("rank").alias("rank"))
 
     shape = ranked(rows)
-    windows = MergeTable(spark, f"{home}/windows", shape.schema, ByDate("window_start"))
+    windows = MergeTable(
+        spark, f"{home}/windows", shape.schema, ByDate("window_start"), small_bytes=_FEW_RANKS_BYTES
+    )
     periods, by_end = segment_periods(shape).schema, ByDate("valid_to", "end_date")
     history = MergeTable(spark, output_path(home), periods, by_end)
     upsert = replace_by_key("user_id", "valid_from", deletes=F.col("is_outdated"))
@@ -100,10 +107,12 @@ def segment_history_job(events: DataFrame, home: str, size: timedelta = WINDOW)
         with cached(ranked(batch)) as ranks:
             (since,) = ranks.agg(utc_date(F.min("window_start"))).first()
             if since is not None:
-                stored = history.read_since(since), windows.read_since(since)
+                late = Stragglers.of(ranks, "window_start", "user_id")
+                reached = late.narrow(history.read_since(since), "valid_to")
+                known = best_ranks(late.narrow(windows.read_since(since), "window_start"))
                 # The history goes first, because revising it needs the windows as they were.
-                history.merge(period_changes(*stored, ranks, size), upsert, batch_id)
-                windows.merge(ranks, fold_with(best_ranks), batch_id)
+                history.merge(period_changes(reached, known, ranks, size), upsert, batch_id)
+                windows.append(ranks, batch_id)
 
     return StreamJob(rows, Callback(revise), home, stored=history.read)
 
