@@ -42,6 +42,10 @@ LARGE_STATE = {
 SESSION_STATE = {
     **LARGE_STATE,
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Looking up a key's sessions steps over every released one up to the next that is still open,
+    # until a compaction drops them. Spark compacts only when it takes a snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
 }
 
 # Held while a query starts, so that it never copies another job's temporary settings.
