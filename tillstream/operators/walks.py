@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import present
-from tillstream.operators.skew import HotKeys
+from tillstream.operators.skew import HotKeys, task_count
 from tillstream.storage.scratch import Iterates, materialize
 
 TOLERANCE = 1e-10
@@ -30,6 +30,8 @@ _STALLED = 0.98
 
 _SHORTCUTS_PER_SLOW_PASS = 4
 
+_LINKS_PER_TASK = 8_000_000
+
 
 def numbered_nodes(nodes: DataFrame) -> DataFrame:
     """Add a unique ``id``, and store the rows so that it stays. Numbers join faster than names."""
@@ -46,10 +48,11 @@ def solve_walk(links: DataFrame, constants: DataFrame, tolerance: float = TOLERA
     to_itself = constants.select("id", "id", F.lit(0.0))
     links = graphs.advance(links.select("id", "from_id", "weight").union(to_itself))
     hubs = HotKeys.of(links, "from_id")
+    tasks = task_count(links.sparkSession, links.count(), _LINKS_PER_TASK)
     state = constants.select("id", F.lit(0.0).alias("value"), F.col("constant").alias("r0"))
     least_error = np.inf
     for _ in range(MAX_PASSES):
-        state = states.advance(_push_residual(state, links, hubs))
+        state = states.advance(_push_residual(state, links, hubs, tasks))
         products = _inner_products(state, ["r0", *_DROPS])
         least_error = min(least_error, products[0, 0])
         mix, error = _best_mix(products)
@@ -70,19 +73,23 @@ def solve_walk(links: DataFrame, constants: DataFrame, tolerance: float = TOLERA
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_PASSES} passes")
 
 
-def _push_residual(state: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
+def _push_residual(state: DataFrame, links: DataFrame, hubs: HotKeys, tasks: int) -> DataFrame:
     """Add ``r1``, ``r2`` and so on: each the weighted sum of the one before over a node's links.
 
     A node's columns travel on a weightless link to itself. The state is then read once per step,
     and the plan grows in line with the steps instead of doubling with each.
+
+    A task shuffles one sum for each node that its links reach. Among many small tasks that comes to
+    a row per link, so the sums are taken in few ``tasks``, however wide the join is.
     """
-    columns = ["value"]
+    # Spark infers this filter for all steps but the last. With it, all share one shuffle of links.
+    links, columns = links.where(present("id", "from_id")), ["value"]
     for before, after in pairwise(_RESIDUALS):
         columns.append(before)
         kept = (F.expr(f"max(if(id = from_id, {name}, NULL)) AS {name}") for name in columns)
         sources = state.withColumnRenamed("id", "from_id").hint("shuffle_hash")
         pushed = F.expr(f"sum(weight * {before}) AS {after}")
-        state = hubs.join(links, sources).groupBy("id").agg(*kept, pushed)
+        state = hubs.join(links, sources).coalesce(tasks).groupBy("id").agg(*kept, pushed)
     return state
 
 
