@@ -24,7 +24,7 @@ DIMENSIONS = 32
 # Products are numbered in 2^12 blocks, by the leading bits of the hash of their id.
 _BLOCK_BITS = 12
 
-_PRODUCTS_PER_BLOCK = 50_000
+_PRODUCTS_PER_BLOCK = 400_000
 _FEWEST_BLOCKS, _MOST_BLOCKS = 4, 500
 
 
@@ -32,7 +32,8 @@ def factor_blocks(products: int) -> int:
     """Into how many blocks the factorisation cuts each side of its matrix.
 
     Every task holds a buffer for each pair of blocks, so their number follows the catalogue and
-    stays far below the shuffle width of a large cluster.
+    stays far below the shuffle width of a large cluster. Each pass also sends a product's vector to
+    every block that holds a neighbour of it, so blocks are as large as a task can hold with ease.
     """
     return min(max(math.ceil(products / _PRODUCTS_PER_BLOCK), _FEWEST_BLOCKS), _MOST_BLOCKS)
 

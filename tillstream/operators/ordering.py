@@ -31,11 +31,11 @@ def with_next_event(
 
     A hot user's events are sorted in slices of time. The successor of a slice's last event is the
     first event of the user's next slice, so a copy of that one is lent to it and sorted along.
+    Repeats lie side by side once sorted, so only those of hot users need a shuffle of their own.
     """
     order, hot = ["event_time", *tie_breakers], HotKeys.of(events, "user_id")
     piece = F.when(hot.is_hot(), slot("event_time", HOT_SLICE)).otherwise(0).alias("slice")
-    rows = events.select("user_id", *order).distinct().select("*", piece)
-    rows = rows.withColumn("is_lent", F.lit(False))
+    rows = events.select("user_id", *order, piece, F.lit(False).alias("is_lent"))
     if hot:
         slice_before = F.lag("slice").over(Window.partitionBy("user_id").orderBy("slice"))
         lent = (
@@ -44,12 +44,13 @@ def with_next_event(
             .agg(F.min(F.struct(*order)).alias("first"))
             .select("user_id", "first.*", slice_before.alias("slice"), F.lit(True).alias("is_lent"))
         )
+        rows = rows.where(~hot.is_hot()).union(rows.where(hot.is_hot()).distinct())
         rows = rows.unionByName(lent)
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
     follows = micros_between("event_time", F.col("next.event_time")) <= micros(gap)
     return (
         rows.withColumn("next", F.lead(F.struct(*order)).over(in_slice))
-        .where(~F.col("is_lent"))
+        .where(~F.col("is_lent") & ~F.col("next").eqNullSafe(F.struct(*order)))
         .select("user_id", *order, F.when(follows, F.col("next")).alias("next"))
     )
 
