@@ -66,6 +66,7 @@ def nearest_products(vectors: DataFrame, places: int = PLACES, recall: float = R
 
     # A product whose closest cells hold too few others searches all of them.
     full = lists.where(F.col("place") == min(places, catalogue - 1)).select("product_id")
+    full = full.hint("shuffle_hash")
     completed = search(vectors.join(full, "product_id", "left_anti"), cells)
     lists = lists.join(full, "product_id", "left_semi").unionByName(completed)
     return lists.select("product_id", "place", "other_id", "similarity")
